@@ -1,11 +1,14 @@
 """What the fields of a log row mean to the detectors."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import read_bigint
+from wardline.functions.patterns import contains_match
 from wardline.rules import RuleFamily
 
 
@@ -28,22 +31,23 @@ def is_threat() -> Column:
     return F.when(label.isin("suspicious", "malicious"), True).when(label == "benign", False)
 
 
-def matches_rule(family: RuleFamily, pattern: str, text: Column | None = None) -> Column:
-    """Whether `pattern` is found in the family's field, or in `text` if that is given."""
-    text = F.col(family.field) if text is None else text
-    return text.rlike(f"(?i){pattern}" if family.ignore_case else pattern)
+def matches_family(family: RuleFamily, column: str | None = None) -> Column:
+    """Whether any rule of the family matches its field, or another `column`.
 
-
-def matches_family(family: RuleFamily, text: Column | None = None) -> Column:
-    """Whether any rule of the family matches its field, or `text` if that is given."""
-    return matches_rule(family, "|".join(f"(?:{rule})" for rule in family.patterns), text)
+    This belongs in a projection, where Spark puts the text in lower case once for all rules. In
+    a filter or a generator it would do so once per rule.
+    """
+    return contains_match(column or family.field, family.patterns, family.ignore_case)
 
 
 def matches_any(families: Sequence[RuleFamily]) -> Column:
     """Whether the row raises at least one pattern alert; never null."""
-    return F.coalesce(*[F.when(matches_family(family), True) for family in families], F.lit(False))
+    return reduce(or_, map(matches_family, families), F.lit(False)).eqNullSafe(True)
 
 
-def matched_types(families: Sequence[RuleFamily]) -> list[Column]:
-    """For each family, its alert type if the row matches it, else null."""
-    return [F.when(matches_family(family), family.alert_type) for family in families]
+def matched_types(families: Sequence[RuleFamily]) -> dict[str, Column]:
+    """Columns to add, one per family: its alert type if the row matches it, else null."""
+    return {
+        f"match_{number}": F.when(matches_family(family), family.alert_type)
+        for number, family in enumerate(families)
+    }

@@ -7,8 +7,9 @@ costs one pass at most, and only counts and sums come back to steer the loop.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.logs import is_allowed, matches_any
+from wardline.functions.logs import is_allowed
 from wardline.operators.breaches import connection_outcomes, find_breaches
+from wardline.operators.detectors import pattern_hits
 from wardline.operators.skew import Lookup, row_bytes
 from wardline.rules import PATH_FAMILIES
 from wardline.session import cached, concurrently, materialize, materialize_and_measure
@@ -52,7 +53,7 @@ def attack_campaigns(logs: DataFrame, max_senders: int = 5) -> DataFrame:
     sender gives the same components as linking all pairs.
     """
     sent = materialize(
-        logs.where(F.isnotnull("source_ip") & matches_any(PATH_FAMILIES))
+        pattern_hits(logs.where("source_ip IS NOT NULL"), PATH_FAMILIES)
         .select("request_path", "source_ip")
         .distinct()
     )

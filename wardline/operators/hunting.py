@@ -5,13 +5,13 @@ second or per longer period, so a sorted group grows with the clock and not with
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.alerts import severity_of_type
 from wardline.functions.evaluation import evaluated_once
-from wardline.functions.logs import byte_count, is_blocked, matches_family
+from wardline.functions.logs import byte_count, is_blocked, matched_types
 from wardline.functions.numbers import clamp_to_bigint, exact_sum
 from wardline.functions.text import ascii_lower, percent_decode
 from wardline.functions.times import (
@@ -23,26 +23,22 @@ from wardline.functions.times import (
     time_slot,
     utc_date,
 )
-from wardline.rules import BRUTE_FORCE, PATH_FAMILIES, RuleFamily, RuleSet, WindowRule
+from wardline.operators.detectors import pattern_hits
+from wardline.rules import BRUTE_FORCE, PATH_FAMILIES, RuleFamily, WindowRule
 
 _CONTACT = "timestamp IS NOT NULL AND source_ip IS NOT NULL AND dest_ip IS NOT NULL"
 
 
 def encoded_attacks(logs: DataFrame, families: Sequence[RuleFamily] = PATH_FAMILIES) -> DataFrame:
     """Requests that match a path family only when decoded twice and put in lower case."""
-    path, decoded = F.col("request_path"), F.col("decoded_path")
-    hidden = [
-        F.when(matches_family(family, decoded) & ~matches_family(family, path), family.alert_type)
-        for family in families
-    ]
-    plain = ascii_lower(percent_decode(percent_decode(path)))
-    return (
-        logs.where(path.rlike("[%A-Z]"))
-        .withColumn("decoded_path", evaluated_once(plain))
-        .withColumn("alert_type", F.explode(F.array(*hidden)))
-        .where("alert_type IS NOT NULL")
-        .withColumn("severity", severity_of_type(RuleSet(families=tuple(families))))
-        .select("log_id", "alert_type", "severity", "source_ip", "request_path", "decoded_path")
+    plain = ascii_lower(percent_decode(percent_decode(F.col("request_path"))))
+    decoded = logs.where("request_path RLIKE '[%A-Z]'").withColumn(
+        "decoded_path", evaluated_once(plain)
+    )
+    hits = pattern_hits(decoded, [replace(family, field="decoded_path") for family in families])
+    obvious = F.array_contains(F.array(*matched_types(families).values()), F.col("alert_type"))
+    return hits.where(~obvious.eqNullSafe(True)).select(
+        "log_id", "alert_type", "severity", "source_ip", "request_path", "decoded_path"
     )
 
 

@@ -38,11 +38,12 @@ def signals(
     With `count_rows` every row also gives a `ROW_COUNT` signal, so that the same pass counts them.
     """
     timed = F.isnotnull("timestamp")
+    matches = matched_types(rules.families)
     types = F.array(
         F.lit(ROW_COUNT if count_rows else None),
         F.when(timed & is_blocked(), rules.brute_force.alert_type),
         F.when(timed, rules.volume.alert_type),
-        *matched_types(rules.families),
+        *matches,
     )
     alert_type = F.col("alert_type")
     attempt = alert_type == rules.brute_force.alert_type
@@ -54,7 +55,8 @@ def signals(
         .when(match, F.col("timestamp"))
     )
     return (
-        rows.withColumn("alert_type", F.explode(types))
+        rows.withColumns(matches)
+        .withColumn("alert_type", F.explode(types))
         .where("alert_type IS NOT NULL")
         .select(
             *keep,

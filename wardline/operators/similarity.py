@@ -9,7 +9,7 @@ no set is ever held in one row or task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.logs import matches_family
+from wardline.operators.detectors import pattern_hits
 from wardline.operators.skew import Lookup, with_running_total
 from wardline.rules import TOOLS
 from wardline.session import materialize
@@ -28,7 +28,7 @@ def similar_scanners(
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     tried = materialize(
-        logs.where(matches_family(TOOLS))
+        pattern_hits(logs, [TOOLS])
         .selectExpr("source_ip", "request_path AS path")
         .dropna()
         .distinct()

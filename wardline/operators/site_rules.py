@@ -1,16 +1,17 @@
 """Detection with an operator's own rules, given as a table instead of code."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.alerts import severity_of_weight, weight
+from wardline.functions.evaluation import evaluated_once
+from wardline.functions.patterns import contains_match
 from wardline.operators.skew import Lookup, with_running_total
 from wardline.rules import SEVERITY_WEIGHTS
 from wardline.schema import TEXT_FIELDS
@@ -73,7 +74,7 @@ def site_alerts(
         "log_id",
         "alert_type",
         severity_of_weight(F.col("weight")).alias("severity"),
-        F.sort_array(F.array_compact("ids")).alias("rule_ids"),
+        F.sort_array("ids").alias("rule_ids"),
         "source_ip",
         "event_time",
     )
@@ -142,30 +143,24 @@ def _problem(spark: SparkSession, rule: Row) -> str | None:
 
 def _scan(logs: DataFrame, rules: Sequence[SiteRule]) -> DataFrame:
     """The matches of `rules`, gathered per alert type within each row, so without a shuffle."""
-    by_type = defaultdict(dict)
-    for number, rule in enumerate(rules):
-        by_type[rule.alert_type][f"hit_{number}"] = rule
-    tried = logs.select(
-        "log_id",
-        "source_ip",
-        F.col("timestamp").alias("event_time"),
-        *[
-            F.col(rule.field).rlike(rule.pattern).alias(f"hit_{number}")
-            for number, rule in enumerate(rules)
-        ],
-    )
-    verdicts = F.array(*[_verdict(alert_type, own) for alert_type, own in by_type.items()]).cast(
-        "array<struct<alert_type: string, weight: int, ids: array<bigint>>>"
+    listed = F.arrays_zip(
+        F.lit([rule.alert_type for rule in rules]).cast("array<string>").alias("alert_type"),
+        F.lit([rule.weight for rule in rules]).cast("array<int>").alias("weight"),
+        F.lit([rule.rule_id for rule in rules]).cast("array<bigint>").alias("rule_id"),
     )
-    return tried.select("log_id", "source_ip", "event_time", F.inline(verdicts)).where(
-        "alert_type IS NOT NULL"
+    found = F.array(*[contains_match(rule.field, [rule.pattern]) for rule in rules])
+    matching = F.zip_with(found.cast("array<boolean>"), listed, F.when)
+    of_type = F.filter("matching", lambda rule: rule["alert_type"] == F.col("alert_type"))
+    return (
+        logs.withColumn("matching", evaluated_once(F.array_compact(matching)))
+        .withColumn("alert_type", F.explode(F.array_distinct("matching.alert_type")))
+        .withColumn("matching", of_type)
+        .selectExpr(
+            "log_id",
+            "alert_type",
+            "source_ip",
+            "timestamp AS event_time",
+            "array_max(matching.weight) AS weight",
+            "matching.rule_id AS ids",
+        )
     )
-
-
-def _verdict(alert_type: str, rules: dict[str, SiteRule]) -> Column:
-    hits = [(F.col(name), rule) for name, rule in rules.items()]
-    gravest_first = sorted(hits, key=lambda hit: -hit[1].weight)
-    gravest = F.coalesce(*[F.when(hit, rule.weight) for hit, rule in gravest_first])
-    ids = F.array(*[F.when(hit, rule.rule_id) for hit, rule in hits]).cast("array<bigint>")
-    verdict = F.struct(F.lit(alert_type).alias("type"), gravest.alias("weight"), ids.alias("ids"))
-    return F.when(gravest.isNotNull(), verdict)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.logs import byte_count, is_blocked, is_threat, matches_family, matches_rule
+from wardline.functions.logs import byte_count, is_blocked, is_threat, matches_family
 from wardline.functions.numbers import exact_sum
+from wardline.functions.patterns import contains_match
 from wardline.functions.times import time_slot
 from wardline.operators.detectors import attempt_totals, pattern_hits, volume_totals
 from wardline.operators.skew import Lookup
@@ -145,7 +146,7 @@ def _with_window_flags(logs: DataFrame, rules: RuleSet) -> DataFrame:
 
 def _matching_rule_numbers(family: RuleFamily) -> Column:
     numbers = [
-        F.when(matches_rule(family, pattern), number)
+        F.when(contains_match(family.field, [pattern], family.ignore_case), number)
         for number, pattern in enumerate(family.patterns, start=1)
     ]
     return F.when(F.col("alert_type") == family.alert_type, F.array_compact(F.array(*numbers)))
