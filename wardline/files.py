@@ -20,9 +20,8 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def make_folder(self) -> None:
-        if not self.exists():
-            self._system.mkdirs(self._path)
+    def is_on_local_disk(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
 
     def children(self) -> list[str]:
         """The names of the entries of this folder."""

@@ -31,13 +31,9 @@ def is_threat() -> Column:
     return F.when(label.isin("suspicious", "malicious"), True).when(label == "benign", False)
 
 
-def matches_family(family: RuleFamily, column: str | None = None) -> Column:
-    """Whether any rule of the family matches its field, or another `column`.
-
-    This belongs in a projection, where Spark puts the text in lower case once for all rules. In
-    a filter or a generator it would do so once per rule.
-    """
-    return contains_match(column or family.field, family.patterns, family.ignore_case)
+def matches_family(family: RuleFamily) -> Column:
+    """Whether any rule of the family matches its field; null for a null field."""
+    return contains_match(F.col(family.field), family.patterns, family.ignore_case)
 
 
 def matches_any(families: Sequence[RuleFamily]) -> Column:
@@ -45,9 +41,6 @@ def matches_any(families: Sequence[RuleFamily]) -> Column:
     return reduce(or_, map(matches_family, families), F.lit(False)).eqNullSafe(True)
 
 
-def matched_types(families: Sequence[RuleFamily]) -> dict[str, Column]:
-    """Columns to add, one per family: its alert type if the row matches it, else null."""
-    return {
-        f"match_{number}": F.when(matches_family(family), family.alert_type)
-        for number, family in enumerate(families)
-    }
+def matched_types(families: Sequence[RuleFamily]) -> list[Column]:
+    """Per family, its alert type if the row matches it, else null."""
+    return [F.when(matches_family(family), family.alert_type) for family in families]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _BIGINT_MIN = -(2**63)
 _BIGINT_MAX = 2**63 - 1
+_HALF = 2**32
 
 
 def read_bigint(text: Column) -> Column:
@@ -13,8 +14,16 @@ def read_bigint(text: Column) -> Column:
 
 
 def exact_sum(value: Column) -> Column:
-    """A sum of whole numbers that cannot overflow, so huge values can't hide an alert."""
-    return F.sum(value.cast("decimal(38,0)"))
+    """The sum of bigints as a decimal, so that huge values can't overflow and hide an alert.
+
+    The upper and the lower 32 bits are summed apart, which is much faster than adding decimals.
+    """
+    return join_halves(F.sum(F.call_function("div", value, F.lit(_HALF))), F.sum(value % _HALF))
+
+
+def join_halves(upper: Column, lower: Column) -> Column:
+    """The total that the two running sums of `exact_sum` stand for."""
+    return (upper.cast("decimal(19,0)") * _HALF + lower).cast("decimal(38,0)")
 
 
 def clamp_to_bigint(total: Column) -> Column:

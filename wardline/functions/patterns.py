@@ -1,17 +1,22 @@
 """Regular expression search that is cheap on ordinary traffic and safe on hostile traffic.
 
-Both measures leave the result as it is, and both apply only to patterns that are a plain
-sequence of simple parts. Any other pattern is searched for just as it is written.
+Neither measure changes a result, and both apply only to patterns that are a plain sequence of
+simple parts. Any other pattern is searched for just as it is written.
 """
 
 import re
 from collections.abc import Sequence
-from itertools import groupby
+from functools import reduce
+from itertools import groupby, takewhile
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_IGNORE_CASE = "(?i)"
+IGNORE_CASE = "(?i)"
+
+_GAP = ".*"
+_WORD_EDGE = r"\b"
 _PART = re.compile(
     r"""
     (?: (?P<literal> (?![\\.^$*+?{}\[\]()|])[ -~] | \\(?!\w)[ -~] )  # an ASCII character
@@ -23,70 +28,79 @@ _PART = re.compile(
     """,
     re.VERBOSE,
 )
+_LOOKAHEAD_CHARACTERS = 3
 
 
-def contains_match(column: str, patterns: Sequence[str], ignore_case: bool = False) -> Column:
-    """Whether any of the patterns is found in a text column; null for a null text.
+def contains_match(text: Column, patterns: Sequence[str], ignore_case: bool = False) -> Column:
+    """Whether any of the patterns is found anywhere in `text`; null for a null text."""
+    flag = IGNORE_CASE if ignore_case else ""
+    simple = [pattern for pattern in patterns if _parts(pattern)]
+    searches = [text.rlike(flag + pattern) for pattern in patterns if pattern not in simple]
+    if simple:
+        found = text.rlike(flag + _screen(simple))
+        if any(len(_pieces(pattern)) > 1 for pattern in simple):
+            found &= text.rlike(flag + _without_backtracking(simple))
+        searches.insert(0, found)
+    return reduce(or_, searches) if searches else F.lit(False)
 
-    The regex engine only sees texts that contain a pattern's literal words. A substring search
-    rules that out for most rows, at about a tenth of the cost.
-    """
-    searches = [
-        _search(f"`{column}`", pattern.removeprefix(_IGNORE_CASE), True)
-        if ignore_case or pattern.startswith(_IGNORE_CASE)
-        else _search(f"`{column}`", pattern, False)
-        for pattern in patterns
-    ]
-    return F.expr(" OR ".join(searches) or "false")
 
+def _screen(patterns: Sequence[str]) -> str:
+    """Finds how any of the patterns opens, up to its first `.*`.
 
-def required_words(pattern: str) -> list[str]:
-    """Literal texts that every match of `pattern` contains."""
-    spelled = ""
-    for part in _parts(pattern):
-        repeat = part["repeat"] or ""
-        if part["literal"] and repeat[:1] in ("", "+"):
-            spelled += part["literal"][-1]
-        if repeat or not part["literal"]:
-            spelled += "\n"
-    return [word for word in dict.fromkeys(spelled.split("\n")) if word]
+    The regex engine would try every pattern at every position. A lookahead for the characters
+    that they can begin with spares it most positions.
+    """
+    openings = [_pieces(pattern)[0] for pattern in patterns]
+    either = "|".join(map(_spelled, openings))
+    starts = sorted(map(_first_characters, openings), key=len)
+    if len(starts) == 1 or not starts[0]:
+        return either
+    lookaheads = [
+        "".join(f"[{re.escape(''.join(sorted(set(characters))))}]" for characters in zip(*group))
+        for _, group in groupby(starts, key=len)
+    ]
+    return f"(?={'|'.join(lookaheads)})(?:{either})"
 
 
-def without_backtracking(pattern: str) -> str:
-    """`A.*B.*C` as: on some line, the first A, then the first B after it, then any C.
+def _without_backtracking(patterns: Sequence[str]) -> str:
+    """Reads `A.*B.*C` as: on some line, the first A, then the first B after it, then any C.
 
     As written, such a pattern tries every A with every B, and one crafted request of a few
     kilobytes holds a task for minutes. For fixed texts A and B, the first ones are the best.
     """
-    runs = groupby(_parts(pattern), key=lambda part: part[0] == ".*")
-    pieces = [list(parts) for is_gap, parts in runs if not is_gap]
-    leading = [part for piece in pieces[:-1] for part in piece]
-    if not leading or not all(part[0] in (part["literal"], r"\b") for part in leading):
-        return pattern
-    texts = ["".join(part[0] for part in piece) for piece in pieces]
-    return "(?<!.)" + "".join(f"(?>.*?{text})" for text in texts)
-
-
-def _search(column: str, pattern: str, ignore_case: bool) -> str:
-    """The search as SQL text, since building it column by column takes hundreds of JVM calls."""
-    if ignore_case:
-        words = [f"lower({column}), {_quoted(word.lower())}" for word in required_words(pattern)]
-    else:
-        words = [f"{column}, {_quoted(word)}" for word in required_words(pattern)]
-    tests = [f"contains({arguments})" for arguments in words]
-    is_one_word = words and all(part[0] == part["literal"] for part in _parts(pattern))
-    if ignore_case or not is_one_word:
-        flag = _IGNORE_CASE if ignore_case else ""
-        tests.append(f"{column} RLIKE {_quoted(flag + without_backtracking(pattern))}")
-    return " AND ".join(tests)
+    searches = []
+    for pattern in patterns:
+        pieces = _pieces(pattern)
+        leading = [part for piece in pieces[:-1] for part in piece]
+        is_fixed = all(part[0] in (part["literal"], _WORD_EDGE) for part in leading)
+        steps = map(_spelled, pieces) if is_fixed else [pattern]
+        searches.append("".join(f"(?>.*?{step})" for step in steps))
+    return f"(?<!.)(?:{'|'.join(searches)})"
 
 
 def _parts(pattern: str) -> list[re.Match]:
     """The pattern's parts in order; none if it has anything that `_PART` doesn't know."""
     parts = list(_PART.finditer(pattern))
-    return parts if "".join(part[0] for part in parts) == pattern else []
+    return parts if _spelled(parts) == pattern else []
+
+
+def _pieces(pattern: str) -> list[list[re.Match]]:
+    """The runs of parts between the pattern's gaps."""
+    runs = groupby(_parts(pattern), key=lambda part: part[0] == _GAP)
+    return [list(parts) for is_gap, parts in runs if not is_gap] or [[]]
+
+
+def _first_characters(piece: Sequence[re.Match]) -> str:
+    """The first few characters of every match of `piece`, as far as they are certain."""
+    characters = ""
+    consuming = (part for part in piece if part[0] != _WORD_EDGE)
+    for part in takewhile(lambda part: part["literal"], consuming):
+        if part["repeat"] in (None, "+"):
+            characters += part["literal"][-1]
+        if part["repeat"]:
+            break
+    return characters[:_LOOKAHEAD_CHARACTERS]
 
 
-def _quoted(text: str) -> str:
-    """A SQL string literal. Braces are escaped, or Spark would fill in `${name}` variables."""
-    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
+def _spelled(parts: Sequence[re.Match]) -> str:
+    return "".join(part[0] for part in parts)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.alerts import DETECTORS, detector_of_type
-from wardline.functions.numbers import clamp_to_bigint, exact_sum, floor_divide
+from wardline.functions.numbers import clamp_to_bigint, floor_divide
 from wardline.operators.decoding import decode_cleaned
 from wardline.operators.signals import ALERT_KEY, is_row_count, reaches_threshold, signals, tally
 from wardline.rules import BUILT_IN, RuleSet
@@ -68,8 +68,9 @@ def batch_previews(
     row = F.struct("timestamp", "source_ip", "action").alias("row")
     found = signals(rows, rules, (*BATCH, "msg_offset", "request_path", row), count_rows=True)
     same_alert = Window.partitionBy(*BATCH, *ALERT_KEY)
+    total = F.sum(F.col("amount").cast("decimal(38,0)")).over(same_alert)
     # An alert is represented by the first of its signals.
-    is_alert = reaches_threshold(exact_sum(F.col("amount")).over(same_alert), rules) & (
+    is_alert = reaches_threshold(total, rules) & (
         F.col("msg_offset") == F.min("msg_offset").over(same_alert)
     )
 

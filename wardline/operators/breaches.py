@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.logs import is_allowed, is_blocked
 from wardline.functions.times import MINUTE, add_seconds, floor_time, time_slot
+from wardline.operators.skew import Lookup
 from wardline.rules import BRUTE_FORCE, WindowRule
 
 FOLLOW_UP_SECONDS = 10 * MINUTE
@@ -27,7 +28,8 @@ def find_breaches(
     """Each brute-force window with the first success of its pair, if one comes in time.
 
     A success counts from the window's last attempt until `follow_up_seconds` after its end.
-    The join is on pair and window, so a success meets only the few alerts just before it.
+    The join is on pair and window, so a success meets only the few alerts just before it. While
+    the alerts are few, the allowed connections, which are most of all traffic, are not shuffled.
     """
     deadline = add_seconds("window_start", rule.seconds + follow_up_seconds)
     bursts = (
@@ -38,16 +40,11 @@ def find_breaches(
         .withColumn("deadline", deadline)
     )
     slots = F.sequence(time_slot("window_start", rule.seconds), time_slot("deadline", rule.seconds))
-    successes = (
-        outcomes.where("allowed")
-        .groupBy(*_PAIR, "timestamp")
-        .agg(F.min("log_id").alias("log_id"))
-        .withColumn("slot", time_slot("timestamp", rule.seconds))
-    )
+    successes = outcomes.where("allowed").withColumn("slot", time_slot("timestamp", rule.seconds))
     first = F.min(F.struct("timestamp", "log_id"))
     return (
-        bursts.withColumn("slot", F.explode(slots))
-        .join(successes, [*_PAIR, "slot"])
+        Lookup.build(bursts.withColumn("slot", F.explode(slots)))
+        .attach(successes, [*_PAIR, "slot"])
         .where("timestamp >= last_attempt AND timestamp < deadline")
         .groupBy("window_start", *_PAIR, "attempts")
         .agg(first["timestamp"].alias("success_time"), first["log_id"].alias("success_log_id"))

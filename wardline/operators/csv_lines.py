@@ -15,7 +15,7 @@ from wardline.functions.numbers import floor_divide, read_bigint
 from wardline.functions.text import split_csv, strip, unquote_csv
 from wardline.functions.times import parse_repaired_time, utc_date
 from wardline.operators.skew import Lookup
-from wardline.schema import LOG_FIELDS
+from wardline.schema import LOG_FIELDS, TEXT_FIELDS
 
 _WIDTH = len(LOG_FIELDS)
 
@@ -92,14 +92,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             _shape_fault("bad_header_quoting", "short_header").alias("header_fault"),
         )
     )
-    values = F.transform("places", lambda place: _csv_value(F.try_element_at("fields", place)))
+    # The time is read on its own, so that finding the rejects doesn't clean the other values.
+    time = parse_repaired_time(F.try_element_at("fields", F.col("places")[0]))
+    values = F.transform(
+        F.slice("places", 2, _WIDTH), lambda place: _csv_value(F.try_element_at("fields", place))
+    )
     return (
         _data_lines(lines, headers)
         .withColumn("text", _without_carriage_return("line"))
         .withColumn("fields", evaluated_once(split_csv(F.col("text"))))
-        .withColumn("values", evaluated_once(values))
-        .selectExpr("*", *[f"values[{at}] AS {name}" for at, name in enumerate(LOG_FIELDS)])
-        .withColumn("timestamp", evaluated_once(parse_repaired_time("timestamp")))
+        .withColumn("timestamp", evaluated_once(time))
+        .withColumn("values", values)
+        .selectExpr("*", *[f"values[{at}] AS {name}" for at, name in enumerate(TEXT_FIELDS)])
         .withColumn("bytes_transferred", read_bigint(F.col("bytes_transferred")))
         .select(
             "file_name",

@@ -69,13 +69,11 @@ def volume_alerts(logs: DataFrame, rule: WindowRule = VOLUME) -> DataFrame:
 def pattern_hits(logs: DataFrame, families: Sequence[RuleFamily] = FAMILIES) -> DataFrame:
     """Each log row once per family that it matches, with `alert_type` and `severity` added."""
     severities = {family.alert_type: family.severity for family in families}
-    matches = matched_types(families)
+    matches = F.array(*matched_types(families)).cast("array<string>")
     return (
-        logs.withColumns(matches)
-        .withColumn("alert_type", F.explode(F.array(*matches).cast("array<string>")))
+        logs.withColumn("alert_type", F.explode(matches))
         .where("alert_type IS NOT NULL")
         .withColumn("severity", look_up(F.col("alert_type"), severities))
-        .drop(*matches)
     )
 
 

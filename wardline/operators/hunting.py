@@ -36,7 +36,7 @@ def encoded_attacks(logs: DataFrame, families: Sequence[RuleFamily] = PATH_FAMIL
         "decoded_path", evaluated_once(plain)
     )
     hits = pattern_hits(decoded, [replace(family, field="decoded_path") for family in families])
-    obvious = F.array_contains(F.array(*matched_types(families).values()), F.col("alert_type"))
+    obvious = F.array_contains(F.array(*matched_types(families)), F.col("alert_type"))
     return hits.where(~obvious.eqNullSafe(True)).select(
         "log_id", "alert_type", "severity", "source_ip", "request_path", "decoded_path"
     )

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.alerts import severity_of_weight, weight
 from wardline.functions.evaluation import evaluated_once
-from wardline.functions.patterns import contains_match
+from wardline.functions.patterns import IGNORE_CASE, contains_match
 from wardline.operators.skew import Lookup, with_running_total
 from wardline.rules import SEVERITY_WEIGHTS
 from wardline.schema import TEXT_FIELDS
@@ -34,6 +34,11 @@ class SiteRule:
     pattern: str
     weight: int
 
+    def matches(self) -> Column:
+        """Whether the pattern is found in the row's field."""
+        bare = self.pattern.removeprefix(IGNORE_CASE)
+        return contains_match(F.col(self.field), [bare], ignore_case=bare != self.pattern)
+
 
 @dataclass(frozen=True)
 class CheckedRules:
@@ -148,11 +153,12 @@ def _scan(logs: DataFrame, rules: Sequence[SiteRule]) -> DataFrame:
         F.lit([rule.weight for rule in rules]).cast("array<int>").alias("weight"),
         F.lit([rule.rule_id for rule in rules]).cast("array<bigint>").alias("rule_id"),
     )
-    found = F.array(*[contains_match(rule.field, [rule.pattern]) for rule in rules])
-    matching = F.zip_with(found.cast("array<boolean>"), listed, F.when)
+    found = F.array(*[rule.matches() for rule in rules]).cast("array<boolean>")
     of_type = F.filter("matching", lambda rule: rule["alert_type"] == F.col("alert_type"))
     return (
-        logs.withColumn("matching", evaluated_once(F.array_compact(matching)))
+        logs.withColumn("found", evaluated_once(found))
+        .where(F.array_contains("found", True))
+        .withColumn("matching", F.filter(listed, lambda _, place: F.col("found")[place]))
         .withColumn("alert_type", F.explode(F.array_distinct("matching.alert_type")))
         .withColumn("matching", of_type)
         .selectExpr(

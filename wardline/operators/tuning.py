@@ -146,7 +146,7 @@ def _with_window_flags(logs: DataFrame, rules: RuleSet) -> DataFrame:
 
 def _matching_rule_numbers(family: RuleFamily) -> Column:
     numbers = [
-        F.when(contains_match(family.field, [pattern], family.ignore_case), number)
+        F.when(contains_match(F.col(family.field), [pattern], family.ignore_case), number)
         for number, pattern in enumerate(family.patterns, start=1)
     ]
     return F.when(F.col("alert_type") == family.alert_type, F.array_compact(F.array(*numbers)))

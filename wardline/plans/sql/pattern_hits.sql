@@ -1,2 +1,2 @@
 -- One row per log row and rule family that matches it.
-SELECT DISTINCT * EXCLUDE (field, text, rule_no) FROM {{rule_matches}}
+SELECT DISTINCT * EXCLUDE (rule_no) FROM {{rule_matches}}

@@ -1,23 +1,5 @@
--- The built-in pattern rules, family by family and in rule order.
-WITH families (alert_type, severity, field, flags, patterns) AS (VALUES
-    ('tool_based_attack', 'medium', 'user_agent', '(?i)', [
-        'sqlmap', 'sqlninja', 'sqldict', 'dirb', 'gobuster', 'nikto', 'nmap.*script']),
-    ('SQL_INJECTION', 'critical', 'request_path', '(?i)', [
-        '\bselect\b.*\bfrom\b', '\binsert\b.*\binto\b', '\bupdate\b.*\bset\b',
-        '\bdelete\b.*\bfrom\b', '\bdrop\b.*\b(table|database)\b',
-        '\bcreate\b.*\b(table|database)\b', '\balter\b.*\b(table|database)\b',
-        '\btruncate\b.*\btable\b', 'or\b.*=.*\b', 'and\b.*=.*\b', '\b1\s*=\s*1\b',
-        '\b1\s*=\s*2\b', '\btrue\b.*\b=true\b', '\bfalse\b.*\b=false\b', '--+', '/\*.*\*/',
-        '\b#\b']),
-    ('XSS_PATTERNS', 'high', 'request_path', '', [
-        '<script[^>]*>.*?</script>', '<script[^>]*>', '</script>', 'javascript:', 'vbscript:',
-        'data:text/html']),
-    ('PATH_TRAVERSAL', 'high', 'request_path', '', [
-        '\.\./', '\.\.\\', '\.\.%2f', '\.\.%5c', '%2e%2e%2f', '%2e%2e%5c', '\.\.%252f',
-        '\.\.%255c'])
-)
-SELECT alert_type, severity, field,
-    CAST(generate_subscripts(patterns, 1) AS INTEGER) AS rule_no,
-    -- A dot matches no line break of any kind.
-    flags || replace(unnest(patterns), '.*', '[^\n\r\x{85}\x{2028}\x{2029}]*') AS pattern
-FROM families
+-- The numbers of each family's built-in rules.
+SELECT alert_type, CAST(unnest(generate_series(1, rules)) AS INTEGER) AS rule_no
+FROM (
+    VALUES ('tool_based_attack', 7), ('SQL_INJECTION', 17), ('XSS_PATTERNS', 6), ('PATH_TRAVERSAL', 8)
+) AS families (alert_type, rules)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.files import Location
-from wardline.functions.times import to_micros
+from wardline.functions.numbers import join_halves
 from wardline.operators import detectors
 from wardline.rules import BRUTE_FORCE, VOLUME, WindowRule
+from wardline.session import cached
 from wardline.sinks.table_store import Delivery, Table
-from wardline.sources.tables import latest_time
 from wardline.streaming.job import StreamJob, watermark_delay
 
 DEFAULT_LATENESS = timedelta(minutes=10)
@@ -30,8 +30,6 @@ class FinalWindowJob(StreamJob):
     """Sums rows into windows across batches, and writes each window's alert as it closes."""
 
     table: Table
-    # How the columns of `totals` are read from the aggregation's state.
-    state_columns: tuple[str, ...]
 
     def __init__(
         self, logs: DataFrame, store: str, checkpoint: str, rule: WindowRule, lateness: timedelta
@@ -44,6 +42,10 @@ class FinalWindowJob(StreamJob):
     def totals(self, logs: DataFrame) -> DataFrame:
         """The rows summed per window."""
 
+    @abstractmethod
+    def totals_in(self, state: DataFrame) -> DataFrame:
+        """The rows of `totals`, from the keys and running values in the aggregation's state."""
+
     @abstractmethod
     def judge(self, totals: DataFrame) -> DataFrame:
         """The alerts among the totals."""
@@ -60,18 +62,15 @@ class FinalWindowJob(StreamJob):
 
     def open_windows(self) -> DataFrame:
         """The totals that the stream's state holds now."""
-        state = self.spark.read.format("statestore").load(self.checkpoint)
-        return state.selectExpr("key.*", *self.state_columns)
+        return self.totals_in(self.spark.read.format("statestore").load(self.checkpoint))
 
     def close_windows(self) -> None:
         if not Location(self.spark, f"{self.checkpoint}/state").exists():
             return
-        totals = self.open_windows()
-        last_start = to_micros(latest_time(totals, "window.start"))
-        self.store.commit(
-            add={self.table: self._unwritten(self.judge(totals))},
-            marks={_CLOSED_THROUGH: max(last_start, self.store.mark(_CLOSED_THROUGH) or 0)},
-        )
+        with cached(self._unwritten(self.judge(self.open_windows()))) as alerts:
+            last_start = alerts.agg(F.unix_micros(F.max("window_start"))).first()[0]
+            if last_start is not None:
+                self.store.commit(add={self.table: alerts}, marks={_CLOSED_THROUGH: last_start})
 
     def _unwritten(self, alerts: DataFrame) -> DataFrame:
         """If a finished job is started again, Spark emits the windows that were closed early."""
@@ -88,7 +87,6 @@ class BruteForceJob(FinalWindowJob):
         "brute_force_alerts",
         f"{_WINDOW}, dest_ip string, attempts bigint, protocol string, {_VERDICT}",
     )
-    state_columns = ("value.count AS attempts", "value.min AS protocol")
 
     def __init__(
         self,
@@ -104,6 +102,9 @@ class BruteForceJob(FinalWindowJob):
     def totals(self, logs: DataFrame) -> DataFrame:
         return detectors.attempt_totals(logs, self.rule)
 
+    def totals_in(self, state: DataFrame) -> DataFrame:
+        return state.selectExpr("key.*", "value.count AS attempts", "value.min AS protocol")
+
     def judge(self, totals: DataFrame) -> DataFrame:
         return detectors.judge_attempts(totals, self.rule)
 
@@ -112,7 +113,6 @@ class VolumeJob(FinalWindowJob):
     """Final volume alerts. With `slide_seconds` windows overlap, catching bursts on an edge."""
 
     table = Table("volume_alerts", f"{_WINDOW}, volume_transferred bigint, {_VERDICT}")
-    state_columns = ("value.sum AS total_bytes",)
 
     def __init__(
         self,
@@ -130,5 +130,9 @@ class VolumeJob(FinalWindowJob):
     def totals(self, logs: DataFrame) -> DataFrame:
         return detectors.volume_totals(logs, self.rule, self.slide_seconds)
 
+    def totals_in(self, state: DataFrame) -> DataFrame:
+        sums = F.col("value").cast("struct<upper: bigint, lower: bigint>")
+        return state.select("key.*", join_halves(sums["upper"], sums["lower"]).alias("total_bytes"))
+
     def judge(self, totals: DataFrame) -> DataFrame:
         return detectors.judge_volumes(totals, self.rule)

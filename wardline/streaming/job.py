@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, resuming, and applying each batch exactly once."""
 
+import threading
 from abc import ABC, abstractmethod
 from datetime import timedelta
 from typing import Any, Self
@@ -7,6 +8,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardline.files import Location
 from wardline.session import is_local, session_settings
 from wardline.sinks.table_store import Delivery, TableStore
 
@@ -24,6 +26,15 @@ _STREAM_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# On a local disk, the default way of renaming a checkpoint file starts several shell processes.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+# The defaults are set in the shared session while a stream copies it, so streams start in turn.
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -87,7 +98,7 @@ class StreamJob(ABC):
             .foreachBatch(self._handle)
             .trigger(**trigger)
         )
-        with session_settings(self.spark, _stream_settings(self.spark)):
+        with _STARTING, session_settings(self.spark, _stream_settings(self.spark, self.checkpoint)):
             return writer.start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -108,8 +119,10 @@ def watermark_delay(lateness: timedelta) -> str:
     return f"{lateness // timedelta(milliseconds=1)} milliseconds"
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     settings = dict(_STREAM_DEFAULTS)
+    if Location(spark, checkpoint).is_on_local_disk():
+        settings.update(_LOCAL_DISK_DEFAULTS)
     if is_local(spark):
         # Each shuffle partition opens a state store, and these are never coalesced.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

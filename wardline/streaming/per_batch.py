@@ -52,13 +52,11 @@ class PerBatchJob(TopicJob):
         return found.where(is_row_count() | F.isnotnull("event_time"))
 
     def write_batch(self, batch: DataFrame, delivery: Delivery) -> None:
+        added, before = exact_sum(F.col("amount")), F.sum("total")
         moves = (
             batch.unionByName(self.store.read(OPEN_BATCHES), allowMissingColumns=True)
             .groupBy(*BATCH, *ALERT_KEY)
-            .agg(
-                exact_sum(F.coalesce("total", "amount")).alias("total"),
-                F.sum("total").alias("before"),
-            )
+            .agg(F.coalesce(before + added, before, added).alias("total"), before.alias("before"))
         )
         with cached(moves):
             still_open = self._open_batches(moves.where(is_row_count()))
