@@ -10,6 +10,8 @@ from wardline.sinks.alert_store import FEED, AlertStore
 from wardline.sinks.table_store import Table
 from wardline.sources.tables import latest_time
 
+KEEP_DAYS = 14
+
 
 def _merge_archive(rows: DataFrame) -> DataFrame:
     return rows.groupBy("alert_date", "ip_source", "attack_type", "severity").agg(
@@ -25,7 +27,7 @@ FEED_ARCHIVE = Table(
 )
 
 
-def apply_retention(store: AlertStore, keep_days: int = 14) -> None:
+def apply_retention(store: AlertStore, keep_days: int = KEEP_DAYS) -> None:
     """Move all but the feed's latest `keep_days` UTC dates to the archive.
 
     Both tables are written first and then switched in one commit. No alert leaves the feed

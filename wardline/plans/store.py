@@ -50,7 +50,9 @@ def append_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.feed().withColumn("is_new", F.col("version") == store.version).drop("version")
 
 
-def alert_feed_retention(spark: SparkSession, data_dir: str, keep_days: int = 14) -> DataFrame:
+def alert_feed_retention(
+    spark: SparkSession, data_dir: str, keep_days: int = retention.KEEP_DAYS
+) -> DataFrame:
     """Keep the feed's latest days and fold older alerts into a daily archive; gives both."""
     store = AlertStore(spark, new_workspace(spark, "retention"))
     store.take_over(feed=read_table(spark, data_dir, "alert_feed"))

@@ -46,6 +46,13 @@ class AlertStore(TableStore):
         feed = self.read(FEED)
         return _without(feed, self.read(WITHDRAWALS)) if self.has_table(WITHDRAWALS) else feed
 
+    def feed_changes(self, since: int) -> DataFrame:
+        """The alerts stored or `withdrawn` after version `since`, each as it stands now."""
+        stored, gone = (self.read_since(table, since) for table in (FEED, WITHDRAWALS))
+        standing = _without(stored, gone)
+        withdrawn = _without(gone, stored)
+        return standing.selectExpr("*", "false AS withdrawn").union(withdrawn.selectExpr("*", "true"))
+
     def counters(self) -> DataFrame:
         return self.read(COUNTERS)
 
@@ -153,10 +160,10 @@ class AlertStore(TableStore):
         return table.merge(rows.unionByName(self.read(table)))
 
 
-def _without(feed: DataFrame, withdrawals: DataFrame) -> DataFrame:
-    """A withdrawal hides the rows stored before it; the alert may be raised again later."""
-    gone = withdrawals.selectExpr("alert_id AS gone_id", "version AS gone_in")
-    return feed.join(gone, F.expr("alert_id = gone_id AND version < gone_in"), "left_anti")
+def _without(rows: DataFrame, reversals: DataFrame) -> DataFrame:
+    """The rows that no later commit reverses; an alert may be withdrawn and raised again."""
+    later = reversals.selectExpr("alert_id AS reversed_id", "version AS reversed_in")
+    return rows.join(later, F.expr("alert_id = reversed_id AND version < reversed_in"), "left_anti")
 
 
 def _subtract(counters: DataFrame, undone: DataFrame) -> DataFrame:

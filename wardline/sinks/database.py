@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.operators.skew import Lookup
 from wardline.session import concurrently
-from wardline.sinks.alert_store import COUNTERS, FEED, METADATA, WITHDRAWALS, AlertStore
+from wardline.sinks.alert_store import COUNTERS, FEED, METADATA, AlertStore
 from wardline.sinks.table_store import Table
 
 
@@ -31,19 +32,14 @@ class DatabaseMirror:
 
     def publish(self, store: AlertStore, since: int = 0) -> None:
         """Send the alerts of the commits after version `since`, and their addresses' rows."""
-        feed = (
-            store.feed()
-            .withColumn("withdrawn", F.lit(False))
-            .union(_standing_withdrawals(store).withColumn("withdrawn", F.lit(True)))
-            .where(F.col("version") > since)
-        )
+        feed = store.feed_changes(since)
+        touched = Lookup.measure(feed.select("ip_source").dropna().distinct())
+        stamped = touched.table.withColumn("version", F.lit(store.version).cast("bigint"))
         # An address whose only alert was withdrawn is sent with zeros, as rows can't be deleted.
-        touched = feed.select("ip_source").dropna().distinct()
-        stamped = touched.withColumn("version", F.lit(store.version).cast("bigint"))
         tables = {
             FEED: feed,
-            COUNTERS: stamped.join(store.counters(), "ip_source", "left").fillna(0),
-            METADATA: stamped.join(store.metadata(), "ip_source", "left"),
+            COUNTERS: stamped.join(store.read(COUNTERS, touched), "ip_source", "left").fillna(0),
+            METADATA: stamped.join(store.read(METADATA, touched), "ip_source", "left"),
         }
         concurrently(store.spark, [partial(self._send, *table) for table in tables.items()])
 
@@ -60,7 +56,3 @@ class DatabaseMirror:
 
     def _options_for(self, table: Table) -> dict[str, str]:
         return {name: value.replace("{table}", table.name) for name, value in self.options.items()}
-
-
-def _standing_withdrawals(store: AlertStore) -> DataFrame:
-    return store.read(WITHDRAWALS).join(store.feed(), "alert_id", "left_anti")

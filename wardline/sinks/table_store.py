@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.files import Location
+from wardline.operators.skew import Lookup
 from wardline.schema import column_names
 from wardline.session import concurrently
 
@@ -73,9 +74,15 @@ class TableStore:
         """The last committed value of a named number, such as how far a job has come."""
         return self._state["marks"].get(name)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's committed rows; none if it has never been written."""
-        return self._read_segments(table, self._state["segments"].get(table.name, []))
+    def read(self, table: Table, keys: Lookup | None = None) -> DataFrame:
+        """The table's committed rows, or those with the given distinct `keys`."""
+        return self._read_segments(table, self._state["segments"].get(table.name, []), keys)
+
+    def read_since(self, table: Table, version: int) -> DataFrame:
+        """What the commits after `version` added to a table that has a `version` column."""
+        segments = self._state["segments"].get(table.name, [])
+        recent = [segment for segment in segments if _version_of(segment[0]) > version]
+        return self._read_segments(table, recent).where(F.col("version") > version)
 
     def commit(
         self,
@@ -115,7 +122,9 @@ class TableStore:
             if folder not in dict(segments) and _version_of(folder) <= self.version
         ]
 
-    def _read_segments(self, table: Table, segments: list[list]) -> DataFrame:
+    def _read_segments(
+        self, table: Table, segments: list[list], keys: Lookup | None = None
+    ) -> DataFrame:
         if not segments:
             nothing = F.lit(None).cast(f"struct<{table.schema}>").alias("row")
             return self.spark.range(0).select(nothing).select("row.*").limit(0)
@@ -126,6 +135,8 @@ class TableStore:
             .parquet(*[f"{folder}/{name}" for name, _ in segments])
             .select(*table.columns)
         )
+        if keys:
+            rows = keys.attach(rows, keys.table.columns).select(*table.columns)
         return table.merge(rows) if table.merge and len(segments) > 1 else rows
 
     def _write_segment(self, table: Table, rows: DataFrame) -> str:
