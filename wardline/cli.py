@@ -1,7 +1,6 @@
 """The command line: `wardline <command>`, or `spark-submit wardline/__main__.py <command>`."""
 
 import argparse
-import inspect
 import logging
 import re
 from collections.abc import Callable, Sequence
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.jobs import backfill
 from wardline.jobs.csv_load import load_logs
+from wardline.jobs.migration import migrate
 from wardline.jobs.replay import replay
 from wardline.jobs.retention import KEEP_DAYS, apply_retention
 from wardline.operators.batches import BATCH_SIZE
@@ -25,7 +25,7 @@ from wardline.sinks.alert_store import AlertStore
 from wardline.sinks.database import DatabaseMirror
 from wardline.sinks.table_store import Delivery, TableStore
 from wardline.sources.csv_files import read_lines
-from wardline.sources.tables import TABLE_SCHEMAS, read_table, stream_table
+from wardline.sources.tables import TABLE_SCHEMAS, read_alert_tables, read_table, stream_table
 from wardline.sources.topic import Start, Topic, topic_at
 from wardline.streaming.allowlist import AllowlistJob
 from wardline.streaming.archive import ArchiveJob
@@ -59,8 +59,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wardline").setLevel(logging.INFO)
     if arguments.command == "list":
-        for name, query in catalogue().items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        purposes = {name: query.__doc__.splitlines()[0] for name, query in catalogue().items()}
+        print("\n".join(f"{name}: {purpose}" for name, purpose in purposes.items()))
     else:
         arguments.run(spark or build_session(), arguments)
 
@@ -106,6 +106,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("scan", _scan, _delivery_options, _store_option, _rule_options)
     command("backfill", _backfill, _delivery_options, _store_option, _rule_options)
 
+    option = command("migrate", _migrate, _store_option)
+    option("--data", required=True, help="the folder that holds the three alert tables")
+
     option = command("retain", _retain, _store_option)
     option("--days", type=_positive, default=KEEP_DAYS, help="the dates to keep in the feed")
 
@@ -186,6 +189,11 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     _tell_if_repeated(backfill.add_logs(logs, store, _delivery(arguments), _rules(arguments)))
 
 
+def _migrate(spark: SparkSession, arguments: Arguments) -> None:
+    """Start an alert store from tables that were kept elsewhere, mending them on the way."""
+    migrate(*read_alert_tables(spark, arguments.data), AlertStore(spark, arguments.store))
+
+
 def _retain(spark: SparkSession, arguments: Arguments) -> None:
     """Fold the feed's older alerts into a daily archive."""
     apply_retention(AlertStore(spark, arguments.store), arguments.days)

@@ -13,6 +13,11 @@ MICROS_PER_SECOND = 1_000_000
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROSECOND = timedelta(microseconds=1)
 _LOG_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
+# Date, hour and minute, seconds, and zone offset of the ISO 8601 spellings that sensors use.
+_ISO_TIME = (
+    r"^ *((?!0000)\d{4}-\d\d-\d\d)[T ](\d\d:\d\d)(?:(:\d\d)(?:[.,]\d+)?)?"
+    r" ?(?:Z|UTC|([+-](?:0\d|1[0-4]):?[0-5]\d))? *\z"
+)
 
 
 def parse_time(text: Column | str) -> Column:
@@ -25,6 +30,16 @@ def parse_repaired_time(text: Column | str) -> Column:
     return parse_time(F.regexp_replace(text, "[^0-9T:-]", ""))
 
 
+def parse_iso_time(text: Column | str) -> Column:
+    """The whole second named by a time with any of fractions, a zone, a space for T or no seconds.
+
+    A time without a zone is in UTC. Other texts and impossible times give null.
+    """
+    date, minute, second, offset = (F.regexp_extract(text, _ISO_TIME, at) for at in (1, 2, 3, 4))
+    zone = F.when(offset == "", "Z").otherwise(offset)
+    return F.concat(date, F.lit("T"), minute, F.rpad(second, 3, ":00"), zone).try_cast("timestamp")
+
+
 def time_slot(time: Column | str, seconds: int) -> Column:
     """The number, counted from the Unix epoch, of the period of `seconds` that holds `time`."""
     return F.floor(F.unix_seconds(time) / seconds)

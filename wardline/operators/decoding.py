@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.evaluation import evaluated_once
-from wardline.functions.times import parse_repaired_time, parse_time
+from wardline.functions.times import parse_iso_time, parse_repaired_time, parse_time
 from wardline.schema import PAYLOAD_SCHEMA, RECORD_ID
 
 Decoder = Callable[[DataFrame], DataFrame]
@@ -54,6 +54,17 @@ def dropped_records(records: DataFrame) -> DataFrame:
     )
 
 
+def salvaged_logs(records: DataFrame) -> DataFrame:
+    """The log rows that `decode_cleaned` drops only because their time is spelled another way."""
+    return (
+        _text_fields(records)
+        .where(parse_repaired_time("timestamp").isNull())
+        .withColumn("timestamp_text", F.col("timestamp"))
+        .withColumn("timestamp", evaluated_once(parse_iso_time("timestamp_text")))
+        .where("timestamp IS NOT NULL")
+    )
+
+
 def _text_fields(records: DataFrame) -> DataFrame:
     parsed = records.select(*RECORD_ID, _payload(PAYLOAD_SCHEMA).alias("payload"))
     return parsed.select(*RECORD_ID, "payload.*")

@@ -20,7 +20,8 @@ from wardline.rules import BUILT_IN, RuleSet
 from wardline.schema import RECORD_ID
 
 # `event_time` is a window's start or a record's time; only pattern alerts name a `record`.
-ALERT_KEY = ("alert_type", "source_ip", "dest_ip", "event_time", "record")
+WINDOW_KEY = ("alert_type", "source_ip", "dest_ip", "event_time")
+ALERT_KEY = (*WINDOW_KEY, "record")
 
 # The `alert_type` of signals that only count rows and never raise anything.
 ROW_COUNT = "row count"

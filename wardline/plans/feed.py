@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators import feed_reports
-from wardline.sources.tables import latest_time, read_table
+from wardline.sources.tables import latest_time, read_alert_tables, read_table
 
 
 def alert_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def top_attackers_daily(spark: SparkSession, data_dir: str, places: int = 10) ->
 
 def latest_alerts_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each address's five newest alerts, beside its stored score and last time seen."""
-    return feed_reports.latest_alerts(*_alert_tables(spark, data_dir))
+    return feed_reports.latest_alerts(*read_alert_tables(spark, data_dir))
 
 
 def decayed_threat_scores(
@@ -31,9 +31,4 @@ def decayed_threat_scores(
 
 def store_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find addresses whose counters or metadata are missing or lag behind the alert feed."""
-    return feed_reports.store_problems(*_alert_tables(spark, data_dir))
-
-
-def _alert_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    names = ("alert_feed", "ip_counters", "ip_metadata")
-    return [read_table(spark, data_dir, name) for name in names]
+    return feed_reports.store_problems(*read_alert_tables(spark, data_dir))

@@ -7,7 +7,7 @@ from wardline.jobs.csv_load import LOADED_LOGS, load_logs
 from wardline.jobs.replay import replay
 from wardline.jobs.snapshots import write_quarantine
 from wardline.operators.csv_lines import audit_files
-from wardline.operators.decoding import decode_cleaned, decode_lenient
+from wardline.operators.decoding import decode_cleaned, decode_lenient, salvaged_logs
 from wardline.operators.quality import quality_report
 from wardline.operators.topic_audit import decoding_differences, offset_gaps
 from wardline.schema import PAYLOAD_SCHEMA, RECORD_ID
@@ -73,6 +73,11 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.select(*RECORD_ID, "reason", "timestamp_text", size)
 
 
+def salvage_dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the dropped records whose time has fractions, a zone or another ISO spelling."""
+    return salvaged_logs(read_table(spark, data_dir, "topic_records"))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of offsets that are missing from the topic, and so were lost."""
     return offset_gaps(read_table(spark, data_dir, "topic_records"))

@@ -1,22 +1,11 @@
-WITH amounts AS (
-    SELECT 'brute force' AS alert_type, date_trunc('minute', "timestamp") AS window_start,
-        source_ip, dest_ip, log_id, received_at, 1 AS amount, 5 AS threshold
-    FROM {{logs}}
-    WHERE action = 'blocked'
-    UNION ALL
-    SELECT 'volume_attack', time_bucket(INTERVAL 10 SECOND, "timestamp"), source_ip, NULL, log_id,
-        received_at, bytes, 10485760
-    FROM {{sized_logs}}
-),
-running AS (
+WITH running AS (
     SELECT *, sum(amount) OVER (
-        PARTITION BY alert_type, window_start, source_ip, dest_ip ORDER BY received_at, log_id
+        PARTITION BY alert_type, window_start, source_ip, target ORDER BY received_at, log_id
     ) AS so_far
-    FROM amounts
-    WHERE window_start IS NOT NULL
+    FROM {{window_amounts}}
 )
-SELECT DISTINCT ON (alert_type, window_start, source_ip, dest_ip)
-    alert_type, window_start, source_ip, dest_ip, log_id, received_at AS warned_at,
+SELECT DISTINCT ON (alert_type, window_start, source_ip, target)
+    alert_type, window_start, source_ip, target AS dest_ip, log_id, received_at AS warned_at,
     CAST(least(so_far, 9223372036854775807) AS BIGINT) AS total
 FROM running
 WHERE so_far >= threshold

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.times import utc_date
-from wardline.jobs import backfill, retention
+from wardline.jobs import backfill, migration, retention
 from wardline.operators.detectors import all_alerts
 from wardline.session import new_workspace
 from wardline.sinks.alert_store import COUNTERS, FEED, METADATA, AlertStore
 from wardline.sinks.table_store import Delivery, TableStore
-from wardline.sources.tables import latest_time, read_logs, read_table
+from wardline.sources.tables import latest_time, read_alert_tables, read_logs, read_table
 
 _STORED_LOGS = Delivery("stored logs")
 
@@ -50,6 +50,13 @@ def append_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.feed().withColumn("is_new", F.col("version") == store.version).drop("version")
 
 
+def migrate_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over the three alert tables, mending what crashes left behind; gives the scores."""
+    store = AlertStore(spark, new_workspace(spark, "migration"))
+    migration.migrate(*read_alert_tables(spark, data_dir), store)
+    return store.scoreboard()
+
+
 def alert_feed_retention(
     spark: SparkSession, data_dir: str, keep_days: int = retention.KEEP_DAYS
 ) -> DataFrame:

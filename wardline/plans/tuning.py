@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.jobs.snapshots import write_batch_metrics, write_source_sketches
-from wardline.operators import batches, sketches, tuning
+from wardline.operators import batches, delivery, sketches, tuning
 from wardline.session import new_workspace
 from wardline.sinks.table_store import TableStore
 from wardline.sources.tables import read_logs, read_table
@@ -31,6 +31,18 @@ def threshold_sweep(
     return tuning.threshold_sweep(read_logs(spark, data_dir), attempt_thresholds, volume_thresholds)
 
 
+def lateness_sweep(
+    spark: SparkSession, data_dir: str, waits: Sequence[int] = delivery.WAIT_SECONDS
+) -> DataFrame:
+    """Count the rows and window alerts that a stream would lose for each time that it may wait."""
+    return delivery.lateness_sweep(read_logs(spark, data_dir), waits)
+
+
+def resend_inflated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the window alerts that count resent rows, and whether they stand without the copies."""
+    return delivery.inflated_alerts(read_logs(spark, data_dir))
+
+
 def batch_metrics(
     spark: SparkSession, data_dir: str, batch_size: int = batches.BATCH_SIZE
 ) -> DataFrame:

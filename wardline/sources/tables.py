@@ -39,6 +39,12 @@ def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "network_logs")
 
 
+def read_alert_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The feed, counters and metadata that earlier runs left."""
+    names = ("alert_feed", "ip_counters", "ip_metadata")
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files: int | None = None
 ) -> DataFrame:

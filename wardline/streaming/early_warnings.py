@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import clamp_to_bigint
-from wardline.operators.signals import reaches_threshold, signals
+from wardline.operators.signals import WINDOW_KEY, reaches_threshold, signals
 from wardline.operators.skew import Lookup, with_running_total
 from wardline.rules import BUILT_IN, RuleSet
 from wardline.session import cached
 from wardline.sinks.table_store import Delivery, Table
 from wardline.streaming.job import StreamJob
-from wardline.streaming.window_state import WINDOW_KEY, with_window_totals
+from wardline.streaming.window_state import with_window_totals
 
 WARNINGS = Table(
     "warnings",

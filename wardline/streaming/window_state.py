@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import exact_sum
-from wardline.operators.signals import reaches_threshold
+from wardline.operators.signals import WINDOW_KEY, reaches_threshold
 from wardline.rules import RuleSet
 from wardline.streaming.job import watermark_delay
 
-WINDOW_KEY = ("alert_type", "source_ip", "dest_ip", "event_time")
-
 
 def with_window_totals(found: DataFrame, rules: RuleSet, lateness: timedelta | None) -> DataFrame:
     """A stream of signals, with a row added for each window of a batch that may have alerted.
