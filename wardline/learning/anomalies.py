@@ -18,6 +18,7 @@ _FEATURES = (
     "sensor_rows / log_rows",
     "log1p(path_signs / log_rows)",
 )
+_REPORTED = ("source_ip", "hour_start", "log_rows", "blocked_rows", "destinations")
 
 
 def source_hours(logs: DataFrame) -> DataFrame:
@@ -56,20 +57,22 @@ def anomaly_scores(logs: DataFrame) -> DataFrame:
         means=F.array(*[F.expr(f"avg({feature})") for feature in _FEATURES]),
         covariances=F.expr(f"array({', '.join(products)})"),
     )
-    means = np.nan_to_num(np.array(moments["means"], dtype=float))
-    covariances = np.nan_to_num(np.array(moments["covariances"], dtype=float))
-    variances, axes = np.linalg.eigh(covariances.reshape(len(means), len(means)))
-    varies = variances > 1e-9
-    whitening = (axes[:, varies] / np.sqrt(variances[varies])).T
-
-    centred = [f"{feature} - {mean:e} AS x{at}" for at, (feature, mean) in enumerate(zip(_FEATURES, means))]
-    along_axes = [" + ".join(f"{w:e} * x{at}" for at, w in enumerate(axis)) for axis in whitening]
-    distance = " + ".join(["0D", *[f"pow({along}, 2)" for along in along_axes]])
-    return hours.selectExpr("*", *centred).selectExpr(
-        "source_ip",
-        "hour_start",
-        "log_rows",
-        "blocked_rows",
-        "destinations",
-        f"sqrt({distance}) AS anomaly_score",
+    means, covariances = (
+        np.nan_to_num(np.array(moments[name], dtype=float)) for name in ("means", "covariances")
     )
+    centred = {
+        f"centred_{at}": F.expr(feature) - float(means[at]) for at, feature in enumerate(_FEATURES)
+    }
+    along_axes = [
+        sum(F.col(name) * weight for name, weight in zip(centred, axis))
+        for axis in _whitening(covariances.reshape(len(means), len(means))).tolist()
+    ]
+    distance = F.sqrt(sum((F.pow(along, 2) for along in along_axes), F.lit(0.0)))
+    return hours.withColumns(centred).select(*_REPORTED, distance.alias("anomaly_score"))
+
+
+def _whitening(covariances: np.ndarray) -> np.ndarray:
+    """The axes along which the features vary independently, each scaled to variance 1."""
+    variances, axes = np.linalg.eigh(covariances)
+    varies = variances > 1e-9
+    return (axes[:, varies] / np.sqrt(variances[varies])).T

@@ -16,6 +16,8 @@ FEATURES = ("activity", "spread", "blocked_share", "pattern_share")
 
 # K-means can settle in a poor optimum, so it is started from each of these seeds.
 _SEEDS = (1, 2, 3)
+# What rounding leaves of the deviation of a constant feature.
+_NO_DEVIATION = 1e-12
 
 
 def source_features(logs: DataFrame) -> DataFrame:
@@ -50,11 +52,7 @@ def cluster_sources(logs: DataFrame, model_file: str, clusters: int = 6) -> Data
     if not scaling["sources"]:
         return features.withColumn("cluster_no", F.lit(0))
     model = {"features": FEATURES, "means": scaling["means"], "deviations": scaling["deviations"]}
-    points = features.select(array_to_vector(F.array(*_scaled(model))).alias("features"))
-    starts = [KMeans(k=clusters, seed=seed, tol=0.01) for seed in _SEEDS]
-    fitted = concurrently(logs.sparkSession, [partial(start.fit, points) for start in starts])
-    best = min(fitted, key=lambda outcome: outcome.summary.trainingCost)
-    model["centres"] = [centre.tolist() for centre in best.clusterCenters()]
+    model["centres"] = _centres(features, model, clusters)
 
     saved = Location(logs.sparkSession, model_file)
     saved.create_json(model)
@@ -79,9 +77,25 @@ def assign_clusters(features: DataFrame, model: dict) -> DataFrame:
     )
 
 
+def _centres(features: DataFrame, model: dict, clusters: int) -> list[list[float]]:
+    """Spark's k-means fails unless it starts from as many different points as there are clusters.
+
+    So few points are their own centres, and otherwise there are enough steps to find them all.
+    """
+    points = features.select(F.array(*_scaled(model)).alias("point"))
+    some = points.distinct().take(clusters + 1)
+    if len(some) <= clusters:
+        return sorted(row.point for row in some)
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    starts = [KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0.01) for seed in _SEEDS]
+    fitted = concurrently(features.sparkSession, [partial(start.fit, vectors) for start in starts])
+    best = min(fitted, key=lambda outcome: outcome.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _scaled(model: dict) -> list[Column]:
     """The features with mean 0 and variance 1; a constant one becomes 0."""
     return [
-        (F.col(name) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        (F.col(name) - mean) / deviation if deviation > _NO_DEVIATION else F.lit(0.0)
         for name, mean, deviation in zip(model["features"], model["means"], model["deviations"])
     ]

@@ -104,10 +104,8 @@ def rescore(built_in_alerts: DataFrame, added_alerts: DataFrame) -> DataFrame:
     )
     ranks = _ranks_of_scores(scores)
     for kind in ("old", "new"):
-        own = ranks.table.where(F.col("kind") == kind).selectExpr(
-            f"score AS {kind}_score", f"rank AS {kind}_rank"
-        )
-        scores = Lookup(own, ranks.size_bytes).attach(scores, [f"{kind}_score"], "left")
+        own = ranks.where(F.col("kind") == kind).renamed(score=f"{kind}_score", rank=f"{kind}_rank")
+        scores = own.attach(scores, [f"{kind}_score"], "left").drop("kind")
     return scores.select(
         "ip_source", "old_score", "new_score", "added_alerts", "old_rank", "new_rank"
     )

@@ -41,6 +41,10 @@ class Lookup:
         """The same table with columns renamed, given as old=new."""
         return type(self)(self.table.withColumnsRenamed(names), self.size_bytes)
 
+    def where(self, condition: Column | str) -> Self:
+        """Some of the rows; the size of all of them stands as their bound."""
+        return type(self)(self.table.where(condition), self.size_bytes)
+
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join this table to `rows`: by broadcast if it is small, else with hot keys salted."""
         limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
@@ -69,6 +73,9 @@ def salted_join(
 
     Only the hot keys' rows of `lookup` are copied. Those keys are known by their hashes, so
     the list that is broadcast has at most `_HOT_KEYS` rows of two numbers.
+
+    A row's salt follows from the partition that it comes from. That spreads even exact copies,
+    and unlike a random salt it is the same when a lost task is run again.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hot_keys = materialize(
@@ -84,7 +91,7 @@ def salted_join(
         return marked.select(*side.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id()), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     joined = salted(rows, one_salt).join(salted(lookup, every_salt), [*keys, "_salt"], how)
     return joined.drop("_salt")

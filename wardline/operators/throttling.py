@@ -15,6 +15,8 @@ from wardline.session import materialize_and_measure
 
 _CHANNEL = ("source_ip", "alert_type")
 _PAUSES_PER_BLOCK = 6
+# Most passes are saved as checkpoints, which Spark clears away; see `materialize`.
+_PASSES_PER_TABLE = 6
 
 
 def link_instants(alerts: DataFrame, pause_seconds: int) -> DataFrame:
@@ -61,9 +63,12 @@ def notifications(linked: DataFrame) -> DataFrame:
         "unfinished": F.expr("bool_or(notifies AND next IS NOT NULL)"),
     }
     found = nodes.agg(*[measure.alias(name) for name, measure in measures.items()]).first()
+    passes = 0
     while found["unfinished"]:
+        passes += 1
         doubled = _double_stride(Lookup(nodes, found["size"]))
-        nodes, found = materialize_and_measure(doubled, as_table=True, **measures)
+        as_table = passes % _PASSES_PER_TABLE == 0
+        nodes, found = materialize_and_measure(doubled, as_table, **measures)
     return linked.join(nodes.where("notifies"), [*_CHANNEL, "at"], "left_semi").select(
         "log_id", *_CHANNEL, F.timestamp_micros("at").alias("notified_at"), "held_back"
     )

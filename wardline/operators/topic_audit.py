@@ -33,7 +33,7 @@ def offset_gaps(records: DataFrame, block_size: int = 2**18) -> DataFrame:
             F.count("*").alias("records"),
         )
     )
-    with_holes = Lookup(blocks.table.where("records <= high - low").select(*block), blocks.size_bytes)
+    with_holes = blocks.where("records <= high - low")
     single_records = with_holes.attach(marks, block).selectExpr(
         *block,
         "msg_offset AS low",

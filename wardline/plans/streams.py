@@ -106,7 +106,9 @@ def stream_brute_force(
     return job.finish().alerts()
 
 
-def stream_volume(spark: SparkSession, data_dir: str, lateness: timedelta = NEVER_LATE) -> DataFrame:
+def stream_volume(
+    spark: SparkSession, data_dir: str, lateness: timedelta = NEVER_LATE
+) -> DataFrame:
     """Detect volume attacks with totals carried across batches: one final alert per window."""
     job = VolumeJob(_logs(spark, data_dir), *_folders(spark, "volume"), lateness=lateness)
     return job.finish().alerts()
@@ -116,8 +118,8 @@ def stream_sliding_volume(
     spark: SparkSession, data_dir: str, lateness: timedelta = NEVER_LATE, slide_seconds: int = 5
 ) -> DataFrame:
     """Detect volume attacks in overlapping windows; `aligned` marks those of the fixed windows."""
-    folders = _folders(spark, "sliding-volume")
-    job = VolumeJob(_logs(spark, data_dir), *folders, lateness=lateness, slide_seconds=slide_seconds)
+    places = (_logs(spark, data_dir), *_folders(spark, "sliding-volume"))
+    job = VolumeJob(*places, lateness=lateness, slide_seconds=slide_seconds)
     aligned = (F.unix_seconds("window_start") % VOLUME.seconds == 0).alias("aligned")
     columns = ("window_start", "source_ip", "volume_transferred", aligned, "alert_type", "severity")
     return job.finish().alerts().select(*columns)

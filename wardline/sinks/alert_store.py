@@ -49,9 +49,8 @@ class AlertStore(TableStore):
     def feed_changes(self, since: int) -> DataFrame:
         """The alerts stored or `withdrawn` after version `since`, each as it stands now."""
         stored, gone = (self.read_since(table, since) for table in (FEED, WITHDRAWALS))
-        standing = _without(stored, gone)
-        withdrawn = _without(gone, stored)
-        return standing.selectExpr("*", "false AS withdrawn").union(withdrawn.selectExpr("*", "true"))
+        standing = _without(stored, gone).withColumn("withdrawn", F.lit(False))
+        return standing.union(_without(gone, stored).withColumn("withdrawn", F.lit(True)))
 
     def counters(self) -> DataFrame:
         return self.read(COUNTERS)

@@ -104,6 +104,10 @@ class FolderTopic:
     def stream(
         self, spark: SparkSession, checkpoint: str, start: Start, batch_limit: int | None
     ) -> DataFrame:
+        folder = Location(spark, self.path)
+        if not folder.exists():
+            # A job may be started before the first record is sent.
+            folder.make_folder()
         records = stream_parquet(spark, self.path, RECORD_SCHEMA, batch_limit)
         note = Location(spark, f"{checkpoint}/first-start.json")
         if not note.exists():

@@ -9,7 +9,8 @@ from wardline.functions.times import utc_date
 from wardline.operators.decoding import decode_cleaned
 from wardline.schema import EVENT_SCHEMA, LOG_FIELDS
 from wardline.sinks.table_store import Delivery, Table
-from wardline.streaming.job import StreamJob, watermark_delay
+from wardline.streaming.job import StreamJob
+from wardline.streaming.watermarks import AGES_FROM, with_ageing
 
 LOG_ARCHIVE = Table("log_archive", f"log_date date, {EVENT_SCHEMA}", partition_by="log_date")
 
@@ -38,15 +39,12 @@ class ArchiveJob(StreamJob):
         return self.store.read(LOG_ARCHIVE)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        # The watermark starts at the Unix epoch, where it would drop rows from a reset clock.
-        age = F.greatest("timestamp", F.timestamp_seconds(F.lit(1)))
         # Unlike dropDuplicates, an aggregation folds a flood of copies before the shuffle. The
         # current time is fixed per batch, so it tells whether an event is new in this one.
         return (
-            decode_cleaned(source)
-            .withColumns({"ages_from": age, "batch_time": F.current_timestamp()})
-            .withWatermark("ages_from", watermark_delay(self.lateness))
-            .groupBy("ages_from", *LOG_FIELDS)
+            with_ageing(decode_cleaned(source), "timestamp", self.lateness)
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(AGES_FROM, *LOG_FIELDS)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
             .where("is_new")
             .select(utc_date("timestamp").alias("log_date"), *LOG_FIELDS)

@@ -31,6 +31,7 @@ class BreachJob(StreamJob):
     That is when event time has passed the window's follow-up period by `lateness`. Without a
     `lateness` no row is ever too late, and windows are judged by `finish`. Rows wait in a table
     rather than in keyed state, so a pair with a large share of the traffic overloads no task.
+    A row dated in the future closes no window.
     """
 
     def __init__(
@@ -49,7 +50,8 @@ class BreachJob(StreamJob):
         until = None
         if self.lateness is not None:
             wait = int(self.lateness.total_seconds()) + FOLLOW_UP_SECONDS
-            until = self._closable_until(batch, -wait)
+            believable = batch.where(F.col("timestamp") <= F.current_timestamp())
+            until = self._closable_until(believable, -wait)
         if until is None:
             self.store.commit(delivery, add={PENDING_OUTCOMES: batch})
             return

@@ -88,7 +88,6 @@ class TopicJob(StreamJob):
         A total that falls back under its threshold, through negative bytes, withdraws its alert.
         A batch that changes nothing is not written.
         """
-        started = time.monotonic()
         changed, fell = changes_alert(self.rules), F.expr("(total < before) IS TRUE")
         added_rows = F.when(is_row_count(), F.expr("total - coalesce(before, 0)"))
         counts = (
@@ -104,7 +103,7 @@ class TopicJob(StreamJob):
             undone = alerts.where(fell) if withdrawn else None
             self.store.record_changes(alerts.where(~fell), undone, delivery, add, replace)
         rows = int(sum(count.rows or 0 for count in counts))
-        seconds = time.monotonic() - started
+        seconds = time.monotonic() - self.batch_started
         self.on_batch(BatchReport(delivery.number, rows, raised, withdrawn, seconds))
 
 

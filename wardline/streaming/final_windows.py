@@ -2,7 +2,8 @@
 
 A window closes when event time has passed its end by the allowed lateness. Spark then emits it
 and releases its state; rows that come for it later are dropped, and `late_logs` can keep those.
-Spark's watermark starts at the Unix epoch, so earlier times are always late.
+Spark's watermark starts at the Unix epoch, so earlier times are always late. Rows dated more than
+the lateness after their own receipt count in no window, or one wrong clock would close them all.
 """
 
 from abc import abstractmethod
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 
 from wardline.files import Location
 from wardline.functions.numbers import join_halves
+from wardline.functions.times import seconds_between
 from wardline.operators import detectors
 from wardline.rules import BRUTE_FORCE, VOLUME, WindowRule
 from wardline.session import cached
 from wardline.sinks.table_store import Delivery, Table
-from wardline.streaming.job import StreamJob, watermark_delay
+from wardline.streaming.job import StreamJob
+from wardline.streaming.watermarks import watermark_delay
 
 DEFAULT_LATENESS = timedelta(minutes=10)
 
@@ -54,7 +57,9 @@ class FinalWindowJob(StreamJob):
         return self.store.read(self.table)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        watermarked = source.withWatermark("timestamp", watermark_delay(self.lateness))
+        ahead = seconds_between("received_at", "timestamp")
+        plausible = source.where(ahead <= self.lateness.total_seconds())
+        watermarked = plausible.withWatermark("timestamp", watermark_delay(self.lateness))
         return self.judge(self.totals(watermarked))
 
     def write_batch(self, batch: DataFrame, delivery: Delivery) -> None:

@@ -1,8 +1,8 @@
 """What all streaming jobs share: starting, resuming, and applying each batch exactly once."""
 
 import threading
+import time
 from abc import ABC, abstractmethod
-from datetime import timedelta
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,7 @@ class StreamJob(ABC):
         self.source = source
         self.store = self.store_type(self.spark, store)
         self.checkpoint = checkpoint
+        self.batch_started = time.monotonic()
 
     def start(self, trigger_seconds: float = TRIGGER_SECONDS) -> StreamingQuery:
         """Run in the background until stopped, with a micro-batch every `trigger_seconds`."""
@@ -102,6 +103,7 @@ class StreamJob(ABC):
             return writer.start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.batch_started = time.monotonic()
         # With the query's id, batches under a new checkpoint aren't mistaken for repeats.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         delivery = Delivery(f"stream {query_id}", batch_id)
@@ -115,10 +117,6 @@ class StreamJob(ABC):
             self.after_batch()
 
 
-def watermark_delay(lateness: timedelta) -> str:
-    return f"{lateness // timedelta(milliseconds=1)} milliseconds"
-
-
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     settings = dict(_STREAM_DEFAULTS)
     if Location(spark, checkpoint).is_on_local_disk():

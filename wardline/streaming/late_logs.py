@@ -27,7 +27,12 @@ class LateLogJob(StreamJob):
     """
 
     def __init__(
-        self, logs: DataFrame, store: str, checkpoint: str, *, lateness: timedelta = DEFAULT_LATENESS
+        self,
+        logs: DataFrame,
+        store: str,
+        checkpoint: str,
+        *,
+        lateness: timedelta = DEFAULT_LATENESS,
     ) -> None:
         super().__init__(logs, store, checkpoint)
         self.lateness = lateness
@@ -61,10 +66,11 @@ def _late_rows(logs: DataFrame, arrivals: DataFrame, allowance: float) -> DataFr
     """
     minute = time_slot("received_at", MINUTE).alias("minute")
     before = (Window.unboundedPreceding, -1)
+    earlier_minutes = Window.orderBy("minute").rowsBetween(*before)
     minutes = (
         arrivals.groupBy(minute)
         .agg(F.max("timestamp").alias("highest"))
-        .withColumn("inherited", F.max("highest").over(Window.orderBy("minute").rowsBetween(*before)))
+        .withColumn("inherited", F.max("highest").over(earlier_minutes))
     )
     suspects = (
         Lookup.measure(minutes)

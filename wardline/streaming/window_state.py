@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardline.functions.numbers import exact_sum
 from wardline.operators.signals import WINDOW_KEY, reaches_threshold
 from wardline.rules import RuleSet
-from wardline.streaming.job import watermark_delay
+from wardline.streaming.watermarks import AGES_FROM, with_ageing
 
 
 def with_window_totals(found: DataFrame, rules: RuleSet, lateness: timedelta | None) -> DataFrame:
@@ -23,12 +23,13 @@ def with_window_totals(found: DataFrame, rules: RuleSet, lateness: timedelta | N
     rows that are later than that then count in no window.
     """
     counted = found.where("record IS NULL AND event_time IS NOT NULL AND amount IS NOT NULL")
+    key = WINDOW_KEY
     if lateness is not None:
         longest = timedelta(seconds=max(rules.brute_force.seconds, rules.volume.seconds))
-        counted = counted.withWatermark("event_time", watermark_delay(lateness + longest))
-    totals = counted.groupBy(*WINDOW_KEY).agg(
+        counted, key = with_ageing(counted, "event_time", lateness + longest), (*key, AGES_FROM)
+    totals = counted.groupBy(*key).agg(
         exact_sum(F.col("amount")).alias("total"),
         exact_sum(F.greatest("amount", F.lit(0))).alias("gross"),
     )
-    candidates = totals.where(reaches_threshold(F.col("gross"), rules))
+    candidates = totals.where(reaches_threshold(F.col("gross"), rules)).drop(AGES_FROM)
     return found.unionByName(candidates, allowMissingColumns=True)
