@@ -1,36 +1,66 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from wardline.operators.skew import BROADCAST_BYTES_SETTING
-from wardline.session import build_session, session_settings
+from wardline.session import build_session
+
+# A zone with an odd offset and daylight saving shows any reliance on the session's zone.
+_SETTINGS = {
+    "spark.driver.memory": "4g",
+    # The tests run thousands of tiny jobs, for which quick compilation beats thorough compilation.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with an odd offset and daylight saving shows any reliance on the session's zone.
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    session = build_session("local[*]", _SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_without_broadcasts(spark):
+    """A session in which every lookup table counts as too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="module")
+def _running_cases():
+    with ThreadPoolExecutor(4) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def no_broadcasts(spark):
-    """Makes every lookup table count as too large to broadcast."""
-    limits = {BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, limits):
-        yield
+def side_by_side(request, _running_cases):
+    """Runs `check(name)` for a test that is parametrized by `name`.
+
+    One tiny Spark job leaves most cores idle, so the first case starts the checks of all selected
+    cases of its test, and each case then waits for its own.
+    """
+    pool, started = _running_cases
+
+    def run(check):
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(check, case.callspec.params["name"])
+        started[request.node].result()
+
+    return run

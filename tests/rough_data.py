@@ -25,7 +25,7 @@ PATHS = [
     *("/<script>/../--", "/%2E%2E%2F", "/%253Cscript%253E", "/<SCRIPT>+%", "/%00%80%zz%4"),
 ]
 ODD_TIMES = [
-    *("[2026-03-07T12:00:01]", "2026-03-07T12:00:02Z", " 2026-03-07T12:00:03​", "", None),
+    *("[2026-03-07T12:00:01]", "2026-03-07T12:00:02Z", " 2026-03-07T12:00:03\u200b", "", None),
     *("2026-03-07 12:00:04", "2026-03-07T12:00:05.5", "2026-02-30T00:00:00", "2026-03-07T24:00:00"),
 ]
 TYPES = ["brute force", "SQL_INJECTION", "retired"]

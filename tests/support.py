@@ -1,5 +1,7 @@
 """Builders of small inputs, and comparison of results. All traffic is made up for the tests."""
 
+import contextlib
+import io
 import json
 import math
 import os
@@ -11,12 +13,15 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from wardline.plans.sql import plain_sql
 from wardline.schema import LOG_FIELDS
 from wardline.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2026, 3, 7, 12, 0, tzinfo=UTC)
+# Seconds from `START` to a time that is in the past by any machine's clock.
+LONG_AGO = -3650 * 86400
 MIB = 1024 * 1024
 HEADER = ",".join(LOG_FIELDS)
 
@@ -96,7 +101,29 @@ def arrow_table(name, rows):
 
 def frame(spark, name, rows):
     """Rows as a DataFrame shaped like the table `name`."""
-    return spark.createDataFrame(list(rows), TABLE_SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def logs_frame(spark, rows):
+    return frame(spark, "network_logs", rows)
+
+
+def table(spark, **columns):
+    """A DataFrame of the given lists of values."""
+    return spark.createDataFrame(pa.table(columns))
+
+
+def evaluate(spark, expression, inputs):
+    """The value of `expression(column)` for each of the inputs, in their order."""
+    given = table(spark, place=range(len(inputs)), given=list(inputs))
+    results = given.select("place", expression(F.col("given")).alias("result"))
+    return [row["result"] for row in sorted(rows_of(results), key=lambda row: row["place"])]
+
+
+def physical_plan(result):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def deliver(data_dir, name, rows):
@@ -104,9 +131,11 @@ def deliver(data_dir, name, rows):
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"delivery-{number:04d}.parquet"
-    pq.write_table(arrow_table(name, rows), path)
-    os.utime(path, (time.time() - 3600 + number,) * 2)
+    # Written under a hidden name first, since a running stream may look at the folder.
+    draft = folder / ".draft"
+    pq.write_table(arrow_table(name, rows), draft)
+    os.utime(draft, (time.time() - 3600 + number,) * 2)
+    draft.rename(folder / f"delivery-{number:04d}.parquet")
     return str(folder)
 
 

@@ -1,5 +1,7 @@
 """Every ready-made query, held to its plain SQL statement."""
 
+from functools import partial
+
 import pytest
 
 from tests.rough_data import write_rough_tables
@@ -10,6 +12,28 @@ from wardline.sources.tables import TABLE_SCHEMAS
 
 QUERIES = catalogue()
 STATED = [name for name in QUERIES if has_plain_sql(name)]
+WITH_LOOKUPS = [
+    "replay_csv_to_topic",
+    "load_csv_logs",
+    "csv_file_audit",
+    "topic_offset_gaps",
+    "score_by_network",
+    "site_rule_rescore",
+    "detector_accuracy",
+    "resend_inflated_alerts",
+    "alert_context",
+    "attack_campaigns",
+    "lateral_movement",
+    "host_risk_rank",
+    "similar_scanners",
+    "detect_stream_per_batch",
+    "detect_live_broker_to_store",
+    "stream_early_warnings",
+    "stream_late_logs",
+    "stream_alert_throttle",
+    "stream_allowlist_filter",
+    "stream_blocklist",
+]
 
 
 @pytest.fixture(scope="module")
@@ -25,22 +49,34 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_week_of_traffic(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
+def matches_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_rough_data(spark, rough_dir, name):
+def test_on_a_week_of_traffic(spark, data_root, side_by_side, name):
+    side_by_side(partial(matches_sql, spark, f"{data_root}/sf0.01"))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_rough_data(spark, rough_dir, side_by_side, name):
+    side_by_side(partial(matches_sql, spark, rough_dir))
     assert run_sql(rough_dir, plain_sql(name)).num_rows > 0
-    assert_matches_sql(QUERIES[name](spark, rough_dir), rough_dir, name)
+
+
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_when_nothing_is_small_enough_to_broadcast(
+    spark_without_broadcasts, rough_dir, side_by_side, name
+):
+    side_by_side(partial(matches_sql, spark_without_broadcasts, rough_dir))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, empty_dir, name)
-    else:
-        assert result.collect() == []
+def test_on_empty_tables(spark, empty_dir, side_by_side, name):
+    def check(name):
+        if name in STATED:
+            matches_sql(spark, empty_dir, name)
+        else:
+            assert QUERIES[name](spark, empty_dir).collect() == []
+
+    side_by_side(check)

@@ -23,7 +23,11 @@ from wardline.streaming.late_logs import LateLogJob
 from wardline.streaming.per_batch import PerBatchJob
 from wardline.streaming.throttle import ThrottleJob
 
-ARRIVAL = {"network_logs": "received_at", "topic_records": "appended_at", "alert_feed": "detected_at"}
+ARRIVAL = {
+    "network_logs": "received_at",
+    "topic_records": "appended_at",
+    "alert_feed": "detected_at",
+}
 
 
 @dataclass
@@ -88,24 +92,28 @@ def fail():
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_batches_stops_and_a_crash_change_nothing(spark, tmp_path, name):
-    case, data_dir, tables = CASES[name], tmp_path / "data", rough_tables(seed=2)
+def test_batches_stops_and_a_crash_change_nothing(spark, tmp_path, side_by_side, name):
+    side_by_side(lambda name: run_in_pieces(spark, tmp_path / name, name))
+
+
+def run_in_pieces(spark, folder, name):
+    case, data_dir, tables = CASES[name], folder / "data", rough_tables(seed=2)
     deliver(data_dir, "network_ranges", tables["network_ranges"])
     first, second, *rest = cut_amid_ties(tables[case.table], ARRIVAL[case.table], pieces=6)
 
     deliver(data_dir, case.table, first)
-    case.job(spark, tmp_path).catch_up()
+    case.job(spark, folder).catch_up()
 
     deliver(data_dir, case.table, second)
-    crashing = case.job(spark, tmp_path)
+    crashing = case.job(spark, folder)
     crashing.after_batch = fail
     with pytest.raises(StreamingQueryException, match="power cut"):
         crashing.catch_up()
 
     for piece in ([], *rest):
         deliver(data_dir, case.table, piece)
-    finished = case.job(spark, tmp_path).finish()
+    finished = case.job(spark, folder).finish()
     assert_matches_sql(case.result(finished), data_dir, name)
 
-    once_more = case.job(spark, tmp_path).finish()
+    once_more = case.job(spark, folder).finish()
     assert_matches_sql(case.result(once_more), data_dir, name)
