@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import evaluate, table, values
 from wardline.functions.addresses import ipv4_number, range_length
 from wardline.functions.numbers import clamp_to_bigint, exact_sum, floor_divide, read_bigint
-from wardline.functions.text import ascii_lower, percent_decode, split_csv, strip, unquote_csv
+from wardline.functions.text import ascii_lower, percent_decode, split_at_commas, split_csv, strip
 from wardline.functions.times import (
     floor_time,
     parse_iso_time,
@@ -94,6 +94,15 @@ def test_stripping_takes_unicode_white_space_but_no_invisible_letters(spark):
     check(spark, strip, {"\xa0\t a b\u3000\r": "a b", "\u200ba": "\u200ba", " ": "", None: None})
 
 
+def test_cutting_at_commas_equals_stripping_each_piece(spark):
+    dice = random.Random(1)
+    lines = {"".join(dice.choices(',,  \t\r\n\xa0\x85\u2003a"😀', k=7)) for _ in range(1000)}
+    lines.add("a" + " " * 200_000 + "b ,")
+    pieces = {line: [piece.strip() for piece in line.split(",")] for line in lines}
+    check(spark, split_at_commas, pieces)
+    check(spark, strip, {line: line.strip() for line in lines})
+
+
 def test_only_ascii_letters_are_put_in_lower_case(spark):
     check(spark, ascii_lower, {"AbÉİZ": "abÉİz"})
 
@@ -114,10 +123,11 @@ def test_csv_lines_are_cut_with_respect_for_quotes(spark):
         '1,"x,y",3': ["1", "x,y", "3"],
         '"say ""hi""",""': ['say "hi"', ""],
         '"' + long_field.replace('"', '""') + '"': [long_field],
+        ' a ," b , c "': ["a", "b , c"],
         "": [""],
         **dict.fromkeys(['a,"open', 'a,b"c', '"a"b,c', 'a, "b"']),
     }
-    check(spark, lambda line: F.transform(split_csv(line), unquote_csv), fields)
+    check(spark, split_csv, fields)
 
 
 def test_only_plainly_written_addresses_and_ranges_are_ipv4(spark):

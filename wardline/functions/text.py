@@ -6,11 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+_SPACE = r"\p{IsWhite_Space}"
 
 # One RFC 4180 field. Possessive repeats keep matching linear and off the stack on long lines.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -18,7 +14,7 @@ _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 def strip(text: Column) -> Column:
     """`text` without surrounding Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, _padding(inside="(?s:.)"), "")
 
 
 def ascii_lower(text: Column) -> Column:
@@ -32,20 +28,35 @@ def percent_decode(text: Column) -> Column:
     return F.url_decode(F.replace(guarded, F.lit("+"), F.lit("%2B")))
 
 
-def split_csv(line: Column) -> Column:
-    """The fields of an RFC 4180 line, still quoted; null if the line breaks the quoting rules."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    well_formed = line.rlike(rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted)
+def split_at_commas(line: Column) -> Column:
+    """The stripped pieces between all commas; quotes mean nothing.
 
+    Stripping the whole line at once costs a fraction of stripping each piece.
+    """
+    return F.split(F.regexp_replace(line, _padding(inside="[^,]"), ""), ",")
 
-def unquote_csv(field: Column) -> Column:
-    """The value of one field given by `split_csv`."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+def split_csv(line: Column) -> Column:
+    """The stripped values of an RFC 4180 line; null if the line breaks the quoting rules."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    values = F.transform(fields, lambda field: strip(_unquoted(field)))
+    well_formed = line.rlike(rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
+    return F.when(~line.contains('"'), split_at_commas(line)).when(well_formed, values)
 
 
 def look_up(text: Column, values: Mapping[str, object], default: object = None) -> Column:
     """The entry of a small constant mapping for `text`, else `default`."""
     hits = [F.when(text == key, value) for key, value in values.items()]
     return F.coalesce(*hits, F.lit(default))
+
+
+def _padding(inside: str) -> str:
+    """Finds, in linear time, the runs of white space that lack an `inside` character on a side."""
+    leading = f"(?<!{inside}{_SPACE}){_SPACE}*+"
+    trailing = f"(?<!{_SPACE}{_SPACE}){_SPACE}*+(?!{inside})"
+    return f"{_SPACE}(?:{leading}|{trailing})"
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

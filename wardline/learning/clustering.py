@@ -1,7 +1,5 @@
 """Sort source addresses into kinds of behaviour."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,12 +8,10 @@ from pyspark.sql import functions as F
 from wardline.files import Location
 from wardline.functions.logs import is_blocked, matches_any
 from wardline.rules import FAMILIES
-from wardline.session import concurrently, materialize_and_measure
+from wardline.session import materialize_and_measure
 
 FEATURES = ("activity", "spread", "blocked_share", "pattern_share")
 
-# K-means can settle in a poor optimum, so it is started from each of these seeds.
-_SEEDS = (1, 2, 3)
 # What rounding leaves of the deviation of a constant feature.
 _NO_DEVIATION = 1e-12
 
@@ -87,10 +83,8 @@ def _centres(features: DataFrame, model: dict, clusters: int) -> list[list[float
     if len(some) <= clusters:
         return sorted(row.point for row in some)
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    starts = [KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0.01) for seed in _SEEDS]
-    fitted = concurrently(features.sparkSession, [partial(start.fit, vectors) for start in starts])
-    best = min(fitted, key=lambda outcome: outcome.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    fitted = KMeans(k=clusters, seed=1, initSteps=clusters, tol=0.01).fit(vectors)
+    return [centre.tolist() for centre in fitted.clusterCenters()]
 
 
 def _scaled(model: dict) -> list[Column]:

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from wardline.functions.logs import byte_count
 
 
-def word_tokens(field: str, tag: str) -> Column:
-    """The distinct words, percent escapes and signs of a whole text, each marked with `tag`."""
-    text = F.lower(F.coalesce(field, F.lit("")))
-    words = F.regexp_extract_all(text, F.lit(r"[a-z]+|%[0-9a-f]{2}|\.\.|--|[^a-z0-9]"), 0)
-    return F.transform(F.array_distinct(words), lambda word: F.concat(F.lit(f"{tag}:"), word))
+def path_tokens() -> Column:
+    """The words, percent escapes and signs of the whole request path, in lower case."""
+    path = F.lower(F.coalesce("request_path", F.lit("")))
+    return F.regexp_extract_all(path, F.lit(r"[a-z]+|%[0-9a-f]{2}|\.\.|--|[^a-z0-9]"), 0)
+
+
+def agent_tokens() -> Column:
+    """The words of the whole user agent, in upper case to keep them apart from a path's."""
+    return F.split(F.upper(F.coalesce("user_agent", F.lit(""))), "[^A-Z]+")
 
 
 def value_token(*fields: str) -> Column:
@@ -27,7 +31,7 @@ def size_class() -> Column:
 def request_tokens() -> Column:
     """Tokens of a row's path, user agent, protocol and action."""
     return F.concat(
-        word_tokens("request_path", "path"),
-        word_tokens("user_agent", "agent"),
+        path_tokens(),
+        agent_tokens(),
         F.array(value_token("protocol"), value_token("action"), value_token("protocol", "action")),
     )

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from wardline.functions.evaluation import evaluated_once
 from wardline.functions.numbers import floor_divide, read_bigint
-from wardline.functions.text import split_csv, strip, unquote_csv
+from wardline.functions.text import split_at_commas, split_csv
 from wardline.functions.times import parse_repaired_time, utc_date
 from wardline.operators.skew import Lookup
-from wardline.schema import LOG_FIELDS, TEXT_FIELDS
+from wardline.schema import LOG_FIELDS
 
 _WIDTH = len(LOG_FIELDS)
 
@@ -38,7 +38,7 @@ def replay_lines(lines: DataFrame) -> DataFrame:
     `names` are the distinct names among the header's first ten; `places` says for each where
     it stands last.
     """
-    pieces = _stripped(F.slice(F.split("header", ","), 1, _WIDTH))
+    pieces = F.slice(split_at_commas(F.col("header")), 1, _WIDTH)
     headers = (
         header_lines(lines)
         .withColumn("pieces", pieces)
@@ -51,7 +51,7 @@ def replay_lines(lines: DataFrame) -> DataFrame:
             F.when(F.size("pieces") < _WIDTH, "short_header").alias("reason"),
         )
     )
-    short = ~F.col("line").rlike(f"^(?:[^,]*+,){{{_WIDTH - 1}}}")
+    short = _piece_count("line") < _WIDTH
     return _data_lines(lines, headers).withColumn(
         "reason", F.coalesce("reason", F.when(short, "short_line"))
     )
@@ -69,22 +69,21 @@ def first_lines(lines: DataFrame, cap: int) -> DataFrame:
 def as_records(lines: DataFrame) -> DataFrame:
     """Sendable `replay_lines` as JSON objects, keyed by their second value."""
     pieces = F.col("pieces")
-    values = F.transform("places", lambda place: strip(F.element_at(pieces, place)))
-    return lines.withColumn("pieces", F.split("line", ",", _WIDTH + 1)).select(
+    values = F.transform("places", lambda place: F.element_at(pieces, place))
+    return lines.withColumn("pieces", split_at_commas(F.col("line"))).select(
         "file_name",
         "line_no",
-        strip(pieces[1]).cast("binary").alias("msg_key"),
+        pieces[1].cast("binary").alias("msg_key"),
         F.to_json(F.map_from_arrays("names", values)).cast("binary").alias("msg_value"),
     )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The data lines as typed log rows, cut by RFC 4180, with a `reason` if they are unusable."""
-    names = F.transform(F.slice("fields", 1, _WIDTH), _csv_value)
     headers = (
         header_lines(lines)
         .withColumn("fields", split_csv(_without_carriage_return("header")))
-        .withColumn("names", names)
+        .withColumn("names", F.slice("fields", 1, _WIDTH))
         .select(
             "file_name",
             "header_no",
@@ -92,18 +91,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             _shape_fault("bad_header_quoting", "short_header").alias("header_fault"),
         )
     )
-    # The time is read on its own, so that finding the rejects doesn't clean the other values.
-    time = parse_repaired_time(F.try_element_at("fields", F.col("places")[0]))
-    values = F.transform(
-        F.slice("places", 2, _WIDTH), lambda place: _csv_value(F.try_element_at("fields", place))
-    )
+    values = {
+        name: F.expr(f"nullif(try_element_at(fields, places[{at}]), '')")
+        for at, name in enumerate(LOG_FIELDS)
+    }
     return (
         _data_lines(lines, headers)
         .withColumn("text", _without_carriage_return("line"))
         .withColumn("fields", evaluated_once(split_csv(F.col("text"))))
-        .withColumn("timestamp", evaluated_once(time))
-        .withColumn("values", values)
-        .selectExpr("*", *[f"values[{at}] AS {name}" for at, name in enumerate(TEXT_FIELDS)])
+        .withColumns(values)
+        .withColumn("timestamp", evaluated_once(parse_repaired_time("timestamp")))
         .withColumn("bytes_transferred", read_bigint(F.col("bytes_transferred")))
         .select(
             "file_name",
@@ -123,18 +120,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file, what a replay would make of it: header faults and suspect lines."""
     headers = header_lines(lines).select(
-        "file_name", "header_no", _stripped(F.split("header", ",")).alias("names")
+        "file_name", "header_no", split_at_commas(F.col("header")).alias("names")
     )
     lookup = Lookup.build(headers)
-    width = F.size("pieces")
-    # Comparing the first piece spares nearly all lines the stripping of the rest.
-    repeats_header = (strip(F.col("pieces")[0]) == F.col("names")[0]) & (
-        _stripped(F.col("pieces")) == F.col("names")
-    )
+    line, names, width = F.col("line"), F.col("names"), _piece_count("line")
+    # Looking for the first name spares nearly all lines the cutting.
+    repeats_header = line.contains(names[0]) & (split_at_commas(line) == names)
     counts = (
         lookup.attach(lines, ["file_name"])
         .where("line_no > header_no")
-        .withColumn("pieces", F.split("line", ","))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("data_lines"),
@@ -159,8 +153,8 @@ def _field_names() -> Column:
     return F.lit(list(LOG_FIELDS))
 
 
-def _stripped(pieces: Column) -> Column:
-    return F.transform(pieces, strip)
+def _piece_count(line: str) -> Column:
+    return F.size(F.split(line, ","))
 
 
 def _last_place(names: str, name: Column) -> Column:
@@ -174,9 +168,5 @@ def _without_carriage_return(line: str) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _csv_value(field: Column) -> Column:
-    return F.nullif(strip(unquote_csv(field)), F.lit(""))
-
-
 def _shape_fault(bad_quoting: str, too_short: str) -> Column:
     return F.when(F.isnull("fields"), bad_quoting).when(F.size("fields") < _WIDTH, too_short)

@@ -53,8 +53,14 @@ def volume_quantiles(logs: DataFrame, permilles: Sequence[int] = PERMILLES) -> D
     return (
         volume_totals(logs)
         .where("total_bytes IS NOT NULL")
-        .groupBy(utc_date("window.start").alias("log_date"))
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(utc_date("window.start").alias("log_date"), "merge_group")
         .agg(F.count("*").alias("windows"), sketch.alias("sketch"))
+        .groupBy("log_date")
+        .agg(
+            F.sum("windows").alias("windows"),
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_CAPACITY).alias("sketch"),
+        )
         .select("log_date", "windows", F.explode(quantiles).alias("permille", "volume_bytes"))
         .select("log_date", "permille", "windows", "volume_bytes")
     )

@@ -24,6 +24,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A small cached batch is then written as few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch is cached for seconds only, which doesn't repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 # On a local disk, the default way of renaming a checkpoint file starts several shell processes.
