@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from wardline.plans.sql import plain_sql
-from wardline.schema import LOG_FIELDS
+from wardline.schema import LOG_FIELDS, column_types
 from wardline.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2026, 3, 7, 12, 0, tzinfo=UTC)
@@ -94,7 +94,7 @@ def csv_file(name, *lines, first_line=1):
 
 
 def arrow_table(name, rows):
-    columns = [column.split() for column in TABLE_SCHEMAS[name].split(", ")]
+    columns = column_types(TABLE_SCHEMAS[name]).items()
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
     return pa.Table.from_pylist(list(rows), schema)
 

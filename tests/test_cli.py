@@ -43,7 +43,8 @@ def test_from_csv_files_to_the_scoreboard_and_the_archive(wardline, stored, tmp_
     assert replayed == "3 records sent, 1 lines rejected\n"
 
     stream = "--topic ~/topic --until caught-up"
-    wardline(f"detect {stream} --store ~/alerts --checkpoint ~/detecting --attempts 3")
+    detect = f"detect {stream} --store ~/alerts --checkpoint ~/detecting"
+    assert "|10.0.0.1 |brute force|" in wardline(f"{detect} --attempts 3 --preview 5")
     assert values(stored("alerts", "counters"), "ip_source", "threat_score") == [("10.0.0.1", 10)]
     assert "[brute force]" in wardline("show scoreboard --store ~/alerts")
 
@@ -53,7 +54,7 @@ def test_from_csv_files_to_the_scoreboard_and_the_archive(wardline, stored, tmp_
     assert stored("loaded", "logs").count() == 3
 
 
-def test_a_store_is_migrated_added_to_and_trimmed(wardline, stored, tmp_path):
+def test_a_store_is_migrated_added_to_trimmed_and_mirrored(wardline, stored, spark, tmp_path):
     old_alert = {"alert_id": "old", "attack_type": "retired", "severity": "low"}
     earlier = [{**old_alert, "ip_source": "10.0.0.1", "detected_at": at(-3650 * DAY)}]
     for name, rows in {"alert_feed": earlier, "ip_counters": [], "ip_metadata": []}.items():
@@ -69,6 +70,9 @@ def test_a_store_is_migrated_added_to_and_trimmed(wardline, stored, tmp_path):
     assert values(stored("alerts", "feed_archive"), "attack_type") == ["retired"]
     assert f"{tmp_path}/alerts/feed/segment=" in wardline("unused --store ~/alerts")
 
+    wardline("mirror --store ~/alerts --database parquet --database-option path=~/copy/{table}")
+    assert values(spark.read.parquet(f"{tmp_path}/copy/counters"), "threat_score") == [7]
+
 
 def test_a_query_a_stream_and_a_backfill_find_the_same_attack(wardline, stored, spark, tmp_path):
     deliver(tmp_path, "network_logs", [blocked(second) for second in range(6)])

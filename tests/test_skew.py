@@ -52,7 +52,8 @@ def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, rows):
             assert joined.count() == 2000
 
 
-def test_a_running_total_in_blocks_equals_a_loop(spark):
+@pytest.mark.parametrize("sizes", [[], [7], [49, 7]], ids=["whole", "blocks", "nested blocks"])
+def test_a_running_total_equals_a_loop(spark, sizes):
     dice = random.Random(1)
     keys = dice.choices(["hot", "hot", "other", None], k=300)
     amounts = dice.choices([1, 5, -3, None], k=300)
@@ -66,7 +67,7 @@ def test_a_running_total_in_blocks_equals_a_loop(spark):
         "so_far",
         F.col("amount"),
         keys=["key"],
-        block=F.floor(F.col("place") / 7),
+        blocks=[F.floor(F.col("place") / size) for size in sizes],
         order=["place"],
     )
     assert values(counted, "place", "so_far") == expected

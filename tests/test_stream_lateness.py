@@ -13,6 +13,7 @@ from wardline.streaming.breaches import PENDING_OUTCOMES, BreachJob
 from wardline.streaming.early_warnings import EarlyWarningJob
 from wardline.streaming.final_windows import BruteForceJob, VolumeJob
 
+BEFORE_EPOCH = -START.timestamp() - DAY
 FAR_AHEAD = 36_500 * DAY
 
 
@@ -29,17 +30,18 @@ def burst(second, attempts=5):
 
 
 def test_a_window_is_written_once_as_it_closes_and_its_state_is_released(spark, tmp_path):
-    wrong_clock = blocked(FAR_AHEAD, received=LONG_AGO)
-    job = run(BruteForceJob, spark, tmp_path, [*burst(0), wrong_clock])
+    wrong_clocks = [blocked(second) for second in (BEFORE_EPOCH, FAR_AHEAD) * 7]
+    job = run(BruteForceJob, spark, tmp_path, [*burst(0), *wrong_clocks])
     assert job.alerts().collect() == []
 
     job = run(BruteForceJob, spark, tmp_path, [*burst(59, 1), *burst(HOUR)])
     assert values(job.alerts(), "window_start", "attempts") == [(at(LONG_AGO), 6)]
-    assert values(job.open_windows().select("window.start"), "start") == [at(LONG_AGO + HOUR)]
+    still_open = values(job.open_windows().select("window.start"), "start")
+    assert still_open == [at(BEFORE_EPOCH), at(LONG_AGO + HOUR), at(FAR_AHEAD)]
 
     job.close_windows()
-    job = run(BruteForceJob, spark, tmp_path, [*burst(0), *burst(DAY, 1)])
-    assert values(job.alerts(), "attempts") == [5, 6]
+    job = run(BruteForceJob, spark, tmp_path, [*burst(0), *burst(2 * HOUR, 8), *burst(DAY, 1)])
+    assert values(job.alerts(), "attempts") == [5, 6, 7, 7, 8]
 
 
 def test_sliding_windows_catch_a_burst_on_an_edge(spark, tmp_path):
@@ -57,7 +59,7 @@ def test_a_warning_comes_at_once_and_is_neither_withdrawn_nor_repeated(spark, tm
 
 
 def test_the_archive_forgets_old_events_and_keeps_those_of_wrong_clocks(spark, tmp_path):
-    seconds = [-START.timestamp() - 1, LONG_AGO, LONG_AGO + HOUR, FAR_AHEAD]
+    seconds = [BEFORE_EPOCH, LONG_AGO, LONG_AGO + HOUR, FAR_AHEAD]
     before_epoch, old, new, far_ahead = (record(log(second)) for second in seconds)
     deliveries = [old, far_ahead, old], [old, before_epoch], [far_ahead, new, before_epoch]
     job = run(ArchiveJob, spark, tmp_path, *deliveries, table="topic_records")

@@ -1,5 +1,7 @@
 """Tables that change together, exactly once per delivery."""
 
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -78,3 +80,20 @@ def test_compaction_keeps_every_row_and_only_lists_what_it_replaced(spark, tmp_p
     folders = {str(folder) for folder in tmp_path.glob("*/segment=*")}
     assert set(store.unused_folders()) < folders
     assert len(folders - set(store.unused_folders())) == 4
+
+
+def test_a_store_needs_none_of_the_folders_that_it_calls_unused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_store, "SEGMENTS_PER_LEVEL", 2)
+    monkeypatch.setattr(table_store, "COMMITS_PER_FOLDER", 2)
+    store = TableStore(spark, tmp_path / "whole")
+    for amount in (1, 2, 3):
+        book(store, "a", amount)
+    unused = store.unused_folders()
+    assert any("_commits" in folder for folder in unused)
+
+    def left_out(folder, names):
+        return [name for name in names if f"{folder}/{name}" in unused]
+
+    trimmed = TableStore(spark, shutil.copytree(store.root, tmp_path / "trimmed", ignore=left_out))
+    book(trimmed, "a", 4)
+    assert (trimmed.version, totals(trimmed)) == (4, {"a": 10})

@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ from wardline.streaming.allowlist import AllowlistJob
 from wardline.streaming.archive import ArchiveJob
 from wardline.streaming.blocklist import BlocklistJob
 from wardline.streaming.breaches import BreachJob
-from wardline.streaming.detection import DetectionJob
+from wardline.streaming.detection import BatchReport, DetectionJob, log_report
 from wardline.streaming.early_warnings import EarlyWarningJob
 from wardline.streaming.final_windows import BruteForceJob, VolumeJob
 from wardline.streaming.job import TRIGGER_SECONDS, StreamJob
@@ -86,14 +87,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("load", _load, _csv_options, _store_option)
 
-    shared = (_topic_options, _store_option, _stream_options, _rule_options)
+    shared = (_topic_options, _store_option, _stream_options, _rule_options, _database_options)
     option = command("detect", _detect, *shared)
     option("--mode", choices=[*DECODERS, "per-batch"], default="cleaned")
     option("--start", type=_start, default="earliest", help="earliest, latest or an ISO time")
     option("--lateness", type=_duration, default="7d", help="how long windows stay open (7d)")
     option("--batch-size", type=_positive, default=BATCH_SIZE, help="offsets, in per-batch mode")
     option("--database", metavar="FORMAT", help="mirror the store through this Spark connector")
-    option("--database-option", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+    option("--preview", type=_positive, metavar="ROWS", help="print some of each batch's alerts")
 
     option = command("archive", _archive, _topic_options, _store_option, _stream_options)
     option("--lateness", type=_duration, default="7d", help="how long copies are recognised (7d)")
@@ -109,6 +110,9 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("migrate", _migrate, _store_option)
     option("--data", required=True, help="the folder that holds the three alert tables")
 
+    option = command("mirror", _mirror, _store_option, _database_options)
+    option("--database", metavar="FORMAT", required=True, help="the Spark connector")
+
     option = command("retain", _retain, _store_option)
     option("--days", type=_positive, default=KEEP_DAYS, help="the dates to keep in the feed")
 
@@ -145,7 +149,9 @@ def _detect(spark: SparkSession, arguments: Arguments) -> None:
         "rules": _rules(arguments),
     }
     if arguments.database:
-        options["mirror"] = DatabaseMirror(arguments.database, dict(arguments.database_option))
+        options["mirror"] = _database(arguments)
+    if arguments.preview:
+        options["on_batch"] = partial(_preview, spark, arguments)
     if arguments.mode == "per-batch":
         job = PerBatchJob(*places, batch_size=arguments.batch_size, **options)
     else:
@@ -194,6 +200,11 @@ def _migrate(spark: SparkSession, arguments: Arguments) -> None:
     migrate(*read_alert_tables(spark, arguments.data), AlertStore(spark, arguments.store))
 
 
+def _mirror(spark: SparkSession, arguments: Arguments) -> None:
+    """Send the whole alert store to a database."""
+    _database(arguments).publish_all(AlertStore(spark, arguments.store))
+
+
 def _retain(spark: SparkSession, arguments: Arguments) -> None:
     """Fold the feed's older alerts into a daily archive."""
     apply_retention(AlertStore(spark, arguments.store), arguments.days)
@@ -229,6 +240,10 @@ def _topic_options(option: Callable) -> None:
     option("--topic-option", type=_setting, action="append", default=[], metavar="KEY=VALUE")
 
 
+def _database_options(option: Callable) -> None:
+    option("--database-option", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+
+
 def _stream_options(option: Callable) -> None:
     option("--checkpoint", required=True, help="the folder of the job's progress and state")
     option("--trigger", type=_duration, default=f"{TRIGGER_SECONDS}s", help="time between batches")
@@ -261,6 +276,10 @@ def _topic(arguments: Arguments) -> Topic:
     return topic_at(arguments.topic, dict(arguments.topic_option))
 
 
+def _database(arguments: Arguments) -> DatabaseMirror:
+    return DatabaseMirror(arguments.database, dict(arguments.database_option))
+
+
 def _rules(arguments: Arguments) -> RuleSet:
     return RuleSet(
         brute_force=replace(BRUTE_FORCE, threshold=arguments.attempts),
@@ -281,6 +300,13 @@ def _run_stream(job: StreamJob, arguments: Arguments) -> None:
         job.start(arguments.trigger.total_seconds()).awaitTermination()
 
 
+def _preview(spark: SparkSession, arguments: Arguments, report: BatchReport) -> None:
+    log_report(report)
+    if any(report.alerts.values()):
+        store = AlertStore(spark, arguments.store)
+        store.feed_changes(since=store.version - 1).show(arguments.preview, truncate=False)
+
+
 def _deliver(result: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)

@@ -27,7 +27,9 @@ class Location:
         self._system.mkdirs(self._path)
 
     def children(self) -> list[str]:
-        """The names of the entries of this folder."""
+        """The names of the entries of this folder; none if it doesn't exist."""
+        if not self.exists():
+            return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
     def read_json(self) -> Any:

@@ -65,17 +65,18 @@ def add_logs(
             totals = table.merge(totals.unionByName(store.read(table).where(in_period)))
         return totals.selectExpr("*", "struct(window_start AS start, window_end AS end) AS window")
 
-    with (
-        cached(_flat(detectors.attempt_totals(logs, rules.brute_force))) as attempts,
-        cached(_flat(detectors.volume_totals(logs, rules.volume))) as volumes,
-    ):
-        alerts = detectors.unify_alerts(
+    attempts = _flat(detectors.attempt_totals(detectors.in_windows(logs, rules.brute_force)))
+    volumes = _flat(detectors.volume_totals(detectors.in_windows(logs, rules.volume)))
+    with cached(attempts), cached(volumes):
+        windows = detectors.unified_window_alerts(
             detectors.judge_attempts(with_stored(ATTEMPT_TOTALS, attempts), rules.brute_force),
             detectors.judge_volumes(with_stored(VOLUME_TOTALS, volumes), rules.volume),
-            detectors.pattern_hits(logs, rules.families),
         )
-        changes = _changes(alerts, stored_alerts(store).where(in_period)).withColumn(
-            "version", F.lit(store.version + 1).cast("bigint")
+        patterns = detectors.unified_pattern_alerts(logs, rules.families)
+        changes = (
+            _changes(windows, stored_alerts(store).where(in_period))
+            .union(patterns.withColumn("change", F.lit("inserted")))
+            .withColumn("version", F.lit(store.version + 1).cast("bigint"))
         )
         return store.commit(
             delivery,
@@ -108,7 +109,8 @@ def _flat(totals: DataFrame) -> DataFrame:
     return totals.selectExpr(*bounds, "*").drop("window")
 
 
-def _changes(alerts: DataFrame, stored_windows: DataFrame) -> DataFrame:
+def _changes(windows: DataFrame, stored_windows: DataFrame) -> DataFrame:
+    """The window alerts that are new, have another total or are gone, each with its `change`."""
     total = "coalesce(attempts, volume_transferred)"
     stored = stored_windows.selectExpr("window_start", "alert_id", f"{total} AS stored_total")
     change = (
@@ -116,10 +118,8 @@ def _changes(alerts: DataFrame, stored_windows: DataFrame) -> DataFrame:
         .when(F.isnull("alert_type"), "removed")
         .otherwise("updated")
     )
-    windows = (
-        alerts.where("window_start IS NOT NULL")
-        .join(stored, ["window_start", "alert_id"], "full")
+    return (
+        windows.join(stored, ["window_start", "alert_id"], "full")
         .where(f"{total} IS DISTINCT FROM stored_total")
-        .select(*alerts.columns, change.alias("change"))
+        .select(*windows.columns, change.alias("change"))
     )
-    return windows.union(alerts.where("window_start IS NULL").selectExpr("*", "'inserted'"))

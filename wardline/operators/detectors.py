@@ -14,27 +14,30 @@ from wardline.functions.logs import byte_count, is_blocked, matched_types
 from wardline.functions.numbers import clamp_to_bigint, exact_sum
 from wardline.functions.text import look_up
 from wardline.rules import BRUTE_FORCE, BUILT_IN, FAMILIES, VOLUME, RuleFamily, RuleSet, WindowRule
-from wardline.schema import ALERT_SCHEMA, column_names
+from wardline.schema import ALERT_SCHEMA, column_types
 
 _REQUEST = ("log_id", "source_ip", "protocol", "user_agent", "request_path")
 
 
-def attempt_totals(logs: DataFrame, rule: WindowRule = BRUTE_FORCE) -> DataFrame:
-    """Blocked attempts per window, source and destination."""
+def in_windows(logs: DataFrame, rule: WindowRule, slide_seconds: int | None = None) -> DataFrame:
+    """The rows that have a time, each with its `window`; `slide_seconds` makes windows overlap."""
+    length, slide = f"{rule.seconds} seconds", f"{slide_seconds or rule.seconds} seconds"
+    return logs.withColumn("window", F.window("timestamp", length, slide))
+
+
+def attempt_totals(windowed: DataFrame, *also_by: str) -> DataFrame:
+    """Of rows `in_windows`, the blocked attempts per window, source and destination."""
     return (
-        logs.where(is_blocked())
-        .groupBy(F.window("timestamp", f"{rule.seconds} seconds"), "source_ip", "dest_ip")
+        windowed.where(is_blocked())
+        .groupBy("window", "source_ip", "dest_ip", *also_by)
         .agg(F.count("*").alias("attempts"), F.min("protocol").alias("protocol"))
     )
 
 
-def volume_totals(
-    logs: DataFrame, rule: WindowRule = VOLUME, slide_seconds: int | None = None
-) -> DataFrame:
-    """The exact `total_bytes` per window and source; `slide_seconds` makes windows overlap."""
-    slide = slide_seconds or rule.seconds
-    window = F.window("timestamp", f"{rule.seconds} seconds", f"{slide} seconds")
-    return logs.groupBy(window, "source_ip").agg(exact_sum(byte_count()).alias("total_bytes"))
+def volume_totals(windowed: DataFrame, *also_by: str) -> DataFrame:
+    """Of rows `in_windows`, the exact `total_bytes` per window and source."""
+    total = exact_sum(byte_count()).alias("total_bytes")
+    return windowed.groupBy("window", "source_ip", *also_by).agg(total)
 
 
 def judge_attempts(totals: DataFrame, rule: WindowRule = BRUTE_FORCE) -> DataFrame:
@@ -58,12 +61,12 @@ def judge_volumes(totals: DataFrame, rule: WindowRule = VOLUME) -> DataFrame:
 
 def brute_force_alerts(logs: DataFrame, rule: WindowRule = BRUTE_FORCE) -> DataFrame:
     """Sources that were blocked too often against one destination within one window."""
-    return judge_attempts(attempt_totals(logs, rule), rule)
+    return judge_attempts(attempt_totals(in_windows(logs, rule)), rule)
 
 
 def volume_alerts(logs: DataFrame, rule: WindowRule = VOLUME) -> DataFrame:
     """Sources that transferred too much within one window."""
-    return judge_volumes(volume_totals(logs, rule), rule)
+    return judge_volumes(volume_totals(in_windows(logs, rule)), rule)
 
 
 def pattern_hits(logs: DataFrame, families: Sequence[RuleFamily] = FAMILIES) -> DataFrame:
@@ -88,23 +91,30 @@ def all_alerts(logs: DataFrame, rules: RuleSet = BUILT_IN) -> DataFrame:
     Every detector reads only its own columns, which suits columnar storage. For input that is
     costly to read, such as JSON records, `signals` finds the same alerts in a single pass.
     """
-    return unify_alerts(
-        brute_force_alerts(logs, rules.brute_force),
-        volume_alerts(logs, rules.volume),
-        pattern_hits(logs, rules.families),
+    windows = unified_window_alerts(
+        brute_force_alerts(logs, rules.brute_force), volume_alerts(logs, rules.volume)
     )
+    return windows.union(unified_pattern_alerts(logs, rules.families))
 
 
-def unify_alerts(brute_force: DataFrame, volume: DataFrame, hits: DataFrame) -> DataFrame:
-    """Window alerts and `pattern_hits` as one table of `ALERT_SCHEMA`."""
+def unified_window_alerts(brute_force: DataFrame, volume: DataFrame) -> DataFrame:
+    """The alerts of both window detectors in the shape of `ALERT_SCHEMA`."""
     windows = brute_force.unionByName(volume, allowMissingColumns=True)
-    patterns = hits.selectExpr(*_REQUEST, "alert_type", "severity", "timestamp AS event_time")
-    return (
-        windows.withColumn("event_time", F.col("window_start"))
-        .unionByName(patterns, allowMissingColumns=True)
-        .withColumn("alert_id", alert_id("log_id"))
-        .select(*column_names(ALERT_SCHEMA))
-    )
+    return _unified(windows.withColumn("event_time", F.col("window_start")))
+
+
+def unified_pattern_alerts(logs: DataFrame, families: Sequence[RuleFamily]) -> DataFrame:
+    """The pattern alerts of `logs` in the shape of `ALERT_SCHEMA`."""
+    hits = pattern_hits(logs, families)
+    return _unified(hits.selectExpr(*_REQUEST, "alert_type", "severity", "timestamp AS event_time"))
+
+
+def _unified(alerts: DataFrame) -> DataFrame:
+    columns = [
+        name if name in alerts.columns else f"CAST(NULL AS {kind}) AS {name}"
+        for name, kind in column_types(ALERT_SCHEMA).items()
+    ]
+    return alerts.selectExpr(*columns).withColumn("alert_id", alert_id("log_id"))
 
 
 def _window_alerts(

@@ -68,6 +68,7 @@ def _sources_by_set(tried: DataFrame, min_paths: int) -> Lookup:
 
 def _candidates(shared: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs of a `small` and a `large` set that may be similar enough."""
+    block = F.struct(-F.col("sets"), F.pmod(F.xxhash64("path"), F.lit(_BLOCKS_PER_FREQUENCY)))
     # Counted from the most common path down: how many paths a pair could still share, if this
     # one is the rarest that it does share.
     placed = with_running_total(
@@ -75,7 +76,7 @@ def _candidates(shared: DataFrame, min_similarity: float) -> DataFrame:
         "room",
         F.lit(1),
         keys=["set_id"],
-        block=F.struct(-F.col("sets"), F.pmod(F.xxhash64("path"), F.lit(_BLOCKS_PER_FREQUENCY))),
+        blocks=[block],
         order=["path"],
     )
     room, size = F.col("room") + _SLACK, F.col("size")

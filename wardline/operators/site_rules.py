@@ -124,7 +124,7 @@ def _ranks_of_scores(scores: DataFrame) -> Lookup:
         "at_least_as_high",
         F.col("holders"),
         keys=["kind"],
-        block=F.floor(-F.col("score") / _SCORES_PER_BLOCK),
+        blocks=[F.floor(-F.col("score") / _SCORES_PER_BLOCK)],
         order=[F.desc("score")],
     )
     ranks = counted.selectExpr("kind", "score", "at_least_as_high - holders + 1 AS rank")

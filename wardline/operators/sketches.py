@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wardline.functions.numbers import clamp_to_bigint
 from wardline.functions.times import utc_date
-from wardline.operators.detectors import volume_totals
+from wardline.operators.detectors import in_windows, volume_totals
+from wardline.rules import VOLUME
 
 PERMILLES = (500, 900, 990, 999)
 TRAFFIC_FIELDS = ("source_ip", "dest_ip", "user_agent", "request_path")
@@ -51,7 +52,7 @@ def volume_quantiles(logs: DataFrame, permilles: Sequence[int] = PERMILLES) -> D
         F.lit(list(permilles)), F.kll_sketch_get_quantile_bigint("sketch", ranks)
     )
     return (
-        volume_totals(logs)
+        volume_totals(in_windows(logs, VOLUME))
         .where("total_bytes IS NOT NULL")
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy(utc_date("window.start").alias("log_date"), "merge_group")

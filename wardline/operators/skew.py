@@ -103,29 +103,30 @@ def with_running_total(
     value: Column,
     *,
     keys: Sequence[str],
-    block: Column,
+    blocks: Sequence[Column],
     order: Sequence[Column | str],
 ) -> DataFrame:
     """Add the sum of `value` over the rows with the same `keys`, up to and including each row.
 
-    A key's rows are taken by ascending `block`, and within a block by `order`. Each block is
-    sorted on its own and then lifted by the totals of the blocks before it, so no task sees all
-    rows of a key. `rows` is read twice.
+    A key's rows are taken by ascending `blocks`, given from coarse to fine, and within a block by
+    `order`. Each block is sorted on its own and then lifted by the running total of the blocks
+    before it, so no task sees all rows of a key. `rows` is read twice.
     """
-    blocked = rows.withColumn("_block", F.struct(*keys, block.alias("_place")))
+    places = [f"_place_{level}" for level in range(len(blocks))]
+    named = [block.alias(place) for block, place in zip(blocks, places)]
+    blocked = rows.withColumn("_block", F.struct(*keys, *named))
     inside = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier_blocks = (
-        Window.partitionBy(*[f"_block.{key}" for key in keys])
-        .orderBy("_block._place")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    lifts = (
-        blocked.groupBy("_block")
-        .agg(F.sum(value).alias("_total"))
-        .select("_block", F.sum("_total").over(earlier_blocks).alias("_lift"))
-    )
-    return (
-        blocked.withColumn("_inside", F.sum(value).over(inside))
-        .join(lifts, "_block")
-        .select(*rows.columns, F.expr("coalesce(_lift, 0) + coalesce(_inside, 0)").alias(name))
-    )
+    total = F.sum(F.coalesce(value, F.lit(0)))
+    counted = blocked.withColumn(name, total.over(inside))
+    if not blocks:
+        return counted.drop("_block")
+    lifts = with_running_total(
+        blocked.groupBy("_block").agg(total.alias("_total")).select("_block.*", "_total"),
+        "_so_far",
+        F.col("_total"),
+        keys=keys,
+        blocks=[F.col(place) for place in places[:-1]],
+        order=places[-1:],
+    ).select(F.struct(*keys, *places).alias("_block"), F.expr("_so_far - _total AS _lift"))
+    lifted = (F.col(name) + F.col("_lift")).alias(name)
+    return counted.join(lifts, "_block").select(*rows.columns, lifted)

@@ -9,7 +9,7 @@ from wardline.functions.logs import byte_count, is_blocked, is_threat, matches_f
 from wardline.functions.numbers import exact_sum
 from wardline.functions.patterns import contains_match
 from wardline.functions.times import time_slot
-from wardline.operators.detectors import attempt_totals, pattern_hits, volume_totals
+from wardline.operators.detectors import attempt_totals, in_windows, pattern_hits, volume_totals
 from wardline.operators.skew import Lookup
 from wardline.rules import BUILT_IN, FAMILIES, MEBIBYTE, RuleFamily, RuleSet
 from wardline.session import concurrently
@@ -60,8 +60,8 @@ def threshold_sweep(
         )
 
     brute_force, volume = rules.brute_force, rules.volume
-    attempts = attempt_totals(logs, brute_force)
-    volumes = volume_totals(logs, volume)
+    attempts = attempt_totals(in_windows(logs, brute_force))
+    volumes = volume_totals(in_windows(logs, volume))
     per_source = (
         reached(attempts, "attempts", brute_force.alert_type, attempt_thresholds)
         .union(reached(volumes, "total_bytes", volume.alert_type, volume_thresholds))

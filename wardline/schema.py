@@ -37,6 +37,6 @@ ALERT_SCHEMA = (
 )
 
 
-def column_names(schema: str) -> list[str]:
-    """The names in a schema written as "name type, name type"."""
-    return [column.split()[0] for column in schema.split(", ")]
+def column_types(schema: str) -> dict[str, str]:
+    """The type of each column in a schema written as "name type, name type"."""
+    return dict(column.split() for column in schema.split(", "))

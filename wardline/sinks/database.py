@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,18 +29,20 @@ class DatabaseMirror:
         if not any("{table}" in value for value in self.options.values()):
             raise ValueError("one of the database options must contain {table}")
 
-    def publish(self, store: AlertStore, since: int = 0) -> None:
+    def publish_all(self, store: AlertStore) -> None:
+        """Send all three tables, to fill a new database or catch up after batch jobs."""
+        self._send(store, store.feed_changes(since=0), store.counters(), store.metadata())
+
+    def publish(self, store: AlertStore, since: int) -> None:
         """Send the alerts of the commits after version `since`, and their addresses' rows."""
         feed = store.feed_changes(since)
         touched = Lookup.measure(feed.select("ip_source").dropna().distinct())
-        stamped = touched.table.withColumn("version", F.lit(store.version).cast("bigint"))
+        counters, metadata = (
+            touched.table.join(store.read(table, touched), "ip_source", "left")
+            for table in (COUNTERS, METADATA)
+        )
         # An address whose only alert was withdrawn is sent with zeros, as rows can't be deleted.
-        tables = {
-            FEED: feed,
-            COUNTERS: stamped.join(store.read(COUNTERS, touched), "ip_source", "left").fillna(0),
-            METADATA: stamped.join(store.read(METADATA, touched), "ip_source", "left"),
-        }
-        concurrently(store.spark, [partial(self._send, *table) for table in tables.items()])
+        self._send(store, feed, counters.fillna(0), metadata)
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The current rows of one of the three tables, as the database holds them."""
@@ -51,8 +52,20 @@ class DatabaseMirror:
         latest = rows.groupBy(key).agg(F.max_by(values, "version").alias("latest"))
         return latest.select(key, "latest.*")
 
-    def _send(self, table: Table, rows: DataFrame) -> None:
-        rows.write.format(self.format).options(**self._options_for(table)).mode("append").save()
+    def _send(
+        self, store: AlertStore, feed: DataFrame, counters: DataFrame, metadata: DataFrame
+    ) -> None:
+        version = F.lit(store.version).cast("bigint")
+        tables = {
+            FEED: feed,
+            COUNTERS: counters.withColumn("version", version),
+            METADATA: metadata.withColumn("version", version),
+        }
+        writers = [
+            rows.write.format(self.format).options(**self._options_for(table)).mode("append")
+            for table, rows in tables.items()
+        ]
+        concurrently(store.spark, [writer.save for writer in writers])
 
     def _options_for(self, table: Table) -> dict[str, str]:
         return {name: value.replace("{table}", table.name) for name, value in self.options.items()}

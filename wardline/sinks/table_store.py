@@ -1,8 +1,8 @@
 """Parquet tables that change together, exactly once per delivery.
 
 A write goes to a new folder, `<root>/<table>/segment=<name>`, and counts only once a small
-commit file, `<root>/_commits/<version>.json`, lists it. So a failed write leaves the earlier
-tables readable, several tables change at once, and a delivery that comes again is recognised.
+commit file under `<root>/_commits` lists it. So a failed write leaves the earlier tables
+readable, several tables change at once, and a delivery that comes again is recognised.
 Nothing is overwritten or removed. A store has one writer at a time.
 """
 
@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from wardline.files import Location
 from wardline.operators.skew import Lookup
-from wardline.schema import column_names
+from wardline.schema import column_types
 from wardline.session import concurrently
 
 # So many segments of one level are rewritten as one segment of the next level.
 SEGMENTS_PER_LEVEL = 16
 # Tables that only grow gain nothing from rewriting once their files are large.
 _TOP_APPEND_LEVEL = 2
+# A stream commits every few seconds; whole folders of its old commits can be cleared away.
+COMMITS_PER_FOLDER = 1000
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
-        return column_names(self.schema)
+        return list(column_types(self.schema))
 
 
 class Delivery(NamedTuple):
@@ -114,8 +116,13 @@ class TableStore:
         return True
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced, compacted or failed writes, for an operator to clear away."""
-        return [
+        """Folders of old commits and of replaced or failed writes, for an operator to clear."""
+        commits = [
+            f"{self.root}/_commits/{folder}"
+            for folder in self._commit_folders()
+            if int(folder) < self.version // COMMITS_PER_FOLDER
+        ]
+        return commits + [
             f"{self.root}/{table}/{folder}"
             for table, segments in self._state["segments"].items()
             for folder in Location(self.spark, f"{self.root}/{table}").children()
@@ -158,11 +165,16 @@ class TableStore:
         return segments
 
     def _commit_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/_commits/{version:012d}.json")
+        folder = f"{self.root}/_commits/{version // COMMITS_PER_FOLDER:09d}"
+        return Location(self.spark, f"{folder}/{version:012d}.json")
+
+    def _commit_folders(self) -> list[str]:
+        return Location(self.spark, f"{self.root}/_commits").children()
 
     def _latest_version(self) -> int:
-        """Versions have no gaps, so the last is found by probing, without listing them all."""
-        version, step = 0, 1
+        """Versions have no gaps, so the last is found by probing the newest folder of commits."""
+        newest_folder = max(map(int, self._commit_folders()), default=0)
+        version, step = max(newest_folder * COMMITS_PER_FOLDER - 1, 0), 1
         while step:
             if self._commit_file(version + step).exists():
                 version, step = version + step, step * 2

@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "line_no",
         F.lit(1),
         keys=["file_name"],
-        block=F.col("split_start"),
+        blocks=[F.col("split_start")],
         order=["read_order"],
     )
     return numbered.select("file_name", "line_no", "line")

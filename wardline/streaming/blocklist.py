@@ -78,7 +78,7 @@ class BlocklistJob(StreamJob):
             "from_here",
             F.col("weight"),
             keys=["ip_source"],
-            block=-time_slot("listed_at", HOUR),
+            blocks=[-time_slot("listed_at", HOUR)],
             order=[F.desc("listed_at")],
         ).selectExpr(
             "ip_source",

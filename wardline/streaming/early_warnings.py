@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.numbers import clamp_to_bigint
+from wardline.functions.numbers import clamp_to_bigint, floor_divide
 from wardline.operators.signals import WINDOW_KEY, reaches_threshold, signals
 from wardline.operators.skew import Lookup, with_running_total
 from wardline.rules import BUILT_IN, RuleSet
@@ -20,6 +20,8 @@ WARNINGS = Table(
     "log_id bigint, warned_at timestamp, total bigint",
 )
 
+_IDS_PER_BLOCK = 2**18
+
 
 class EarlyWarningJob(StreamJob):
     """Writes one warning per window, in the batch that crosses the threshold, and for good.
@@ -69,12 +71,15 @@ class EarlyWarningJob(StreamJob):
     def _first_crossings(self, rows: DataFrame) -> DataFrame:
         """Running totals are worked out backwards, from each window's total after the batch."""
         amount = F.col("amount").cast("decimal(38,0)")
+        # A flood that is received at a single instant is still split, by its ids.
+        ids = floor_divide(F.col("log_id"), _IDS_PER_BLOCK)
+        stretch = F.struct(-F.unix_micros("received_at"), -ids)
         counted = with_running_total(
             rows,
             "from_here",
             amount,
             keys=["window"],
-            block=-F.unix_seconds("received_at"),
+            blocks=[-F.unix_seconds("received_at"), stretch],
             order=[F.desc("received_at"), F.desc("log_id")],
         ).withColumn("alert_type", F.col("window.alert_type"))
         before = F.col("total") - F.col("from_here")

@@ -2,8 +2,7 @@
 
 A window closes when event time has passed its end by the allowed lateness. Spark then emits it
 and releases its state; rows that come for it later are dropped, and `late_logs` can keep those.
-Spark's watermark starts at the Unix epoch, so earlier times are always late. Rows dated more than
-the lateness after their own receipt count in no window, or one wrong clock would close them all.
+The windows of a wrong clock, far in the future or before 1970, stay open until the job finishes.
 """
 
 from abc import abstractmethod
@@ -14,13 +13,12 @@ from pyspark.sql import functions as F
 
 from wardline.files import Location
 from wardline.functions.numbers import join_halves
-from wardline.functions.times import seconds_between
 from wardline.operators import detectors
 from wardline.rules import BRUTE_FORCE, VOLUME, WindowRule
 from wardline.session import cached
 from wardline.sinks.table_store import Delivery, Table
 from wardline.streaming.job import StreamJob
-from wardline.streaming.watermarks import watermark_delay
+from wardline.streaming.watermarks import AGES_FROM, with_ageing
 
 DEFAULT_LATENESS = timedelta(minutes=10)
 
@@ -33,6 +31,9 @@ class FinalWindowJob(StreamJob):
     """Sums rows into windows across batches, and writes each window's alert as it closes."""
 
     table: Table
+    # The columns that, with the window, tell one alert from another.
+    addresses: tuple[str, ...]
+    slide_seconds: int | None = None
 
     def __init__(
         self, logs: DataFrame, store: str, checkpoint: str, rule: WindowRule, lateness: timedelta
@@ -42,8 +43,8 @@ class FinalWindowJob(StreamJob):
         self.lateness = lateness
 
     @abstractmethod
-    def totals(self, logs: DataFrame) -> DataFrame:
-        """The rows summed per window."""
+    def totals(self, windowed: DataFrame) -> DataFrame:
+        """The rows summed per window, `addresses` and `AGES_FROM`."""
 
     @abstractmethod
     def totals_in(self, state: DataFrame) -> DataFrame:
@@ -57,10 +58,9 @@ class FinalWindowJob(StreamJob):
         return self.store.read(self.table)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        ahead = seconds_between("received_at", "timestamp")
-        plausible = source.where(ahead <= self.lateness.total_seconds())
-        watermarked = plausible.withWatermark("timestamp", watermark_delay(self.lateness))
-        return self.judge(self.totals(watermarked))
+        windowed = detectors.in_windows(source, self.rule, self.slide_seconds)
+        open_for = timedelta(seconds=self.rule.seconds) + self.lateness
+        return self.judge(self.totals(with_ageing(windowed, "window.start", open_for)))
 
     def write_batch(self, batch: DataFrame, delivery: Delivery) -> None:
         self.store.commit(delivery, add={self.table: self._unwritten(batch)})
@@ -73,7 +73,9 @@ class FinalWindowJob(StreamJob):
         if not Location(self.spark, f"{self.checkpoint}/state").exists():
             return
         with cached(self._unwritten(self.judge(self.open_windows()))) as alerts:
-            last_start = alerts.agg(F.unix_micros(F.max("window_start"))).first()[0]
+            newest = F.unix_micros(F.max("window_start"))
+            earlier = F.lit(self.store.mark(_CLOSED_THROUGH))
+            last_start = alerts.agg(F.greatest(newest, earlier)).first()[0]
             if last_start is not None:
                 self.store.commit(add={self.table: alerts}, marks={_CLOSED_THROUGH: last_start})
 
@@ -82,7 +84,9 @@ class FinalWindowJob(StreamJob):
         closed_through = self.store.mark(_CLOSED_THROUGH)
         if closed_through is None:
             return alerts
-        return alerts.where(F.unix_micros("window_start") > closed_through)
+        key = F.struct("window_start", *self.addresses).alias("key")
+        early = F.col("window_start") <= F.timestamp_micros(F.lit(closed_through))
+        return alerts.select("*", key).join(self.alerts().where(early).select(key), "key", "anti")
 
 
 class BruteForceJob(FinalWindowJob):
@@ -92,6 +96,7 @@ class BruteForceJob(FinalWindowJob):
         "brute_force_alerts",
         f"{_WINDOW}, dest_ip string, attempts bigint, protocol string, {_VERDICT}",
     )
+    addresses = ("source_ip", "dest_ip")
 
     def __init__(
         self,
@@ -104,8 +109,8 @@ class BruteForceJob(FinalWindowJob):
     ) -> None:
         super().__init__(logs, store, checkpoint, rule, lateness)
 
-    def totals(self, logs: DataFrame) -> DataFrame:
-        return detectors.attempt_totals(logs, self.rule)
+    def totals(self, windowed: DataFrame) -> DataFrame:
+        return detectors.attempt_totals(windowed, AGES_FROM)
 
     def totals_in(self, state: DataFrame) -> DataFrame:
         return state.selectExpr("key.*", "value.count AS attempts", "value.min AS protocol")
@@ -118,6 +123,7 @@ class VolumeJob(FinalWindowJob):
     """Final volume alerts. With `slide_seconds` windows overlap, catching bursts on an edge."""
 
     table = Table("volume_alerts", f"{_WINDOW}, volume_transferred bigint, {_VERDICT}")
+    addresses = ("source_ip",)
 
     def __init__(
         self,
@@ -132,8 +138,8 @@ class VolumeJob(FinalWindowJob):
         super().__init__(logs, store, checkpoint, rule, lateness)
         self.slide_seconds = slide_seconds
 
-    def totals(self, logs: DataFrame) -> DataFrame:
-        return detectors.volume_totals(logs, self.rule, self.slide_seconds)
+    def totals(self, windowed: DataFrame) -> DataFrame:
+        return detectors.volume_totals(windowed, AGES_FROM)
 
     def totals_in(self, state: DataFrame) -> DataFrame:
         sums = F.col("value").cast("struct<upper: bigint, lower: bigint>")
