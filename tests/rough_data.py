@@ -1,14 +1,15 @@
 """Small tables packed with ties, nulls, edge values and corrupted text, all made up for the tests.
 
 One source has a third of the rows. Times crowd around minute edges, midnight and a change to
-daylight saving time, and many rows arrive late.
+daylight saving time, many rows arrive late, and some come from clocks that are centuries off.
 """
 
 import csv
 import io
 import random
+from datetime import UTC, datetime
 
-from tests.support import HEADER, MIB, at, csv_file, deliver, log, payload, record
+from tests.support import HEADER, MIB, START, at, csv_file, deliver, log, payload, record
 from wardline.schema import LOG_FIELDS
 
 HOUR, DAY = 3600, 86400
@@ -57,9 +58,10 @@ def rough_tables(seed):
 def rough_logs(dice):
     """Log rows in the order of their arrival."""
     rows = [*_bursts(dice), *_scans(dice), *_steady_traffic(dice), *_hops(dice)]
+    rows += _wrong_clocks(dice)
     rows += [dict(row) for row in dice.sample(rows, 60)]
     for row, log_id in zip(rows, dice.sample(range(2**40, 2**40 + 10**5), len(rows))):
-        row["log_id"] = log_id
+        row["log_id"] = log_id * dice.choice([1, 1, 1, -1])
     return sorted(rows, key=lambda row: (row["received_at"], row["log_id"]))
 
 
@@ -152,6 +154,14 @@ def _hops(dice):
         yield log(dice.randrange(-8, 8) * 12 * HOUR, protocol="SSH", **ends)
 
 
+def _wrong_clocks(dice):
+    for year in (1500, 1970, 2900):
+        new_year = (datetime(year, 1, 1, tzinfo=UTC) - START).total_seconds()
+        for _ in range(30):
+            second = new_year + dice.choice([-10, -1, 0, 5])
+            yield _row(dice, second, source_ip="10.6.0.1", received_at=at(3 * DAY + HOUR))
+
+
 def _csv_line(dice, row):
     time = row["timestamp"]
     time = time.strftime("%Y-%m-%dT%H:%M:%S") if time else dice.choice(ODD_TIMES)

@@ -31,6 +31,7 @@ def test_start_and_batch_limit_become_reader_options():
         "kafka.bootstrap.servers": TOPIC.servers,
         "subscribe": "logs",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": "100000",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "100",
     }

@@ -39,23 +39,30 @@ class Evaluation:
 
 def learn_threats(logs: DataFrame, folder: str, hold_out: timedelta = HOLD_OUT) -> Evaluation:
     """Learn from the older labelled rows, save the model in `folder`, and score the newest rows."""
+    return _learn(logs, threat_examples(logs), ["log_id"], folder, hold_out)
+
+
+def learn_triage(logs: DataFrame, folder: str, hold_out: timedelta = HOLD_OUT) -> Evaluation:
+    """Like `learn_threats` for pattern alerts; an alert is real if its row is labelled a threat."""
+    return _learn(logs, triage_examples(logs), ["log_id", "alert_type"], folder, hold_out)
+
+
+def threat_examples(logs: DataFrame) -> DataFrame:
+    """Log rows with the `tokens` that a model from `learn_threats` reads."""
     context = F.array(
         value_token("log_type"),
         value_token("size"),
         value_token("log_type", "action"),
         value_token("protocol", "action", "size"),
     )
-    examples = logs.withColumn("size", size_class()).withColumn(
-        "tokens", F.concat(request_tokens(), context)
-    )
-    return _learn(logs, examples, ["log_id"], folder, hold_out)
+    sized = logs.withColumn("size", size_class())
+    return sized.withColumn("tokens", F.concat(request_tokens(), context))
 
 
-def learn_triage(logs: DataFrame, folder: str, hold_out: timedelta = HOLD_OUT) -> Evaluation:
-    """Like `learn_threats` for pattern alerts; an alert is real if its row is labelled a threat."""
+def triage_examples(logs: DataFrame) -> DataFrame:
+    """Pattern alerts with the `tokens` that a model from `learn_triage` reads."""
     context = F.array(value_token("alert_type"), value_token("alert_type", "action"))
-    examples = pattern_hits(logs).withColumn("tokens", F.concat(request_tokens(), context))
-    return _learn(logs, examples, ["log_id", "alert_type"], folder, hold_out)
+    return pattern_hits(logs).withColumn("tokens", F.concat(request_tokens(), context))
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel:
@@ -72,8 +79,9 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
         return LogisticRegression(maxIter=20, regParam=1e-4, standardization=False).fit(rows)
 
 
-def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
-    """Rows with `tokens`, and the model's `probability` for each."""
+def score(examples: DataFrame, folder: str) -> DataFrame:
+    """Add to rows with `tokens` the `probability` that the model saved in `folder` gives each."""
+    model = LogisticRegressionModel.load(f"{folder}/model")
     predicted = model.transform(_hashed(examples, model.numFeatures))
     return predicted.select(
         *examples.columns, vector_to_array(F.col("probability"))[1].alias("probability")
@@ -106,8 +114,7 @@ def _learn(
     examples = examples.withColumn("label", is_threat())
     train(examples.where(~held_out & F.isnotnull("label"))).save(f"{folder}/model")
 
-    model = LogisticRegressionModel.load(f"{folder}/model")
-    scored = score(model, examples.where(held_out)).select(*keys, "label", "probability")
+    scored = score(examples.where(held_out), folder).select(*keys, "label", "probability")
     scored = materialize(scored)
     area = area_under_roc(scored)
     Location(logs.sparkSession, f"{folder}/evaluation.json").create_json({"area_under_roc": area})

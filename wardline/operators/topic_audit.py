@@ -11,7 +11,7 @@ from wardline.operators.skew import Lookup
 from wardline.rules import BUILT_IN, RuleSet
 
 
-def offset_gaps(records: DataFrame, block_size: int = 2**18) -> DataFrame:
+def offset_gaps(records: DataFrame, block_size: int = 2**16) -> DataFrame:
     """Each run of offsets missing between two records of a partition.
 
     Offsets are counted in blocks first. Gaps between blocks follow from the blocks' ends, and

@@ -57,6 +57,8 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "failOnDataLoss": "false",
+            # Records are keyed by source, so a busy source's partition needs several tasks.
+            "maxRecordsPerPartition": "100000",
         }
         if isinstance(start, datetime):
             options["startingTimestamp"] = str(-(-to_micros(start) // 1000))

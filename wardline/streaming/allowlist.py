@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from wardline.operators.detectors import pattern_hits
 from wardline.operators.networks import Networks
+from wardline.operators.skew import Lookup
+from wardline.session import cached
 from wardline.sinks.table_store import Delivery, Table
 from wardline.streaming.job import StreamJob
 
@@ -33,6 +35,9 @@ class AllowlistJob(StreamJob):
         return pattern_hits(source).select("log_id", "alert_type", "severity", "source_ip")
 
     def write_batch(self, batch: DataFrame, delivery: Delivery) -> None:
-        owned = self.trusted.name_owners(batch, "source_ip")
-        checked = owned.withColumn("suppressed", F.isnotnull("network_name"))
-        self.store.commit(delivery, add={CHECKED_ALERTS: checked})
+        # Each address is looked up once, however many alerts it has.
+        named = self.trusted.name_owners(batch.select("source_ip").distinct(), "source_ip")
+        with cached(batch), cached(named.where("network_name IS NOT NULL")) as owners:
+            owned = Lookup.measure(owners).attach(batch, ["source_ip"], "left")
+            checked = owned.withColumn("suppressed", F.isnotnull("network_name"))
+            self.store.commit(delivery, add={CHECKED_ALERTS: checked})

@@ -20,7 +20,7 @@ WARNINGS = Table(
     "log_id bigint, warned_at timestamp, total bigint",
 )
 
-_IDS_PER_BLOCK = 2**18
+_IDS_PER_BLOCK = 2**14
 
 
 class EarlyWarningJob(StreamJob):
