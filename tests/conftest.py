@@ -9,10 +9,8 @@ from wardline.session import build_session
 # A zone with an odd offset and daylight saving shows any reliance on the session's zone.
 _SETTINGS = {
     "spark.driver.memory": "4g",
-    # The tests run thousands of tiny jobs, for which quick compilation beats thorough compilation.
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
+    # The tests run thousands of tiny jobs, whose generated code would fill the default cache.
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.ui.showConsoleProgress": "false",

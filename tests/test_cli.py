@@ -5,10 +5,11 @@ from datetime import timedelta
 import pytest
 
 from tests.rough_data import DAY
-from tests.support import HEADER, START, at, blocked, deliver, log, values
+from tests.support import HEADER, START, at, blocked, deliver, log, record, values
 from wardline.cli import build_parser, main
 from wardline.plans import catalogue
 from wardline.sinks.alert_store import AlertStore
+from wardline.sources.tables import read_logs
 from wardline.views import VIEWS
 
 ATTEMPT = "2026-03-07T12:00:00,10.0.0.1,10.9.9.9,SSH,blocked,benign,ids,12,,"
@@ -54,6 +55,21 @@ def test_from_csv_files_to_the_scoreboard_and_the_archive(wardline, stored, tmp_
     assert stored("loaded", "logs").count() == 3
 
 
+def test_ingested_records_get_their_own_ids_and_can_be_queried(wardline, stored, spark, tmp_path):
+    partitions = [0, 1, 65536, -(2**62) + 5]
+    first = [record(blocked(0), offset, part) for part in partitions for offset in (0, 2**40)]
+    stream = "--topic ~/topic_records.parquet --until caught-up"
+    for records in (first, [record(b"broken", 7)]):
+        deliver(tmp_path, "topic_records", records)
+        wardline(f"ingest {stream} --data ~ --checkpoint ~/ingesting")
+    ids = values(read_logs(spark, tmp_path), "log_id")
+    assert len(ids) == len(set(ids)) == 9
+    assert "8 attempts targeted to 10.9.9.9" in wardline("query brute_force_alerts --data ~")
+
+    wardline(f"quarantine {stream} --store ~/dropped --checkpoint ~/dropping")
+    assert values(stored("dropped", "quarantine"), "msg_value") == [b"broken"]
+
+
 def test_a_store_is_migrated_added_to_trimmed_and_mirrored(wardline, stored, spark, tmp_path):
     old_alert = {"alert_id": "old", "attack_type": "retired", "severity": "low"}
     earlier = [{**old_alert, "ip_source": "10.0.0.1", "detected_at": at(-3650 * DAY)}]

@@ -26,7 +26,13 @@ from wardline.sinks.alert_store import AlertStore
 from wardline.sinks.database import DatabaseMirror
 from wardline.sinks.table_store import Delivery, TableStore
 from wardline.sources.csv_files import read_lines
-from wardline.sources.tables import TABLE_SCHEMAS, read_alert_tables, read_table, stream_table
+from wardline.sources.tables import (
+    TABLE_SCHEMAS,
+    read_alert_tables,
+    read_table,
+    stream_table,
+    table_path,
+)
 from wardline.sources.topic import Start, Topic, topic_at
 from wardline.streaming.allowlist import AllowlistJob
 from wardline.streaming.archive import ArchiveJob
@@ -35,7 +41,8 @@ from wardline.streaming.breaches import BreachJob
 from wardline.streaming.detection import BatchReport, DetectionJob, log_report
 from wardline.streaming.early_warnings import EarlyWarningJob
 from wardline.streaming.final_windows import BruteForceJob, VolumeJob
-from wardline.streaming.job import TRIGGER_SECONDS, StreamJob
+from wardline.streaming.ingest import IngestJob, QuarantineJob
+from wardline.streaming.job import TRIGGER_SECONDS, Stream
 from wardline.streaming.late_logs import LateLogJob
 from wardline.streaming.per_batch import PerBatchJob
 from wardline.streaming.throttle import ThrottleJob
@@ -78,9 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(added.add_argument)
         return added.add_argument
 
-    option = command("query", _query, _result_options)
+    option = command("query", _query, _data_option, _result_options)
     option("name", choices=catalogue(), metavar="name", help="one of `wardline list`")
-    option("--data", required=True, help="the folder that holds the tables")
 
     option = command("replay", _replay, _csv_options, _topic_options, _store_option)
     option("--cap", type=_positive, help="send only so many records of each file")
@@ -96,19 +102,19 @@ def build_parser() -> argparse.ArgumentParser:
     option("--database", metavar="FORMAT", help="mirror the store through this Spark connector")
     option("--preview", type=_positive, metavar="ROWS", help="print some of each batch's alerts")
 
+    command("ingest", _ingest, _topic_options, _data_option, _stream_options)
+    command("quarantine", _quarantine, _topic_options, _store_option, _stream_options)
+
     option = command("archive", _archive, _topic_options, _store_option, _stream_options)
     option("--lateness", type=_duration, default="7d", help="how long copies are recognised (7d)")
 
-    option = command("watch", _watch, _store_option, _stream_options)
+    option = command("watch", _watch, _data_option, _store_option, _stream_options)
     option("job", choices=[*_WAITING_JOBS, "throttle", "allowlist", "blocklist"])
-    option("--data", required=True, help="the folder that holds the tables")
     option("--lateness", type=_duration, default="10m", help="how long to wait for rows (10m)")
 
     command("scan", _scan, _delivery_options, _store_option, _rule_options)
     command("backfill", _backfill, _delivery_options, _store_option, _rule_options)
-
-    option = command("migrate", _migrate, _store_option)
-    option("--data", required=True, help="the folder that holds the three alert tables")
+    command("migrate", _migrate, _data_option, _store_option)
 
     option = command("mirror", _mirror, _store_option, _database_options)
     option("--database", metavar="FORMAT", required=True, help="the Spark connector")
@@ -159,11 +165,22 @@ def _detect(spark: SparkSession, arguments: Arguments) -> None:
     _run_stream(job, arguments)
 
 
+def _ingest(spark: SparkSession, arguments: Arguments) -> None:
+    """Append the log topic to the table network_logs, for the queries to read."""
+    path = table_path(arguments.data, "network_logs")
+    _run_stream(IngestJob(_records(spark, arguments), path, arguments.checkpoint), arguments)
+
+
+def _quarantine(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep the records of the log topic that cleaning drops, each with the reason."""
+    job = QuarantineJob(_records(spark, arguments), arguments.store, arguments.checkpoint)
+    _run_stream(job, arguments)
+
+
 def _archive(spark: SparkSession, arguments: Arguments) -> None:
     """Archive the log topic by date, storing resent records only once."""
-    store, checkpoint = arguments.store, arguments.checkpoint
-    records = _topic(arguments).stream(spark, checkpoint, "earliest", arguments.batch_limit)
-    _run_stream(ArchiveJob(records, store, checkpoint, lateness=arguments.lateness), arguments)
+    places = (_records(spark, arguments), arguments.store, arguments.checkpoint)
+    _run_stream(ArchiveJob(*places, lateness=arguments.lateness), arguments)
 
 
 def _watch(spark: SparkSession, arguments: Arguments) -> None:
@@ -221,6 +238,10 @@ def _unused(spark: SparkSession, arguments: Arguments) -> None:
         print(folder)
 
 
+def _data_option(option: Callable) -> None:
+    option("--data", required=True, help="the folder that holds the tables")
+
+
 def _store_option(option: Callable) -> None:
     option("--store", required=True, help="the folder of the job's tables")
 
@@ -276,6 +297,10 @@ def _topic(arguments: Arguments) -> Topic:
     return topic_at(arguments.topic, dict(arguments.topic_option))
 
 
+def _records(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    return _topic(arguments).stream(spark, arguments.checkpoint, "earliest", arguments.batch_limit)
+
+
 def _database(arguments: Arguments) -> DatabaseMirror:
     return DatabaseMirror(arguments.database, dict(arguments.database_option))
 
@@ -291,7 +316,7 @@ def _delivery(arguments: Arguments) -> Delivery:
     return Delivery(arguments.delivery or arguments.logs.rstrip("/"))
 
 
-def _run_stream(job: StreamJob, arguments: Arguments) -> None:
+def _run_stream(job: Stream, arguments: Arguments) -> None:
     if arguments.until == "finished":
         job.finish()
     elif arguments.until == "caught-up":

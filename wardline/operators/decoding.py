@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from wardline.functions.evaluation import evaluated_once
 from wardline.functions.times import parse_iso_time, parse_repaired_time, parse_time
-from wardline.schema import PAYLOAD_SCHEMA, RECORD_ID
+from wardline.schema import LOG_FIELDS, PAYLOAD_SCHEMA, RECORD_ID
 
 Decoder = Callable[[DataFrame], DataFrame]
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
 
 
-def decode_lenient(records: DataFrame) -> DataFrame:
-    """One log row per record; an unreadable time or payload leaves nulls."""
-    return _text_fields(records).withColumn("timestamp", evaluated_once(parse_time("timestamp")))
+def decode_lenient(records: DataFrame, *keep: str) -> DataFrame:
+    """One log row per record, with its `keep` columns; what is unreadable leaves nulls."""
+    fields = _text_fields(records, *keep)
+    return fields.withColumn("timestamp", evaluated_once(parse_time("timestamp")))
 
 
 def decode_repaired(records: DataFrame) -> DataFrame:
@@ -32,6 +33,17 @@ def decode_cleaned(records: DataFrame) -> DataFrame:
 DECODERS: dict[str, Decoder] = {"lenient": decode_lenient, "cleaned": decode_cleaned}
 
 
+def received_logs(records: DataFrame) -> DataFrame:
+    """Every record as a row of the log table, with a `log_id` that is the same in every run.
+
+    The id holds the partition in its top 16 bits and the offset below. The partitions of replayed
+    files are hashes; their other bits are mixed in, which scatters the files over all ids.
+    """
+    log_id = "shiftleft(partition_id, 48) ^ (partition_id & ~65535) ^ msg_offset AS log_id"
+    rows = decode_lenient(records, "appended_at")
+    return rows.selectExpr(log_id, *LOG_FIELDS, "appended_at AS received_at")
+
+
 def decode_both_ways(records: DataFrame) -> DataFrame:
     """Every record with its repaired time, and whether that was an `exact_time` already."""
     exact = evaluated_once(parse_time("timestamp").isNotNull())
@@ -65,9 +77,9 @@ def salvaged_logs(records: DataFrame) -> DataFrame:
     )
 
 
-def _text_fields(records: DataFrame) -> DataFrame:
-    parsed = records.select(*RECORD_ID, _payload(PAYLOAD_SCHEMA).alias("payload"))
-    return parsed.select(*RECORD_ID, "payload.*")
+def _text_fields(records: DataFrame, *keep: str) -> DataFrame:
+    parsed = records.select(*RECORD_ID, *keep, _payload(PAYLOAD_SCHEMA).alias("payload"))
+    return parsed.select(*RECORD_ID, *keep, "payload.*")
 
 
 def _with_repaired_time(fields: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from wardline.session import new_workspace
 from wardline.sinks.alert_store import COUNTERS, METADATA
 from wardline.sinks.database import DatabaseMirror
 from wardline.sinks.table_store import TableStore
-from wardline.sources.tables import latest_time, read_table, stream_table, table_path
+from wardline.sources.tables import latest_time, read_logs, read_table, stream_table, table_path
 from wardline.sources.topic import FolderTopic, Topic
 from wardline.streaming.allowlist import AllowlistJob
 from wardline.streaming.archive import ArchiveJob
@@ -20,6 +20,7 @@ from wardline.streaming.breaches import BreachJob
 from wardline.streaming.detection import DetectionJob
 from wardline.streaming.early_warnings import EarlyWarningJob
 from wardline.streaming.final_windows import DEFAULT_LATENESS, BruteForceJob, VolumeJob
+from wardline.streaming.ingest import IngestJob
 from wardline.streaming.late_logs import LateLogJob
 from wardline.streaming.per_batch import PerBatchJob
 from wardline.streaming.recovery import restart_drill
@@ -131,6 +132,14 @@ def stream_early_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up().warnings()
 
 
+def stream_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the topic into the log table that the batch queries read, with ids and arrival times."""
+    workspace = new_workspace(spark, "ingest")
+    records = stream_table(spark, data_dir, "topic_records")
+    IngestJob(records, table_path(workspace, "network_logs"), f"{workspace}/checkpoint").catch_up()
+    return read_logs(spark, workspace)
+
+
 def stream_log_archive(
     spark: SparkSession, data_dir: str, lateness: timedelta = NEVER_LATE
 ) -> DataFrame:

@@ -27,6 +27,9 @@ class Topic(Protocol):
     ) -> DataFrame:
         """The records from `start` on. A job with a used `checkpoint` resumes from there."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All records that the topic holds now."""
+
     def send(self, records: DataFrame) -> None:
         """Append records, keeping the offset order of those with one partition and key."""
 
@@ -49,6 +52,10 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(**self.read_options(start, batch_limit))
         return records_from_kafka(reader.load())
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.format("kafka").options(**self.read_options("earliest", None))
+        return records_from_kafka(reader.load())
+
     def send(self, records: DataFrame) -> None:
         records_for_kafka(records).write.format("kafka").options(**self.write_options()).save()
 
@@ -127,7 +134,6 @@ class FolderTopic:
         stamped.sortWithinPartitions(*RECORD_ID).write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All records that the topic holds now."""
         return spark.read.schema(RECORD_SCHEMA).parquet(self.path)
 
     def _first_micros(self, spark: SparkSession, start: Start) -> int | None:

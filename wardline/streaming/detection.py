@@ -103,7 +103,7 @@ class TopicJob(StreamJob):
             undone = alerts.where(fell) if withdrawn else None
             self.store.record_changes(alerts.where(~fell), undone, delivery, add, replace)
         rows = int(sum(count.rows or 0 for count in counts))
-        seconds = time.monotonic() - self.batch_started
+        seconds = round(time.monotonic() - self.batch_started, 3)
         self.on_batch(BatchReport(delivery.number, rows, raised, withdrawn, seconds))
 
 

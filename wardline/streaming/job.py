@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardline.files import Location
 from wardline.session import is_local, session_settings
@@ -39,22 +39,17 @@ _LOCAL_DISK_DEFAULTS = {
 _STARTING = threading.Lock()
 
 
-class StreamJob(ABC):
-    """Reads the streaming `source` and keeps tables in the folder `store`.
+class Stream(ABC):
+    """Reads the streaming `source`; Spark's `checkpoint` holds the position and any state."""
 
-    Spark's `checkpoint` holds the position in the source and any state. After a crash Spark
-    delivers the last batch again; the store knows whether it has it already.
-    """
-
-    output_mode = "append"
-    store_type = TableStore
-
-    def __init__(self, source: DataFrame, store: str, checkpoint: str) -> None:
+    def __init__(self, source: DataFrame, checkpoint: str) -> None:
         self.spark = source.sparkSession
         self.source = source
-        self.store = self.store_type(self.spark, store)
         self.checkpoint = checkpoint
-        self.batch_started = time.monotonic()
+
+    @abstractmethod
+    def writer(self) -> DataStreamWriter:
+        """What the stream computes and where it goes."""
 
     def start(self, trigger_seconds: float = TRIGGER_SECONDS) -> StreamingQuery:
         """Run in the background until stopped, with a micro-batch every `trigger_seconds`."""
@@ -79,6 +74,29 @@ class StreamJob(ABC):
         self.catch_up().close_windows()
         return self
 
+    def close_windows(self) -> None:
+        """Write the results of the windows that are still open, if the job holds any back."""
+
+    def _start(self, **trigger: Any) -> StreamingQuery:
+        writer = self.writer().option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        with _STARTING, session_settings(self.spark, _stream_settings(self.spark, self.checkpoint)):
+            return writer.start()
+
+
+class StreamJob(Stream):
+    """A stream that keeps tables in the folder `store`.
+
+    After a crash Spark delivers the last batch again; the store knows whether it has it already.
+    """
+
+    output_mode = "append"
+    store_type = TableStore
+
+    def __init__(self, source: DataFrame, store: str, checkpoint: str) -> None:
+        super().__init__(source, checkpoint)
+        self.store = self.store_type(self.spark, store)
+        self.batch_started = time.monotonic()
+
     def transform(self, source: DataFrame) -> DataFrame:
         """The part of the job that runs in the stream's own plan, where it can have state."""
         return source
@@ -90,19 +108,9 @@ class StreamJob(ABC):
     def after_batch(self) -> None:
         """Runs once a batch is in the store, and again if the batch is delivered again."""
 
-    def close_windows(self) -> None:
-        """Write the results of the windows that are still open, if the job holds any back."""
-
-    def _start(self, **trigger: Any) -> StreamingQuery:
-        writer = (
-            self.transform(self.source)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self._handle)
-            .trigger(**trigger)
-        )
-        with _STARTING, session_settings(self.spark, _stream_settings(self.spark, self.checkpoint)):
-            return writer.start()
+    def writer(self) -> DataStreamWriter:
+        batches = self.transform(self.source).writeStream.outputMode(self.output_mode)
+        return batches.foreachBatch(self._handle)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         self.batch_started = time.monotonic()

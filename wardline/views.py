@@ -9,6 +9,7 @@ from wardline.jobs.backfill import MAINTAINED_ALERTS, stored_alerts
 from wardline.jobs.csv_load import LOADED_LOGS
 from wardline.jobs.replay import REJECTED_LINES, REPLAYED_FILES
 from wardline.jobs.retention import FEED_ARCHIVE
+from wardline.jobs.snapshots import QUARANTINE
 from wardline.sinks.alert_store import COUNTERS, METADATA, AlertStore
 from wardline.streaming.allowlist import CHECKED_ALERTS
 from wardline.streaming.archive import LOG_ARCHIVE
@@ -26,6 +27,7 @@ _PLAIN_TABLES = (
     LOADED_LOGS,
     REJECTED_LINES,
     REPLAYED_FILES,
+    QUARANTINE,
     LOG_ARCHIVE,
     BruteForceJob.table,
     VolumeJob.table,
