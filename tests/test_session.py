@@ -25,7 +25,7 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 
 
 def test_settings_are_put_back_even_after_an_error(spark):
-    changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.openCostInBytes": "1"}
+    changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "1"}
     before = [spark.conf.get(name, None) for name in changed]
     with pytest.raises(KeyError), session_settings(spark, changed):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"

@@ -20,6 +20,11 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is then compiled once, for all micro-batches and all streams of the session.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Parsing and searching cost much per stored byte, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 
