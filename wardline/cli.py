@@ -74,6 +74,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """All commands and their options; a command's help is the docstring of its function."""
     parser = argparse.ArgumentParser("wardline", description="Find threats in network logs.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")

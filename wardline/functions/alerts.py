@@ -26,6 +26,7 @@ def weight() -> Column:
 
 
 def severity_of_weight(value: Column) -> Column:
+    """The severity that has this weight, as for the greatest weight of a group."""
     return F.coalesce(*[F.when(value == worth, name) for name, worth in SEVERITY_WEIGHTS.items()])
 
 

@@ -13,6 +13,7 @@ from wardline.rules import RuleFamily
 
 
 def is_blocked() -> Column:
+    """Whether the row is a blocked attempt; other spellings of the action don't count."""
     return F.col("action") == "blocked"
 
 

@@ -18,6 +18,7 @@ BATCH = ("partition_id", "batch_no")
 
 
 def with_batch_no(records: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Add the number of the run of `batch_size` offsets that each record lies in."""
     return records.withColumn("batch_no", floor_divide(F.col("msg_offset"), batch_size))
 
 

@@ -70,6 +70,7 @@ def signals(
 
 
 def is_row_count() -> Column:
+    """Whether a signal or total is one of those that only count rows."""
     return F.col("alert_type") == ROW_COUNT
 
 

@@ -28,6 +28,8 @@ _SCORES_PER_BLOCK = 2**16
 
 @dataclass(frozen=True)
 class SiteRule:
+    """A checked rule; `weight` stands for its severity."""
+
     rule_id: int
     alert_type: str
     field: str

@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from wardline.session import materialize, materialize_and_measure
+from wardline.session import materialize_and_measure
 
 # The session setting that says how large a lookup table may be to be broadcast.
 BROADCAST_BYTES_SETTING = "spark.wardline.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key outside this many of the most frequent has at most that fraction of the rows.
-_HOT_KEYS = 10_000
+_BUCKETS = 2**15
 _ROWS_PER_SALT = 1_000_000
 
 
@@ -71,23 +70,21 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left shuffle join that deals each hot key of `rows` out over many tasks.
 
-    Only the hot keys' rows of `lookup` are copied. Those keys are known by their hashes, so
-    the list that is broadcast has at most `_HOT_KEYS` rows of two numbers.
+    Keys are counted in `_BUCKETS` buckets of their hash, which bounds both the shuffle that finds
+    the hot ones and the list of them that is broadcast. Only hot buckets of `lookup` are copied.
 
     A row's salt follows from the partition that it comes from. That spreads even exact copies,
     and unlike a random salt it is the same when a lost task is run again.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    hot_keys = materialize(
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(_HOT_KEYS)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).alias("_bucket")
+    counts, found = materialize_and_measure(rows.groupBy(bucket).count(), total=F.sum("count"))
+    per_salt = max(rows_per_salt, 2 * (found["total"] or 0) // _BUCKETS)
+    hot_buckets = counts.where(F.col("count") > per_salt).select(
+        "_bucket", F.ceil(F.col("count") / per_salt).alias("_salts")
     )
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        marked = side.select("*", bucket).join(F.broadcast(hot_buckets), "_bucket", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))

@@ -123,6 +123,7 @@ class RuleSet:
         return {rule.alert_type: rule.severity for rule in rules}
 
     def windows_only(self) -> "RuleSet":
+        """The same rules without any pattern family."""
         return RuleSet(self.brute_force, self.volume, families=())
 
 

@@ -53,9 +53,11 @@ class AlertStore(TableStore):
         return standing.union(_without(gone, stored).withColumn("withdrawn", F.lit(True)))
 
     def counters(self) -> DataFrame:
+        """Each address's threat score and alert count."""
         return self.read(COUNTERS)
 
     def metadata(self) -> DataFrame:
+        """Each address's last time seen and attack types."""
         return self.read(METADATA)
 
     def scoreboard(self) -> DataFrame:

@@ -67,6 +67,7 @@ class TableStore:
             self._state = self._commit_file(self.version).read_json()
 
     def has_applied(self, delivery: Delivery) -> bool:
+        """Whether this delivery, or a later one of its source, has been committed."""
         return delivery.number <= self._state["deliveries"].get(delivery.source, -1)
 
     def has_table(self, table: Table) -> bool:

@@ -1,29 +1,34 @@
 """CSV exports on disk, as a table of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardline.operators.skew import with_running_total
+from wardline.operators.skew import Lookup
+from wardline.session import materialize
+
+_SPLIT = ("file_name", "split_start")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files under `path`: file_name, line_no from 1, and line.
 
-    Large files are read in parallel splits. A line's number is its place in its split plus the
-    lines of the splits before it. Only line feeds end a line; carriage returns stay.
+    Large files are read in parallel splits, once, and saved as they were read. A line's number is
+    its place in its split plus the lines of the splits before it, so no text is shuffled or
+    sorted. Only line feeds end a line; carriage returns stay.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS read_order",
-        "make_valid_utf8(value) AS line",
+    lines = materialize(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS read_order",
+            "make_valid_utf8(value) AS line",
+        )
     )
-    numbered = with_running_total(
-        lines,
-        "line_no",
-        F.lit(1),
-        keys=["file_name"],
-        blocks=[F.col("split_start")],
-        order=["read_order"],
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
+        .select(*_SPLIT, (last_line_no - F.col("last_read")).alias("shift"))
     )
-    return numbered.select("file_name", "line_no", "line")
+    shifted = Lookup.build(shifts).attach(lines, _SPLIT)
+    return shifted.selectExpr("file_name", "read_order + shift AS line_no", "line")

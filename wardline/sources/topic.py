@@ -22,6 +22,8 @@ Start = Literal["earliest", "latest"] | datetime
 
 
 class Topic(Protocol):
+    """What the jobs need of a topic."""
+
     def stream(
         self, spark: SparkSession, checkpoint: str, start: Start, batch_limit: int | None
     ) -> DataFrame:
@@ -86,6 +88,7 @@ class KafkaTopic:
 
 
 def records_from_kafka(messages: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka source in the shape of `RECORD_SCHEMA`."""
     return messages.selectExpr(
         "CAST(partition AS bigint) AS partition_id",
         "offset AS msg_offset",
