@@ -4,8 +4,8 @@ from datetime import timedelta
 
 import pytest
 
-from tests.rough_data import DAY
-from tests.support import HEADER, START, at, blocked, deliver, log, record, values
+from tests.rough_data import DAY, write_rough_tables
+from tests.support import HEADER, START, assert_matches_sql, at, blocked, deliver, log, record, values
 from wardline.cli import build_parser, main
 from wardline.plans import catalogue
 from wardline.sinks.alert_store import AlertStore
@@ -14,6 +14,18 @@ from wardline.views import VIEWS
 
 ATTEMPT = "2026-03-07T12:00:00,10.0.0.1,10.9.9.9,SSH,blocked,benign,ids,12,,"
 DETECT = "detect --topic t --store s --checkpoint c"
+NEVER_LATE = "--lateness 1000000d"
+TOPIC = "--topic ~/topic_records.parquet"
+# Per SQL statement: the command that must compute the same, and the view that shows it.
+STREAMS = {
+    "detect_stream_lenient": (f"detect {TOPIC} --mode lenient {NEVER_LATE}", "scoreboard"),
+    "stream_volume": (f"watch volume --data ~ {NEVER_LATE}", "volume_alerts"),
+    "stream_early_warnings": (f"watch early-warnings --data ~ {NEVER_LATE}", "warnings"),
+    "stream_breach_alerts": ("watch breaches --data ~", "breaches"),
+    "stream_alert_throttle": ("watch throttle --data ~", "notifications"),
+    "stream_allowlist_filter": ("watch allowlist --data ~", "checked_alerts"),
+    "stream_blocklist": ("watch blocklist --data ~", "running_scores blocklist"),
+}
 
 
 @pytest.fixture
@@ -103,6 +115,22 @@ def test_a_query_a_stream_and_a_backfill_find_the_same_attack(wardline, stored,
     assert [values(result, "attempts") for result in results] == [[6]] * 3
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_streaming_command_stores_what_its_query_gives(spark, tmp_path, side_by_side, name):
+    def check(name):
+        folder = write_rough_tables(tmp_path / name, seed=8)
+        command, views = STREAMS[name]
+        words = f"{command} --store ~/store --checkpoint ~/state --until finished".split()
+        main([word.replace("~", folder) for word in words], spark)
+        store = AlertStore(spark, f"{folder}/store")
+        result, *more = (VIEWS[view](store) for view in views.split())
+        for other in more:
+            result = result.join(other, "ip_source", "left")
+        assert_matches_sql(result, folder, name)
+
+    side_by_side(check)
+
+
 def test_times_and_settings_are_read_from_their_text():
     options = "--start 2026-03-07T12:00 --lateness 1.5h --topic-option a=b=c"
     arguments = build_parser().parse_args(f"{DETECT} {options}".split())

@@ -15,7 +15,7 @@ from wardline.sinks.database import DatabaseMirror
 from wardline.sources.tables import table_path
 from wardline.sources.topic import FolderTopic
 from wardline.streaming.detection import DetectionJob
-from wardline.streaming.per_batch import PerBatchJob
+from wardline.streaming.per_batch import OPEN_BATCHES, PerBatchJob
 from wardline.streaming.recovery import crash
 
 SCORES = ("threat_score", "alert_count", "last_seen", "attack_types")
@@ -155,3 +155,11 @@ def test_per_batch_detection_goes_by_offsets_and_not_by_deliveries(site):
     ]
     assert values(job.store.counters(), "ip_source", "alert_count") == [("caught", 1), ("twice", 2)]
     assert len(set(values(job.store.feed(), "alert_id"))) == 3
+
+
+def test_a_batch_with_lost_offsets_is_given_up_on_but_keeps_its_alerts(site):
+    site.send(*[record(blocked(0), offset) for offset in range(5)])
+    site.send(record(log(0), 35))
+    job = site.job(PerBatchJob, batch_size=10, patience=2).catch_up()
+    assert set(values(job.store.read(OPEN_BATCHES), "batch_no")) == {3}
+    assert values(job.alerts(), "batch_no", "attempts") == [(0, 5)]
