@@ -5,7 +5,17 @@ from datetime import timedelta
 import pytest
 
 from tests.rough_data import DAY, write_rough_tables
-from tests.support import HEADER, START, assert_matches_sql, at, blocked, deliver, log, record, values
+from tests.support import (
+    HEADER,
+    START,
+    assert_matches_sql,
+    at,
+    blocked,
+    deliver,
+    log,
+    record,
+    values,
+)
 from wardline.cli import build_parser, main
 from wardline.plans import catalogue
 from wardline.sinks.alert_store import AlertStore
