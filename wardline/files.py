@@ -40,11 +40,14 @@ class Location:
             stream.close()
 
     def create_json(self, value: Any) -> None:
+        self.create(json.dumps(value).encode())
+
+    def create(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing; never replace one."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
