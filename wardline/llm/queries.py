@@ -8,16 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.bpe import encode_texts
+from wardline.llm.capture_index import build_capture_index, read_captures
 from wardline.llm.corpus import read_corpus_table
+from wardline.llm.decontamination import mark_contaminated
+from wardline.llm.fuzzy_lines import drop_repeated_lines
+from wardline.llm.jaccard import Similarity, similarity_groups
+from wardline.llm.licenses import scan_licenses
 from wardline.llm.pieces import tokenizer_path
 from wardline.llm.quality import judge_quality
 from wardline.llm.quality_rules import MAX_REPEATED_PERCENT, MEASURES, MIN_WORDS
+from wardline.llm.repeated_passages import drop_repeated_passages
 from wardline.llm.token_shards import read_token_shards, write_token_shards
+from wardline.llm.url_filter import UrlModel, UrlRule, judge_urls, label_by_host_words
+from wardline.llm.warc import write_archives
 from wardline.session import new_workspace
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one occurrence of each group of similar lines; gives each document's remaining text."""
+    return drop_repeated_lines(_texts(spark, data_dir))
 
 
 def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +61,43 @@ def grammar_token_shards(
     )
 
 
+def doubling_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out 50-word passages that an earlier document has; gives a digest of the words left."""
+    spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    kept_words = F.trim(F.coalesce(spaced, F.lit("")))
+    return drop_repeated_passages(_texts(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def spaced_seed_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds benchmark text, also with some words replaced."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return mark_contaminated(_texts(spark, data_dir), benchmark).drop("text")
+
+
+def warc_capture_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and index them; gives every capture of the index."""
+    workspace = new_workspace(spark, "warc")
+    archives, index = f"{workspace}/archives", f"{workspace}/index"
+    write_archives(read_corpus_table(spark, data_dir, "pages"), archives)
+    build_capture_index(spark, archives, index)
+    return read_captures(spark, index).select(
+        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        *("url_key", "capture_no", "position"),
+    )
+
+
+def skipping_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 90% of their three-word shingles."""
+    return similarity_groups(_texts(spark, data_dir), Similarity(shingle_words=3, min_percent=90))
+
+
+def diagonal_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses that it names or quotes."""
+    return scan_licenses(_texts(spark, data_dir))
+
+
 def prefix_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -55,5 +112,11 @@ def prefix_bpe_round_trip(
     )
 
 
+def boosted_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by rule, else by trees learnt from telltale host names."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, UrlModel.fit(label_by_host_words(pages)), URL_RULES).drop("url")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
