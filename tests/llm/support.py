@@ -62,3 +62,22 @@ def in_order(rows):
 
 def assert_passes_extra_columns(rows):
     assert all(row[name] == name for row in rows for name in CLASHING_COLUMNS)
+
+
+def groups_of(nodes, links):
+    """Each node's connected group, as a set."""
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            merged = groups[one] | groups[other]
+            groups.update(dict.fromkeys(merged, merged))
+    return groups
+
+
+def edit_distance(one, other):
+    row = list(range(len(other) + 1))
+    for count, item in enumerate(one, 1):
+        above, row = row, [count]
+        for place, counterpart in enumerate(other):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (item != counterpart)))
+    return row[-1]

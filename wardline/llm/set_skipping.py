@@ -84,7 +84,8 @@ def similar_pairs(
     lists: dict[tuple[int, int], IndexList] = defaultdict(IndexList)
     last_answers: dict[tuple[int, int], tuple[ShingleSet, _Overlaps]] = {}
     for one in sets:
-        keys = {probe: (one.side ^ across_sides, one.shared[probe]) for probe in one.probes}
+        side, facing = (one.side, 1 - one.side) if across_sides else (0, 0)
+        keys = {probe: (facing, one.shared[probe]) for probe in one.probes}
         candidates, seen = [], set()
         for probe in sorted(keys):
             found = lists[keys[probe]].candidates(one.size, one.position(probe), percent)
@@ -104,7 +105,7 @@ def similar_pairs(
 
         for probe in one.probes:
             if one.size - one.position(probe) >= needed_overlap(one.size, one.size, percent):
-                lists[one.side, one.shared[probe]].add(one, one.position(probe))
+                lists[side, one.shared[probe]].add(one, one.position(probe))
 
 
 def _overlaps(
