@@ -19,7 +19,13 @@ from tests.llm.support import (
     tuples,
 )
 from wardline.llm.jaccard import Similarity, drop_near_duplicates, similarity_groups
-from wardline.llm.set_skipping import IndexList, ShingleSet, link_summary, similar_pairs
+from wardline.llm.set_skipping import (
+    IndexList,
+    ShingleSet,
+    link_summary,
+    needed_overlap,
+    similar_pairs,
+)
 
 
 def are_linked(one, other, percent):
@@ -79,6 +85,15 @@ def test_skipping_loses_no_pair_and_finds_none_twice(changes, percent):
     assert all(root == min(groups[number]) for number, root, _ in link_summary(found))
 
 
+@given(st.integers(1, 5000), st.integers(0, 2000), st.integers(70, 100))
+@settings(deadline=None, database=None)
+def test_sets_that_may_link_share_a_cut_that_tolerates_their_difference(size, more, percent):
+    larger = min(size + more, 100 * size // percent)
+    difference = size + larger - 2 * needed_overlap(size, larger, percent)
+    ones, others = (dict(Similarity(3, percent).cuts(one)) for one in (size, larger))
+    assert any(min(ones[cut], others[cut]) >= difference for cut in ones.keys() & others.keys())
+
+
 def test_a_block_ends_at_the_first_entry_that_lies_too_far_back():
     index = IndexList()
     for number, (size, position) in enumerate([(70, 0), (90, 6), (90, 5), (100, 12), (100, 11)]):

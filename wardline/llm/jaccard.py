@@ -1,8 +1,9 @@
 """Exact near-duplicate detection: a Jaccard self-join on sets of word shingles.
 
 1. Equal sets are folded into one, however many documents have them.
-2. A set with too many shingles that no other has can't be linked. Counting those among a fixed
-   share of the hash range proves that for most sets, without shuffling their other shingles.
+2. Each set is cut into parts by hash range. Linked sets differ in few shingles, and so in few
+   parts: a set with too many parts that no other has is without links. That settles most sets
+   without shuffling their shingles. Unlike shingles, parts don't recur by chance in a large corpus.
 3. The remaining sets are ordered rarest shingle first, and listed under those of their prefix.
 4. Lists led by the same set form a cell, so a group of near copies meets in a few tasks and not
    once per shingle. A cell too large for a task is cut into tiles.
@@ -32,6 +33,8 @@ from wardline.operators.skew import Lookup
 
 _TILE = ("cell", "row_band", "column_band")
 _ROWS_PER_BATCH = 10_000
+# Below this similarity most parts would be empty and prove nothing, so every set goes on.
+_MIN_PERCENT_FOR_PARTS = 70
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,21 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
             raise ValueError("shingles need a word, and the similarity is 1 to 100 percent")
 
+    def cuts(self, size: int) -> list[tuple[int, int]]:
+        """The numbers of parts to cut a set into, each with how many of them a partner may lack.
+
+        A pair is compared under the cut of its smaller set. Cuts come from one ladder, so that a
+        set needs only the one or two rungs on which it and its smallest partner stand.
+        """
+        percent = self.min_percent
+        if percent < _MIN_PERCENT_FOR_PARTS:
+            return [(0, 0)]
+        least, most = (one * (100 - percent) // percent for one in (size * percent // 100, size))
+        rungs = [0]
+        while rungs[-1] < most:
+            rungs.append(rungs[-1] * 3 // 2 + 1)
+        return [(rung + rung // 4 + 1, min(rung, most)) for rung in rungs if rung >= least]
+
     def is_enough(self, shingles: Column) -> Column:
         """Whether so many shingles of a set of `size` can make a link with any set."""
         return 100 * shingles.cast("long") >= self.min_percent * F.col("size")
@@ -90,7 +108,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     describe = batch_function(
         docs.sparkSession,
         partial(_describe_sets, similarity),
-        "digest binary, size bigint, sample array<bigint>",
+        "digest binary, size bigint, tolerances array<bigint>, parts array<array<bigint>>",
     )
     rows = store(
         docs.select(document_key(), "doc_id", describe("text").alias("set")).select(
@@ -99,7 +117,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     sets = store(
         rows.where("size > 0")
-        .groupBy("digest", "size")
+        .groupBy("digest", "size", "tolerances")
         .agg(F.expr("count(*) AS copies"), F.expr("min(doc) AS doc"), F.expr("min(doc_id) AS id"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
@@ -120,19 +138,22 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _suspects(sets: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that the shingles which they alone have don't prove to be without links."""
+    """The sets that the parts which they alone have don't prove to be without links."""
+    owner = F.xxhash64("digest", "cut").alias("owner")
     alone = (
-        rows.select(F.xxhash64("digest").alias("owner"), "sample")
-        .select("owner", F.explode("sample").alias("shingle"))
-        .groupBy("shingle")
+        rows.select("digest", F.posexplode("parts").alias("cut", "parts"))
+        .select(owner, "parts")
+        .select("owner", F.explode("parts").alias("part"))
+        .groupBy("part")
         .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
         .where("owner = last_owner")
         .groupBy("owner")
         .count()
     )
-    counted = sets.withColumn("owner", F.xxhash64("digest")).join(alone, "owner", "left")
-    suspects = counted.where(similarity.is_enough(F.expr("size - coalesce(count, 0)")))
-    return store(suspects.select("doc", "set_id", "size", "copies"))
+    cuts = sets.select("*", F.posexplode("tolerances").alias("cut", "tolerance"))
+    counted = cuts.select("*", owner).join(alone, "owner", "left")
+    suspects = counted.where("coalesce(count, 0) <= tolerance")
+    return store(suspects.select("doc", "set_id", "size", "copies").distinct())
 
 
 def _ordered_sets(suspects: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -228,29 +249,28 @@ def _shingle_sets(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def _as_lists(sets: list[np.ndarray]) -> pa.Array:
-    return pa.array(sets, pa.list_(pa.int64()))
-
-
 def _list_sets(shingle_words: int, texts: pa.Array) -> pa.Array:
-    return _as_lists(_shingle_sets(shingle_words, texts))
+    return pa.array(_shingle_sets(shingle_words, texts), pa.list_(pa.int64()))
 
 
 def _describe_sets(similarity: Similarity, texts: pa.Array) -> pa.Array:
-    """Each set's digest, its size, and its shingles in a fixed part of the hash range.
-
-    That part is twice the share of shingles that a set may lack in a partner.
-    """
-    sets = _shingle_sets(similarity.shingle_words, texts)
-    limit = -(2**63) + (2**64 - 1) * min(2 * (100 - similarity.min_percent), 100) // 100
-    return pa.StructArray.from_arrays(
-        [
-            pa.array([xxh3_128_digest(one.tobytes()) for one in sets], pa.binary()),
-            pa.array([len(one) for one in sets], pa.int64()),
-            _as_lists([one[: one.searchsorted(limit)] for one in sets]),
-        ],
-        ["digest", "size", "sample"],
-    )
+    """Each set's digest and size, and for each of its cuts the tolerance and the parts' hashes."""
+    described = []
+    for shingles in _shingle_sets(similarity.shingle_words, texts):
+        counts, tolerances = zip(*similarity.cuts(len(shingles)))
+        parts = [_part_hashes(shingles.view(np.uint64), count) for count in counts]
+        described.append((xxh3_128_digest(shingles.tobytes()), len(shingles), tolerances, parts))
+    numbers = pa.list_(pa.int64())
+    lists = {"tolerances": numbers, "parts": pa.list_(numbers)}
+    return pa.array(described, pa.struct({"digest": pa.binary(), "size": pa.int64(), **lists}))
+
+
+def _part_hashes(shingles: np.ndarray, count: int) -> np.ndarray:
+    """A hash of the shingles in each of `count` equal ranges, and of which range that is."""
+    sums = np.zeros(count, np.uint64)
+    if count:
+        np.add.at(sums, (((shingles >> 32) * count) >> 32).view(np.int64), shingles)
+    return combined(sums, np.arange(count, dtype=np.uint64) + (count << 32)).view(np.int64)
 
 
 def _join_tiles(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
