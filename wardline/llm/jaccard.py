@@ -48,7 +48,7 @@ class Similarity:
 
     shingle_words: int = 5
     min_percent: int = 80
-    band_sets: int = 1000
+    band_sets: int = 128
     band_shingles: int = 500_000
 
     def __post_init__(self) -> None:
