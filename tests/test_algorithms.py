@@ -103,3 +103,15 @@ def test_throttling_a_source_that_never_rests_equals_a_loop(spark):
 
     with cached(link_instants(pattern_hits(logs_frame(spark, rows)), pause_seconds=10)) as linked:
         assert values(notifications(linked), "log_id", "held_back") == sorted(held_back.items())
+
+
+def test_a_shared_word_list_leaves_only_the_planted_pairs_to_verify(spark):
+    dice, sets = random.Random(2), {}
+    for number in range(100):
+        words = dice.sample(range(1000), 400)
+        sets[2 * number], sets[2 * number + 1] = words[:300], words[100:]
+    set_ids, paths = zip(*((set_id, path) for set_id, tried in sets.items() for path in tried))
+    rows = table(spark, set_id=set_ids, size=[300] * len(paths), path=paths)
+    pairs = values(similarity.candidate_pairs(rows, 0.5), "small", "large")
+    assert sum(small // 2 == large // 2 for small, large in pairs) >= 95
+    assert len(pairs) <= 100

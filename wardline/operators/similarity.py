@@ -1,30 +1,39 @@
-"""Scanners that try nearly the same paths: an exact set-similarity join.
+"""Scanners that try nearly the same paths: a set-similarity join by MinHash (Broder, 1997).
 
-Sources with equal sets are folded into one. The remaining sets are compared only if they share
-one of their rarest paths, early enough in both to leave room for the overlap they need (prefix
-and position filters; Xiao et al., 2008). A path that every scanner tries thus pairs nobody, and
-no set is ever held in one row or task.
+Sources with equal sets are folded into one, so those pairs are never missed. Other sets are
+compared only if they agree in a whole band of their signatures and the signatures as a whole look
+similar enough. Those few are verified exactly. Scanners that merely draw on the same word list thus
+cost no comparison of paths, and no set is ever held in one row or task.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.detectors import pattern_hits
-from wardline.operators.skew import Lookup, with_running_total
+from wardline.operators.skew import Lookup
 from wardline.rules import TOOLS
 from wardline.session import materialize
 
+# The chance of missing a pair that lies right at the threshold. It falls fast above it.
+MISS_RATE = 0.01
+
 # A join key that more rows share is cut into tiles of about this many, for separate tasks.
 _ROWS_PER_TILE = 1000
-_BLOCKS_PER_FREQUENCY = 64
-# Widens the filters, so that floating-point error can't lose a pair right at the threshold.
-_SLACK = 1e-6
+_BANDS = 160
+# A band is packed into one number, with the same few bits from each of its hashes.
+_BAND_BITS = 60
+_MAX_HASHES_PER_BAND = 10
 
 
 def similar_scanners(
     logs: DataFrame, min_similarity: float = 0.5, min_paths: int = 10
 ) -> DataFrame:
-    """All pairs of tool-using sources whose path sets have a high enough Jaccard similarity."""
+    """Pairs of tool-using sources whose path sets have a high enough Jaccard similarity.
+
+    The figures of every reported pair are exact; see `MISS_RATE` for the others.
+    """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     tried = materialize(
@@ -36,10 +45,8 @@ def similar_scanners(
     members = _sources_by_set(tried, min_paths)
     leaders = members.table.where("source_ip = set_id").select("source_ip", "set_id", "size")
     paths = Lookup(leaders, members.size_bytes).attach(tried, ["source_ip"]).drop("source_ip")
-    frequencies = paths.groupBy("path").agg(F.count("*").alias("sets")).where("sets > 1")
-    shared = materialize(Lookup.build(frequencies).attach(paths, ["path"]))
 
-    alike = _overlaps(_candidates(shared, min_similarity), shared)
+    alike = _overlaps(materialize(candidate_pairs(paths, min_similarity)), paths)
     equal = members.table.where("source_ip = set_id AND sources > 1").selectExpr(
         "set_id", "set_id", "size", "1D"
     )
@@ -47,6 +54,43 @@ def similar_scanners(
     return _source_pairs(pairs, members.table)
 
 
+def candidate_pairs(paths: DataFrame, min_similarity: float) -> DataFrame:
+    """From rows of `set_id`, `size` and `path`: the `small` and `large` sets worth verifying."""
+    bands, hashes = _banding(min_similarity)
+    bits = _BAND_BITS // hashes
+    packed = " | ".join(
+        f"shiftleft(min(xxhash64(seeded, {n})) & {2**bits - 1}, {n * bits})" for n in range(hashes)
+    )
+    banded = materialize(
+        paths.select("set_id", "size", F.xxhash64("path").alias("hash"))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .withColumn("seeded", F.xxhash64("hash", "band"))
+        .groupBy("set_id", "size", "band")
+        .agg(F.expr(packed).alias("bucket"))
+    )
+    signatures = Lookup.build(
+        banded.groupBy("set_id").agg(
+            F.expr("sort_array(collect_list(struct(band, bucket))).bucket AS signature")
+        )
+    )
+    pairs = _bucket_mates(banded)
+    for side in ("small", "large"):
+        pairs = signatures.renamed(set_id=side, signature=f"of_{side}").attach(pairs, [side])
+    # Unequal hashes differ in half their bits. The estimate may be five standard errors too low.
+    differing = F.expr("zip_with(of_small, of_large, (one, other) -> bit_count(one ^ other))")
+    in_all = F.aggregate(differing, F.lit(0), lambda total, count: total + count)
+    estimate = 1 - 2 * in_all / (bands * hashes * bits)
+    return pairs.where(estimate >= min_similarity - 5 * 0.6 / math.sqrt(bands * hashes))
+
+
+def _banding(min_similarity: float) -> tuple[int, int]:
+    """The number of bands, and as many hashes to a band as `MISS_RATE` allows."""
+    for hashes in range(_MAX_HASHES_PER_BAND, 0, -1):
+        if (1 - min_similarity**hashes) ** _BANDS <= MISS_RATE:
+            return _BANDS, hashes
+    return math.ceil(math.log(MISS_RATE, 1 - min_similarity)), 1
+
+
 def _sources_by_set(tried: DataFrame, min_paths: int) -> Lookup:
     """Each source with its set's `size`, least source (`set_id`) and number of `sources`."""
     digests = [
@@ -66,46 +110,33 @@ def _sources_by_set(tried: DataFrame, min_paths: int) -> Lookup:
     return Lookup.build(members.select("source_ip", "set_id", "size", "sources"))
 
 
-def _candidates(shared: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of a `small` and a `large` set that may be similar enough."""
-    block = F.struct(-F.col("sets"), F.pmod(F.xxhash64("path"), F.lit(_BLOCKS_PER_FREQUENCY)))
-    # Counted from the most common path down: how many paths a pair could still share, if this
-    # one is the rarest that it does share.
-    placed = with_running_total(
-        shared,
-        "room",
-        F.lit(1),
-        keys=["set_id"],
-        blocks=[block],
-        order=["path"],
-    )
-    room, size = F.col("room") + _SLACK, F.col("size")
-    needed_share = min_similarity / (1 + min_similarity)
-    prefixes = materialize(placed.where(room >= size * min_similarity))
-
-    def side(name: str, rows: DataFrame, tile: Column) -> DataFrame:
-        entry = F.struct("size", "set_id", room.alias("room"))
-        return rows.select("path", tile.alias("tile"), entry.alias(name))
-
-    short_prefixes = prefixes.where(room >= size * (2 * needed_share))
-    smaller = side("small", short_prefixes, _every_tile("sets"))
-    larger = side("large", prefixes, _own_tile("set_id", "sets"))
-    needed = (F.col("small.size") + F.col("large.size")) * needed_share
+def _bucket_mates(banded: DataFrame) -> DataFrame:
+    bucket = ["band", "bucket"]
+    shared = banded.groupBy(*bucket).agg(F.count("*").alias("sets")).where("sets > 1")
+    entries = Lookup.build(shared).attach(banded, bucket)
+
+    def side(name: str, tile: Column) -> DataFrame:
+        return entries.select(*bucket, tile.alias("tile"), F.struct("size", "set_id").alias(name))
+
     return (
-        smaller.join(larger, ["path", "tile"])
-        .where("small < large AND small.set_id != large.set_id")
-        .where(F.least("small.room", "large.room") >= needed)
+        side("small", _every_tile("sets"))
+        .join(side("large", _own_tile("set_id", "sets")), [*bucket, "tile"])
+        .where("small < large")
         .selectExpr(
-            "small.set_id AS small", "large.set_id AS large", "small.size + large.size AS sizes"
+            *("small.set_id AS small", "large.set_id AS large"),
+            *("small.size AS size", "small.size + large.size AS sizes"),
         )
         .distinct()
     )
 
 
-def _overlaps(candidates: DataFrame, shared: DataFrame) -> DataFrame:
+def _overlaps(candidates: DataFrame, paths: DataFrame) -> DataFrame:
+    """Count common paths, a large set's tile by tile."""
+    of_small = paths.select(F.col("set_id").alias("small"), "path", _own_tile("path", "size"))
     return (
-        candidates.join(shared.selectExpr("set_id AS small", "path"), "small")
-        .join(shared.selectExpr("set_id AS large", "path"), ["large", "path"])
+        candidates.withColumn("tile", _every_tile("size"))
+        .join(of_small.toDF("small", "path", "tile"), ["small", "tile"])
+        .join(paths.selectExpr("set_id AS large", "path"), ["large", "path"])
         .groupBy("small", "large", "sizes")
         .agg(F.count("*").alias("shared_paths"))
         .withColumn("similarity", F.expr("shared_paths / (sizes - shared_paths)"))
