@@ -4,7 +4,7 @@ import pytest
 
 from tests.rough_data import rough_tables
 from tests.support import assert_same_rows, frame, log, logs_frame, values
-from wardline.operators.site_rules import check_rules, site_alerts
+from wardline.operators.site_rules import SiteRule, check_rules, site_alerts
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +34,19 @@ def test_a_rule_list_too_long_for_one_scan_gives_the_same_alerts(spark, rule_tab
     logs = logs_frame(spark, rough_tables(seed=1)["network_logs"])
     rules = check_rules(rule_table).usable
     assert_same_rows(site_alerts(logs, rules, rules_per_scan=1), site_alerts(logs, rules))
+
+
+def test_a_rule_that_repeats_a_group_searches_fields_of_any_length(spark):
+    rule = SiteRule(1, "script", "request_path", r"^/(?:\w|%[0-9a-f]{2})+\.php", weight=5)
+    unanchored = SiteRule(2, "script", "user_agent", r"(?:\w|%[0-9a-f]{2})+\.php", weight=5)
+    rows = [
+        log(0, log_id=length * sign, request_path=f"/{'a' * length}%2f{ending}")
+        for length in (1, 490, 8000, 500_000)
+        for sign, ending in ((1, ".php"), (-1, ".txt"))
+    ]
+    rows.append(log(0, log_id=0, request_path="/a.php", user_agent="a" * 8000 + ".php"))
+    alerts = site_alerts(logs_frame(spark, rows), [rule, unanchored])
+    assert values(alerts, "log_id", "rule_ids") == [
+        (0, [1, 2]),
+        *((length, [1]) for length in (1, 490, 8000, 500_000)),
+    ]

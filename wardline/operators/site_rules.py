@@ -1,10 +1,17 @@
-"""Detection with an operator's own rules, given as a table instead of code."""
+"""Detection with an operator's own rules, given as a table instead of code.
+
+Java's regex engine goes one call deeper each time a group repeats, so a long enough field, which
+an attacker can send, overflows any stack and ends the executor. Rules that repeat a group
+therefore leave such fields to Python's `regex` engine, which keeps its state on the heap.
+"""
 
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import regex
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +32,10 @@ RULES_PER_SCAN = 200
 
 _SCORES_PER_BLOCK = 2**16
 
+_REPEATED_GROUP = re.compile(r"\)\s*[*+{]")
+# A field's bytes times its pattern's groups that are safe on the JVM's default stack of 1 MiB.
+_SAFE_DEPTH = 500
+
 
 @dataclass(frozen=True)
 class SiteRule:
@@ -37,9 +48,23 @@ class SiteRule:
     weight: int
 
     def matches(self) -> Column:
-        """Whether the pattern is found in the row's field."""
+        """Whether the pattern is found in the row's field, unless that `is_too_long`."""
         bare = self.pattern.removeprefix(IGNORE_CASE)
-        return contains_match(F.col(self.field), [bare], ignore_case=bare != self.pattern)
+        found = contains_match(F.col(self.field), [bare], ignore_case=bare != self.pattern)
+        return F.when(~self.is_too_long(), found) if self.repeats_a_group else found
+
+    def matches_too_long(self) -> Column:
+        """Whether the pattern is found in a field that `is_too_long`, all of which is searched."""
+        compiled = _compile_in_python(self.pattern)
+        search = F.udf(lambda text: bool(text and compiled.search(text)), "boolean", useArrow=True)
+        return search(F.when(self.is_too_long(), F.col(self.field)))
+
+    @property
+    def repeats_a_group(self) -> bool:
+        return bool(_REPEATED_GROUP.search(self.pattern))
+
+    def is_too_long(self) -> Column:
+        return F.octet_length(self.field) > _SAFE_DEPTH // self.pattern.count(")")
 
 
 @dataclass(frozen=True)
@@ -70,8 +95,13 @@ def site_alerts(
     logs: DataFrame, rules: Sequence[SiteRule], rules_per_scan: int = RULES_PER_SCAN
 ) -> DataFrame:
     """One alert per log row and alert type, with the matching rules and their gravest severity."""
-    starts = range(0, max(len(rules), 1), rules_per_scan)
-    scans = [_scan(logs, rules[start : start + rules_per_scan]) for start in starts]
+    scans = []
+    for start in range(0, max(len(rules), 1), rules_per_scan):
+        some = rules[start : start + rules_per_scan]
+        scans.append(_scan(logs, some, SiteRule.matches))
+        if deep := [rule for rule in some if rule.repeats_a_group]:
+            long_rows = logs.where(F.array_max(F.array(*map(SiteRule.is_too_long, deep))))
+            scans.append(_scan(long_rows, deep, SiteRule.matches_too_long))
     hits = reduce(DataFrame.union, scans)
     if len(scans) > 1:
         hits = hits.groupBy("log_id", "alert_type", "source_ip", "event_time").agg(
@@ -143,17 +173,29 @@ def _problem(spark: SparkSession, rule: Row) -> str | None:
         getattr(spark._jvm, "java.util.regex.Pattern").compile(rule.pattern)
     except IllegalArgumentException as error:
         return f"its pattern is malformed: {str(error).splitlines()[0]}"
+    if _REPEATED_GROUP.search(rule.pattern):
+        try:
+            _compile_in_python(rule.pattern)
+        except regex.error as error:
+            return f"it repeats a group in syntax that only Java reads: {error}"
     return None
 
 
-def _scan(logs: DataFrame, rules: Sequence[SiteRule]) -> DataFrame:
+def _compile_in_python(pattern: str) -> regex.Pattern:
+    """As in Java, shorthands such as \\w are ASCII only, unless the pattern names a category."""
+    return regex.compile(pattern, regex.UNICODE if "\\p" in pattern.lower() else regex.ASCII)
+
+
+def _scan(
+    logs: DataFrame, rules: Sequence[SiteRule], matches: Callable[[SiteRule], Column]
+) -> DataFrame:
     """The matches of `rules`, gathered per alert type within each row, so without a shuffle."""
     listed = F.arrays_zip(
         F.lit([rule.alert_type for rule in rules]).cast("array<string>").alias("alert_type"),
         F.lit([rule.weight for rule in rules]).cast("array<int>").alias("weight"),
         F.lit([rule.rule_id for rule in rules]).cast("array<bigint>").alias("rule_id"),
     )
-    found = F.array(*[rule.matches() for rule in rules]).cast("array<boolean>")
+    found = F.array(*map(matches, rules)).cast("array<boolean>")
     of_type = F.filter("matching", lambda rule: rule["alert_type"] == F.col("alert_type"))
     return (
         logs.withColumn("found", evaluated_once(found))
