@@ -3,12 +3,14 @@
 import json
 from datetime import date
 
-from tests.support import HEADER, csv_file, frame, values
+from tests.support import HEADER, csv_file, frame, physical_plan, values
 from wardline.jobs.csv_load import LOADED_LOGS, load_logs
 from wardline.jobs.replay import REJECTED_LINES, replay
+from wardline.operators.csv_lines import header_lines
 from wardline.session import session_settings
 from wardline.sinks.table_store import TableStore
 from wardline.sources.csv_files import read_lines
+from wardline.sources.tables import read_table
 from wardline.sources.topic import FolderTopic
 
 
@@ -103,3 +105,8 @@ def test_loading_a_file_again_adds_only_its_new_lines(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     assert values(store.read(LOADED_LOGS), "source_ip") == ["a", "a", "b", "c"]
     assert values(store.read(REJECTED_LINES), "line") == ["short"]
+
+
+def test_headers_are_fetched_by_their_number_and_no_text_is_sorted(spark, data_root):
+    plan = physical_plan(header_lines(read_table(spark, f"{data_root}/sf0.001", "csv_lines")))
+    assert "LessThanOrEqual(line_no,1)" in plan and "Sort" not in plan

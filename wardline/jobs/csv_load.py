@@ -7,6 +7,7 @@ from wardline.jobs.replay import REJECTED_LINES
 from wardline.operators.csv_lines import parse_lines
 from wardline.operators.skew import Lookup
 from wardline.schema import EVENT_SCHEMA
+from wardline.session import cached
 from wardline.sinks.table_store import Table, TableStore
 
 
@@ -43,11 +44,12 @@ def load_logs(lines: DataFrame, store: TableStore) -> None:
             .where("last_line IS NULL OR line_no = first_line OR line_no > last_line")
             .select(*lines.columns)
         )
-    parsed = parse_lines(lines)
-    store.commit(
-        add={
-            LOADED_LOGS: parsed.where("reason IS NULL").hint("rebalance", "log_date"),
-            REJECTED_LINES: parsed.where("reason IS NOT NULL"),
-            LOADED_FILES: spans,
-        }
-    )
+    rejected_line = F.when(F.isnotnull("reason"), F.col("line"))
+    with cached(parse_lines(lines).withColumn("line", rejected_line)) as parsed:
+        store.commit(
+            add={
+                LOADED_LOGS: parsed.where("reason IS NULL").hint("rebalance", "log_date"),
+                REJECTED_LINES: parsed.where("reason IS NOT NULL"),
+                LOADED_FILES: spans,
+            }
+        )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardline.operators.csv_lines import as_records, first_lines, replay_lines
+from wardline.session import cached
 from wardline.sinks.table_store import Table, TableStore
 from wardline.sources.topic import Topic
 
@@ -40,9 +41,13 @@ def replay(
     topic each replayed file is a partition of its own, with line numbers as offsets, so that
     its order is kept and every record can be traced to its line.
     """
+    with cached(replay_lines(lines)) as checked:
+        return _send(checked, topic, store, cap)
+
+
+def _send(checked: DataFrame, topic: Topic, store: TableStore, cap: int | None) -> ReplayReport:
     replay_id = F.lit(uuid.uuid4().hex)
     partition_id = F.xxhash64(replay_id, "file_name").alias("partition_id")
-    checked = replay_lines(lines)
     sendable = checked.where("reason IS NULL")
     sent = F.count_if(F.isnull("reason"))
     if cap is not None:

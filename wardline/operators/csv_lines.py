@@ -14,8 +14,9 @@ from wardline.functions.evaluation import evaluated_once
 from wardline.functions.numbers import floor_divide, read_bigint
 from wardline.functions.text import split_at_commas, split_csv
 from wardline.functions.times import parse_repaired_time, utc_date
-from wardline.operators.skew import Lookup
+from wardline.operators.skew import Lookup, row_bytes
 from wardline.schema import LOG_FIELDS
+from wardline.session import materialize_and_measure
 
 _WIDTH = len(LOG_FIELDS)
 
@@ -25,11 +26,17 @@ _LINES_PER_STRETCH = 1_000_000
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
-    """Each file's header: file_name, header_no and header."""
-    first = F.min(F.struct("line_no", "line"))
-    return lines.groupBy("file_name").agg(
-        first["line_no"].alias("header_no"), first["line"].alias("header")
+    """Each file's header: file_name, header_no and header.
+
+    The headers' numbers are found without reading any text, and only those lines are fetched.
+    """
+    numbers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    numbers, found = materialize_and_measure(
+        numbers, size=F.sum(row_bytes(numbers)), last=F.max("line_no")
     )
+    early = lines.where(F.col("line_no") <= found["last"])
+    headers = Lookup(numbers, found["size"] or 0).attach(early, numbers.columns)
+    return headers.selectExpr("file_name", "line_no AS header_no", "line AS header")
 
 
 def replay_lines(lines: DataFrame) -> DataFrame:
