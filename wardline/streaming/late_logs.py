@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.times import MINUTE, seconds_between, time_slot
+from wardline.functions.numbers import floor_divide
+from wardline.functions.times import HOUR, MICROS_PER_SECOND, seconds_between, time_slot
 from wardline.operators.skew import Lookup
 from wardline.schema import LOG_SCHEMA
 from wardline.session import cached
@@ -60,26 +61,28 @@ class LateLogJob(StreamJob):
 
 
 def _late_rows(logs: DataFrame, arrivals: DataFrame, allowance: float) -> DataFrame:
-    """A running maximum over all rows, made of one within each minute and one over the minutes.
+    """A running maximum over all rows: within each tenth of a second, each hour, and over hours.
 
-    Only the rows that are late by the mark at the end of their minute are shuffled whole.
+    No task sorts more than the 100,000 instants of a tenth or the 36,000 tenths of an hour. Only
+    the rows that are late by the mark at the end of their tenth are shuffled whole.
     """
-    minute = time_slot("received_at", MINUTE).alias("minute")
-    before = (Window.unboundedPreceding, -1)
-    earlier_minutes = Window.orderBy("minute").rowsBetween(*before)
-    minutes = (
-        arrivals.groupBy(minute)
-        .agg(F.max("timestamp").alias("highest"))
-        .withColumn("inherited", F.max("highest").over(earlier_minutes))
+    tenth = floor_divide(F.unix_micros("received_at"), MICROS_PER_SECOND // 10).alias("tenth")
+    tenths = arrivals.groupBy(time_slot("received_at", HOUR).alias("hour"), tenth)
+    tenths = tenths.agg(F.max("timestamp").alias("timestamp"))
+    hours = tenths.groupBy("hour").agg(F.max("timestamp").alias("timestamp"))
+    before_hour = hours.select("hour", _highest_before("hour").alias("before_hour"))
+    marks = tenths.join(before_hour, "hour").select(
+        "tenth",
+        F.col("timestamp").alias("highest"),
+        F.greatest("before_hour", _highest_before("tenth", "hour")).alias("inherited"),
     )
     suspects = (
-        Lookup.measure(minutes)
-        .attach(logs.select("*", minute), ["minute"])
+        Lookup.build(marks)
+        .attach(logs.select("*", tenth), ["tenth"])
         .where(seconds_between("timestamp", F.greatest("highest", "inherited")) > allowance)
     )
-    in_minute = Window.partitionBy("minute").orderBy("received_at").rowsBetween(*before)
-    instants = arrivals.select("*", minute).select(
-        "received_at", F.max("timestamp").over(in_minute).alias("within")
+    instants = arrivals.select("*", tenth).select(
+        "received_at", _highest_before("received_at", "tenth").alias("within")
     )
     behind = seconds_between("timestamp", "high_mark")
     return (
@@ -88,3 +91,8 @@ def _late_rows(logs: DataFrame, arrivals: DataFrame, allowance: float) -> DataFr
         .where(behind > allowance)
         .withColumn("behind_seconds", F.floor(behind))
     )
+
+
+def _highest_before(order: str, *within: str) -> Column:
+    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.max("timestamp").over(earlier)
