@@ -1,6 +1,7 @@
 """The alert store and the batch jobs that maintain it. All traffic is made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rough_data import DAY, rough_tables
 from tests.support import (
@@ -134,3 +135,43 @@ def test_any_series_of_backfills_equals_one_run_over_all_rows(spark, tmp_path, r
         backfill.add_logs(logs_frame(spark, rows[part::3]), store, Delivery(f"part {part}"))
     expected = all_alerts(logs_frame(spark, rows))
     assert_same_rows(backfill.stored_alerts(store).drop("outcome"), expected)
+
+
+def test_instalments_count_once_in_any_order_and_under_any_name(spark, tmp_path):
+    first, second = (all_alerts(logs_frame(spark, [log(n, user_agent="nikto")])) for n in (0, None))
+    store = AlertStore(spark, tmp_path)
+    assert store.record(second, Delivery("week", 2), [COUNTERS])
+    assert store.record(first, Delivery("week", 1), [COUNTERS])
+    store.record(first.union(second), Delivery("all again"))
+    assert values(store.counters(), "threat_score", "alert_count") == [(10, 2)]
+    assert store.feed().count() == 2
+
+
+def test_retention_leaves_kept_files_alone_and_forgets_no_id(spark, tmp_path):
+    alerts = all_alerts(logs_frame(spark, [log(0, user_agent="nikto")]))
+    newest = {"alert_id": "newest", "detected_at": at(36_500 * DAY)}
+    store = AlertStore(spark, tmp_path)
+    store.record(alerts, Delivery("first"))
+    store.take_over(feed=frame(spark, "alert_feed", [newest]))
+    files = set(tmp_path.glob("feed/*/*/*.parquet"))
+    apply_retention(store)
+    assert set(tmp_path.glob("feed/*/*/*.parquet")) == files
+    assert store.unused_folders() == [str(min(files).parent)]
+
+    store.record(alerts.union(alerts.withColumn("alert_id", F.lit("new"))), Delivery("overlapping"))
+    assert values(store.counters(), "alert_count") == [2]
+    assert values(store.feed(), "alert_id") == ["new", "newest"]
+
+
+def test_loads_and_backfills_open_only_the_dates_of_their_rows(spark, tmp_path):
+    def load(name, *seconds):
+        logs = logs_frame(spark, [blocked(second) for second in seconds * 5])
+        AlertStore(spark, tmp_path / "store").record(all_alerts(logs), Delivery(name))
+        return backfill.add_logs(logs, TableStore(spark, tmp_path / "history"), Delivery(name))
+
+    load("first", 0, -DAY)
+    # Files made unreadable for the test: opening any of them would fail the next load.
+    other_day = list(tmp_path.glob("*/*/*/[el]*_date=2026-03-06/*.parquet"))
+    for path in other_day:
+        path.write_bytes(b"unreadable")
+    assert len(other_day) == 4 and load("second", 0, -55 * 365 * DAY)

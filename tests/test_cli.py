@@ -19,6 +19,7 @@ from tests.support import (
 from wardline.cli import build_parser, main
 from wardline.plans import catalogue
 from wardline.sinks.alert_store import AlertStore
+from wardline.sinks.database import Target
 from wardline.sources.tables import read_logs
 from wardline.views import VIEWS
 
@@ -67,7 +68,8 @@ def test_from_csv_files_to_the_scoreboard_and_the_archive(wardline, stored, tmp_
 
     stream = "--topic ~/topic --until caught-up"
     detect = f"detect {stream} --store ~/alerts --checkpoint ~/detecting"
-    assert "|10.0.0.1 |brute force|" in wardline(f"{detect} --attempts 3 --preview 5")
+    printed = wardline(f"{detect} --attempts 3 --preview 5")
+    assert "|10.0.0.1 |brute force|" in printed and "3 attempts targeted to 10.9.9.9" in printed
     assert values(stored("alerts", "counters"), "ip_source", "threat_score") == [("10.0.0.1", 10)]
     assert "[brute force]" in wardline("show scoreboard --store ~/alerts")
 
@@ -125,6 +127,18 @@ def test_a_query_a_stream_and_a_backfill_find_the_same_attack(wardline, stored,
     assert [values(result, "attempts") for result in results] == [[6]] * 3
 
 
+def test_a_folder_that_has_grown_is_caught_up_with(wardline, stored, tmp_path):
+    logs = "~/100%/network_logs.parquet"
+    for _ in range(2):
+        rows = [*[blocked(0) for _ in range(3)], log(0, user_agent="nikto")]
+        deliver(tmp_path / "100%", "network_logs", rows)
+        assert wardline(f"scan {logs} --store ~/alerts") == ""
+        assert wardline(f"backfill {logs} --store ~/history") == ""
+    assert "applied before" in wardline(f"backfill {logs} --store ~/history")
+    assert values(stored("alerts", "counters"), "threat_score", "alert_count") == [(20, 3)]
+    assert values(stored("history", "maintained_alerts"), "attempts") == [None, None, 6]
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_streaming_command_stores_what_its_query_gives(spark, tmp_path, side_by_side, name):
     def check(name):
@@ -143,8 +157,10 @@ def test_a_streaming_command_stores_what_its_query_gives(spark, tmp_path, side_b
 
 def test_times_and_settings_are_read_from_their_text():
     options = "--start 2026-03-07T12:00 --lateness 1.5h --topic-option a=b=c"
+    options += " --database-table feed=soc.alerts:alert_id,severity"
     arguments = build_parser().parse_args(f"{DETECT} {options}".split())
     assert (arguments.start, arguments.topic_option) == (START, [("a", "b=c")])
+    assert arguments.database_table == [("feed", Target("soc.alerts", ["alert_id", "severity"]))]
     assert (arguments.lateness, arguments.trigger) == (timedelta(minutes=90), timedelta(seconds=5))
 
 

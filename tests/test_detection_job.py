@@ -1,5 +1,6 @@
 """The streaming detector job, batch by batch. All traffic is made up for the tests."""
 
+import random
 from dataclasses import dataclass, field
 from datetime import timedelta
 from pathlib import Path
@@ -8,14 +9,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from tests.rough_data import DAY
+from tests.rough_data import DAY, rough_tables
 from tests.support import LONG_AGO, MIB, at, blocked, deliver, log, record, transfer, values
+from wardline.cli import main
+from wardline.operators.signals import is_row_count
 from wardline.sinks.alert_store import COUNTERS, FEED, METADATA
-from wardline.sinks.database import DatabaseMirror
+from wardline.sinks.database import DatabaseMirror, Target
 from wardline.sources.tables import table_path
 from wardline.sources.topic import FolderTopic
 from wardline.streaming.detection import DetectionJob
-from wardline.streaming.per_batch import OPEN_BATCHES, PerBatchJob
+from wardline.streaming.per_batch import BATCH_TOTALS, PerBatchJob
+from wardline.streaming.preview import Preview
 from wardline.streaming.recovery import crash
 
 SCORES = ("threat_score", "alert_count", "last_seen", "attack_types")
@@ -137,7 +141,8 @@ def test_lateness_closes_old_windows_but_a_wrong_clock_closes_none(site, spark):
         ("wrong clock", "brute force"),
     ]
     state = spark.read.format("statestore").load(job.checkpoint).select("key.*")
-    assert set(values(state, "source_ip")) == {"10.0.0.1", "wrong clock"}
+    assert set(values(state.where(~is_row_count()), "source_ip")) == {"10.0.0.1", "wrong clock"}
+    assert sum(report.late_rows for report in site.reports) == 1
 
 
 def test_per_batch_detection_goes_by_offsets_and_not_by_deliveries(site):
@@ -157,9 +162,97 @@ def test_per_batch_detection_goes_by_offsets_and_not_by_deliveries(site):
     assert len(set(values(job.store.feed(), "alert_id"))) == 3
 
 
-def test_a_batch_with_lost_offsets_is_given_up_on_but_keeps_its_alerts(site):
+@pytest.mark.parametrize("part", [3, 5])
+def test_a_batch_alerts_once_however_long_its_rest_takes(site, part):
+    site.send(*[record(blocked(0), offset) for offset in range(part)], record(log(0), 10_100))
+    site.send()
+    site.send(*[record(blocked(0), offset) for offset in range(part, 2 * part)])
+    job = site.job(PerBatchJob).catch_up()
+    assert values(job.alerts(), "batch_no", "attempts") == [(0, 2 * part)]
+    assert values(job.store.counters(), "threat_score") == [10]
+    assert (job.store.feed().count(), job.store.version) == (1, 2)
+
+
+def test_of_a_whole_batch_only_the_alerts_are_kept(site):
     site.send(*[record(blocked(0), offset) for offset in range(5)])
-    site.send(record(log(0), 35))
-    job = site.job(PerBatchJob, batch_size=10, patience=2).catch_up()
-    assert set(values(job.store.read(OPEN_BATCHES), "batch_no")) == {3}
-    assert values(job.alerts(), "batch_no", "attempts") == [(0, 5)]
+    job = site.job(PerBatchJob, batch_size=5).catch_up()
+    assert values(job.store.read(BATCH_TOTALS), "alert_type") == ["brute force"]
+
+
+@pytest.mark.parametrize("job_type", [DetectionJob, PerBatchJob])
+def test_shuffled_deliveries_give_the_store_of_a_single_one(spark, tmp_path, job_type):
+    records = rough_tables(seed=3)["topic_records"]
+    whole, shuffled = Site(spark, tmp_path / "whole"), Site(spark, tmp_path / "shuffled")
+    whole.send(*records)
+    random.Random(1).shuffle(records)
+    for part in range(3):
+        shuffled.send(*records[part::3])
+    expected, store = (one.job(job_type).catch_up().store for one in (whole, shuffled))
+    ids = values(store.feed(), "alert_id")
+    assert ids == values(expected.feed(), "alert_id") == sorted(set(ids))
+    assert values(store.scoreboard(), *SCORES) == values(expected.scoreboard(), *SCORES)
+
+
+@pytest.mark.parametrize("lateness", [[], ["--lateness", "7d"]])
+def test_a_clock_that_ran_ahead_in_the_past_costs_the_command_no_alert(site, spark, lateness):
+    site.send(log(LONG_AGO + 60 * DAY, received=LONG_AGO))
+    site.send(log(LONG_AGO))
+    site.send(*[blocked(LONG_AGO) for _ in range(6)])
+    places = {"topic": "topic_records.parquet", "store": "store", "checkpoint": "checkpoint"}
+    options = [f"--{option}={site.folder}/{name}" for option, name in places.items()]
+    main(["detect", *options, "--batch-limit=1", "--until=caught-up", *lateness], spark)
+    assert values(site.job().store.feed(), "attack_type") == ["brute force"]
+
+
+def test_a_batch_is_parsed_once(site, capsys):
+    site.send(scan(0))
+    query = site.job().start(trigger_seconds=0.1)
+    try:
+        query.processAllAvailable()
+        query.explain()
+    finally:
+        query.stop()
+    assert capsys.readouterr().out.count("from_json") == 1
+
+
+def test_a_withdrawal_rewrites_no_table(site):
+    site.send(transfer(0, 10 * MIB), scan(0, source_ip="bystander"))
+    store = site.job().catch_up().store
+    files = {table: set(store.read(table).inputFiles()) for table in (FEED, COUNTERS, METADATA)}
+    site.send(transfer(1, -1))
+    store = site.job().catch_up().store
+    assert all(before <= set(store.read(table).inputFiles()) for table, before in files.items())
+    assert values(store.scoreboard(), "ip_source") == ["bystander"]
+    assert values(store.read_since(METADATA, 1), "ip_source") == ["10.0.0.1"]
+
+
+@pytest.mark.parametrize("job_type", [DetectionJob, PerBatchJob])
+def test_a_preview_shows_received_rows_and_the_details_of_alerts(site, job_type):
+    rows = [*[blocked(0) for _ in range(6)], transfer(20, 10 * MIB), scan(1, request_path="/a")]
+    site.send(*[record(row, offset) for offset, row in enumerate(rows)])
+    columns = {
+        "received": ["source_ip"],
+        "brute_force alerts": ["dest_ip", "attempts"],
+        "volume alerts": ["description"],
+        "pattern alerts": ["severity", "user_agent", "request_path"],
+    }
+    shown = []
+
+    def show(title, rows, count):
+        shown.append(values(rows, *columns[title.removeprefix("batch 0: ")]))
+
+    site.job(job_type, preview=Preview(show=show)).catch_up()
+    assert shown == [
+        ["10.0.0.1"] * 3,
+        [("10.9.9.9", 6)],
+        ["volume attack detected : 10485760 bytes transferred"],
+        [("medium", "nikto", "/a")],
+    ]
+
+
+def test_a_database_gets_its_own_table_names_and_columns(site, spark):
+    site.send(scan(0))
+    targets = {"counters": Target("soc.scores", ["ip_source AS ip", "threat_score"])}
+    site.job(mirror=DatabaseMirror("parquet", site.mirror().options, targets)).catch_up()
+    (row,) = spark.read.parquet(f"{site.folder}/database/soc.scores").collect()
+    assert row.asDict() == {"ip": "10.0.0.1", "threat_score": 5}

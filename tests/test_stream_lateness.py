@@ -42,6 +42,7 @@ def test_a_window_is_written_once_as_it_closes_and_its_state_is_released(spark,
     job.close_windows()
     job = run(BruteForceJob, spark, tmp_path, [*burst(0), *burst(2 * HOUR, 8), *burst(DAY, 1)])
     assert values(job.alerts(), "attempts") == [5, 6, 7, 7, 8]
+    assert job.dropped_as_late == 1
 
 
 def test_sliding_windows_catch_a_burst_on_an_edge(spark, tmp_path):
@@ -78,3 +79,10 @@ def test_a_breach_is_judged_when_nothing_more_can_come_for_it(spark, tmp_path):
     assert values(job.breaches(), "attempts", "success_time") == [(5, at(LONG_AGO + 200))]
     pending = job.store.read(PENDING_OUTCOMES)
     assert values(pending, "timestamp") == [at(LONG_AGO + DAY), at(FAR_AHEAD)]
+    assert run(BreachJob, spark, tmp_path, burst(0)).dropped_as_late == 1
+
+
+def test_a_flood_waits_for_its_verdict_as_a_few_rows(spark, tmp_path):
+    flood = [*(blocked(LONG_AGO + n % 60) for n in range(300)), *(log(LONG_AGO) for _ in range(50))]
+    job = run(BreachJob, spark, tmp_path, flood)
+    assert values(job.store.read(PENDING_OUTCOMES), "allowed", "rows") == [(False, 300), (True, 50)]

@@ -1,12 +1,14 @@
 """Tables that change together, exactly once per delivery."""
 
 import shutil
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import table, values
+from wardline.operators.pruning import may_match
 from wardline.operators.skew import Lookup
 from wardline.sinks import table_store
 from wardline.sinks.table_store import Delivery, Table, TableStore
@@ -97,3 +99,16 @@ def test_a_store_needs_none_of_the_folders_that_it_calls_unused(spark, tmp_path,
     trimmed = TableStore(spark, shutil.copytree(store.root, tmp_path / "trimmed", ignore=left_out))
     book(trimmed, "a", 4)
     assert (trimmed.version, totals(trimmed)) == (4, {"a": 10})
+
+
+def test_reading_a_few_keys_of_a_sorted_table_skips_most_rows(spark, tmp_path):
+    store, totals = TableStore(spark, tmp_path), replace(TOTALS, sort_by="key")
+    rows = spark.range(0, 400_000, 1, 1).selectExpr("string(hash(id)) AS key", "id AS amount")
+    store.commit(add={totals: rows})
+    wanted = Lookup.measure(rows.where("amount IN (5, 300000)").select("key"))
+    assert values(store.read(totals, wanted), "amount") == [5, 300_000]
+
+    scan = store.read(totals).where(may_match(wanted.table, "key"))
+    scan.collect()
+    source = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert source.metrics().apply("numOutputRows").value() <= 40_000

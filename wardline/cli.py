@@ -1,12 +1,12 @@
 """The command line: `wardline <command>`, or `spark-submit wardline/__main__.py <command>`."""
 
 import argparse
+import hashlib
 import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,7 @@ from wardline.rules import BRUTE_FORCE, VOLUME, RuleSet
 from wardline.schema import LOG_SCHEMA
 from wardline.session import build_session
 from wardline.sinks.alert_store import AlertStore
-from wardline.sinks.database import DatabaseMirror
+from wardline.sinks.database import DatabaseMirror, Target
 from wardline.sinks.table_store import Delivery, TableStore
 from wardline.sources.csv_files import read_lines
 from wardline.sources.tables import (
@@ -38,13 +38,14 @@ from wardline.streaming.allowlist import AllowlistJob
 from wardline.streaming.archive import ArchiveJob
 from wardline.streaming.blocklist import BlocklistJob
 from wardline.streaming.breaches import BreachJob
-from wardline.streaming.detection import BatchReport, DetectionJob, log_report
+from wardline.streaming.detection import DetectionJob
 from wardline.streaming.early_warnings import EarlyWarningJob
 from wardline.streaming.final_windows import BruteForceJob, VolumeJob
 from wardline.streaming.ingest import IngestJob, QuarantineJob
 from wardline.streaming.job import TRIGGER_SECONDS, Stream
 from wardline.streaming.late_logs import LateLogJob
 from wardline.streaming.per_batch import PerBatchJob
+from wardline.streaming.preview import Preview
 from wardline.streaming.throttle import ThrottleJob
 from wardline.views import VIEWS
 
@@ -98,10 +99,10 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("detect", _detect, *shared)
     option("--mode", choices=[*DECODERS, "per-batch"], default="cleaned")
     option("--start", type=_start, default="earliest", help="earliest, latest or an ISO time")
-    option("--lateness", type=_duration, default="7d", help="how long windows stay open (7d)")
+    option("--lateness", type=_duration, help="how long windows stay open (for good)")
     option("--batch-size", type=_positive, default=BATCH_SIZE, help="offsets, in per-batch mode")
     option("--database", metavar="FORMAT", help="mirror the store through this Spark connector")
-    option("--preview", type=_positive, metavar="ROWS", help="print some of each batch's alerts")
+    option("--preview", type=_positive, metavar="ROWS", help="print received rows and new alerts")
 
     command("ingest", _ingest, _topic_options, _data_option, _stream_options)
     command("quarantine", _quarantine, _topic_options, _store_option, _stream_options)
@@ -158,7 +159,7 @@ def _detect(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.database:
         options["mirror"] = _database(arguments)
     if arguments.preview:
-        options["on_batch"] = partial(_preview, spark, arguments)
+        options["preview"] = Preview(alerts=arguments.preview)
     if arguments.mode == "per-batch":
         job = PerBatchJob(*places, batch_size=arguments.batch_size, **options)
     else:
@@ -202,15 +203,21 @@ def _watch(spark: SparkSession, arguments: Arguments) -> None:
 
 def _scan(spark: SparkSession, arguments: Arguments) -> None:
     """Run the three detectors on stored logs, and add their alerts to the alert store."""
-    alerts = all_alerts(spark.read.schema(LOG_SCHEMA).parquet(arguments.logs), _rules(arguments))
-    _tell_if_repeated(AlertStore(spark, arguments.store).record(alerts, _delivery(arguments)))
+    logs, rules = spark.read.schema(LOG_SCHEMA).parquet(arguments.logs), _rules(arguments)
+    # A folder that has grown is judged anew as a whole; the store skips the alerts that it has.
+    content = hashlib.sha256(repr((sorted(logs.inputFiles()), rules)).encode()).hexdigest()
+    delivery = Delivery(arguments.delivery or content)
+    _tell_if_repeated(AlertStore(spark, arguments.store).record(all_alerts(logs, rules), delivery))
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Bring a detailed alert table up to date with more logs, late ones included."""
-    logs = spark.read.schema(LOG_SCHEMA).parquet(arguments.logs)
-    store = TableStore(spark, arguments.store)
-    _tell_if_repeated(backfill.add_logs(logs, store, _delivery(arguments), _rules(arguments)))
+    store, rules = TableStore(spark, arguments.store), _rules(arguments)
+    if arguments.delivery:
+        logs = spark.read.schema(LOG_SCHEMA).parquet(arguments.logs)
+        _tell_if_repeated(backfill.add_logs(logs, store, Delivery(arguments.delivery), rules))
+    else:
+        _tell_if_repeated(backfill.add_new_files(arguments.logs, store, rules))
 
 
 def _migrate(spark: SparkSession, arguments: Arguments) -> None:
@@ -235,7 +242,7 @@ def _show(spark: SparkSession, arguments: Arguments) -> None:
 
 def _unused(spark: SparkSession, arguments: Arguments) -> None:
     """List the folders of a store that its latest version no longer needs."""
-    for folder in TableStore(spark, arguments.store).unused_folders():
+    for folder in AlertStore(spark, arguments.store).unused_folders():
         print(folder)
 
 
@@ -264,6 +271,14 @@ def _topic_options(option: Callable) -> None:
 
 def _database_options(option: Callable) -> None:
     option("--database-option", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+    option(
+        "--database-table",
+        type=_target,
+        action="append",
+        default=[],
+        metavar="TABLE=NAME[:COLUMN,...]",
+        help="the database's own name and columns for feed, counters or metadata",
+    )
 
 
 def _stream_options(option: Callable) -> None:
@@ -285,7 +300,7 @@ def _rule_options(option: Callable) -> None:
 
 def _delivery_options(option: Callable) -> None:
     option("logs", help="a Parquet table of log rows")
-    option("--delivery", help="a name under which these logs count only once (their path)")
+    option("--delivery", help="a name under which these logs count only once (by their files)")
 
 
 def _lines(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -303,7 +318,8 @@ def _records(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _database(arguments: Arguments) -> DatabaseMirror:
-    return DatabaseMirror(arguments.database, dict(arguments.database_option))
+    options, targets = dict(arguments.database_option), dict(arguments.database_table)
+    return DatabaseMirror(arguments.database, options, targets)
 
 
 def _rules(arguments: Arguments) -> RuleSet:
@@ -313,10 +329,6 @@ def _rules(arguments: Arguments) -> RuleSet:
     )
 
 
-def _delivery(arguments: Arguments) -> Delivery:
-    return Delivery(arguments.delivery or arguments.logs.rstrip("/"))
-
-
 def _run_stream(job: Stream, arguments: Arguments) -> None:
     if arguments.until == "finished":
         job.finish()
@@ -326,13 +338,6 @@ def _run_stream(job: Stream, arguments: Arguments) -> None:
         job.start(arguments.trigger.total_seconds()).awaitTermination()
 
 
-def _preview(spark: SparkSession, arguments: Arguments, report: BatchReport) -> None:
-    log_report(report)
-    if any(report.alerts.values()):
-        store = AlertStore(spark, arguments.store)
-        store.feed_changes(since=store.version - 1).show(arguments.preview, truncate=False)
-
-
 def _deliver(result: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -365,6 +370,12 @@ def _start(text: str) -> Start:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _target(text: str) -> tuple[str, Target]:
+    table, target = _setting(text)
+    name, _, columns = target.partition(":")
+    return table, Target(name, columns.split(",")) if columns else Target(name)
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

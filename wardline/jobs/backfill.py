@@ -1,22 +1,27 @@
 """An alert table that is kept right as late logs come in, without reading old logs again.
 
 Beside the alerts, the store keeps the totals of all windows, also of those under their
-threshold. A run adds its rows to those totals, judges the windows of the period that its rows
-span, and writes only the alerts that differ from the stored ones.
+threshold. A run adds its rows to those totals, judges the windows that its rows fall in, and
+writes only the alerts that differ from the stored ones. All tables are laid out by date, and a
+run reads only the dates of its own rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.times import add_seconds
+from wardline.functions.alerts import alert_id
 from wardline.operators import detectors
+from wardline.operators.pruning import date_folder, may_match
 from wardline.rules import BUILT_IN, RuleSet
-from wardline.schema import ALERT_SCHEMA
+from wardline.schema import ALERT_SCHEMA, LOG_SCHEMA
 from wardline.session import cached
 from wardline.sinks.table_store import Delivery, Table, TableStore
 
-_WINDOW = ("window_start", "window_end", "source_ip")
-_WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, source_ip string"
+_WINDOW = ("log_date", "window_start", "window_end", "source_ip")
+_WINDOW_SCHEMA = "log_date date, window_start timestamp, window_end timestamp, source_ip string"
 
 
 def _merge_attempts(rows: DataFrame) -> DataFrame:
@@ -31,7 +36,7 @@ def _merge_volumes(rows: DataFrame) -> DataFrame:
 
 def _latest_alerts(rows: DataFrame) -> DataFrame:
     """Pattern alerts never change, so only the far fewer window alerts are shuffled."""
-    newest_first = Window.partitionBy("window_start", "alert_id").orderBy(F.desc("version"))
+    newest_first = Window.partitionBy("log_date", "alert_id").orderBy(F.desc("version"))
     windows = rows.where("window_start IS NOT NULL").withColumn(
         "age", F.row_number().over(newest_first)
     )
@@ -42,46 +47,71 @@ ATTEMPT_TOTALS = Table(
     "attempt_totals",
     f"{_WINDOW_SCHEMA}, dest_ip string, attempts bigint, protocol string",
     _merge_attempts,
+    partition_by="log_date",
 )
 VOLUME_TOTALS = Table(
-    "volume_totals", f"{_WINDOW_SCHEMA}, total_bytes decimal(38,0)", _merge_volumes
+    "volume_totals",
+    f"{_WINDOW_SCHEMA}, total_bytes decimal(38,0)",
+    _merge_volumes,
+    partition_by="log_date",
 )
 MAINTAINED_ALERTS = Table(
-    "maintained_alerts", f"{ALERT_SCHEMA}, change string, version bigint", _latest_alerts
+    "maintained_alerts",
+    f"{ALERT_SCHEMA}, change string, version bigint, log_date date",
+    _latest_alerts,
+    partition_by="log_date",
 )
+ADDED_FILES = Table("added_files", "path string")
 
 
-def add_logs(
-    logs: DataFrame, store: TableStore, delivery: Delivery, rules: RuleSet = BUILT_IN
-) -> bool:
-    """Bring the stored alerts up to date with `logs`, unless `delivery` was applied before."""
-    if store.has_applied(delivery):
+def add_new_files(folder: str, store: TableStore, rules: RuleSet = BUILT_IN) -> bool:
+    """Add the Parquet files of log rows in `folder` that haven't been added; False if none."""
+    reader = store.spark.read.schema(LOG_SCHEMA)
+    listed = reader.parquet(folder).selectExpr("_metadata.file_path AS path").distinct()
+    paths = [path for (path,) in listed.subtract(store.read(ADDED_FILES)).collect()]
+    if not paths:
         return False
-    first_run = not store.has_table(MAINTAINED_ALERTS)
-    in_period = F.lit(False) if first_run else _in_period_of(logs, rules)
+    logs = reader.parquet(*map(unquote, paths))
+    added = logs.selectExpr("_metadata.file_path AS path").distinct()
+    return add_logs(logs, store, None, rules, {ADDED_FILES: added})
+
 
-    def with_stored(table: Table, totals: DataFrame) -> DataFrame:
-        if not first_run:
-            totals = table.merge(totals.unionByName(store.read(table).where(in_period)))
-        return totals.selectExpr("*", "struct(window_start AS start, window_end AS end) AS window")
+def add_logs(
+    logs: DataFrame,
+    store: TableStore,
+    delivery: Delivery | None,
+    rules: RuleSet = BUILT_IN,
+    add: Mapping[Table, DataFrame] | None = None,
+) -> bool:
+    """Bring the stored alerts up to date with `logs`, unless `delivery` was applied before.
 
+    The rows of `add` are committed along with them.
+    """
+    if delivery and store.has_applied(delivery):
+        return False
     attempts = _flat(detectors.attempt_totals(detectors.in_windows(logs, rules.brute_force)))
     volumes = _flat(detectors.volume_totals(detectors.in_windows(logs, rules.volume)))
     with cached(attempts), cached(volumes):
-        windows = detectors.unified_window_alerts(
-            detectors.judge_attempts(with_stored(ATTEMPT_TOTALS, attempts), rules.brute_force),
-            detectors.judge_volumes(with_stored(VOLUME_TOTALS, volumes), rules.volume),
-        )
+        if store.has_table(MAINTAINED_ALERTS):
+            old_attempts = _stored_totals(store, ATTEMPT_TOTALS, attempts, [*_WINDOW, "dest_ip"])
+            old_volumes = _stored_totals(store, VOLUME_TOTALS, volumes, _WINDOW)
+            now = _judged(
+                _merge_attempts(attempts.unionByName(old_attempts)),
+                _merge_volumes(volumes.unionByName(old_volumes)),
+                rules,
+            )
+            windows = _changes(now, _stored_windows(store, attempts, volumes, rules))
+        else:
+            windows = _judged(attempts, volumes, rules).withColumn("change", F.lit("inserted"))
         patterns = detectors.unified_pattern_alerts(logs, rules.families)
         changes = (
-            _changes(windows, stored_alerts(store).where(in_period))
-            .union(patterns.withColumn("change", F.lit("inserted")))
+            windows.union(patterns.withColumn("change", F.lit("inserted")))
             .withColumn("version", F.lit(store.version + 1).cast("bigint"))
+            .withColumn("log_date", date_folder(F.coalesce("window_start", "event_time")))
         )
-        return store.commit(
-            delivery,
-            add={ATTEMPT_TOTALS: attempts, VOLUME_TOTALS: volumes, MAINTAINED_ALERTS: changes},
-        )
+        tables = {ATTEMPT_TOTALS: attempts, VOLUME_TOTALS: volumes, MAINTAINED_ALERTS: changes}
+        by_date = {table: rows.hint("rebalance", "log_date") for table, rows in tables.items()}
+        return store.commit(delivery, add={**by_date, **(add or {})})
 
 
 def stored_alerts(store: TableStore) -> DataFrame:
@@ -91,22 +121,46 @@ def stored_alerts(store: TableStore) -> DataFrame:
         store.read(MAINTAINED_ALERTS)
         .where("change != 'removed'")
         .withColumn("outcome", outcome)
-        .drop("change", "version")
+        .drop("change", "version", "log_date")
+    )
+
+
+def _stored_totals(
+    store: TableStore, table: Table, totals: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """The stored totals of just the windows in `totals`."""
+    touched = totals.select(F.struct(*key).alias("key"))
+    stored = store.read(table).where(may_match(totals, "log_date"))
+    return stored.join(touched, F.struct(*key) == F.col("key"), "left_semi")
+
+
+def _stored_windows(
+    store: TableStore, attempts: DataFrame, volumes: DataFrame, rules: RuleSet
+) -> DataFrame:
+    """The standing alerts of just the windows in `attempts` and `volumes`."""
+    touched = attempts.withColumn("alert_type", F.lit(rules.brute_force.alert_type)).unionByName(
+        volumes.withColumn("alert_type", F.lit(rules.volume.alert_type)), allowMissingColumns=True
     )
+    ids = touched.withColumnRenamed("window_start", "event_time").select(
+        "log_date", alert_id().alias("alert_id")
+    )
+    stored = store.read(MAINTAINED_ALERTS).where(may_match(touched, "log_date"))
+    standing = stored.where("window_start IS NOT NULL AND change != 'removed'")
+    return standing.join(ids, ["log_date", "alert_id"], "left_semi")
 
 
-def _in_period_of(logs: DataFrame, rules: RuleSet) -> Column:
-    """Whether a window starts within the period that holds all windows of `logs`."""
-    longest = max(rules.brute_force.seconds, rules.volume.seconds)
-    ends = logs.agg(
-        F.unix_micros(add_seconds(F.min("timestamp"), -longest)), F.unix_micros(F.max("timestamp"))
-    ).first()
-    return F.col("window_start").between(*[F.timestamp_micros(F.lit(end or 0)) for end in ends])
+def _judged(attempts: DataFrame, volumes: DataFrame, rules: RuleSet) -> DataFrame:
+    window = F.expr("struct(window_start AS start, window_end AS end)")
+    return detectors.unified_window_alerts(
+        detectors.judge_attempts(attempts.withColumn("window", window), rules.brute_force),
+        detectors.judge_volumes(volumes.withColumn("window", window), rules.volume),
+    )
 
 
 def _flat(totals: DataFrame) -> DataFrame:
     bounds = ("window.start AS window_start", "window.end AS window_end")
-    return totals.selectExpr(*bounds, "*").drop("window")
+    dated = totals.withColumn("log_date", date_folder("window.start"))
+    return dated.selectExpr(*bounds, "*").drop("window")
 
 
 def _changes(windows: DataFrame, stored_windows: DataFrame) -> DataFrame:

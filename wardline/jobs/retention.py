@@ -1,14 +1,11 @@
 """Keep the live feed small by folding old alerts into a daily archive."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.times import utc_date
-from wardline.sinks.alert_store import FEED, AlertStore
+from wardline.sinks.alert_store import EXPIRED_IN, FEED_FROM_DAY, AlertStore
 from wardline.sinks.table_store import Table
-from wardline.sources.tables import latest_time
 
 KEEP_DAYS = 14
 
@@ -30,17 +27,22 @@ FEED_ARCHIVE = Table(
 def apply_retention(store: AlertStore, keep_days: int = KEEP_DAYS) -> None:
     """Move all but the feed's latest `keep_days` UTC dates to the archive.
 
-    Both tables are written first and then switched in one commit. No alert leaves the feed
-    before it is in the archive, and a run that stops halfway has changed nothing.
+    The archive is written first, and one commit then lists it and moves the feed's start. No
+    alert leaves the feed before it is in the archive, and a run that stops halfway has changed
+    nothing. Only the expiring dates are read, and no file of the feed is rewritten.
     """
     if keep_days < 1:
         raise ValueError("keep_days must be at least 1")
-    feed = store.feed()
-    last_day = latest_time(feed, "detected_at").replace(hour=0, minute=0, second=0, microsecond=0)
-    stays = F.col("detected_at") >= last_day - timedelta(days=keep_days - 1)
+    feed, day = store.dated_feed(), F.unix_date("detected_date")
+    last_day = feed.agg(F.max(day)).first()[0]
+    if last_day is None:
+        return
+    # Dates that are already in the archive can't come back, however many are asked for now.
+    starts = (last_day - keep_days + 1, store.mark(FEED_FROM_DAY))
+    first_day = max(start for start in starts if start is not None)
     store.commit(
-        add={FEED_ARCHIVE: _merge_archive(_as_daily_counts(feed.where(~stays)))},
-        replace={FEED: feed.where(stays)},
+        add={FEED_ARCHIVE: _merge_archive(_as_daily_counts(feed.where(day < first_day)))},
+        marks={FEED_FROM_DAY: first_day, EXPIRED_IN: store.version},
     )
 
 

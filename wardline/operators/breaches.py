@@ -14,11 +14,30 @@ _PAIR = ("source_ip", "dest_ip")
 
 
 def connection_outcomes(logs: DataFrame) -> DataFrame:
-    """The blocked and allowed rows between known addresses: pair, timestamp, log_id, allowed."""
+    """The blocked and allowed rows between known addresses.
+
+    Each has its pair, timestamp, log_id, received_at, `allowed`, and the `rows` that it stands for.
+    """
     return (
         logs.dropna(subset=["timestamp", *_PAIR])
         .where(is_blocked() | is_allowed())
-        .select(*_PAIR, "timestamp", "log_id", is_allowed().alias("allowed"))
+        .select(*_PAIR, "timestamp", "log_id", "received_at", is_allowed().alias("allowed"))
+        .withColumn("rows", F.lit(1).cast("bigint"))
+    )
+
+
+def folded(outcomes: DataFrame, rule: WindowRule = BRUTE_FORCE) -> DataFrame:
+    """Fewer outcomes that show the same breaches.
+
+    A pair's attempts become one row per window, and its successes one per timestamp.
+    """
+    window = floor_time("timestamp", rule.seconds)
+    slot = F.when(F.col("allowed"), F.col("timestamp")).otherwise(window).alias("slot")
+    return outcomes.groupBy(*_PAIR, "allowed", slot).agg(
+        F.max("timestamp").alias("timestamp"),
+        F.min("log_id").alias("log_id"),
+        F.max("received_at").alias("received_at"),
+        F.sum("rows").alias("rows"),
     )
 
 
@@ -35,7 +54,7 @@ def find_breaches(
     bursts = (
         outcomes.where("NOT allowed")
         .groupBy(floor_time("timestamp", rule.seconds).alias("window_start"), *_PAIR)
-        .agg(F.count("*").alias("attempts"), F.max("timestamp").alias("last_attempt"))
+        .agg(F.sum("rows").alias("attempts"), F.max("timestamp").alias("last_attempt"))
         .where(F.col("attempts") >= rule.threshold)
         .withColumn("deadline", deadline)
     )

@@ -9,7 +9,7 @@ from wardline.functions.evaluation import evaluated_once
 from wardline.functions.times import parse_iso_time, parse_repaired_time, parse_time
 from wardline.schema import LOG_FIELDS, PAYLOAD_SCHEMA, RECORD_ID
 
-Decoder = Callable[[DataFrame], DataFrame]
+Decoder = Callable[..., DataFrame]
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
 
@@ -20,14 +20,14 @@ def decode_lenient(records: DataFrame, *keep: str) -> DataFrame:
     return fields.withColumn("timestamp", evaluated_once(parse_time("timestamp")))
 
 
-def decode_repaired(records: DataFrame) -> DataFrame:
+def decode_repaired(records: DataFrame, *keep: str) -> DataFrame:
     """Like `decode_lenient`, but stray characters are deleted from a time before it is read."""
-    return _with_repaired_time(_text_fields(records))
+    return _with_repaired_time(_text_fields(records, *keep))
 
 
-def decode_cleaned(records: DataFrame) -> DataFrame:
+def decode_cleaned(records: DataFrame, *keep: str) -> DataFrame:
     """The records that have a usable time once it is repaired."""
-    return decode_repaired(records).where("timestamp IS NOT NULL")
+    return decode_repaired(records, *keep).where("timestamp IS NOT NULL")
 
 
 DECODERS: dict[str, Decoder] = {"lenient": decode_lenient, "cleaned": decode_cleaned}

@@ -40,23 +40,32 @@ def volume_totals(windowed: DataFrame, *also_by: str) -> DataFrame:
     return windowed.groupBy("window", "source_ip", *also_by).agg(total)
 
 
-def judge_attempts(totals: DataFrame, rule: WindowRule = BRUTE_FORCE) -> DataFrame:
-    """An alert for each row of `attempt_totals` that reaches the threshold."""
-    text = F.concat(
+def brute_force_text() -> Column:
+    """The description of an alert with `attempts` and `dest_ip`."""
+    return F.concat(
         F.lit("brute force detected : "), "attempts", F.lit(" attempts targeted to "), "dest_ip"
     )
+
+
+def volume_text() -> Column:
+    """The description of an alert with `volume_transferred`."""
+    return F.format_string("volume attack detected : %d bytes transferred", "volume_transferred")
+
+
+def judge_attempts(totals: DataFrame, rule: WindowRule = BRUTE_FORCE) -> DataFrame:
+    """An alert for each row of `attempt_totals` that reaches the threshold."""
+    columns = ["source_ip", "dest_ip", "attempts", "protocol"]
     reached = totals.where(F.col("attempts") >= rule.threshold)
-    return _window_alerts(reached, rule, ["source_ip", "dest_ip", "attempts", "protocol"], text)
+    return _window_alerts(reached, rule, columns, brute_force_text())
 
 
 def judge_volumes(totals: DataFrame, rule: WindowRule = VOLUME) -> DataFrame:
     """An alert for each row of `volume_totals` that reaches the threshold."""
-    text = F.format_string("volume attack detected : %d bytes transferred", "volume_transferred")
     total = F.col("total_bytes")
     reached = totals.where(total >= rule.threshold).withColumn(
         "volume_transferred", clamp_to_bigint(total)
     )
-    return _window_alerts(reached, rule, ["source_ip", "volume_transferred"], text)
+    return _window_alerts(reached, rule, ["source_ip", "volume_transferred"], volume_text())
 
 
 def brute_force_alerts(logs: DataFrame, rule: WindowRule = BRUTE_FORCE) -> DataFrame:

@@ -52,7 +52,7 @@ def signals(
     event_time = (
         F.when(attempt, floor_time("timestamp", rules.brute_force.seconds))
         .when(transfer, floor_time("timestamp", rules.volume.seconds))
-        .when(match, F.col("timestamp"))
+        .otherwise(F.col("timestamp"))
     )
     return (
         rows.withColumn("alert_type", F.explode(types))
@@ -75,8 +75,9 @@ def is_row_count() -> Column:
 
 
 def tally(found: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The `total` of each possible alert, separately within `scope`."""
-    return found.groupBy(*scope, *ALERT_KEY).agg(exact_sum(F.col("amount")).alias("total"))
+    """The `total` of each possible alert, and the count of rows, separately within `scope`."""
+    untimed = found.withColumn("event_time", F.when(~is_row_count(), F.col("event_time")))
+    return untimed.groupBy(*scope, *ALERT_KEY).agg(exact_sum(F.col("amount")).alias("total"))
 
 
 def reaches_threshold(total: Column, rules: RuleSet = BUILT_IN) -> Column:
@@ -86,11 +87,6 @@ def reaches_threshold(total: Column, rules: RuleSet = BUILT_IN) -> Column:
     return enough.eqNullSafe(True) & ~is_row_count()
 
 
-def changes_alert(rules: RuleSet = BUILT_IN) -> Column:
-    """Whether the move from `before` to `total` crosses the threshold, in either direction."""
-    return reaches_threshold(F.col("before"), rules) != reaches_threshold(F.col("total"), rules)
-
-
 def as_alerts(totals: DataFrame, rules: RuleSet = BUILT_IN, scope: Sequence[str] = ()) -> DataFrame:
     """Rows with an `ALERT_KEY`, completed by `alert_id` and `severity`."""
     return totals.withColumns(

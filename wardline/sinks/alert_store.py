@@ -1,19 +1,26 @@
 """The alert store: the live feed, per-address counters and per-address metadata.
 
-The three tables change in one commit, so no crash can leave one of them behind the others.
+The three tables change in one commit, so no crash can leave one of them behind the others. Beside
+them a ledger remembers the id of every alert that was applied, also once the feed has let it go.
 """
 
 from collections.abc import Collection, Mapping
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.files import Location
+from wardline.operators.pruning import date_folder, may_match
 from wardline.operators.scoring import merged_attack_types, scoreboard
 from wardline.operators.skew import Lookup
 from wardline.session import cached
-from wardline.sinks.table_store import Delivery, Table, TableStore
+from wardline.sinks.table_store import Delivery, Table, TableStore, version_of
 from wardline.sources.tables import TABLE_SCHEMAS
 
+# The feed has let go of the dates before this day, as far as they were stored by that version.
+FEED_FROM_DAY, EXPIRED_IN = "feed_from_day", "feed_expired_in"
+
 
 def merge_counters(rows: DataFrame) -> DataFrame:
     """One row per address, its scores and counts added up."""
@@ -23,62 +30,115 @@ def merge_counters(rows: DataFrame) -> DataFrame:
 
 
 def merge_metadata(rows: DataFrame) -> DataFrame:
-    """One row per address, with the latest time and the sorted union of the attack types."""
-    return rows.groupBy("ip_source").agg(
-        F.max("last_seen").alias("last_seen"), merged_attack_types()
+    """One row per address, with the latest time and the sorted union of the attack types.
+
+    A row with a `valid_from` voids the address's rows of earlier versions.
+    """
+    parts = F.collect_set(F.struct("version", "last_seen", "attack_types")).alias("parts")
+    valid = "filter(parts, part -> valid_from IS NULL OR part.version >= valid_from)"
+    types = "array_compact(flatten(array_compact(parts.attack_types)))"
+    return (
+        rows.groupBy("ip_source")
+        .agg(parts, *(F.max(name).alias(name) for name in ("version", "valid_from")))
+        .withColumn("parts", F.expr(valid))
+        .selectExpr(
+            "ip_source",
+            "array_max(parts.last_seen) AS last_seen",
+            f"sort_array(array_distinct({types})) AS attack_types",
+            "version",
+            "valid_from",
+        )
     )
 
 
 # `version` is the commit that wrote the row.
 _FEED_SCHEMA = f"{TABLE_SCHEMAS['alert_feed']}, event_time timestamp, version bigint"
+_METADATA_SCHEMA = f"{TABLE_SCHEMAS['ip_metadata']}, version bigint, valid_from bigint"
 
-FEED = Table("feed", _FEED_SCHEMA)
+FEED = Table("feed", f"{_FEED_SCHEMA}, detected_date date", None, "detected_date", "ip_source")
 WITHDRAWALS = Table("withdrawals", _FEED_SCHEMA)
-COUNTERS = Table("counters", TABLE_SCHEMAS["ip_counters"], merge_counters)
-METADATA = Table("metadata", TABLE_SCHEMAS["ip_metadata"], merge_metadata)
+COUNTERS = Table("counters", TABLE_SCHEMAS["ip_counters"], merge_counters, sort_by="ip_source")
+METADATA = Table("metadata", _METADATA_SCHEMA, merge_metadata, sort_by="ip_source")
+# Per table, 1 where an alert was added to it and -1 where it was withdrawn. Metadata needs no
+# entry, since adding an alert to it twice changes nothing.
+LEDGER = Table(
+    "ledger",
+    "alert_id string, alert_type string, feed int, counters int, event_date date",
+    partition_by="event_date",
+    sort_by="alert_type",
+)
+_LEDGERED = (FEED, COUNTERS)
 
 
 class AlertStore(TableStore):
     """Stores alerts: rows with alert_id, alert_type, severity, source_ip and event_time."""
 
     def feed(self) -> DataFrame:
-        """Every stored alert that has not been withdrawn since."""
-        feed = self.read(FEED)
+        """Every stored alert that has neither expired nor been withdrawn since."""
+        return self.dated_feed().drop("detected_date")
+
+    def dated_feed(self) -> DataFrame:
+        """The feed with `detected_date`; a filter on that reads only those dates' files."""
+        feed = self.read(FEED).where(self._is_unexpired())
         return _without(feed, self.read(WITHDRAWALS)) if self.has_table(WITHDRAWALS) else feed
 
     def feed_changes(self, since: int) -> DataFrame:
         """The alerts stored or `withdrawn` after version `since`, each as it stands now."""
-        stored, gone = (self.read_since(table, since) for table in (FEED, WITHDRAWALS))
+        stored = self.read_since(FEED, since).where(self._is_unexpired()).drop("detected_date")
+        gone = self.read_since(WITHDRAWALS, since)
         standing = _without(stored, gone).withColumn("withdrawn", F.lit(False))
         return standing.union(_without(gone, stored).withColumn("withdrawn", F.lit(True)))
 
-    def counters(self) -> DataFrame:
-        """Each address's threat score and alert count."""
-        return self.read(COUNTERS)
+    def counters(self, addresses: Lookup | None = None) -> DataFrame:
+        """The threat score and alert count of each address, or of the given ones."""
+        counters = self.read(COUNTERS, addresses)
+        if not self.has_table(WITHDRAWALS):
+            return counters
+        emptied = self.read(WITHDRAWALS).selectExpr("ip_source AS emptied").distinct()
+        return counters.join(emptied, F.expr("ip_source = emptied AND alert_count = 0"), "anti")
 
-    def metadata(self) -> DataFrame:
-        """Each address's last time seen and attack types."""
-        return self.read(METADATA)
+    def metadata(self, addresses: Lookup | None = None) -> DataFrame:
+        """The last time seen and the attack types of each address, or of the given ones."""
+        rows = self.read(METADATA, addresses).where("valid_from IS NULL OR size(attack_types) > 0")
+        return rows.drop("version", "valid_from")
 
     def scoreboard(self) -> DataFrame:
         """Counters and metadata side by side."""
         return self.counters().join(self.metadata(), "ip_source", "full")
 
+    def with_standing(self, alerts: DataFrame, alert_types: Collection[str] = ()) -> DataFrame:
+        """Add `feed` and `counters`: whether the alert has been applied to that table.
+
+        Only the ledger's dates that the alerts have are read. With `alert_types`, only alerts of
+        those types are looked up, and the others count as new.
+        """
+        names = [table.name for table in _LEDGERED]
+        if not self.has_table(LEDGER):
+            return alerts.withColumns(dict.fromkeys(names, F.lit(False)))
+        wanted = F.col("alert_type").isin(*alert_types) if alert_types else F.lit(True)
+        dates = alerts.where(wanted).select(date_folder("event_time").alias("event_date"))
+        entries = self.read(LEDGER).where(wanted & may_match(dates, "event_date"))
+        sums = entries.groupBy("alert_id").agg(*((F.sum(name) > 0).alias(name) for name in names))
+        return alerts.join(sums, "alert_id", "left").fillna(False, names)
+
     def take_over(
         self,
         feed: DataFrame | None = None,
         counters: DataFrame | None = None,
         metadata: DataFrame | None = None,
     ) -> None:
-        """Start from copies of tables that were kept elsewhere. Each is taken over only once."""
+        """Start from copies of tables that were kept elsewhere. Each is taken over only once.
+
+        Another system's alert ids can't recur here, so they don't enter the ledger.
+        """
         tables = {}
         if feed is not None:
             untimed = feed.withColumn("event_time", F.lit(None).cast("timestamp"))
-            tables[FEED] = self._stamped(untimed)
+            tables[FEED] = self._as_feed(untimed).hint("rebalance", "detected_date")
         if counters is not None:
             tables[COUNTERS] = counters
         if metadata is not None:
-            tables[METADATA] = merge_metadata(metadata)
+            tables[METADATA] = merge_metadata(self._as_metadata(metadata))
         for table, rows in tables.items():
             self.commit(Delivery(f"earlier {table.name}"), add={table: rows})
 
@@ -90,25 +150,27 @@ class AlertStore(TableStore):
     ) -> bool:
         """Apply a load of alerts to `tables`, unless `delivery` has been applied before.
 
-        Alerts that the feed already holds are skipped, so loads that include it may overlap.
+        An alert counts once in each table, so loads may overlap and come in any order.
         Counters and metadata are rewritten merged, which is best for large, infrequent loads.
         """
         if self.has_applied(delivery):
             return False
-        if FEED in tables and self.has_table(FEED):
-            alerts = alerts.join(self.feed().select("alert_id"), "alert_id", "left_anti")
-
-        def write(fresh: DataFrame) -> bool:
-            rows = self._rows_for(fresh)
-            merged = {table: self._merged(table, rows[table]) for table in tables if table.merge}
-            appended = {FEED: rows[FEED]} if FEED in tables else {}
-            return self.commit(delivery, add=appended, replace=merged)
-
-        if len(tables) == 1:
-            return write(alerts)
-        slim = alerts.select("alert_id", "alert_type", "severity", "source_ip", "event_time")
-        with cached(slim):
-            return write(slim)
+        alerts = alerts.select("alert_id", "alert_type", "severity", "source_ip", "event_time")
+        is_new = {table: F.lit(table in tables) & ~F.col(table.name) for table in _LEDGERED}
+
+        def merged(table: Table, rows: DataFrame) -> DataFrame:
+            return table.merge(self._rows_for(rows)[table].unionByName(self.read(table)))
+
+        if not any(table in tables for table in _LEDGERED):
+            return self.commit(delivery, replace={METADATA: merged(METADATA, alerts)})
+        with cached(self.with_standing(alerts)) as alerts:
+            fresh = {table: alerts.where(is_new.get(table, F.lit(True))) for table in tables}
+            entries = alerts.withColumns({table.name: is_new[table] for table in _LEDGERED})
+            add = {LEDGER: _as_ledger(entries.where("feed OR counters"))}
+            if FEED in tables:
+                add[FEED] = self._rows_for(fresh[FEED])[FEED]
+            replace = {table: merged(table, rows) for table, rows in fresh.items() if table.merge}
+            return self.commit(delivery, add=add, replace=replace)
 
     def record_changes(
         self,
@@ -116,27 +178,41 @@ class AlertStore(TableStore):
         withdrawn: DataFrame | None,
         delivery: Delivery,
         add: Mapping[Table, DataFrame] | None = None,
-        replace: Mapping[Table, DataFrame] | None = None,
     ) -> bool:
         """Apply a micro-batch, committing the caller's own tables along with it.
 
-        Raising alerts reads nothing from the store. Only a withdrawal, which is rare, goes
-        through the feed to see what is left for the addresses concerned.
+        Every table is only added to. Raising alerts reads nothing, and a withdrawal reads the
+        feed and metadata of just the addresses concerned.
         """
         rows = self._rows_for(raised)
-        if withdrawn is None:
-            return self.commit(delivery, add={**rows, **(add or {})}, replace=replace)
-        undone = self._rows_for(withdrawn)
-        remaining = _without(self.feed(), undone[FEED]).union(rows[FEED])
-        corrected = {
-            COUNTERS: _subtract(self._merged(COUNTERS, rows[COUNTERS]), undone[COUNTERS]),
-            METADATA: _forget(self._merged(METADATA, rows[METADATA]), undone[METADATA], remaining),
-        }
-        return self.commit(
-            delivery,
-            add={FEED: rows[FEED], WITHDRAWALS: undone[FEED], **(add or {})},
-            replace={**corrected, **(replace or {})},
-        )
+        entries = raised.selectExpr("*", "1 AS feed", "1 AS counters")
+        if withdrawn is not None:
+            undone = self._rows_for(withdrawn)
+            entries = entries.union(withdrawn.selectExpr("*", "-1", "-1"))
+            less = undone[COUNTERS].selectExpr("ip_source", "-threat_score", "-alert_count")
+            rows[WITHDRAWALS] = undone[FEED]
+            rows[COUNTERS] = merge_counters(rows[COUNTERS].union(less))
+            rows[METADATA] = merge_metadata(rows[METADATA].union(self._metadata_without(undone)))
+        return self.commit(delivery, add={**rows, LEDGER: _as_ledger(entries), **(add or {})})
+
+    def unused_folders(self) -> list[str]:
+        """Those of any store, and the feed's expired dates."""
+        unused = super().unused_folders()
+        if self.mark(EXPIRED_IN) is None:
+            return unused
+        first = f"detected_date={date(1970, 1, 1) + timedelta(days=self.mark(FEED_FROM_DAY))}"
+        for segment in Location(self.spark, f"{self.root}/{FEED.name}").children():
+            folder = f"{self.root}/{FEED.name}/{segment}"
+            if folder not in unused and version_of(segment) <= self.mark(EXPIRED_IN):
+                names = Location(self.spark, folder).children()
+                unused += [f"{folder}/{name}" for name in names if "detected_date=0" < name < first]
+        return unused
+
+    def _is_unexpired(self) -> Column:
+        if self.mark(EXPIRED_IN) is None:
+            return F.lit(True)
+        is_recent = F.unix_date("detected_date") >= self.mark(FEED_FROM_DAY)
+        return is_recent | (F.col("version") > self.mark(EXPIRED_IN))
 
     def _rows_for(self, alerts: DataFrame) -> dict[Table, DataFrame]:
         feed = alerts.selectExpr(
@@ -149,54 +225,49 @@ class AlertStore(TableStore):
         )
         scores = scoreboard(alerts)
         return {
-            FEED: self._stamped(feed),
+            FEED: self._as_feed(feed),
             COUNTERS: scores.select(*COUNTERS.columns),
-            METADATA: scores.select(*METADATA.columns),
+            METADATA: self._as_metadata(scores),
         }
 
-    def _stamped(self, feed: DataFrame) -> DataFrame:
-        return feed.withColumn("version", F.lit(self.version + 1).cast("bigint"))
+    def _as_feed(self, rows: DataFrame) -> DataFrame:
+        version = F.lit(self.version + 1).cast("bigint")
+        return rows.withColumns({"version": version, "detected_date": date_folder("detected_at")})
 
-    def _merged(self, table: Table, rows: DataFrame) -> DataFrame:
-        return table.merge(rows.unionByName(self.read(table)))
+    def _as_metadata(self, rows: DataFrame, voids_earlier: bool = False) -> DataFrame:
+        version = f"{self.version + 1}L"
+        return rows.selectExpr(
+            *("ip_source", "last_seen", "attack_types", f"{version} AS version"),
+            f"bigint({version if voids_earlier else 'NULL'}) AS valid_from",
+        )
+
+    def _metadata_without(self, undone: Mapping[Table, DataFrame]) -> DataFrame:
+        """Take out what withdrawn alerts may have put in, and put back what the feed shows."""
+        gone = undone[METADATA].selectExpr(
+            "ip_source", "last_seen AS gone_time", "attack_types AS gone_types"
+        )
+        touched = Lookup.measure(gone.select("ip_source"))
+        reduced = gone.join(self.metadata(touched), "ip_source", "left").selectExpr(
+            "ip_source",
+            "nullif(last_seen, gone_time) AS last_seen",
+            "array_except(attack_types, gone_types) AS attack_types",
+        )
+        feed = touched.attach(self.feed().where(may_match(gone, "ip_source")), ["ip_source"])
+        shown = _without(feed, undone[FEED]).select(
+            "ip_source", "event_time", F.array("attack_type")
+        )
+        rest = reduced.union(shown).groupBy("ip_source")
+        rest = rest.agg(F.max("last_seen").alias("last_seen"), merged_attack_types())
+        return self._as_metadata(rest, voids_earlier=True)
+
+
+def _as_ledger(entries: DataFrame) -> DataFrame:
+    steps = (F.col(table.name).cast("int") for table in _LEDGERED)
+    dated = date_folder("event_time").alias("event_date")
+    return entries.select("alert_id", "alert_type", *steps, dated).hint("rebalance", "event_date")
 
 
 def _without(rows: DataFrame, reversals: DataFrame) -> DataFrame:
     """The rows that no later commit reverses; an alert may be withdrawn and raised again."""
     later = reversals.selectExpr("alert_id AS reversed_id", "version AS reversed_in")
     return rows.join(later, F.expr("alert_id = reversed_id AND version < reversed_in"), "left_anti")
-
-
-def _subtract(counters: DataFrame, undone: DataFrame) -> DataFrame:
-    undone = undone.selectExpr("ip_source", "threat_score AS less_score", "alert_count AS fewer")
-    return (
-        counters.join(undone, "ip_source", "left")
-        .where("fewer IS NULL OR fewer < alert_count")
-        .selectExpr(
-            "ip_source",
-            "threat_score - coalesce(less_score, 0) AS threat_score",
-            "alert_count - coalesce(fewer, 0) AS alert_count",
-        )
-    )
-
-
-def _forget(metadata: DataFrame, undone: DataFrame, feed: DataFrame) -> DataFrame:
-    """Take out what the withdrawn alerts may have put in, and put back what `feed` still shows."""
-    undone = undone.selectExpr("ip_source", "last_seen AS gone_time", "attack_types AS gone_types")
-    unaffected = (
-        metadata.join(undone, "ip_source", "left")
-        .selectExpr(
-            "ip_source",
-            "nullif(last_seen, gone_time) AS last_seen",
-            "coalesce(array_except(attack_types, gone_types), attack_types) AS attack_types",
-            "gone_types IS NULL AS untouched",
-        )
-        .where("untouched OR size(attack_types) > 0")
-        .drop("untouched")
-    )
-    still_shown = (
-        Lookup.measure(undone.select("ip_source"))
-        .attach(feed, ["ip_source"])
-        .select("ip_source", "event_time", F.array("attack_type"))
-    )
-    return merge_metadata(unaffected.union(still_shown))

@@ -1,6 +1,6 @@
 """A copy of the alert store in an external database, for dashboards and look-ups."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,23 +11,37 @@ from wardline.session import concurrently
 from wardline.sinks.alert_store import COUNTERS, FEED, METADATA, AlertStore
 from wardline.sinks.table_store import Table
 
+_MIRRORED = (FEED.name, COUNTERS.name, METADATA.name)
+
+
+@dataclass(frozen=True)
+class Target:
+    """An existing database table. `columns` are SQL expressions, such as `ip_source AS ip`."""
+
+    name: str
+    columns: Sequence[str] = ("*",)
+
 
 @dataclass(frozen=True)
 class DatabaseMirror:
     """Sends the changes of an alert store through a Spark connector, from the executors.
 
-    `{table}` in an option stands for feed, counters or metadata. Rows carry whole values, never
-    increments, so sending them twice does no harm. A database that upserts by primary key
-    (`alert_id` or `ip_source`) then holds the current rows. In one that only appends, the
-    current row of a key is the one with the greatest `version`.
+    `{table}` in an option stands for feed, counters or metadata, or for the name that `targets`
+    gives that table. Rows carry whole values, so sending them twice does no harm. Two kinds of
+    target work: one whose append is an upsert by `alert_id` or `ip_source`, and one without a key,
+    where a key's current row is that of the greatest `version`. A table that rejects a known key,
+    or adds up what it is sent, needs a staging table of the second kind in front of it.
     """
 
     format: str
     options: Mapping[str, str] = field(repr=False)
+    targets: Mapping[str, Target] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not any("{table}" in value for value in self.options.values()):
             raise ValueError("one of the database options must contain {table}")
+        if not self.targets.keys() <= set(_MIRRORED):
+            raise ValueError(f"the mirrored tables are {', '.join(_MIRRORED)}")
 
     def publish_all(self, store: AlertStore) -> None:
         """Send all three tables, to fill a new database or catch up after batch jobs."""
@@ -38,14 +52,14 @@ class DatabaseMirror:
         feed = store.feed_changes(since)
         touched = Lookup.measure(feed.select("ip_source").dropna().distinct())
         counters, metadata = (
-            touched.table.join(store.read(table, touched), "ip_source", "left")
-            for table in (COUNTERS, METADATA)
+            touched.table.join(read(touched), "ip_source", "left")
+            for read in (store.counters, store.metadata)
         )
         # An address whose only alert was withdrawn is sent with zeros, as rows can't be deleted.
         self._send(store, feed, counters.fillna(0), metadata)
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        """The current rows of one of the three tables, as the database holds them."""
+        """The current rows of a table that is sent with all its columns."""
         rows = spark.read.format(self.format).options(**self._options_for(table)).load()
         key = table.columns[0]
         values = F.struct(*[name for name in rows.columns if name not in (key, "version")])
@@ -62,10 +76,17 @@ class DatabaseMirror:
             METADATA: metadata.withColumn("version", version),
         }
         writers = [
-            rows.write.format(self.format).options(**self._options_for(table)).mode("append")
+            rows.selectExpr(*self._target(table).columns)
+            .write.format(self.format)
+            .options(**self._options_for(table))
+            .mode("append")
             for table, rows in tables.items()
         ]
         concurrently(store.spark, [writer.save for writer in writers])
 
+    def _target(self, table: Table) -> Target:
+        return self.targets.get(table.name, Target(table.name))
+
     def _options_for(self, table: Table) -> dict[str, str]:
-        return {name: value.replace("{table}", table.name) for name, value in self.options.items()}
+        target = self._target(table).name
+        return {name: value.replace("{table}", target) for name, value in self.options.items()}

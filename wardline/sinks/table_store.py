@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.files import Location
+from wardline.operators.pruning import may_match
 from wardline.operators.skew import Lookup
 from wardline.schema import column_types
 from wardline.session import concurrently
@@ -35,13 +36,14 @@ class Table:
 
     `merge` makes it a table of upserts: it folds any rows of the table into one row per key.
     Added rows are folded in on reading and on compaction, so that a write costs as much as the
-    change, not as much as the table.
+    change. Files are sorted by `sort_by`, so reading some of its values skips most pages.
     """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     partition_by: str | None = None
+    sort_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -49,10 +51,15 @@ class Table:
 
 
 class Delivery(NamedTuple):
-    """Names a unit of input: a one-off load, or the `number`th batch of a stream."""
+    """Names a unit of input. Of a source that is `in_order`, only the last one is remembered."""
 
     source: str
     number: int = 0
+    in_order: bool = False
+
+    @property
+    def key(self) -> str:
+        return self.source if self.in_order else f"{self.source} #{self.number}"
 
 
 class TableStore:
@@ -67,8 +74,7 @@ class TableStore:
             self._state = self._commit_file(self.version).read_json()
 
     def has_applied(self, delivery: Delivery) -> bool:
-        """Whether this delivery, or a later one of its source, has been committed."""
-        return delivery.number <= self._state["deliveries"].get(delivery.source, -1)
+        return delivery.number <= self._state["deliveries"].get(delivery.key, -1)
 
     def has_table(self, table: Table) -> bool:
         return table.name in self._state["segments"]
@@ -84,7 +90,7 @@ class TableStore:
     def read_since(self, table: Table, version: int) -> DataFrame:
         """What the commits after `version` added to a table that has a `version` column."""
         segments = self._state["segments"].get(table.name, [])
-        recent = [segment for segment in segments if _version_of(segment[0]) > version]
+        recent = [segment for segment in segments if version_of(segment[0]) > version]
         return self._read_segments(table, recent).where(F.col("version") > version)
 
     def commit(
@@ -111,7 +117,7 @@ class TableStore:
             state["segments"][table.name] = self._compact(table, [*kept, [name, 0]])
         state["marks"].update(marks or {})
         if delivery:
-            state["deliveries"][delivery.source] = delivery.number
+            state["deliveries"][delivery.key] = delivery.number
         self._commit_file(self.version + 1).create_json(state)
         self._state, self.version = state, self.version + 1
         return True
@@ -127,7 +133,7 @@ class TableStore:
             f"{self.root}/{table}/{folder}"
             for table, segments in self._state["segments"].items()
             for folder in Location(self.spark, f"{self.root}/{table}").children()
-            if folder not in dict(segments) and _version_of(folder) <= self.version
+            if folder not in dict(segments) and version_of(folder) <= self.version
         ]
 
     def _read_segments(
@@ -144,12 +150,15 @@ class TableStore:
             .select(*table.columns)
         )
         if keys:
+            rows = rows.where(may_match(keys.table, table.sort_by or keys.table.columns[0]))
             rows = keys.attach(rows, keys.table.columns).select(*table.columns)
         return table.merge(rows) if table.merge and len(segments) > 1 else rows
 
     def _write_segment(self, table: Table, rows: DataFrame) -> str:
         name = f"segment={self.version + 1}_{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{name}"
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [table.partition_by, table.sort_by]))
         rows.select(*table.columns).write.parquet(path, partitionBy=table.partition_by)
         return name
 
@@ -184,5 +193,5 @@ class TableStore:
         return version
 
 
-def _version_of(segment: str) -> int:
+def version_of(segment: str) -> int:
     return int(segment.removeprefix("segment=").partition("_")[0])

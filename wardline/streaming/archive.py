@@ -19,7 +19,7 @@ class ArchiveJob(StreamJob):
     """Writes each event, meaning its ten fields, in the batch in which it first comes.
 
     An event is remembered until event time has passed it by `lateness`. Whatever comes later
-    than that is dropped, copy or not.
+    than that is dropped, copy or not, and counted in `dropped_as_late`.
     """
 
     output_mode = "update"
@@ -41,8 +41,9 @@ class ArchiveJob(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         # Unlike dropDuplicates, an aggregation folds a flood of copies before the shuffle. The
         # current time is fixed per batch, so it tells whether an event is new in this one.
+        events = decode_cleaned(source, "appended_at")
         return (
-            with_ageing(decode_cleaned(source), "timestamp", self.lateness)
+            with_ageing(events, "timestamp", self.lateness, "appended_at")
             .withColumn("batch_time", F.current_timestamp())
             .groupBy(AGES_FROM, *LOG_FIELDS)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))

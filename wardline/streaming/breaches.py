@@ -5,9 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.times import HOUR
-from wardline.operators.breaches import FOLLOW_UP_SECONDS, connection_outcomes, find_breaches
+from wardline.functions.times import DAY, HOUR, add_seconds, utc_date
+from wardline.operators.breaches import (
+    FOLLOW_UP_SECONDS,
+    connection_outcomes,
+    find_breaches,
+    folded,
+)
 from wardline.rules import BRUTE_FORCE
+from wardline.session import cached
 from wardline.sinks.table_store import Delivery, Table
 from wardline.streaming.job import StreamJob
 
@@ -18,7 +24,10 @@ BREACHES = Table(
 )
 PENDING_OUTCOMES = Table(
     "pending_outcomes",
-    "source_ip string, dest_ip string, timestamp timestamp, log_id bigint, allowed boolean",
+    "source_ip string, dest_ip string, timestamp timestamp, log_id bigint, allowed boolean, "
+    "rows bigint, log_date date",
+    partition_by="log_date",
+    sort_by="timestamp",
 )
 
 # The start, in seconds since the Unix epoch, of the first window that hasn't been judged.
@@ -29,9 +38,9 @@ class BreachJob(StreamJob):
     """Judges each brute-force window once, when no attempt or success for it can come any more.
 
     That is when event time has passed the window's follow-up period by `lateness`. Without a
-    `lateness` no row is ever too late, and windows are judged by `finish`. Rows wait in a table
-    rather than in keyed state, so a pair with a large share of the traffic overloads no task.
-    A row dated in the future closes no window.
+    `lateness` no row is ever too late, and windows are judged by `finish`. Rows wait, folded and
+    laid out by time, in a table rather than in keyed state, so a pair with a large share of the
+    traffic overloads no task. A row dated well after its arrival closes no window.
     """
 
     def __init__(
@@ -47,11 +56,18 @@ class BreachJob(StreamJob):
         return connection_outcomes(source)
 
     def write_batch(self, batch: DataFrame, delivery: Delivery) -> None:
+        with cached(folded(batch).withColumn("log_date", utc_date("timestamp"))) as outcomes:
+            self._add(outcomes, delivery)
+
+    def _add(self, batch: DataFrame, delivery: Delivery) -> None:
         until = None
         if self.lateness is not None:
-            wait = int(self.lateness.total_seconds()) + FOLLOW_UP_SECONDS
-            believable = batch.where(F.col("timestamp") <= F.current_timestamp())
-            until = self._closable_until(believable, -wait)
+            self._count_late(batch, delivery)
+            wait = int(self.lateness.total_seconds())
+            horizon = F.least(add_seconds("received_at", wait), F.current_timestamp())
+            believable = batch.where(F.col("timestamp") <= horizon)
+            until = self._closable_until(believable, -wait - FOLLOW_UP_SECONDS)
+        batch = batch.select(*PENDING_OUTCOMES.columns)
         if until is None:
             self.store.commit(delivery, add={PENDING_OUTCOMES: batch})
             return
@@ -74,6 +90,12 @@ class BreachJob(StreamJob):
                 marks={_OPEN_FROM: until},
             )
 
+    def _count_late(self, batch: DataFrame, delivery: Delivery) -> None:
+        open_from = self.store.mark(_OPEN_FROM)
+        if open_from is not None:
+            late = batch.where(F.unix_seconds("timestamp") < open_from).count()
+            self.note_dropped(delivery.number, late)
+
     def _closable_until(self, outcomes: DataFrame, offset: int) -> int | None:
         """The last window edge up to `offset` from the newest row; None if it closes nothing."""
         newest = outcomes.agg(F.unix_seconds(F.max("timestamp"))).first()[0]
@@ -93,4 +115,5 @@ class BreachJob(StreamJob):
 
 
 def _since(outcomes: DataFrame, second: int) -> DataFrame:
-    return outcomes.where(F.col("timestamp") >= F.timestamp_seconds(F.lit(second)))
+    recent = outcomes.where(F.unix_date("log_date") >= second // DAY)
+    return recent.where(F.col("timestamp") >= F.timestamp_seconds(F.lit(second)))

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,30 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.alerts import DETECTORS, detector_of_type
-from wardline.functions.numbers import exact_sum
 from wardline.operators.decoding import DECODERS
-from wardline.operators.signals import ALERT_KEY, as_alerts, changes_alert, is_row_count, signals
+from wardline.operators.signals import (
+    ALERT_KEY,
+    as_alerts,
+    is_row_count,
+    reaches_threshold,
+    signals,
+)
 from wardline.rules import BUILT_IN, RuleSet
+from wardline.schema import LOG_FIELDS, RECORD_ID
 from wardline.session import cached
 from wardline.sinks.alert_store import AlertStore
 from wardline.sinks.database import DatabaseMirror
 from wardline.sinks.table_store import Delivery, Table
 from wardline.sources.topic import Start, Topic
 from wardline.streaming.job import StreamJob
-from wardline.streaming.window_state import with_window_totals
+from wardline.streaming.preview import Preview
+from wardline.streaming.window_state import running_totals, with_window_totals
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class BatchReport:
-    """What a micro-batch brought: its rows, its new alerts per detector, and how long it took."""
+    """What a micro-batch brought: its rows, its new alerts per detector, and how long it took.
+
+    `late_rows` are those of its rows that a chosen lateness kept out of their windows.
+    """
 
     batch_id: int
     rows: int
     alerts: dict[str, int]
     withdrawn: int
     seconds: float
+    late_rows: int = 0
 
 
 def log_report(report: BatchReport) -> None:
@@ -44,7 +55,8 @@ class TopicJob(StreamJob):
     """A job that reads the log topic and keeps the alert store.
 
     `start` applies to the first start only. `batch_limit` bounds a micro-batch, in the topic's
-    own unit. Every batch is reported to `on_batch`, and its changes are sent to `mirror`.
+    own unit. Every batch is reported to `on_batch` and shown by `preview`, and its changes are
+    sent to `mirror`.
     """
 
     store_type = AlertStore
@@ -62,11 +74,13 @@ class TopicJob(StreamJob):
         rules: RuleSet = BUILT_IN,
         mirror: DatabaseMirror | None = None,
         on_batch: Callable[[BatchReport], None] = log_report,
+        preview: Preview | None = None,
     ) -> None:
         super().__init__(topic.stream(spark, checkpoint, start, batch_limit), store, checkpoint)
         self.rules = rules
         self.mirror = mirror
         self.on_batch = on_batch
+        self.preview = preview
         # An earlier run may have stopped between its last commit and sending that on.
         self._mirrored_version = max(self.store.version - 1, 0)
 
@@ -79,32 +93,35 @@ class TopicJob(StreamJob):
         self,
         moves: DataFrame,
         delivery: Delivery,
-        scope: Sequence[str] = (),
+        received: DataFrame | None = None,
         add: Mapping[Table, DataFrame] | None = None,
-        replace: Mapping[Table, DataFrame] | None = None,
+        late_rows: int = 0,
     ) -> None:
-        """Store and report the alerts that change as cached totals go from `before` to `total`.
+        """Store and report the alerts whose `total` now says otherwise than whether they `stood`.
 
         A total that falls back under its threshold, through negative bytes, withdraws its alert.
-        A batch that changes nothing is not written.
+        `moves` also holds the batch's row counts, and `received` its log rows for a preview. A
+        batch that changes nothing is not written.
         """
-        changed, fell = changes_alert(self.rules), F.expr("(total < before) IS TRUE")
-        added_rows = F.when(is_row_count(), F.expr("total - coalesce(before, 0)"))
-        counts = (
-            moves.groupBy(detector_of_type(self.rules).alias("detector"), fell.alias("fell"))
-            .agg(F.count_if(changed).alias("alerts"), F.sum(added_rows).alias("rows"))
-            .collect()
-        )
-        raised = dict.fromkeys(DETECTORS, 0)
-        raised.update({count.detector: count.alerts for count in counts if not count.fell})
-        withdrawn = sum(count.alerts for count in counts if count.fell)
-        if any(raised.values()) or withdrawn or add or replace:
-            alerts = as_alerts(moves.where(changed), self.rules, scope)
-            undone = alerts.where(fell) if withdrawn else None
-            self.store.record_changes(alerts.where(~fell), undone, delivery, add, replace)
-        rows = int(sum(count.rows or 0 for count in counts))
+        stood, stands = F.col("stood"), reaches_threshold(F.col("total"), self.rules)
+        with cached(moves.where((stands != stood) | is_row_count())) as moves:
+            *counts, withdrawn, rows = moves.agg(
+                *(F.count_if(stands & (detector_of_type(self.rules) == one)) for one in DETECTORS),
+                F.count_if(stood),
+                F.sum(F.when(is_row_count(), F.col("total"))),
+            ).first()
+            raised, alerts = dict(zip(DETECTORS, counts)), moves.where(stands)
+            if any(counts) or withdrawn or (add and rows):
+                undone = moves.where(stood) if withdrawn else None
+                self.store.record_changes(alerts, undone, delivery, add)
+            if self.preview and rows:
+                self.preview.of_received(delivery.number, received)
+                for detector in filter(raised.get, DETECTORS):
+                    self.preview.of_alerts(delivery.number, detector, alerts, received, self.rules)
         seconds = round(time.monotonic() - self.batch_started, 3)
-        self.on_batch(BatchReport(delivery.number, rows, raised, withdrawn, seconds))
+        self.on_batch(
+            BatchReport(delivery.number, int(rows or 0), raised, withdrawn, seconds, late_rows)
+        )
 
 
 class DetectionJob(TopicJob):
@@ -112,7 +129,9 @@ class DetectionJob(TopicJob):
 
     The stored result doesn't depend on how the topic is cut into batches. `decoding` is
     "cleaned" or "lenient". Without a `lateness` no record is ever too late, and the state grows
-    with the number of windows; set one for a job that runs without end.
+    with the number of windows and alerts. With one the state is bounded, but the rows that it
+    drops are missed. A lateness or a preview needs rows beside the state, which takes a second
+    read of each batch.
     """
 
     output_mode = "update"
@@ -133,13 +152,37 @@ class DetectionJob(TopicJob):
         self.lateness = lateness
 
     def transform(self, source: DataFrame) -> DataFrame:
-        found = signals(self.decode(source), self.rules, count_rows=True)
-        return with_window_totals(found, self.rules, self.lateness)
+        keep = ["appended_at"]
+        if self.preview:
+            keep.append(F.when(is_row_count(), F.struct(*RECORD_ID, *LOG_FIELDS)).alias("log"))
+        found = signals(self.decode(source, "appended_at"), self.rules, keep, count_rows=True)
+        if self._needs_rows():
+            return with_window_totals(found, self.rules, self.lateness, "appended_at")
+        return running_totals(found.where("amount IS NOT NULL"), self.rules)
 
     def write_batch(self, batch: DataFrame, delivery: Delivery) -> None:
-        added = exact_sum(F.col("amount"))
-        needs_no_state = F.isnotnull("record") | is_row_count()
-        total = F.when(needs_no_state, added).otherwise(F.max("total"))
-        moves = batch.groupBy(*ALERT_KEY).agg(total.alias("total"), (total - added).alias("before"))
-        with cached(moves.where(changes_alert(self.rules) | is_row_count())) as moves:
-            self.record_moves(moves, delivery)
+        if not self._needs_rows():
+            with cached(batch):
+                self.record_moves(self._moves(batch), delivery)
+            return
+        own = F.isnull("total")
+        with cached(batch.where(~own | F.isnotnull("record") | is_row_count())) as batch:
+            timed, counted = (
+                batch.where(is_row_count()).agg(F.count("event_time"), F.sum("total")).first()
+            )
+            windows = batch.where(~own & ~is_row_count()).groupBy(*ALERT_KEY)
+            totals = windows.agg(F.max("total").alias("total")).union(
+                batch.where(own).select(*ALERT_KEY, "amount")
+            )
+            received = batch.where(own & is_row_count()).select("log.*") if self.preview else None
+            late_rows = timed - int(counted or 0)
+            self.record_moves(self._moves(totals), delivery, received, late_rows=late_rows)
+
+    def _needs_rows(self) -> bool:
+        return self.lateness is not None or self.preview is not None
+
+    def _moves(self, totals: DataFrame) -> DataFrame:
+        """A record comes only once, so only the alerts of windows can have stood before."""
+        windows = (self.rules.brute_force.alert_type, self.rules.volume.alert_type)
+        known = self.store.with_standing(as_alerts(totals, self.rules), windows)
+        return known.withColumnRenamed("feed", "stood").drop("counters")

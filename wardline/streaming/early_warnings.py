@@ -26,8 +26,7 @@ _IDS_PER_BLOCK = 2**14
 class EarlyWarningJob(StreamJob):
     """Writes one warning per window, in the batch that crosses the threshold, and for good.
 
-    Log rows count in order of `received_at`, then `log_id`. See `with_window_totals` for
-    `lateness`.
+    Log rows count in order of `received_at`, then `log_id`. See `running_totals` for `lateness`.
     """
 
     output_mode = "update"
@@ -50,7 +49,8 @@ class EarlyWarningJob(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         found = signals(source, self.rules, keep=["received_at", "log_id"], row_id=["log_id"])
-        return with_window_totals(found.where("amount IS NOT NULL"), self.rules, self.lateness)
+        counted = found.where("amount IS NOT NULL")
+        return with_window_totals(counted, self.rules, self.lateness, "received_at")
 
     def write_batch(self, batch: DataFrame, delivery: Delivery) -> None:
         with cached(batch):

@@ -60,7 +60,8 @@ class FinalWindowJob(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         windowed = detectors.in_windows(source, self.rule, self.slide_seconds)
         open_for = timedelta(seconds=self.rule.seconds) + self.lateness
-        return self.judge(self.totals(with_ageing(windowed, "window.start", open_for)))
+        aged = with_ageing(windowed, "window.start", open_for, "received_at")
+        return self.judge(self.totals(aged))
 
     def write_batch(self, batch: DataFrame, delivery: Delivery) -> None:
         self.store.commit(delivery, add={self.table: self._unwritten(batch)})

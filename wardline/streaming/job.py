@@ -1,8 +1,10 @@
 """What all streaming jobs share: starting, resuming, and applying each batch exactly once."""
 
+import logging
 import threading
 import time
 from abc import ABC, abstractmethod
+from datetime import timedelta
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from wardline.files import Location
 from wardline.session import is_local, session_settings
 from wardline.sinks.table_store import Delivery, TableStore
 
+logger = logging.getLogger(__name__)
+
 TRIGGER_SECONDS = 5
 
 # Defaults for a stream's own copy of the session; a value that the user has set is kept.
@@ -40,12 +44,21 @@ _STARTING = threading.Lock()
 
 
 class Stream(ABC):
-    """Reads the streaming `source`; Spark's `checkpoint` holds the position and any state."""
+    """Reads the streaming `source`; Spark's `checkpoint` holds the position and any state.
+
+    `dropped_as_late` counts what this run's state has refused for a lateness, and each batch that
+    adds to it logs a warning. The rows that one task has for one window or event count as one.
+    """
+
+    lateness: timedelta | None = None
 
     def __init__(self, source: DataFrame, checkpoint: str) -> None:
         self.spark = source.sparkSession
         self.source = source
         self.checkpoint = checkpoint
+        self.dropped_as_late = 0
+        self._query: StreamingQuery | None = None
+        self._reported_batch = -1
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -62,11 +75,13 @@ class Stream(ABC):
             query.processAllAvailable()
         finally:
             query.stop()
+        self._report_late_drops()
         return self
 
     def catch_up(self) -> Self:
         """Work off all that the source holds now, then stop."""
         self._start(availableNow=True).awaitTermination()
+        self._report_late_drops()
         return self
 
     def finish(self) -> Self:
@@ -77,10 +92,26 @@ class Stream(ABC):
     def close_windows(self) -> None:
         """Write the results of the windows that are still open, if the job holds any back."""
 
+    def note_dropped(self, batch_id: int, dropped: int) -> None:
+        """Count and report, once, what a batch has dropped as too late."""
+        if dropped and batch_id > self._reported_batch:
+            self._reported_batch = batch_id
+            self.dropped_as_late += dropped
+            logger.warning("batch %d dropped %d updates as too late", batch_id, dropped)
+
     def _start(self, **trigger: Any) -> StreamingQuery:
         writer = self.writer().option("checkpointLocation", self.checkpoint).trigger(**trigger)
         with _STARTING, session_settings(self.spark, _stream_settings(self.spark, self.checkpoint)):
-            return writer.start()
+            self._query = writer.start()
+        return self._query
+
+    def _report_late_drops(self) -> None:
+        """Take note of the batches that have ended since the last call."""
+        if self.lateness is None or self._query is None:
+            return
+        for progress in self._query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            self.note_dropped(progress.batchId, dropped)
 
 
 class StreamJob(Stream):
@@ -116,7 +147,8 @@ class StreamJob(Stream):
         self.batch_started = time.monotonic()
         # With the query's id, batches under a new checkpoint aren't mistaken for repeats.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        delivery = Delivery(f"stream {query_id}", batch_id)
+        delivery = Delivery(f"stream {query_id}", batch_id, in_order=True)
+        self._report_late_drops()
         # Spark turns adaptive execution off for a stateful stream, but this is batch work.
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             if self.store.has_applied(delivery):

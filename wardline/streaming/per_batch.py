@@ -4,30 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.alerts import severity_of_type
-from wardline.functions.numbers import clamp_to_bigint, exact_sum
+from wardline.functions.numbers import clamp_to_bigint
 from wardline.operators.batches import BATCH, BATCH_SIZE, with_batch_no
 from wardline.operators.decoding import decode_repaired
-from wardline.operators.signals import ALERT_KEY, is_row_count, reaches_threshold, signals
+from wardline.operators.signals import (
+    ALERT_KEY,
+    as_alerts,
+    is_row_count,
+    reaches_threshold,
+    signals,
+    tally,
+)
 from wardline.operators.skew import Lookup
 from wardline.session import cached
 from wardline.sinks.table_store import Delivery, Table
 from wardline.sources.topic import Topic
 from wardline.streaming.detection import TopicJob
 
-_TOTALS = (
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*BATCH, *ALERT_KEY).agg(F.sum("total").alias("total"))
+
+
+BATCH_TOTALS = Table(
+    "batch_totals",
     "partition_id bigint, batch_no bigint, alert_type string, source_ip string, dest_ip string, "
-    "event_time timestamp, record string, total decimal(38,0)"
+    "event_time timestamp, record string, total decimal(38,0)",
+    _add_up,
+    sort_by="batch_no",
 )
-BATCH_ALERTS = Table("batch_alerts", _TOTALS)
-OPEN_BATCHES = Table("open_batches", _TOTALS)
 
 
 class PerBatchJob(TopicJob):
     """Detects within runs of `batch_size` offsets, so a window that spans two may be missed.
 
-    A micro-batch can hold any number of such batches and can end inside one. The totals of
-    incomplete batches are therefore carried on, until the batch is complete or its partition is
-    `patience` batches further; the missing offsets then count as lost.
+    A micro-batch can hold any number of such batches, and parts of others. Of a batch that comes
+    whole only the alerts are kept. Of any other all totals are, for good, and they are read back
+    only when more of that batch comes. So the result is the same however records are delivered.
     """
 
     def __init__(
@@ -38,46 +51,33 @@ class PerBatchJob(TopicJob):
         checkpoint: str,
         *,
         batch_size: int = BATCH_SIZE,
-        patience: int = 100,
         **options,
     ) -> None:
         super().__init__(spark, topic, store, checkpoint, **options)
         self.batch_size = batch_size
-        self.patience = patience
 
     def transform(self, source: DataFrame) -> DataFrame:
-        # Records without a usable time raise nothing, but they do help to complete their batch.
-        rows = with_batch_no(decode_repaired(source), self.batch_size)
-        found = signals(rows, self.rules, keep=BATCH, count_rows=True)
-        return found.where(is_row_count() | F.isnotnull("event_time"))
+        return with_batch_no(decode_repaired(source), self.batch_size)
 
     def write_batch(self, batch: DataFrame, delivery: Delivery) -> None:
-        added, before = exact_sum(F.col("amount")), F.sum("total")
-        moves = (
-            batch.unionByName(self.store.read(OPEN_BATCHES), allowMissingColumns=True)
-            .groupBy(*BATCH, *ALERT_KEY)
-            .agg(F.coalesce(before + added, before, added).alias("total"), before.alias("before"))
-        )
-        with cached(moves):
-            still_open = self._open_batches(moves.where(is_row_count()))
-            marked = still_open.attach(moves, BATCH, "left")
-            raised = marked.where(F.isnull("open") & reaches_threshold(F.col("total"), self.rules))
-            self.record_moves(
-                moves,
-                delivery,
-                scope=BATCH,
-                add={BATCH_ALERTS: raised},
-                replace={OPEN_BATCHES: marked.where("open")},
-            )
+        # Records without a usable time raise nothing, but they do help to complete their batch.
+        found = signals(batch, self.rules, keep=BATCH, count_rows=True)
+        with cached(tally(found.where(is_row_count() | F.isnotnull("event_time")), BATCH)) as added:
+            partial = added.where(is_row_count() & (F.col("total") < self.batch_size))
+            partial = Lookup.measure(partial.select(*BATCH))
+            stands = reaches_threshold(F.col("total"), self.rules)
+            marks = Lookup(partial.table.withColumn("partial", F.lit(True)), partial.size_bytes)
+            kept = marks.attach(added, BATCH, "left").where(stands | F.col("partial"))
+            received = batch.where("timestamp IS NOT NULL")
+            self.record_moves(self._moves(added, partial), delivery, received, {BATCH_TOTALS: kept})
 
     def alerts(self) -> DataFrame:
         """The stored alerts with their batch and their window's total within it."""
         total = F.col("total")
         figures = {"attempts": self.rules.brute_force, "volume_transferred": self.rules.volume}
         return (
-            self.store.read(OPEN_BATCHES)
+            self.store.read(BATCH_TOTALS)
             .where(reaches_threshold(total, self.rules))
-            .union(self.store.read(BATCH_ALERTS))
             .select(
                 *BATCH,
                 "alert_type",
@@ -92,11 +92,14 @@ class PerBatchJob(TopicJob):
             )
         )
 
-    def _open_batches(self, record_counts: DataFrame) -> Lookup:
-        newest = record_counts.groupBy("partition_id").agg(F.max("batch_no").alias("newest"))
-        return Lookup.measure(
-            record_counts.where(F.col("total") < self.batch_size)
-            .join(newest, "partition_id")
-            .where(F.col("newest") - F.col("batch_no") <= self.patience)
-            .select(*BATCH, F.lit(True).alias("open"))
-        )
+    def _moves(self, added: DataFrame, partial: Lookup) -> DataFrame:
+        totals = added.withColumn("stood", F.lit(False))
+        if partial.size_bytes and self.store.has_table(BATCH_TOTALS):
+            earlier = self.store.read(BATCH_TOTALS, partial).where(~is_row_count())
+            earlier = earlier.withColumn("stood", reaches_threshold(F.col("total"), self.rules))
+            totals = (
+                totals.unionByName(earlier)
+                .groupBy(*BATCH, *ALERT_KEY)
+                .agg(F.sum("total").alias("total"), F.bool_or("stood").alias("stood"))
+            )
+        return as_alerts(totals, self.rules, BATCH)

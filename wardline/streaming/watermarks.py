@@ -15,14 +15,14 @@ def watermark_delay(lateness: timedelta) -> str:
     return f"{lateness // timedelta(milliseconds=1)} milliseconds"
 
 
-def with_ageing(rows: DataFrame, time: str, lateness: timedelta) -> DataFrame:
+def with_ageing(rows: DataFrame, time: str, lateness: timedelta, arrival: str) -> DataFrame:
     """Add a watermarked `AGES_FROM`; an aggregation that groups by it releases its old state.
 
-    It is the row's `time`, unless that can't be right. A time more than `lateness` in the future
-    would make all other rows late, and one up to the Unix epoch would be late from the start.
-    Such rows get a null: they still count, but their state is kept.
+    It is the row's `time`, unless that can't be right. A time more than `lateness` after the
+    row's `arrival`, or after now, would make all other rows late, and one up to the Unix epoch
+    would be late from the start. Such rows get a null: they still count, but their state is kept.
     """
-    horizon = add_seconds(F.current_timestamp(), int(lateness.total_seconds()))
+    horizon = add_seconds(F.least(arrival, F.current_timestamp()), int(lateness.total_seconds()))
     plausible = (F.unix_seconds(time) > 0) & (F.col(time) <= horizon)
     aged = rows.withColumn(AGES_FROM, F.when(plausible, F.col(time)))
     return aged.withWatermark(AGES_FROM, watermark_delay(lateness))

@@ -1,35 +1,54 @@
 """Window totals carried from batch to batch in Spark's state store."""
 
 from datetime import timedelta
+from math import lcm
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import exact_sum
-from wardline.operators.signals import WINDOW_KEY, reaches_threshold
+from wardline.functions.times import floor_time
+from wardline.operators.signals import ALERT_KEY, is_row_count, reaches_threshold
 from wardline.rules import RuleSet
 from wardline.streaming.watermarks import AGES_FROM, with_ageing
 
 
-def with_window_totals(found: DataFrame, rules: RuleSet, lateness: timedelta | None) -> DataFrame:
-    """A stream of signals, with a row added for each window of a batch that may have alerted.
+def running_totals(
+    found: DataFrame, rules: RuleSet, lateness: timedelta | None = None, arrival: str | None = None
+) -> DataFrame:
+    """In update mode: the `total` so far of each alert that a batch touches and that may stand.
 
-    In update mode a batch then holds both its own signals, which have an `amount`, and those
-    windows' `total` so far. The total before the batch is the difference, so a job can tell
-    what has changed without reading anything that it has stored.
-
-    `gross` is the total without negative amounts. A window whose gross is under the threshold
-    has never reached it, and gets no row. State is kept for good unless `lateness` is given;
-    rows that are later than that then count in no window.
+    `gross` is the total without negative amounts. An alert whose gross is under the threshold has
+    never reached it, and gets no row. Row counts start anew in each batch. State is kept for good
+    unless `lateness` is given; signals that are later than that are then dropped, and all those
+    of one log row together. `arrival` names the time by which a wrong clock is recognised.
     """
-    counted = found.where("record IS NULL AND event_time IS NOT NULL AND amount IS NOT NULL")
-    key = WINDOW_KEY
+    key = ALERT_KEY
     if lateness is not None:
-        longest = timedelta(seconds=max(rules.brute_force.seconds, rules.volume.seconds))
-        counted, key = with_ageing(counted, "event_time", lateness + longest), (*key, AGES_FROM)
-    totals = counted.groupBy(*key).agg(
-        exact_sum(F.col("amount")).alias("total"),
-        exact_sum(F.greatest("amount", F.lit(0))).alias("gross"),
+        period = lcm(rules.brute_force.seconds, rules.volume.seconds)
+        periods = found.withColumn("period", floor_time("event_time", period))
+        found = with_ageing(periods, "period", lateness + timedelta(seconds=period), arrival)
+        key = (*key, AGES_FROM)
+    batch = F.unix_micros(F.current_timestamp()).cast("string")
+    totals = (
+        found.withColumn("record", F.when(is_row_count(), batch).otherwise(F.col("record")))
+        .withColumn("event_time", F.when(~is_row_count(), F.col("event_time")))
+        .groupBy(*key)
+        .agg(
+            exact_sum(F.col("amount")).alias("total"),
+            exact_sum(F.greatest("amount", F.lit(0))).alias("gross"),
+        )
     )
-    candidates = totals.where(reaches_threshold(F.col("gross"), rules)).drop(AGES_FROM)
-    return found.unionByName(candidates, allowMissingColumns=True)
+    return totals.where(reaches_threshold(F.col("gross"), rules) | is_row_count()).drop(AGES_FROM)
+
+
+def with_window_totals(
+    found: DataFrame, rules: RuleSet, lateness: timedelta | None, arrival: str
+) -> DataFrame:
+    """A batch's own signals, which have an `amount`, and the `running_totals` of its windows.
+
+    The two branches each read the batch.
+    """
+    counted = found.where("record IS NULL AND event_time IS NOT NULL AND amount IS NOT NULL")
+    totals = running_totals(counted, rules, lateness, arrival)
+    return found.unionByName(totals, allowMissingColumns=True)
