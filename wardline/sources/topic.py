@@ -20,6 +20,10 @@ from wardline.sources.tables import latest_time, stream_parquet
 # Where a job begins on its first start: at either end of the topic, or at an instant.
 Start = Literal["earliest", "latest"] | datetime
 
+# Without a `batch_limit`, a backlog is worked off in batches of so many records or files.
+BACKLOG_RECORDS = 10_000_000
+BACKLOG_FILES = 1000
+
 
 class Topic(Protocol):
     """What the jobs need of a topic."""
@@ -51,8 +55,8 @@ class KafkaTopic:
     def stream(
         self, spark: SparkSession, checkpoint: str, start: Start, batch_limit: int | None
     ) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.read_options(start, batch_limit))
-        return records_from_kafka(reader.load())
+        options = self.read_options(start, batch_limit or BACKLOG_RECORDS)
+        return records_from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format("kafka").options(**self.read_options("earliest", None))
@@ -120,7 +124,7 @@ class FolderTopic:
         if not folder.exists():
             # A job may be started before the first record is sent.
             folder.make_folder()
-        records = stream_parquet(spark, self.path, RECORD_SCHEMA, batch_limit)
+        records = stream_parquet(spark, self.path, RECORD_SCHEMA, batch_limit or BACKLOG_FILES)
         note = Location(spark, f"{checkpoint}/first-start.json")
         if not note.exists():
             note.create_json({"appended_from_micros": self._first_micros(spark, start)})
