@@ -112,6 +112,12 @@ def test_groups_and_link_counts_are_exact_however_cells_are_tiled(spark, similar
     assert tuples(result, *result.columns) == in_order(brute_force(rows, similarity))
 
 
+def test_a_flood_of_stamped_copies_is_not_compared_pair_by_pair(spark):
+    page = " ".join(prose(1, 40))
+    result = similarity_groups(documents(spark, [page, *(f"{page} {n}" for n in range(30_000))]))
+    assert tuples(result.select("component_id", "n_links").distinct(), "*") == [(0, 30_000)]
+
+
 def test_one_row_of_each_group_stays(spark_without_broadcasts):
     words, long = prose(1, 14), prose(2, 50_000)
     rows = [

@@ -5,10 +5,13 @@
    parts: a set with too many parts that no other has is without links. That settles most sets
    without shuffling their shingles. Unlike shingles, parts don't recur by chance in a large corpus.
 3. The remaining sets are ordered rarest shingle first, and listed under those of their prefix.
+   Sets of one size that differ only in shingles which nobody else has, such as a page stamped with
+   a number, have the same answers. One of them stands for that profile.
 4. Lists led by the same set form a cell, so a group of near copies meets in a few tasks and not
    once per shingle. A cell too large for a task is cut into tiles.
 5. `set_skipping` joins each tile, and gives back a spanning forest and link counts, never pairs.
 
+The work on a crowd of mutually similar profiles grows with its square, since links are counted.
 No step drops a link. Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
@@ -122,12 +125,18 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("set_id", F.monotonically_increasing_id())
     )
     ordered = _ordered_sets(_suspects(sets, rows, similarity), docs, similarity)
+    profiles = store(
+        ordered.groupBy("shared", "size").agg(
+            *map(F.expr, ("min(set_id) AS set_id", "sum(copies) AS copies", "count(*) AS sets"))
+        )
+    )
     summaries = map_partitions(
-        _tiles(ordered, similarity),
+        _tiles(profiles.drop("sets"), similarity),
         partial(_join_tiles, similarity.min_percent),
         "set_id bigint, root bigint, links bigint",
     )
-    return rows.join(_group_of_sets(sets, store(summaries)), "digest", "left").selectExpr(
+    summaries = _for_every_set(store(summaries), profiles, ordered, similarity)
+    return rows.join(_group_of_sets(sets, summaries), "digest", "left").selectExpr(
         "doc",
         "doc_id",
         "size AS n_shingles",
@@ -212,6 +221,27 @@ def _tiles(ordered: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _for_every_set(
+    summaries: DataFrame, profiles: DataFrame, ordered: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Pass each profile's links on to its other sets, and add those that lie within it."""
+    profile = F.expr("struct(size, xxhash64(shared) AS one, hash(shared) AS other) AS profile")
+    outward = summaries.groupBy("set_id").agg(F.sum("links").alias("outward"))
+    linked = (
+        profiles.where("sets > 1")
+        .withColumn("inward", similarity.is_enough_for_larger(F.size("shared")))
+        .select(profile, "set_id", "inward", F.col("copies").alias("all_copies"))
+        .join(outward, "set_id", "left")
+        .where("inward OR outward > 0")
+        .withColumnRenamed("set_id", "root")
+    )
+    members = Lookup.build(linked, as_table=True).attach(
+        ordered.select(profile, "set_id", "copies"), ["profile"]
+    )
+    links = "IF(inward, all_copies - copies, 0) + IF(set_id = root, 0, coalesce(outward, 0))"
+    return store(summaries.union(members.selectExpr("set_id", "root", links)))
+
+
 def _group_of_sets(sets: DataFrame, summaries: DataFrame) -> DataFrame:
     """For the `digest` of each set with links or copies: `component_id`, `leader`, `n_links`."""
     edges = summaries.where("set_id != root").selectExpr("set_id AS high", "root AS low")
