@@ -26,7 +26,7 @@ def _offsets(mask: str) -> list[int]:
 
 @dataclass(frozen=True)
 class Overlap:
-    """A document is contaminated if `min_words` words in a row are an item's, but for `max_changed`.
+    """Contamination is `min_words` words in a row that are an item's, but for `max_changed`.
 
     An item too short for that counts if it is there whole and unchanged, unless it has fewer than
     `min_item_words` words, which any text might hold by chance. The masks must be lossless: however

@@ -57,7 +57,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
 
 def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
-    """Every match: `doc_id`, `label`, `first_word`, `span_words`, `score`. Repeated rows count once."""
+    """Each match of a distinct row: `doc_id`, `label`, `first_word`, `span_words` and `score`."""
     table = _template_table(docs.sparkSession, templates)
     spans = _verified_spans(_hits(docs, templates, table), table)
     return spans.select("doc_id", "label", "first_word", "span_words", "score")

@@ -1,6 +1,7 @@
 """Running Python on the executors, in batches of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib.resources import files
@@ -17,6 +18,8 @@ _LIBRARY_ARCHIVE = "wardline-tasks.zip"
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working arrays take some twenty times the bytes of the text that they describe.
 _BATCH_BYTES = 2 * 1024 * 1024
+# Spark refuses a second file of the same name, so threads send the library in turn.
+_SENDING = threading.Lock()
 
 
 def map_batches(
@@ -60,16 +63,19 @@ def _prepare(spark: SparkSession) -> None:
     """Send this library to the executors, and bound batches unless the session already does."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
-    context = spark.sparkContext
-    if any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
-        return
+    with _SENDING:
+        if not any(name.endswith(_LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
+            _send_library(spark)
+
+
+def _send_library(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _modules(files("wardline"), "wardline"):
             archive.writestr(name, source)
     path = f"{new_workspace(spark, 'library')}/{_LIBRARY_ARCHIVE}"
     Location(spark, path).create(content.getvalue())
-    context.addPyFile(path)
+    spark.sparkContext.addPyFile(path)
 
 
 def _modules(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
