@@ -28,8 +28,9 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     `n_chars`, if there is such a column, follows the shortened text.
     """
-    # The whole row goes along as one column, so the operator's counts replace none of the input's.
-    cut = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    # The rest of the row goes along as one column, so the operator's counts replace none of it.
+    rest = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = drop_repeated_lines(docs.select("doc_id", "text", rest))
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
