@@ -19,6 +19,7 @@ from wardline.llm.corpus import document_key, packed, store, store_and_count, un
 from wardline.llm.words import WORD_CHARACTER, plain_words, word_string
 from wardline.operators.graphs import connected_components
 from wardline.operators.skew import Lookup
+from wardline.session import session_settings
 
 # A word weighs its bytes, up to this many: short words are common, and no word may outvote a line.
 _MAX_WORD_WEIGHT = 8
@@ -55,10 +56,11 @@ class LineMatching:
             keys.append(F.expr(key))
         return F.array(*keys)
 
-    def are_candidates(self) -> Column:
-        """Whether fingerprints and lengths let a line be linked with the `other` of its row."""
-        bits = F.expr("bit_count(simhash ^ other_simhash)")
-        return (bits <= self.max_bits) & (F.expr("abs(n_words - other_n_words)") <= self._edits())
+    def are_candidates(self, one: str = "", other: str = "other_") -> Column:
+        """Whether fingerprints and lengths allow a link; the columns have the given prefixes."""
+        bits = F.expr(f"bit_count({one}simhash ^ {other}simhash)")
+        length_gap = F.expr(f"abs({one}n_words - {other}n_words)")
+        return (bits <= self.max_bits) & (length_gap <= self._edits(one, other))
 
     def are_similar(self) -> Column:
         return F.call_function("levenshtein", "spelling", "other_spelling", self._edits()) >= 0
@@ -67,8 +69,8 @@ class LineMatching:
         """Whether a line is long enough for one edit to be allowed."""
         return (F.col("n_words") + 1).cast("long") * (100 - self.min_percent) >= 100
 
-    def _edits(self) -> Column:
-        longer = F.greatest("n_words", "other_n_words").cast("long")
+    def _edits(self, one: str = "", other: str = "other_") -> Column:
+        longer = F.greatest(f"{one}n_words", f"{other}n_words").cast("long")
         return F.floor(longer * (100 - self.min_percent) / 100).cast("int")
 
 
@@ -102,30 +104,23 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
         .withColumn("weight", F.least(F.octet_length("word"), F.lit(_MAX_WORD_WEIGHT)).cast("long"))
     )
     # Each sum holds the votes for two bits, one in either half.
-    votes = [
-        F.expr(f"sum((shiftright(hash, {bit}) & {2**32 + 1}L) * weight) AS votes_{bit}")
-        for bit in range(32)
-    ]
-    bits = [
-        f"shiftleft(IF(2 * (votes_{bit} & {2**32 - 1}L) > total, 1L, 0L)"
-        f" | IF(2 * shiftright(votes_{bit}, 32) > total, {2**32}L, 0L), {bit})"
-        for bit in range(32)
-    ]
-    return (
-        features.groupBy(*place, "n_words", "line_hash")
-        .agg(F.sum("weight").alias("total"), *votes)
-        .selectExpr(
-            "struct(id, text_hash) AS doc",
-            "line_no",
-            "n_words",
-            "line_hash",
-            f"{' | '.join(bits)} AS simhash",
+    votes = ", ".join(f"sum((shiftright(hash, {bit}) & {2**32 + 1}) * weight)" for bit in range(32))
+    won = f"IF(vote % {2**32} > half, 1, 0) | IF(shiftright(vote, 32) > half, {2**32}, 0)"
+    # The weights of a task's words fit a half, so the sums need no checks for overflow.
+    with session_settings(docs.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        counted = features.groupBy(*place, "n_words", "line_hash").agg(
+            F.expr("sum(weight) DIV 2 AS half"), F.expr(f"array({votes}) AS votes")
         )
+    return counted.selectExpr(
+        *("struct(id, text_hash) AS doc", "line_no", "n_words", "line_hash"),
+        f"aggregate(reverse(votes), 0L, (bits, vote) -> shiftleft(bits, 1) | {won}) AS simhash",
     )
 
 
 def _normalised(line: Column) -> Column:
-    return plain_words(F.regexp_replace(line, "[1-9]", "0"))
+    # Most lines have no digit, which one anchored run shows faster than a search would.
+    has_digits = ~line.rlike(r"^[^123456789]*+\z")
+    return plain_words(F.when(has_digits, F.regexp_replace(line, "[1-9]", "0")).otherwise(line))
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -150,10 +145,9 @@ def _as_other(rows: DataFrame) -> DataFrame:
 def _with_a_candidate(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The lines that have any candidate. The semi-join stops at the first, so it makes no pairs."""
     members = _in_buckets(lines.where(matching.may_have_links()), matching)
-    others = _as_other(members).withColumnRenamed("key", "other_key")
-    close = F.expr("key = other_key AND line != other_line") & matching.are_candidates()
-    found = members.join(others, close, "left_semi").select("line").distinct()
-    return store(lines.join(found, "line"))
+    close = F.expr("a.key = b.key AND a.line != b.line") & matching.are_candidates("a.", "b.")
+    found = members.alias("a").join(members.alias("b"), close, "left_semi")
+    return store(lines.join(found.select("line").distinct(), "line"))
 
 
 def _with_spelling(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -181,13 +175,12 @@ def _similar_groups(lines: DataFrame, matching: LineMatching) -> DataFrame:
     near copies. A pair inside one group could add nothing, so trying the pairs that still lie in
     different groups then makes the result exact.
     """
-    spellings = Lookup.measure(lines.select("line", "spelling"))
+    spellings = lines.select("line", "spelling")
 
     def links(candidates: DataFrame, node: str) -> tuple[DataFrame, int]:
         ends = dict.fromkeys([node, f"other_{node}", *_PAIR])
         pairs = store(candidates.where(matching.are_candidates()).select(*ends).distinct())
-        others = spellings.renamed(line="other_line", spelling="other_spelling")
-        spelled = others.attach(spellings.attach(pairs, ["line"]), ["other_line"])
+        spelled = pairs.join(spellings, "line").join(_as_other(spellings), "other_line")
         return store_and_count(
             spelled.where(matching.are_similar()).selectExpr(
                 f"greatest({node}, other_{node}) AS high", f"least({node}, other_{node}) AS low"
