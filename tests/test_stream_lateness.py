@@ -36,7 +36,8 @@ def test_a_window_is_written_once_as_it_closes_and_its_state_is_released(spark,
 
     job = run(BruteForceJob, spark, tmp_path, [*burst(59, 1), *burst(HOUR)])
     assert values(job.alerts(), "window_start", "attempts") == [(at(LONG_AGO), 6)]
-    still_open = values(job.open_windows().select("window.start"), "start")
+    state = spark.read.format("statestore").load(job.checkpoint)
+    still_open = values(state.select("key.window.start"), "start")
     assert still_open == [at(BEFORE_EPOCH), at(LONG_AGO + HOUR), at(FAR_AHEAD)]
 
     job.close_windows()

@@ -18,11 +18,7 @@ def exact_sum(value: Column) -> Column:
 
     The upper and the lower 32 bits are summed apart, which is much faster than adding decimals.
     """
-    return join_halves(F.sum(F.call_function("div", value, F.lit(_HALF))), F.sum(value % _HALF))
-
-
-def join_halves(upper: Column, lower: Column) -> Column:
-    """The total that the two running sums of `exact_sum` stand for."""
+    upper, lower = F.sum(F.call_function("div", value, F.lit(_HALF))), F.sum(value % _HALF)
     return (upper.cast("decimal(19,0)") * _HALF + lower).cast("decimal(38,0)")
 
 

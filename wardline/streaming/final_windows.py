@@ -1,7 +1,7 @@
 """Window detectors on a stream of log rows that give one final alert per window.
 
-A window closes when event time has passed its end by the allowed lateness. Spark then emits it
-and releases its state; rows that come for it later are dropped, and `late_logs` can keep those.
+A window closes when event time has passed its end by the allowed lateness. Its alert is then
+written and its state released; later rows for it are dropped, and `late_logs` can keep those.
 The windows of a wrong clock, far in the future or before 1970, stay open until the job finishes.
 """
 
@@ -11,8 +11,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.files import Location
-from wardline.functions.numbers import join_halves
+from wardline.functions.logs import byte_count
+from wardline.functions.numbers import exact_sum
 from wardline.operators import detectors
 from wardline.rules import BRUTE_FORCE, VOLUME, WindowRule
 from wardline.session import cached
@@ -24,12 +24,18 @@ DEFAULT_LATENESS = timedelta(minutes=10)
 
 _WINDOW = "window_start timestamp, window_end timestamp, source_ip string"
 _VERDICT = "alert_type string, severity string, description string"
+_NEWEST = "newest_window_micros"
 _CLOSED_THROUGH = "closed_through_micros"
 
 
 class FinalWindowJob(StreamJob):
-    """Sums rows into windows across batches, and writes each window's alert as it closes."""
+    """Sums rows into windows across batches, and writes each window's alert as it closes.
 
+    Spark's state holds the totals of all open windows. The few that may raise an alert are also
+    kept in a table, from which they are judged when they close or the job finishes.
+    """
+
+    output_mode = "update"
     table: Table
     # The columns that, with the window, tell one alert from another.
     addresses: tuple[str, ...]
@@ -41,14 +47,17 @@ class FinalWindowJob(StreamJob):
         super().__init__(logs, store, checkpoint)
         self.rule = rule
         self.lateness = lateness
+        self._open_for = timedelta(seconds=rule.seconds) + lateness
+        # Spaces follow only the commas between columns, which is how a table's schema is split.
+        columns = [*map(" ".join, self.transform(logs).dtypes), "version bigint"]
+        self._open = Table(f"open_{self.table.name}", ", ".join(columns), self._latest)
 
     @abstractmethod
     def totals(self, windowed: DataFrame) -> DataFrame:
-        """The rows summed per window, `addresses` and `AGES_FROM`."""
+        """The sums per window, `addresses` and `AGES_FROM`, and whether each `may_alert`.
 
-    @abstractmethod
-    def totals_in(self, state: DataFrame) -> DataFrame:
-        """The rows of `totals`, from the keys and running values in the aggregation's state."""
+        Once that is true for a window, it must stay so.
+        """
 
     @abstractmethod
     def judge(self, totals: DataFrame) -> DataFrame:
@@ -59,29 +68,41 @@ class FinalWindowJob(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         windowed = detectors.in_windows(source, self.rule, self.slide_seconds)
-        open_for = timedelta(seconds=self.rule.seconds) + self.lateness
-        aged = with_ageing(windowed, "window.start", open_for, "received_at")
-        return self.judge(self.totals(aged))
+        return self.totals(with_ageing(windowed, "window.start", self._open_for, "received_at"))
 
     def write_batch(self, batch: DataFrame, delivery: Delivery) -> None:
-        self.store.commit(delivery, add={self.table: self._unwritten(batch)})
-
-    def open_windows(self) -> DataFrame:
-        """The totals that the stream's state holds now."""
-        return self.totals_in(self.spark.read.format("statestore").load(self.checkpoint))
+        # Like Spark's watermark, this goes by the batches before the present one.
+        seen = F.lit(self.store.mark(_NEWEST)).cast("bigint")
+        age = seen - F.unix_micros(AGES_FROM)
+        closes = (age >= self._open_for // timedelta(microseconds=1)).eqNullSafe(True)
+        # Spark 4.1 fails to prune the columns of a cache that it knows to be sorted. A coalesce
+        # makes it forget the order, and moves nothing.
+        partitions = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        with cached(batch.coalesce(partitions)) as batch:
+            newest = batch.agg(F.greatest(F.unix_micros(F.max(AGES_FROM)), seen)).first()[0]
+            updates = batch.where("may_alert").selectExpr("*", f"{self.store.version}L AS version")
+            totals = updates.union(self.store.read(self._open))
+            add, replace = {self._open: updates}, {}
+            if not totals.where(closes).isEmpty():
+                totals = self._latest(totals)
+                add = {self.table: self._unwritten(self.judge(totals.where(closes)))}
+                replace = {self._open: totals.where(~closes)}
+            self.store.commit(delivery, add=add, replace=replace, marks={_NEWEST: newest})
 
     def close_windows(self) -> None:
-        if not Location(self.spark, f"{self.checkpoint}/state").exists():
-            return
-        with cached(self._unwritten(self.judge(self.open_windows()))) as alerts:
+        with cached(self._unwritten(self.judge(self.store.read(self._open)))) as alerts:
             newest = F.unix_micros(F.max("window_start"))
             earlier = F.lit(self.store.mark(_CLOSED_THROUGH))
             last_start = alerts.agg(F.greatest(newest, earlier)).first()[0]
             if last_start is not None:
                 self.store.commit(add={self.table: alerts}, marks={_CLOSED_THROUGH: last_start})
 
+    def _latest(self, totals: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*totals.columns), "version").alias("latest")
+        return totals.groupBy("window", AGES_FROM, *self.addresses).agg(latest).select("latest.*")
+
     def _unwritten(self, alerts: DataFrame) -> DataFrame:
-        """If a finished job is started again, Spark emits the windows that were closed early."""
+        """If a finished job is started again, the windows that were closed early close again."""
         closed_through = self.store.mark(_CLOSED_THROUGH)
         if closed_through is None:
             return alerts
@@ -111,10 +132,8 @@ class BruteForceJob(FinalWindowJob):
         super().__init__(logs, store, checkpoint, rule, lateness)
 
     def totals(self, windowed: DataFrame) -> DataFrame:
-        return detectors.attempt_totals(windowed, AGES_FROM)
-
-    def totals_in(self, state: DataFrame) -> DataFrame:
-        return state.selectExpr("key.*", "value.count AS attempts", "value.min AS protocol")
+        totals = detectors.attempt_totals(windowed, AGES_FROM)
+        return totals.withColumn("may_alert", F.col("attempts") >= self.rule.threshold)
 
     def judge(self, totals: DataFrame) -> DataFrame:
         return detectors.judge_attempts(totals, self.rule)
@@ -136,15 +155,19 @@ class VolumeJob(FinalWindowJob):
         rule: WindowRule = VOLUME,
         slide_seconds: int | None = None,
     ) -> None:
-        super().__init__(logs, store, checkpoint, rule, lateness)
         self.slide_seconds = slide_seconds
+        super().__init__(logs, store, checkpoint, rule, lateness)
 
     def totals(self, windowed: DataFrame) -> DataFrame:
-        return detectors.volume_totals(windowed, AGES_FROM)
-
-    def totals_in(self, state: DataFrame) -> DataFrame:
-        sums = F.col("value").cast("struct<upper: bigint, lower: bigint>")
-        return state.select("key.*", join_halves(sums["upper"], sums["lower"]).alias("total_bytes"))
+        gross = exact_sum(F.greatest("bytes", F.lit(0)))
+        return (
+            windowed.withColumn("bytes", byte_count())
+            .groupBy("window", "source_ip", AGES_FROM)
+            .agg(
+                exact_sum(F.col("bytes")).alias("total_bytes"),
+                (gross >= self.rule.threshold).alias("may_alert"),
+            )
+        )
 
     def judge(self, totals: DataFrame) -> DataFrame:
         return detectors.judge_volumes(totals, self.rule)

@@ -106,10 +106,11 @@ class Stream(ABC):
         return self._query
 
     def _report_late_drops(self) -> None:
-        """Take note of the batches that have ended since the last call."""
-        if self.lateness is None or self._query is None:
+        """Take note of the batch that has ended last, which idle triggers may have followed."""
+        last = self._query.lastProgress if self._query and self.lateness is not None else None
+        if last is None:
             return
-        for progress in self._query.recentProgress:
+        for progress in [last] if "addBatch" in last.durationMs else self._query.recentProgress:
             dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
             self.note_dropped(progress.batchId, dropped)
 
