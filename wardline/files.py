@@ -14,6 +14,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The whole path, with the scheme of its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
