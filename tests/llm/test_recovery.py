@@ -10,7 +10,7 @@ from wardline.llm.jaccard import similarity_groups
 from wardline.llm.pieces import tokenizer_path
 from wardline.llm.queries import BYTE_TOKENIZER
 from wardline.llm.repeated_passages import drop_repeated_passages
-from wardline.llm.shared_files import created
+from wardline.llm.shared_files import SharedFolder
 from wardline.llm.token_shards import write_token_shards
 from wardline.llm.warc import write_archives
 
@@ -48,8 +48,9 @@ def test_tasks_that_run_again_write_the_same_files(spark, tmp_path):
     assert written[0] and written[0] == written[1]
 
 
-def test_a_task_that_fails_leaves_no_file_under_its_name(tmp_path):
-    with pytest.raises(OSError, match="lost"), created(str(tmp_path), "half") as file:
+def test_a_task_that_fails_leaves_no_file_under_its_name(spark, tmp_path):
+    folder = SharedFolder.new(spark, tmp_path)
+    with pytest.raises(OSError, match="lost"), folder.created("half") as file:
         file.write(b"some")
         raise OSError("lost")
     assert not (tmp_path / "half").exists()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.corpus import shuffle_partitions, store
 from wardline.llm.loser_tree import merge_runs
-from wardline.llm.shared_files import claim_folder, created, opened, read_manifest, write_manifest
+from wardline.llm.shared_files import SharedFolder
 from wardline.llm.tasks import map_batches
 from wardline.llm.warc_records import Capture, Record, read_records
 
@@ -63,13 +63,13 @@ def build_capture_index(
     A task sorts `run_captures` at a time, or merges about `file_captures`. Captures with the same
     key and time go by the rest of their line. No archives give an index without files.
     """
-    claim_folder(spark, index_folder)
-    archives = read_manifest(spark, archive_folder)
+    source, target = SharedFolder.at(spark, archive_folder), SharedFolder.new(spark, index_folder)
+    archives = source.read_manifest(spark)
     n_archives, n_captures = archives.selectExpr("count(*)", "coalesce(sum(n_records), 0)").first()
     runs = store(
         map_batches(
             archives.select("file").repartition(max(n_archives, 1)),
-            partial(_sorted_runs, archive_folder, run_captures),
+            partial(_sorted_runs, source, run_captures),
             "lines array<binary>",
         )
     )
@@ -78,10 +78,10 @@ def build_capture_index(
         runs, partial(_cut_runs, _splitters(runs, n_captures, n_files)), "part int, lines binary"
     )
     files = slices.groupBy("part").applyInArrow(
-        lambda part: _merge_slices(index_folder, part),
+        lambda part: _merge_slices(target, part),
         "file string, first_key string, last_key string, n_captures bigint, n_last bigint",
     )
-    return write_manifest(_with_offsets(store(files)), index_folder)
+    return target.write_manifest(_with_offsets(store(files)))
 
 
 def read_captures(spark: SparkSession, index_folder: str, url: str | None = None) -> DataFrame:
@@ -91,13 +91,14 @@ def read_captures(spark: SparkSession, index_folder: str, url: str | None = None
     0), `captured_at`, `url`, `page_id`, `record_type`, `refers_to`, `payload_bytes`,
     `payload_digest`, and the `file`, `offset` and `length` of the record.
     """
-    files = read_manifest(spark, index_folder)
+    index = SharedFolder.at(spark, index_folder)
+    files = index.read_manifest(spark)
     key = None if url is None else url_key(url)
     if key is not None:
         files = files.where(F.lit(key).between(F.col("first_key"), F.col("last_key")))
     lines = map_batches(
         files.repartition(shuffle_partitions(spark)),
-        partial(_read_files, index_folder, key),
+        partial(_read_files, index, key),
         "position bigint, capture_no bigint, url_key string, time string, details string",
     )
     return lines.withColumn("details", F.from_json("details", _DETAILS)).selectExpr(
@@ -121,9 +122,11 @@ def _index_line(name: str, offset: int, length: int, record: Record) -> bytes:
     return f"{url_key(url)} {time} {json.dumps(details)}\n".encode()
 
 
-def _sorted_runs(folder: str, run_captures: int, files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _sorted_runs(
+    folder: SharedFolder, run_captures: int, files: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
     for name in files["file"].to_pylist():
-        with io.BufferedReader(opened(folder, name), _BUFFER_BYTES) as archive:
+        with io.BufferedReader(folder.opened(name), _BUFFER_BYTES) as archive:
             lines = (_index_line(name, *found) for found in read_records(archive))
             while run := sorted(islice(lines, run_captures)):
                 yield pa.record_batch({"lines": [run]})
@@ -148,11 +151,11 @@ def _key_of(line: bytes) -> str:
     return line[: line.index(b" ")].decode()
 
 
-def _merge_slices(folder: str, slices: pa.Table) -> pa.Table:
+def _merge_slices(folder: SharedFolder, slices: pa.Table) -> pa.Table:
     name = f"index-{slices['part'][0].as_py():07d}.cdxj"
     listed = {"file": name, "first_key": None, "last_key": None, "n_captures": 0}
     merged = merge_runs([io.BytesIO(lines) for lines in slices["lines"].to_pylist()])
-    with created(folder, name) as file:
+    with folder.created(name) as file:
         for key, history in groupby(merged, _key_of):
             lines = list(history)
             file.write(b"".join(lines))
@@ -175,10 +178,12 @@ def _with_offsets(files: DataFrame) -> DataFrame:
     )
 
 
-def _read_files(folder: str, wanted: str | None, files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    folder: SharedFolder, wanted: str | None, files: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
     names = ["position", "capture_no", "url_key", "time", "details"]
     for listed in files.to_pylist():
-        with io.BufferedReader(opened(folder, listed["file"]), _BUFFER_BYTES) as file:
+        with io.BufferedReader(folder.opened(listed["file"]), _BUFFER_BYTES) as file:
             rows = _numbered(file, listed["start"], listed["carried"])
             rows = (row for row in rows if wanted in (None, row[2]))
             while some := list(islice(rows, _ROWS_PER_BATCH)):

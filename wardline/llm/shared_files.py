@@ -5,11 +5,12 @@ whole, by a rename. A repeated task thus puts the same bytes in the same place.
 `_manifest`, which Spark commits last, lists the files of a finished folder.
 """
 
-import os
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,41 +21,47 @@ from wardline.files import Location
 _BUFFER_BYTES = 1024 * 1024
 
 
-def claim_folder(spark: SparkSession, folder: str) -> None:
-    """Make `folder`, refusing one that already holds something."""
-    location = Location(spark, folder)
-    if location.children():
-        raise FileExistsError(f"{folder} is not empty")
-    location.make_folder()
-
-
-def write_manifest(listing: DataFrame, folder: str) -> DataFrame:
-    listing.write.parquet(f"{folder}/_manifest/files")
-    return read_manifest(listing.sparkSession, folder)
-
-
-def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/_manifest/files")
-
-
-@contextmanager
-def created(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """A stream to a new file, which takes its name only if the block ends well."""
-    system, path = _locate(folder)
-    draft = f"{path}/.{name}.{uuid.uuid4().hex}.draft"
-    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
-    system.move(draft, f"{path}/{name}")
-
-
-def opened(folder: str, name: str) -> pa.NativeFile:
-    """A file opened for reading at any offset."""
-    system, path = _locate(folder)
-    return system.open_input_file(f"{path}/{name}")
-
-
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a folder as Hadoop spells it."""
-    if folder.startswith("file:") or not re.match(r"\w+:/", folder):
-        return fs.LocalFileSystem(), os.path.abspath(re.sub(r"^file:(//)?", "", folder))
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
+@dataclass(frozen=True)
+class SharedFolder:
+    """A folder by its full `uri`, so that Spark and the tasks mean the same file system."""
+
+    uri: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Self:
+        return cls(Location(spark, str(path)).qualified())
+
+    @classmethod
+    def new(cls, spark: SparkSession, path: str) -> Self:
+        """Make the folder, refusing one that already holds something."""
+        location = Location(spark, str(path))
+        if location.children():
+            raise FileExistsError(f"{path} is not empty")
+        location.make_folder()
+        return cls(location.qualified())
+
+    def write_manifest(self, listing: DataFrame) -> DataFrame:
+        listing.write.parquet(f"{self.uri}/_manifest/files")
+        return self.read_manifest(listing.sparkSession)
+
+    def read_manifest(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.uri}/_manifest/files")
+
+    @contextmanager
+    def created(self, name: str) -> Iterator[pa.NativeFile]:
+        """A stream to a new file, which takes its name only if the block ends well."""
+        system, path = self._for_arrow()
+        draft = f"{path}/.{name}.{uuid.uuid4().hex}.draft"
+        with system.open_output_stream(draft, None, _BUFFER_BYTES) as stream:
+            yield stream
+        system.move(draft, f"{path}/{name}")
+
+    def opened(self, name: str) -> pa.NativeFile:
+        """A file opened for reading at any offset."""
+        system, path = self._for_arrow()
+        return system.open_input_file(f"{path}/{name}")
+
+    def _for_arrow(self) -> tuple[fs.FileSystem, str]:
+        if self.uri.startswith("file:"):
+            return fs.LocalFileSystem(), self.uri.removeprefix("file:")
+        return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.uri))

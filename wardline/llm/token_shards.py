@@ -29,7 +29,7 @@ from wardline.llm.corpus import document_key, shuffle_partitions, store
 from wardline.llm.grammar import Grammar, read_packed, write_packed
 from wardline.llm.library_encoder import library_encoder
 from wardline.llm.pieces import ID_TYPE, read_tokenizer
-from wardline.llm.shared_files import claim_folder, created, opened, read_manifest, write_manifest
+from wardline.llm.shared_files import SharedFolder
 from wardline.llm.tasks import map_batches, map_partitions, utf8_texts
 from wardline.operators.skew import with_running_total
 
@@ -80,8 +80,7 @@ def write_token_shards(
     ends with the document that fills it, so a very long one makes a longer shard. Other columns
     are ignored. Gives the manifest, which has no rows for an empty table.
     """
-    spark = docs.sparkSession
-    claim_folder(spark, folder)
+    target = SharedFolder.new(docs.sparkSession, folder)
     # The last key lets a range end inside a flood of equal rows.
     ordered = (
         docs.select(document_key(), F.spark_partition_id().alias("origin"), "doc_id", "text")
@@ -91,14 +90,14 @@ def write_token_shards(
     )
     shards = map_partitions(
         ordered.select("doc_id", "text"),
-        partial(_write_file, folder, read_tokenizer(tokenizer_file), end_id, shard_tokens),
+        partial(_write_file, target, read_tokenizer(tokenizer_file), end_id, shard_tokens),
         ", ".join(["file string", *(f"{name} bigint" for name in _COUNTS)]),
     )
     totals = with_running_total(
         store(shards), "end", F.col("n_tokens"), keys=[], blocks=[F.col("part")], order=["offset"]
     )
     listing = totals.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end", "part")
-    return write_manifest(listing, folder)
+    return target.write_manifest(listing)
 
 
 def read_token_shards(
@@ -109,7 +108,8 @@ def read_token_shards(
     `ids` is binary: little-endian unsigned 32-bit integers. With `doc_ids`, only the shards that
     may hold them are read, and only those documents are expanded.
     """
-    shards = read_manifest(spark, folder)
+    source = SharedFolder.at(spark, folder)
+    shards = source.read_manifest(spark)
     if doc_ids is not None:
         doc_ids = frozenset(doc_ids)
         wanted = F.lit(sorted(doc_ids)).cast("array<bigint>")
@@ -118,7 +118,7 @@ def read_token_shards(
         )
     return map_batches(
         shards.repartition(shuffle_partitions(spark), "file", "offset"),
-        partial(_read_shards, folder, doc_ids),
+        partial(_read_shards, source, doc_ids),
         "doc_id bigint, start bigint, n_tokens bigint, ids binary",
     )
 
@@ -150,7 +150,11 @@ def _sharded(documents: Iterable[_Document], shard_tokens: int) -> Iterator[Shar
 
 
 def _write_file(
-    folder: str, definition: str, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
+    folder: SharedFolder,
+    definition: str,
+    end_id: int,
+    shard_tokens: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     shards = _sharded(_tokenized(batches, definition, end_id), shard_tokens)
     first = next(shards, None)
@@ -158,7 +162,7 @@ def _write_file(
         return
     part = TaskContext.get().partitionId()
     name, offset, listed = f"tokens-{part:06d}.rp", 0, []
-    with created(folder, name) as stream:
+    with folder.created(name) as stream:
         for shard in chain([first], shards):
             content = shard.to_bytes()
             stream.write(content)
@@ -171,10 +175,10 @@ def _write_file(
 
 
 def _read_shards(
-    folder: str, doc_ids: Collection[int] | None, listed: pa.RecordBatch
+    folder: SharedFolder, doc_ids: Collection[int] | None, listed: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
     for entry in listed.to_pylist():
-        with opened(folder, entry["file"]) as file:
+        with folder.opened(entry["file"]) as file:
             shard = Shard.from_bytes(file.read_at(entry["n_bytes"], entry["offset"]))
         bounds = np.append(0, np.cumsum(shard.lengths))
         if doc_ids is None:

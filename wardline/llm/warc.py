@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.corpus import store
-from wardline.llm.shared_files import claim_folder, created, opened, write_manifest
+from wardline.llm.shared_files import SharedFolder
 from wardline.llm.tasks import map_batches, map_partitions
 from wardline.llm.warc_records import Capture, encode_record, read_records
 
@@ -39,6 +39,7 @@ def write_archives(
     An archive is closed once it has `archive_bytes`. Gives the manifest, of `file`, `n_records`
     and `n_bytes`, which has no rows for an empty table.
     """
+    target = SharedFolder.new(pages.sparkSession, folder)
     time = F.coalesce(*([captured_at] if captured_at else []), F.lit(_EPOCH))
     capture = F.struct(F.col("page_id").cast("long").alias("page_id"), "url", _warc_date(time))
     rows = pages.select(
@@ -56,13 +57,12 @@ def write_archives(
         .sortWithinPartitions("content", "capture")
         .selectExpr("capture", "payload", "nullif(original, capture) AS original")
     )
-    claim_folder(pages.sparkSession, folder)
     archives = map_partitions(
         planned,
-        partial(_write_partition, folder, archive_bytes),
+        partial(_write_partition, target, archive_bytes),
         "file string, n_records bigint, n_bytes bigint",
     )
-    return write_manifest(store(archives), folder)
+    return target.write_manifest(store(archives))
 
 
 def fetch_payloads(captures: DataFrame, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def fetch_payloads(captures: DataFrame, folder: str) -> DataFrame:
     places = captures.select("page_id", "url", "file", "offset", "length")
     return map_batches(
         places.sortWithinPartitions("file", "offset"),
-        partial(_fetch, folder),
+        partial(_fetch, SharedFolder.at(captures.sparkSession, folder)),
         "page_id bigint, url string, payload binary",
     )
 
@@ -85,7 +85,7 @@ def _warc_date(time: Column) -> Column:
 
 
 def _write_partition(
-    folder: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
+    folder: SharedFolder, archive_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     records = (
         encode_record(Capture(*capture.values()), payload, original and Capture(*original.values()))
@@ -97,7 +97,7 @@ def _write_partition(
             return
         name = f"pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz"
         n_records = n_bytes = 0
-        with created(folder, name) as archive:
+        with folder.created(name) as archive:
             while record:
                 archive.write(record)
                 n_records, n_bytes = n_records + 1, n_bytes + len(record)
@@ -105,11 +105,11 @@ def _write_partition(
         yield pa.record_batch({"file": [name], "n_records": [n_records], "n_bytes": [n_bytes]})
 
 
-def _fetch(folder: str, places: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _fetch(folder: SharedFolder, places: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for start in range(0, places.num_rows, _RECORDS_PER_BATCH):
         some, payloads = places.slice(start, _RECORDS_PER_BATCH), []
         for name, wanted in groupby(some.to_pylist(), itemgetter("file")):
-            with opened(folder, name) as archive:
+            with folder.opened(name) as archive:
                 for place in wanted:
                     member = io.BytesIO(archive.read_at(place["length"], place["offset"]))
                     ((_, _, record),) = read_records(member)
