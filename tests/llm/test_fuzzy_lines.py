@@ -83,7 +83,7 @@ def test_each_connected_group_keeps_its_first_line(spark, spark_without_broadcas
 
 
 def test_odd_rows_by_hand(spark):
-    long = prose(1, 20_000, vocabulary=10**6)
+    long = prose(1, 200_000, vocabulary=10**6)
     cases = [
         ((-2, "© 2023 Acme, Inc.\n\n---\nfirst"), ("© 2023 Acme, Inc.\n\n---\nfirst", 2, 0)),
         ((-1, "2024 ACME inc\r\n\n---\nsecond\nSecond!"), ("\n---\nsecond", 3, 2)),

@@ -23,6 +23,7 @@ from wardline.session import session_settings
 
 # A word weighs its bytes, up to this many: short words are common, and no word may outvote a line.
 _MAX_WORD_WEIGHT = 8
+_PIECE_WORDS = 256
 _PAIR = ("line", "n_words", "other_line", "other_n_words")
 
 
@@ -63,7 +64,16 @@ class LineMatching:
         return (bits <= self.max_bits) & (length_gap <= self._edits(one, other))
 
     def are_similar(self) -> Column:
-        return F.call_function("levenshtein", "spelling", "other_spelling", self._edits()) >= 0
+        """Whether few enough edits turn `spelling` into `other_spelling`.
+
+        The exact distance takes quadratic time. Adding up that of pieces gives an upper bound in
+        linear time, which settles most pairs of very long lines.
+        """
+        pieces = ", ".join(f"substr({side}spelling, at, {_PIECE_WORDS})" for side in ("", "other_"))
+        starts = f"sequence(1, greatest(n_words, other_n_words), {_PIECE_WORDS})"
+        bound = F.expr(f"aggregate({starts}, 0, (edits, at) -> edits + levenshtein({pieces}))")
+        exact = F.call_function("levenshtein", "spelling", "other_spelling", self._edits())
+        return ((F.col("n_words") > 8 * _PIECE_WORDS) & (bound <= self._edits())) | (exact >= 0)
 
     def may_have_links(self) -> Column:
         """Whether a line is long enough for one edit to be allowed."""
