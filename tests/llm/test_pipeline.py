@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -58,5 +59,15 @@ def test_each_stage_removes_its_own_kind_and_keeps_the_rest(spark, tmp_path):
     assert tuples(tokenize(spark, docs, data_dir), "doc_id", "token_ids") == expected
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_itself(spark, tmp_path, name, stage):
+    sound = [(None, text(1)), (20, " ".join(prose(2, 60_000))), (20, text(3)), (20, text(3))]
+    rows = [*enumerate(ODD_TEXTS), *sound]
+    expected = {"quality_rules": sound, "jaccard_join": rows[:-1]}.get(name, rows)
+    data_dir = write_tables(tmp_path, rows)
+    result = stage(spark, read_corpus_table(spark, data_dir, "documents"), data_dir).collect()
+    assert in_order(row[:1] for row in result) == in_order(row[:1] for row in expected)
+
+
 def test_an_empty_table_goes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).collect() == []

@@ -37,7 +37,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = Fals
 
     The file must hold a byte-level BPE, with or without a suffix for word ends. Texts are encoded
     whole, in time linear in their length; a null or empty one has no ids. Special tokens that a
-    text spells out get their ids. `with_decoded` adds `decoded`, as `decode_ids` would.
+    text spells out get their ids. `with_decoded` adds `decoded`, as `decode_ids` would. Rows are
+    encoded alone, so null, equal and repeated ids make no difference.
+    Other columns pass through unless a result has their name, and an empty table gives no rows.
     """
     definition = _checked_definition(tokenizer_file)
     fields = {"token_ids": "array<int>"} | ({"decoded": "string"} if with_decoded else {})

@@ -58,7 +58,8 @@ def mark_contaminated(
     `n_items` counts the items found in the document, those with the same words once, and
     `overlap_words` is the longest overlap, or 0. Each row is judged on its own whole text, whatever
     its id. Null and empty texts are clean, and null or empty items, like an empty benchmark,
-    contaminate nothing.
+    contaminate nothing. Repeated rows get the same result.
+    Other columns pass through unless a result has their name, and an empty table gives no rows.
     """
     found = _overlaps(docs, benchmark, overlap).groupBy("doc")
     found = found.agg(F.count("*").alias("items"), F.max("overlap_words").alias("longest"))

@@ -91,6 +91,7 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     and `n_removed` those that went, repeats within a document included. Lines without a word always
     stay, so null and empty texts are untouched. Lines of any length are compared whole. Repeated
     rows are one document and get the same result; see `document_key` for null and equal ids.
+    Other columns pass through unless a result has their name, and an empty table gives no rows.
     """
     lines = store(_distinct_lines(docs))
     groups = _similar_groups(_with_spelling(_with_a_candidate(lines, matching), docs), matching)

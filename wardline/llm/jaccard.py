@@ -89,7 +89,8 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     `component_id` is the least id that links reach, the row's own included, and `n_links` counts
     the other rows that it is linked with directly. Rows are compared by their text alone, so a
     repeated row links with its twin, and an equal id links nothing. Null ids are linked like others
-    but name no component; one that has only those is null. Other columns are ignored.
+    but name no component; one that has only those is null. Null and empty texts have no shingles
+    and no links, and long ones count whole. Other columns are ignored, and no rows give none.
     """
     return _grouped(docs, similarity).select("doc_id", "n_shingles", "component_id", "n_links")
 

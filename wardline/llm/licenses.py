@@ -37,8 +37,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     `n_base` counts the places of base templates, `first_word` and `last_word` are their least and
     greatest start (null without any), and `base_labels` their labels. `labels` has those of all
     templates; both are sorted and joined by commas. `score` is the best similarity, or 0. Null and
-    empty texts have no words and no labels. Rows are judged alone, whatever their ids, and other
-    columns are ignored.
+    empty texts have no words and no labels. Rows are judged alone, whatever their ids and even if
+    repeated. Other columns are ignored, and an empty table gives no rows.
     """
     table = _template_table(docs.sparkSession, templates)
     hits = _hits(docs, templates, table)

@@ -78,9 +78,11 @@ def judge_quality(
 ) -> DataFrame:
     """Add `kept`, `rejected_by` and the named counts of `Text` to every document.
 
-    Each row is judged alone and on its whole text; a null or empty text has no words and counts
-    of zero. `rejected_by` is the first rejecting rule of the cascade. Where several would reject,
-    it depends on measured times and may differ between runs; `kept` never does.
+    Each row is judged alone and on its whole text, however long, whatever its id and even if it is
+    repeated. A null or empty text has no words and counts of zero. `rejected_by` is the first
+    rejecting rule of the cascade. Where several would reject, it depends on measured times and may
+    differ between runs; `kept` never does.
+    Other columns pass through unless a result has their name, and an empty table gives no rows.
     """
     results = {name: f"verdict.{name}" for name in (*measures, "rejected_by")}
     judged = _judged(docs, rules, measures, sample_size)

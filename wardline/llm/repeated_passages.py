@@ -40,7 +40,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     the removed words with the white space after them and is otherwise unchanged. `n_words` counts
     the input's words, `n_removed` those that went, and `removed` lists their ranges as
     (`start`, `stop`). A repeat inside one document, or between rows of equal id, removes nothing.
-    A null id counts as the greatest. Null, empty and short texts are untouched.
+    A null id counts as the greatest. Null, empty and short texts are untouched, and long ones are
+    searched whole. Repeated rows get the same result.
+    Other columns pass through unless a result has their name, and an empty table gives no rows.
     """
     if window < 2:
         raise ValueError("a window has at least two words")

@@ -116,7 +116,9 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ())
 
     The host follows the first `://`, with A-Z lowered; the path runs up to `?` or `#`. A URL that
     is null or has no `://` has both empty, fits no rule, and is left to the model. Of the fitting
-    rules the longest decides, and of equally long ones the first. Rows are judged alone.
+    rules the longest decides, and of equally long ones the first. Rows are judged alone, repeated
+    ones alike, and on their whole URL.
+    Other columns pass through unless a result has their name, and an empty table gives no rows.
     """
     deciding = F.lit(None).cast("struct<name:string,verdict:string>")
     for rule in sorted(reversed(rules), key=lambda rule: len(rule.name)):
