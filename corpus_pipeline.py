@@ -1,8 +1,12 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last give rows with the columns of their input, whatever those are. An empty table
-goes through as one, and rows without text go in the first stage.
+All but the last give rows with the columns of their input, whatever those are called. Texts of any
+length are handled whole, and an empty table goes through as one.
+
+Null and empty texts go in the first stage; the others keep them, and they have no tokens. A null
+`doc_id` ranks after all others, and equal ids don't make equal documents. Repeated rows are treated
+alike, until near-duplicate removal keeps one of them. Nulls in other columns don't matter.
 """
 
 from pyspark.sql import DataFrame, SparkSession
