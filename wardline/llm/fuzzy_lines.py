@@ -145,8 +145,9 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _in_buckets(lines: DataFrame, matching: LineMatching, *more: str) -> DataFrame:
+    # With the key last no projection follows, and both sides of a self-join share one shuffle.
     key = F.explode(matching.keys()).alias("key")
-    return lines.select(key, "line", "simhash", "n_words", *more)
+    return lines.select("line", "simhash", "n_words", *more, key)
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
