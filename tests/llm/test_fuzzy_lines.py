@@ -18,7 +18,7 @@ from tests.llm.support import (
     prose,
     tuples,
 )
-from wardline.llm.fuzzy_lines import LineMatching, drop_repeated_lines
+from wardline.llm.fuzzy_lines import LineMatching, drop_repeated_lines, line_fingerprints
 
 
 def normalised(line):
@@ -82,6 +82,15 @@ def test_each_connected_group_keeps_its_first_line(spark, spark_without_broadcas
     assert tuples(result, "doc_id", "text") == list(brute_force(corpus(), matching))
 
 
+def test_fingerprints_are_plain_simhashes_for_lines_of_any_length(spark):
+    long = [" ".join(prose(1, words, vocabulary=10**9)) for words in (3500, 30_000)]
+    lines = ["Déjà vu, ÉTÉ.µ ß", "Page 12: «Ωmega»", *long]
+    docs = documents(spark, [(0, "\n".join(lines))] * 3, partitions=1)
+    found = set(tuples(line_fingerprints(docs), "line_no", "simhash"))
+    bits = [[bool(value >> bit & 1) for bit in range(64)] for _, value in sorted(found)]
+    assert bits == [simhash(normalised(line)) for line in lines]
+
+
 def test_odd_rows_by_hand(spark):
     long = prose(1, 200_000, vocabulary=10**6)
     cases = [

@@ -23,6 +23,9 @@ from wardline.session import session_settings
 
 # A word weighs its bytes, up to this many: short words are common, and no word may outvote a line.
 _MAX_WORD_WEIGHT = 8
+# The weights of a line up to this length stay under 2 ** 16, even if lower case makes it longer.
+_SHORT_LINE_BYTES = 40_000
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PIECE_WORDS = 256
 _PAIR = ("line", "n_words", "other_line", "other_n_words")
 
@@ -102,11 +105,24 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 
 def line_fingerprints(docs: DataFrame) -> DataFrame:
     """For each line with a word: `doc`, `line_no`, `n_words`, `line_hash` and `simhash`."""
-    lines = docs.select(document_key(), F.spark_partition_id().alias("origin"), "text").select(
-        "doc.*", "origin", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    long_texts = docs.where(F.octet_length("text") > _SHORT_LINE_BYTES)
+    is_short = F.octet_length("line") <= _SHORT_LINE_BYTES
+    short, long = _lines(docs).where(is_short), _lines(long_texts).where(~is_short)
+    return _fingerprints(short, lane_bits=16).union(_fingerprints(long, lane_bits=32))
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    # `row` keeps repeated rows apart. After the sort it is the same when a task runs again.
+    texts = docs.select(document_key(), "text").select("doc.*", "text")
+    texts = texts.sortWithinPartitions("id", "text_hash")
+    return texts.withColumn("row", F.monotonically_increasing_id()).select(
+        "id", "text_hash", "row", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    # Repeated rows vote together, which changes no sign; `origin` bounds how many do.
-    place = ["id", "text_hash", "origin", "line_no"]
+
+
+def _fingerprints(lines: DataFrame, lane_bits: int) -> DataFrame:
+    """Each sum holds the votes for several bits, side by side in lanes of `lane_bits`."""
+    place, lanes = ["id", "text_hash", "row", "line_no"], range(0, 64, lane_bits)
     features = (
         lines.select(*place, _normalised(F.col("line")).alias("words"))
         .selectExpr("*", "size(words) AS n_words", "xxhash64(words) AS line_hash")
@@ -114,13 +130,15 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
         .withColumn("hash", F.xxhash64("word"))
         .withColumn("weight", F.least(F.octet_length("word"), F.lit(_MAX_WORD_WEIGHT)).cast("long"))
     )
-    # Each sum holds the votes for two bits, one in either half.
-    votes = ", ".join(f"sum((shiftright(hash, {bit}) & {2**32 + 1}) * weight)" for bit in range(32))
-    won = f"IF(vote % {2**32} > half, 1, 0) | IF(shiftright(vote, 32) > half, {2**32}, 0)"
-    # The weights of a task's words fit a half, so the sums need no checks for overflow.
-    with session_settings(docs.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+    ones = sum(1 << lane for lane in lanes)
+    votes = (f"sum((shiftright(hash, {bit}) & {ones}) * weight)" for bit in range(lane_bits))
+    won = " | ".join(
+        f"IF(shiftright(vote, {lane}) & {2**lane_bits - 1} > half, {2**lane}, 0)" for lane in lanes
+    )
+    # The weights of a line's words fit a lane, so the sums need no checks for overflow.
+    with session_settings(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
         counted = features.groupBy(*place, "n_words", "line_hash").agg(
-            F.expr("sum(weight) DIV 2 AS half"), F.expr(f"array({votes}) AS votes")
+            F.expr("sum(weight) DIV 2 AS half"), F.expr(f"array({', '.join(votes)}) AS votes")
         )
     return counted.selectExpr(
         *("struct(id, text_hash) AS doc", "line_no", "n_words", "line_hash"),
@@ -129,9 +147,13 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def _normalised(line: Column) -> Column:
-    # Most lines have no digit, which one anchored run shows faster than a search would.
-    has_digits = ~line.rlike(r"^[^123456789]*+\z")
-    return plain_words(F.when(has_digits, F.regexp_replace(line, "[1-9]", "0")).otherwise(line))
+    # Most lines are Latin letters, spaces, commas and stops. They are cut without a search.
+    spaced = F.lower(line)
+    for mark in ",.":
+        spaced = F.replace(spaced, F.lit(mark), F.lit(" "))
+    is_simple = line.rlike(rf"^[ ,.{_LATIN_LETTERS}]*+\z")
+    in_general = plain_words(F.regexp_replace(line, "[1-9]", "0"))
+    return F.when(is_simple, F.array_remove(F.split(spaced, " "), "")).otherwise(in_general)
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
