@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, assert_passes_extra_columns, documents, prose, tuples
-from wardline.llm import pieces
+from wardline.llm import bpe
 from wardline.llm.bpe import BpeTokenizer, PrefixEncoder, decode_ids, encode_texts
 from wardline.llm.library_encoder import library_encoder
 from wardline.llm.pieces import read_tokenizer, tokenizer_path
@@ -75,8 +75,9 @@ def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts():
 
 
 def test_a_full_cache_makes_room_and_changes_nothing(monkeypatch):
-    monkeypatch.setattr(pieces, "_CACHED_PIECES", 50)
-    _, own, library = tokenizers(WORD_TOKENIZER)
+    definition, _, library = tokenizers(WORD_TOKENIZER)
+    monkeypatch.setattr(bpe, "_CACHED_PIECES", 50)
+    own = BpeTokenizer(definition)
     for text in (" ".join(prose(seed, 100, vocabulary=300)) for seed in range(10)):
         assert own.encode([text.encode()]).to_pylist() == library_ids(library, [text])
 

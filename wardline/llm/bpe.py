@@ -30,6 +30,7 @@ from wardline.llm.tasks import batch_function, utf8_texts
 # Added to the code point of a word's last character, which takes it out of the byte alphabet.
 _WORD_END_SHIFT = 0x400
 _CACHED_PAIRS = 2**17
+_CACHED_PIECES = 340_000
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) -> DataFrame:
@@ -144,7 +145,8 @@ class BpeTokenizer:
         self._special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
         longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._around_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-        self._pieces = PieceEncoder(self._encode_pieces, stops_at_word_ends(tokenizer))
+        cut = stops_at_word_ends(tokenizer)
+        self._pieces = PieceEncoder(self._encode_pieces, cut, _CACHED_PIECES)
 
         if tokenizer["decoder"]:
             as_byte = {character: byte for byte, character in enumerate(byte_alphabet())}

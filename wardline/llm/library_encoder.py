@@ -12,6 +12,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from wardline.llm.pieces import ID_TYPE, PieceEncoder, stops_at_word_ends
 
 _WORDS_PER_CALL = 256
+_CACHED_PIECES = 650_000
 
 
 @lru_cache(maxsize=1)
@@ -24,12 +25,12 @@ def library_encoder(definition: str) -> PieceEncoder:
     tokenizer.no_padding()
     cut = stops_at_word_ends(settings)
     if not (cut and _keeps_every_byte(settings)):
-        return PieceEncoder(lambda texts: [_ids(tokenizer, text).tobytes() for text in texts], cut)
+        return PieceEncoder(partial(_encode_singly, tokenizer), cut, _CACHED_PIECES)
 
     sizes = {token: len(text) for text, token in settings["model"]["vocab"].items()}
     sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
     token_bytes = np.array([sizes.get(token, 0) for token in range(max(sizes) + 1)])
-    return PieceEncoder(partial(_encode_together, tokenizer, token_bytes), cut)
+    return PieceEncoder(partial(_encode_together, tokenizer, token_bytes), cut, _CACHED_PIECES)
 
 
 def _keeps_every_byte(settings: dict) -> bool:
@@ -49,6 +50,10 @@ def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(encoding.ids, ID_TYPE)
 
 
+def _encode_singly(tokenizer: Tokenizer, pieces: list[str]) -> list[bytes]:
+    return [_ids(tokenizer, piece).tobytes() for piece in pieces]
+
+
 def _encode_together(
     tokenizer: Tokenizer, token_bytes: np.ndarray, pieces: list[str]
 ) -> list[bytes]:

@@ -15,7 +15,6 @@ import pyarrow as pa
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_PIECES = 650_000
 _CACHED_PIECE_BYTES = 48
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -60,15 +59,18 @@ def stops_at_word_ends(tokenizer: dict[str, Any]) -> bool:
 
 
 class PieceEncoder:
-    """Encodes batches of texts through `encode_pieces`, with a cache of bounded size.
+    """Encodes batches of texts through `encode_pieces`, with a cache of about `capacity` pieces.
 
     `encode_pieces` gives the ids of each piece as bytes of `ID_TYPE`. Without `cut`, every text
-    is one piece.
+    is one piece. A cached piece takes some 200 bytes, for as long as its worker lives.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], cut: bool) -> None:
+    def __init__(
+        self, encode_pieces: Callable[[list[str]], Iterable[bytes]], cut: bool, capacity: int
+    ) -> None:
         self._encode_pieces = encode_pieces
         self._cut = cut
+        self._capacity = capacity
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +97,7 @@ class PieceEncoder:
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
         encoded = list(map(self._cache.get, pieces))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._cache) + len(missing) > _CACHED_PIECES:
+        if len(self._cache) + len(missing) > self._capacity:
             # Frequent words tend to come first, so it is the latest entries that make room.
             for _ in range(len(self._cache) // 4):
                 self._cache.popitem()
