@@ -6,8 +6,14 @@ from pyspark.sql.types import DateType
 
 from wardline.functions.times import utc_date
 
-# More values are not listed. The scan then reads more, and the join still gives the same rows.
+# More values share ranges. The scan then reads more, and the join still gives the same rows.
 MAX_LISTED_VALUES = 256
+# More ranges cost more to compile and evaluate than they save.
+_MAX_RANGES = 32
+
+# Ever coarser ways to gather neighbours into a range. The last of each leaves few enough ranges.
+_DROPPED_DAY_BITS = (5, 8, 12, 27)
+_PREFIX_LENGTHS = (9, 6, 3, 0)
 
 _NO_TIME = "DATE'0001-01-01'"
 
@@ -20,21 +26,33 @@ def date_folder(time: Column | str) -> Column:
 def may_match(keys: DataFrame, column: str) -> Column:
     """A filter on `column` that passes at least the non-null values which it has in `keys`.
 
-    It names the values while they are few, and else their range.
+    It names the values while they are few, and else the ranges of neighbouring dates or of texts
+    that begin alike, as the addresses of a network do. A stray value thus widens no other range.
     """
     is_date = keys.schema[column].dataType == DateType()
     # Python's dates end at the year 9999, and those of wrong clocks don't.
-    value = (F.unix_date(column) if is_date else F.col(column)).alias("value")
-    values = keys.select(value).dropna().distinct()
+    value = F.unix_date(column) if is_date else F.col(column)
+    if is_date:
+        coarser = [F.shiftright(value, bits) for bits in _DROPPED_DAY_BITS]
+    else:
+        coarser = [F.substring(value, 1, length) for length in _PREFIX_LENGTHS]
 
     def constant(one: object) -> Column:
         return F.date_from_unix_date(F.lit(one)) if is_date else F.lit(one)
 
-    listed = values.limit(MAX_LISTED_VALUES + 1).collect()
-    if len(listed) > MAX_LISTED_VALUES:
-        ends = values.agg(F.min("value"), F.max("value")).first()
-        return F.col(column).between(*map(constant, ends))
-    return _any_of([F.col(column) == constant(one) for (one,) in listed])
+    def within(low: object, high: object) -> Column:
+        if low == high:
+            return F.col(column) == constant(low)
+        return F.col(column).between(constant(low), constant(high))
+
+    for group, most in [(value, MAX_LISTED_VALUES), *((one, _MAX_RANGES) for one in coarser)]:
+        ends = keys.where(value.isNotNull()).groupBy(group).agg(F.min(value), F.max(value))
+        ranges = ends.limit(most + 1).collect()
+        if len(ranges) <= most:
+            break
+    # The ranges let the scan skip pages. One look-up spares most other rows all their comparisons.
+    in_a_group = group.isin([name for name, _, _ in ranges])
+    return in_a_group & _any_of([within(low, high) for _, low, high in ranges])
 
 
 def _any_of(conditions: list[Column]) -> Column:
