@@ -1,7 +1,7 @@
 """Fuzzy line deduplication against a comparison of all pairs. All texts are made up."""
 
 import random
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import pytest
 import regex
@@ -25,30 +25,16 @@ def normalised(line):
     return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", regex.sub("[0-9]", "0", line).lower()))
 
 
-def simhash(words):
-    encoded = [word.encode() for word in set(words)]
-    features = [(xxh64_intdigest(word, seed=42), min(len(word), 8)) for word in encoded]
-    return [
-        sum(weight if hashed >> bit & 1 else -weight for hashed, weight in features) > 0
-        for bit in range(64)
-    ]
-
-
 def brute_force(rows, matching):
     first = {}
     for doc_id, text in sorted(rows):
         for line_no, line in enumerate(text.split("\n")):
             first.setdefault(normalised(line), (doc_id, line_no))
     first.pop((), None)
-    bits = {words: simhash(words) for words in first}
-    edges = [64 * block // matching.blocks for block in range(matching.blocks + 1)]
 
     def are_linked(one, other):
-        differ = [a != b for a, b in zip(bits[one], bits[other])]
-        clean_blocks = sum(not any(differ[low:high]) for low, high in pairwise(edges))
         allowed = (100 - matching.min_percent) * max(len(one), len(other))
-        is_close = clean_blocks >= matching.key_blocks and sum(differ) <= matching.max_bits
-        return is_close and 100 * edit_distance(one, other) <= allowed
+        return 100 * edit_distance(one, other) <= allowed
 
     groups = groups_of(first, (pair for pair in combinations(first, 2) if are_linked(*pair)))
     kept = {min(map(first.get, group)) for group in groups.values()}
@@ -75,20 +61,39 @@ def corpus():
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(90, 8, 1, 14)])
+@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(90), LineMatching(50)])
 def test_each_connected_group_keeps_its_first_line(spark, spark_without_broadcasts, matching):
     session = spark if matching == LineMatching() else spark_without_broadcasts
     result = drop_repeated_lines(documents(session, corpus()), matching)
     assert tuples(result, "doc_id", "text") == list(brute_force(corpus(), matching))
 
 
-def test_fingerprints_are_plain_simhashes_for_lines_of_any_length(spark):
+def test_every_copy_at_the_limit_goes_and_none_beyond_it(spark):
+    texts, expected = [], []
+    for length in (*range(4, 42), 100, 700):
+        for kind in ("replace", "delete", "insert"):
+            for excess in (0, 1):
+                words = prose(len(texts), length, vocabulary=10**9)
+                # Evenly spread edits leave the fewest runs of words whole.
+                copy, edits = list(words), length // (4 if kind == "insert" else 5) + excess
+                for edit in range(edits, 0, -1):
+                    at = edit * length // (edits + 1)
+                    copy[at : at + (kind != "insert")] = [] if kind == "delete" else ["different"]
+                texts.append(f"{' '.join(words)}\n{' '.join(copy)}")
+                expected.append(1 - excess)
+    result = drop_repeated_lines(documents(spark, texts))
+    assert tuples(result, "doc_id", "n_removed") == list(enumerate(expected))
+
+
+def test_fingerprints_cover_all_words_of_lines_of_any_length(spark):
     long = [" ".join(prose(1, words, vocabulary=10**9)) for words in (3500, 30_000)]
     lines = ["Déjà vu, ÉTÉ.µ ß", "Page 12: «Ωmega»", *long]
     docs = documents(spark, [(0, "\n".join(lines))] * 3, partitions=1)
-    found = set(tuples(line_fingerprints(docs), "line_no", "simhash"))
-    bits = [[bool(value >> bit & 1) for bit in range(64)] for _, value in sorted(found)]
-    assert bits == [simhash(normalised(line)) for line in lines]
+    found = set(tuples(line_fingerprints(docs), "line_no", "plain", "line_hash"))
+    plain = [" ".join(normalised(line)) for line in lines]
+    assert [(text, hashed % 2**64) for _, text, hashed in sorted(found)] == [
+        (text, xxh64_intdigest(text.encode(), seed=42)) for text in plain
+    ]
 
 
 def test_odd_rows_by_hand(spark):

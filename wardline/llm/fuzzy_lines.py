@@ -1,30 +1,30 @@
 """Removal of lines that occur, exactly or nearly, elsewhere in the corpus.
 
-A line is normalised to its words: lower case, digits as 0, no punctuation. Each distinct line gets
-a 64-bit SimHash, which is cut into blocks; lines that agree in enough whole blocks are candidates
-(Manku, Jain and Das Sarma, 2007). Candidates are linked if their edit similarity in words is high
-enough, and each connected group keeps its first occurrence.
-
-Only built-in functions are used. Fingerprints travel in place of text, which is fetched again for
-the few lines that have a candidate.
+A line is normalised to its words: lower case, digits as 0, no punctuation. Distinct lines are
+linked if their edit similarity in words is high enough, and each connected group keeps its first
+occurrence.
+
+No link is missed. An edit spoils only the few runs of words that cover it, so with all runs in one
+order, similar lines share one of their first runs (the prefix filter of Chaudhuri, Ganti and
+Kaushik, 2006). Lines that do are compared, unless their lengths or the bitmaps of their words prove
+them too far apart. Only built-in functions are used.
 """
 
 from dataclasses import dataclass
-from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.corpus import document_key, packed, store, store_and_count, unpacked
 from wardline.llm.words import WORD_CHARACTER, plain_words, word_string
 from wardline.operators.graphs import connected_components
 from wardline.operators.skew import Lookup
-from wardline.session import session_settings
 
-# A word weighs its bytes, up to this many: short words are common, and no word may outvote a line.
+# Longer runs meet less often by chance, but a line needs more of them as keys.
+_RUN_WORDS = 3
+# A word weighs its bytes, up to this many. Short words are common, so heavy runs make better keys.
 _MAX_WORD_WEIGHT = 8
-# The weights of a line up to this length stay under 2 ** 16, even if lower case makes it longer.
-_SHORT_LINE_BYTES = 40_000
+_BITMAP = tuple(f"bits_{part}" for part in range(8))
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PIECE_WORDS = 256
 _PAIR = ("line", "n_words", "other_line", "other_n_words")
@@ -32,39 +32,49 @@ _PAIR = ("line", "n_words", "other_line", "other_n_words")
 
 @dataclass(frozen=True)
 class LineMatching:
-    """When two lines are linked.
-
-    Their fingerprints must agree in `key_blocks` of `blocks` blocks and differ in `max_bits` bits
-    at most. By the pigeonhole principle every pair within `blocks - key_blocks` bits is found;
-    pairs further apart are found with falling probability. Then 1 - (word edits / words of the
-    longer line) must reach `min_percent`.
-
-    Unrelated lines share a key once in 2 ** (64 * key_blocks / blocks) pairs, and are told apart by
-    one bit count. The default suits up to ten billion distinct lines; beyond, take 3 of 6 blocks.
-    """
+    """Two lines are linked if 1 - (word edits / words of the longer) reaches `min_percent`."""
 
     min_percent: int = 80
-    blocks: int = 5
-    key_blocks: int = 2
-    max_bits: int = 9
+
+    def __post_init__(self) -> None:
+        if not 0 < self.min_percent <= 100:
+            raise ValueError("min_percent must be above 0 and at most 100")
 
     def keys(self) -> Column:
-        """The bucket keys of `simhash`, one for each choice of blocks."""
-        edges = [64 * block // self.blocks for block in range(self.blocks + 1)]
-        keys = []
-        for number, chosen in enumerate(combinations(pairwise(edges), self.key_blocks)):
-            key = f"{number}L"
-            for low, high in chosen:
-                block = f"shiftright(simhash, {low}) & {2 ** (high - low) - 1}"
-                key = f"shiftleft({key}, {high - low}) | ({block})"
-            keys.append(F.expr(key))
-        return F.array(*keys)
+        """The bucket keys of `words`. Any two similar lines have one in common.
+
+        Runs may reach over the ends of a line, and are short enough for one to outlast the allowed
+        edits. A key is a run's hash under its weight, and a line takes one more than it can lose.
+        """
+        slack = 100 - self.min_percent
+        length = min(_RUN_WORDS, 100 // max(slack, 1))
+        weight = f"bigint(least(octet_length(word), {_MAX_WORD_WEIGHT}))"
+        code = f"shiftleft({weight}, 58) | shiftrightunsigned(xxhash64(word), 8)"
+        edge = f"array_repeat(0L, {length - 1})"
+        codes = f"concat({edge}, transform(words, word -> {code}), {edge})"
+        run = [f"codes[at + {step}]" for step in range(length)]
+        hashed = f"shiftrightunsigned(xxhash64({', '.join(run)}), 6)"
+        key = f"(({' + '.join(run)}) & {-(2**58)}) | {hashed}"
+        runs = f"transform(sequence(0, size(codes) - {length}), at -> {key})"
+        ranked = f"reverse(sort_array(transform(array({codes}), codes -> {runs})[0]))"
+        can_lose = f"int(bigint(n_words) * {length * slack} DIV 100)"
+        return F.expr(f"array_distinct(slice({ranked}, 1, {can_lose} + 1))")
+
+    def lengths_fit(self, one: str = "", other: str = "other_") -> Column:
+        """Whether the lengths allow a link; the columns have the given prefixes."""
+        return F.expr(f"abs({one}n_words - {other}n_words)") <= self._edits(one, other)
 
     def are_candidates(self, one: str = "", other: str = "other_") -> Column:
-        """Whether fingerprints and lengths allow a link; the columns have the given prefixes."""
-        bits = F.expr(f"bit_count({one}simhash ^ {other}simhash)")
-        length_gap = F.expr(f"abs({one}n_words - {other}n_words)")
-        return (bits <= self.max_bits) & (length_gap <= self._edits(one, other))
+        """Whether lengths and bitmaps allow a link; the columns have the given prefixes.
+
+        A bit that only one line sets stands for a word of it that can't be matched.
+        """
+        needed = F.greatest(f"{one}n_words", f"{other}n_words") - self._edits(one, other)
+        possible = self.lengths_fit(one, other)
+        for this, that in ((one, other), (other, one)):
+            unmatched = " + ".join(f"bit_count({this}{part} & ~{that}{part})" for part in _BITMAP)
+            possible &= F.expr(f"{this}n_words - ({unmatched})") >= needed
+        return possible
 
     def are_similar(self) -> Column:
         """Whether few enough edits turn `spelling` into `other_spelling`.
@@ -97,52 +107,21 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     Other columns pass through unless a result has their name, and an empty table gives no rows.
     """
     lines = store(_distinct_lines(docs))
-    groups = _similar_groups(_with_spelling(_with_a_candidate(lines, matching), docs), matching)
+    groups = _similar_groups(lines, _bucket_members(lines, matching), matching)
     kept = lines.join(_superseded(lines, groups), "line", "left_anti")
     places = kept.groupBy("first.doc").agg(F.collect_list("first.line_no").alias("kept"))
     return _rewritten(docs, store(places))
 
 
 def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """For each line with a word: `doc`, `line_no`, `n_words`, `line_hash` and `simhash`."""
-    long_texts = docs.where(F.octet_length("text") > _SHORT_LINE_BYTES)
-    is_short = F.octet_length("line") <= _SHORT_LINE_BYTES
-    short, long = _lines(docs).where(is_short), _lines(long_texts).where(~is_short)
-    return _fingerprints(short, lane_bits=16).union(_fingerprints(long, lane_bits=32))
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    # `row` keeps repeated rows apart. After the sort it is the same when a task runs again.
-    texts = docs.select(document_key(), "text").select("doc.*", "text")
-    texts = texts.sortWithinPartitions("id", "text_hash")
-    return texts.withColumn("row", F.monotonically_increasing_id()).select(
-        "id", "text_hash", "row", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-
-
-def _fingerprints(lines: DataFrame, lane_bits: int) -> DataFrame:
-    """Each sum holds the votes for several bits, side by side in lanes of `lane_bits`."""
-    place, lanes = ["id", "text_hash", "row", "line_no"], range(0, 64, lane_bits)
-    features = (
-        lines.select(*place, _normalised(F.col("line")).alias("words"))
-        .selectExpr("*", "size(words) AS n_words", "xxhash64(words) AS line_hash")
-        .selectExpr("*", "explode(array_distinct(words)) AS word")
-        .withColumn("hash", F.xxhash64("word"))
-        .withColumn("weight", F.least(F.octet_length("word"), F.lit(_MAX_WORD_WEIGHT)).cast("long"))
-    )
-    ones = sum(1 << lane for lane in lanes)
-    votes = (f"sum((shiftright(hash, {bit}) & {ones}) * weight)" for bit in range(lane_bits))
-    won = " | ".join(
-        f"IF(shiftright(vote, {lane}) & {2**lane_bits - 1} > half, {2**lane}, 0)" for lane in lanes
-    )
-    # The weights of a line's words fit a lane, so the sums need no checks for overflow.
-    with session_settings(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        counted = features.groupBy(*place, "n_words", "line_hash").agg(
-            F.expr("sum(weight) DIV 2 AS half"), F.expr(f"array({', '.join(votes)}) AS votes")
-        )
-    return counted.selectExpr(
-        *("struct(id, text_hash) AS doc", "line_no", "n_words", "line_hash"),
-        f"aggregate(reverse(votes), 0L, (bits, vote) -> shiftleft(bits, 1) | {won}) AS simhash",
+    """For each line with a word: `doc`, `line_no`, `n_words`, its `plain` text and `line_hash`."""
+    texts = docs.select(document_key(), "text")
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return (
+        lines.where(F.col("line").rlike(WORD_CHARACTER))
+        .select("doc", "line_no", _normalised(F.col("line")).alias("words"))
+        .selectExpr("doc", "line_no", "size(words) AS n_words", "concat_ws(' ', words) AS plain")
+        .withColumn("line_hash", F.xxhash64("plain"))
     )
 
 
@@ -160,56 +139,63 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each normalised line once, under a number `line`, with its `first` occurrence."""
     return (
         line_fingerprints(docs)
-        .groupBy("line_hash", "simhash", "n_words")
+        .groupBy("line_hash", "n_words", "plain")
         .agg(F.min(F.struct("doc", "line_no")).alias("first"))
-        .select(F.monotonically_increasing_id().alias("line"), "simhash", "n_words", "first")
+        .select(F.monotonically_increasing_id().alias("line"), "n_words", "plain", "first")
     )
 
 
-def _in_buckets(lines: DataFrame, matching: LineMatching, *more: str) -> DataFrame:
-    # With the key last no projection follows, and both sides of a self-join share one shuffle.
-    key = F.explode(matching.keys()).alias("key")
-    return lines.select("line", "simhash", "n_words", *more, key)
+def _with_words(lines: DataFrame) -> DataFrame:
+    return lines.select("line", "n_words", F.split("plain", " ").alias("words"))
+
+
+def _bitmaps(lines: DataFrame) -> DataFrame:
+    """For each `line`, a bitmap in which each of its `words` sets one bit."""
+    bits = lines.selectExpr("line", "explode(words) AS word").selectExpr(
+        "line", f"int(pmod(xxhash64(word), {64 * len(_BITMAP)})) AS bit"
+    )
+    parts = (
+        f"bit_or(shiftleft(bigint(shiftright(bit, 6) = {number}), bit & 63)) AS {part}"
+        for number, part in enumerate(_BITMAP)
+    )
+    return bits.groupBy("line").agg(*map(F.expr, parts))
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[name if name == "key" else f"other_{name}" for name in rows.columns])
 
 
-def _with_a_candidate(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The lines that have any candidate. The semi-join stops at the first, so it makes no pairs."""
-    members = _in_buckets(lines.where(matching.may_have_links()), matching)
-    close = F.expr("a.key = b.key AND a.line != b.line") & matching.are_candidates("a.", "b.")
-    found = members.alias("a").join(members.alias("b"), close, "left_semi")
-    return store(lines.join(found.select("line").distinct(), "line"))
+def _with_a_partner(members: DataFrame, fits: Column) -> DataFrame:
+    """The members that another of their bucket fits. The semi-join stops at the first such one."""
+    close = F.expr("a.key = b.key AND a.line != b.line") & fits
+    # Spark's size estimate ignores that a line has many keys, and would broadcast them all.
+    return store(members.alias("a").join(members.alias("b").hint("merge"), close, "left_semi"))
 
 
-def _with_spelling(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each line's words, read from its first occurrence."""
-    wanted = lines.groupBy("first.doc").agg(
-        F.collect_list(F.struct("first.line_no", "line", "simhash", "n_words")).alias("wanted")
-    )
-    return store(
-        docs.select(document_key(), "text")
-        .join(store(wanted), "doc")
-        .select(F.split("text", "\n").alias("texts"), "wanted")
-        .select("texts", F.inline("wanted"))
-        .withColumn("text", F.col("texts")[F.col("line_no")])
-        .select("line", "simhash", "n_words", "text")
-        .distinct()
-        .withColumn("spelling", word_string(_normalised(F.col("text"))))
-        .drop("text")
-    )
+def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each `line` under every `key` where it has a candidate, with its `previous` such key.
+
+    Most keys belong to one line alone, and are dropped before the bitmaps are added.
+    """
+    lines = _with_words(lines.where(matching.may_have_links()))
+    # With the key last no projection follows, and both sides of a self-join share one shuffle.
+    members = lines.select("line", "n_words", F.explode(matching.keys()).alias("key"))
+    members = _with_a_partner(members, matching.lengths_fit("a.", "b."))
+    members = members.join(store(_bitmaps(lines)), "line")
+    members = _with_a_partner(members, matching.are_candidates("a.", "b."))
+    previous = F.lag("key").over(Window.partitionBy("line").orderBy(F.desc("key")))
+    return store(members.withColumn("previous", previous))
 
 
-def _similar_groups(lines: DataFrame, matching: LineMatching) -> DataFrame:
+def _similar_groups(lines: DataFrame, members: DataFrame, matching: LineMatching) -> DataFrame:
     """Each linked `line` with its connected `group`, without trying all pairs of a bucket.
 
     First every line is tried against one pivot per bucket, which connects nearly all of a crowd of
     near copies. A pair inside one group could add nothing, so trying the pairs that still lie in
     different groups then makes the result exact.
     """
-    spellings = lines.select("line", "spelling")
+    lines = _with_words(lines.join(store(members.select("line").distinct()), "line"))
+    spellings = store(lines.select("line", word_string("words").alias("spelling")))
 
     def links(candidates: DataFrame, node: str) -> tuple[DataFrame, int]:
         ends = dict.fromkeys([node, f"other_{node}", *_PAIR])
@@ -221,14 +207,14 @@ def _similar_groups(lines: DataFrame, matching: LineMatching) -> DataFrame:
             )
         )
 
-    edges, _ = links(_pairs_with_pivots(_in_buckets(lines, matching)), "line")
-    lines = _regrouped(lines.drop("spelling").withColumn("group", F.col("line")), edges)
-    edges, count = links(_pairs_across_groups(_in_buckets(lines, matching, "group")), "group")
+    edges, _ = links(_pairs_with_pivots(members), "line")
+    lines = _regrouped(spellings.selectExpr("line", "line AS group"), edges)
+    edges, count = links(_pairs_across_groups(members.join(lines, "line")), "group")
     return (_regrouped(lines, edges) if count else lines).select("line", "group")
 
 
 def _pairs_with_pivots(members: DataFrame) -> DataFrame:
-    of_least = [F.min_by(name, "line").alias(name) for name in ("line", "simhash", "n_words")]
+    of_least = [F.min_by(name, "line").alias(name) for name in ("line", "n_words", *_BITMAP)]
     pivots = members.groupBy("key").agg(*of_least, F.count("*").alias("size")).where("size > 1")
     return members.join(store(_as_other(pivots.drop("size"))), "key").where("line != other_line")
 
@@ -244,6 +230,8 @@ def _pairs_across_groups(members: DataFrame) -> DataFrame:
     )
     members = store(members.join(store(mixed.drop("groups")), "key"))
     pairs = members.where("group != main").join(_as_other(members), "key")
+    # Lines with the same previous key have already met under that one.
+    pairs = pairs.where("(previous = other_previous) IS NOT TRUE")
     return pairs.where("other_group = main OR other_group < group")
 
 
