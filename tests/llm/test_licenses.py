@@ -45,6 +45,36 @@ def test_neighbouring_diagonals_merge_and_spans_are_scored_by_their_edits(spark)
     ]
 
 
+def test_an_edit_near_either_end_costs_one_edit(spark):
+    notice = next(template for template in TEMPLATES if template.label == "zlib").words()
+
+    def replaced(*places):
+        return ["other" if place in places else word for place, word in enumerate(notice)]
+
+    # The changes to the notice are made up for the test.
+    copies = [
+        *(replaced(place) for place in (0, 1, 2, 25, 26, 27)),
+        replaced(2, 25),
+        [*notice[:2], "other", *notice[2:26], "other", *notice[26:]],
+        [*notice[:2], *notice[3:25], *notice[26:]],
+    ]
+    cases = [(words, margin) for words in copies for margin in ([], prose(2, 7))]
+    texts = [" ".join([*margin, *words, *margin]) for words, margin in cases]
+    too_far = " ".join(replaced(0, 1, 2, 25, 26, 27))
+    scanned = scan_licenses(documents(spark, [*texts, too_far]))
+    assert tuples(scanned.where("labels != ''"), "doc_id", "labels", "score") == [
+        (doc_id, "zlib", pytest.approx(1 - edit_distance(words, notice) / 28))
+        for doc_id, (words, _) in enumerate(cases)
+    ]
+
+
+def test_the_words_of_a_long_gap_between_hits_are_compared(spark):
+    words = ["other" if place in range(10, 38, 3) else word for place, word in enumerate(NOTICE)]
+    templates = [Template("own", " ".join(NOTICE), 80)]
+    spans = license_spans(documents(spark, [" ".join(words)]), templates)
+    assert tuples(spans, "first_word", "span_words", "score") == [(0, 50, pytest.approx(0.8))]
+
+
 def test_odd_rows_are_each_scanned_alone(spark):
     long = " ".join([*prose(1, 100_000), *["cc by"] * 3000])
     rows = [*[(20, "cc by")] * 2, (20, "none"), (None, "a cc by"), (21, long), *ODD_TEXTS]

@@ -3,11 +3,11 @@
 The hash of every run of three words in every document is joined to the positions of that run in
 the templates. A hit votes for its diagonal, the document position less the template position.
 A copy of a template fills one diagonal, and each inserted or lost word moves it to the next, so
-neighbouring diagonals are merged into bands. The span of a band with enough votes is then compared
-with its template word by word.
+neighbouring diagonals are merged into bands. A band with enough votes is extended to both ends of
+its template, and that span is compared with the template word by word.
 
-Documents are scanned once and never shuffled: a hit takes along the few words that follow it, and
-spans are put together from those.
+The scan passes on only the places of hits. Words are read again for the documents that have such a
+band, so texts are shuffled only if the bands are too many to broadcast.
 """
 
 from collections.abc import Sequence
@@ -25,8 +25,6 @@ GRAM_WORDS = 3
 # The templates are broadcast, so they may have this many words in all.
 MAX_TEMPLATE_WORDS = 1_000_000
 
-# The words that a hit takes along. Those of a longer gap between two hits count as wrong.
-_CONTEXT_WORDS = 16
 # Diagonals further apart than this are different bands, however long the template.
 _MAX_SHIFT = 12
 
@@ -43,7 +41,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     table = _template_table(docs.sparkSession, templates)
     hits = _hits(docs, templates, table)
     base_start = F.when(F.col("base"), F.col("first_word").cast("long"))
-    found = _verified_spans(hits, table).groupBy("doc").agg(
+    found = _verified_spans(docs, hits, table).groupBy("doc").agg(
         F.count(base_start).alias("n_base"),
         F.min(base_start).alias("first_word"),
         F.max(base_start).alias("last_word"),
@@ -59,7 +57,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """Each match of a distinct row: `doc_id`, `label`, `first_word`, `span_words` and `score`."""
     table = _template_table(docs.sparkSession, templates)
-    spans = _verified_spans(_hits(docs, templates, table), table)
+    spans = _verified_spans(docs, _hits(docs, templates, table), table)
     return spans.select("doc_id", "label", "first_word", "span_words", "score")
 
 
@@ -83,6 +81,11 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
+def _text_words() -> Column:
+    text = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+
+
 def _run_hash(length: int) -> str:
     """The hash of `length` of the `words` from `place`; past their ends it matches no template."""
     return f"xxhash64({length}, {', '.join(f'get(words, place + {n})' for n in range(length))})"
@@ -95,10 +98,8 @@ def _hits(docs: DataFrame, templates: Sequence[Template], table: DataFrame) -> D
     runs = table.selectExpr("*", "explode(sequence(0, int(size(words) - gram))) AS place")
     runs = runs.selectExpr(f"CASE gram {by_length} END AS run", "template", "place AS offset")
 
-    text = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
-    words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
     return store(
-        docs.select(document_key(), "doc_id", words.alias("words"))
+        docs.select(document_key(), "doc_id", _text_words().alias("words"))
         .selectExpr("*", "explode(sequence(-1, size(words) - 1)) AS place")
         .selectExpr("*", f"posexplode(array({', '.join(map(_run_hash, lengths))})) AS (kind, run)")
         .join(F.broadcast(runs), "run", "left")
@@ -106,16 +107,16 @@ def _hits(docs: DataFrame, templates: Sequence[Template], table: DataFrame) -> D
         .selectExpr(
             *("doc", "doc_id", "bigint(size(words)) AS n_words", "template", "place"),
             "place - offset AS diagonal",
-            f"IF(place >= 0, slice(words, place + 1, {_CONTEXT_WORDS}), NULL) AS context",
         )
     )
 
 
-def _verified_spans(hits: DataFrame, table: DataFrame) -> DataFrame:
+def _bands(hits: DataFrame, table: DataFrame) -> DataFrame:
+    """Each document's `bands` with enough votes, by their outermost hits and diagonals."""
     diagonals = (
         hits.join(F.broadcast(table.select("template", "edits")), "template")
         .groupBy("doc", "doc_id", "template", "edits", "diagonal")
-        .agg(F.collect_set(F.struct("place", "context")).alias("votes"))
+        .agg(F.collect_set(F.struct("place", "diagonal")).alias("votes"))
     )
     in_order = Window.partitionBy("doc", "template").orderBy("diagonal")
     step = F.col("diagonal") - F.lag("diagonal").over(in_order)
@@ -127,18 +128,57 @@ def _verified_spans(hits: DataFrame, table: DataFrame) -> DataFrame:
         .join(F.broadcast(table), "template")
         .where("size(votes) >= min_votes")
     )
-    # Each hit gives the words up to the next one, and the last its own run.
-    reach = "int(coalesce(get(votes, at + 1).place - hit.place, gram))"
-    span = f"""flatten(transform(votes, (hit, at) ->
-        slice(concat(hit.context, array_repeat('', {reach} - size(hit.context))), 1, {reach})))"""
-    hashed_edits = F.levenshtein(word_string("span"), word_string("words"))
-    distance = F.when(F.expr("span = words"), 0).otherwise(F.greatest(hashed_edits, F.lit(1)))
+    band = """struct(template, votes[0] AS head, element_at(votes, -1) AS tail,
+        array_min(votes.diagonal) AS low, array_max(votes.diagonal) AS high)"""
+    return store(bands.groupBy("doc").agg(F.collect_set(F.expr(band)).alias("bands")))
+
+
+def _surroundings(docs: DataFrame, bands: DataFrame, table: DataFrame) -> DataFrame:
+    """Each band with all words `around` it that a match could cover; they begin at `origin`."""
+    reach = "int(high + size(words) + edits - origin)"
+    return store(
+        docs.select(document_key(), "doc_id", "text")
+        .join(bands, "doc")
+        .select("doc", "doc_id", _text_words().alias("all_words"), "bands")
+        .select("doc", "doc_id", "all_words", F.inline("bands"))
+        .join(F.broadcast(table), "template")
+        .withColumn("origin", F.expr("int(greatest(0, low - edits))"))
+        .withColumn("around", F.expr(f"slice(all_words, origin + 1, {reach})"))
+        .select("doc", "doc_id", "template", "head", "tail", "low", "high", "origin", "around")
+        .distinct()
+    )
+
+
+def _distance(start: str, stop: str) -> str:
+    """The edits between the template and the words from `start` to just before `stop`."""
+    return f"levenshtein(substr(spelling, {start} - origin + 1, {stop} - {start}), wanted)"
+
+
+def _verified_spans(docs: DataFrame, hits: DataFrame, table: DataFrame) -> DataFrame:
+    # The outer hits' diagonals tell where the template ends, but for words inserted or lost beyond
+    # those hits. So the places nearby are tried too; of equally good spans the shortest is taken.
+    starts = """sequence(
+        int(greatest(0, head.diagonal - least(edits, head.place - head.diagonal))),
+        int(greatest(head.place, high)))"""
+    rest = "tail.diagonal + size(words) - tail.place - gram"
+    stops = f"""sequence(
+        int(least(tail.place + gram, low + size(words))),
+        int(least(origin + size(around), tail.diagonal + size(words) + least(edits, {rest}))))"""
+    by_start = f"transform({starts}, at -> array({_distance('at', 'int(tail.place + gram)')}, -at))"
+    by_stop = f"transform({stops}, at -> array({_distance('first_word', 'at')}, at))"
+    span = "slice(around, first_word - origin + 1, greatest(0, best[1] - first_word))"
     return (
-        bands.withColumn("span", F.expr(span))
-        .withColumn("distance", distance)
+        _surroundings(docs, _bands(hits, table), table)
+        .join(F.broadcast(table.withColumn("wanted", word_string("words"))), "template")
+        .withColumn("spelling", word_string("around"))
+        .withColumn("first_word", F.expr(f"-array_min({by_start})[1]"))
+        # Exploding keeps the optimizer from copying the search into the filter.
+        .withColumn("best", F.explode(F.expr(f"array(array_min({by_stop}))")))
+        .withColumn("span", F.expr(span))
+        .withColumn("distance", F.expr("IF(span = words, 0, greatest(best[0], 1))"))
         .where("distance <= edits")
         .selectExpr(
-            *("doc", "doc_id", "label", "base", "votes[0].place AS first_word"),
+            *("doc", "doc_id", "label", "base", "first_word"),
             "size(span) AS span_words",
             "1 - distance / size(words) AS score",
         )
