@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, in_order, prose, tuples
+from tests.llm.support import ODD_TEXTS, edited, in_order, prose, tuples
 from wardline.llm.corpus import read_corpus_table, store
 from wardline.llm.pieces import tokenizer_path
 from wardline.llm.queries import WORD_TOKENIZER
@@ -59,6 +59,14 @@ def test_each_stage_removes_its_own_kind_and_keeps_the_rest(spark, tmp_path):
     assert tuples(tokenize(spark, docs, data_dir), "doc_id", "token_ids") == expected
 
 
+def test_a_copy_with_a_word_replaced_in_several_lines_does_not_reach_the_output(spark, tmp_path):
+    lines = [prose(length, length) for length in range(10, 31)]
+    copy = [edited(words, n, 1) if n % 2 else words for n, words in enumerate(lines)]
+    texts = ["\n".join(map(" ".join, version)) for version in (lines, copy)]
+    result = corpus_pipeline.run(spark, write_tables(tmp_path, list(enumerate(texts))))
+    assert tuples(result, "doc_id") == [(0,)]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_itself(spark, tmp_path, name, stage):
     sound = [(None, text(1)), (20, " ".join(prose(2, 60_000))), (20, text(3)), (20, text(3))]
