@@ -18,6 +18,7 @@ from tests.llm.support import (
     prose,
     tuples,
 )
+from wardline import session
 from wardline.llm.fuzzy_lines import LineMatching, drop_repeated_lines, line_fingerprints
 
 
@@ -85,6 +86,37 @@ def test_every_copy_at_the_limit_goes_and_none_beyond_it(spark):
     assert tuples(result, "doc_id", "n_removed") == list(enumerate(expected))
 
 
+def test_lines_that_share_only_a_stock_phrase_are_not_compared(spark, monkeypatch):
+    materialize, compared = session.materialize, set()
+
+    def noting_bitmaps(*arguments):
+        stored = materialize(*arguments)
+        if "bits_0" in stored.columns:
+            compared.update(tuples(stored, "line"))
+        return stored
+
+    monkeypatch.setattr(session, "materialize", noting_bitmaps)
+    own = [prose(seed, 40, vocabulary=10**9) for seed in range(300)]
+    lines = [[*prose(1, 7), *(words if n % 3 else words[:8] * 9)] for n, words in enumerate(own)]
+    texts = map(" ".join, [*lines, edited(lines[1], 1, 9)])
+    result = drop_repeated_lines(documents(spark, texts))
+    assert tuples(result.where("n_removed > 0"), "doc_id") == [(300,)]
+    assert len(compared) == 2
+
+
+def test_lines_of_a_few_much_repeated_words_match_a_comparison_of_all_pairs(spark):
+    lines = [
+        [word for word in prose(seed, 2 + seed % 5, vocabulary=9) for _ in range(3 + seed % 7)]
+        for seed in range(70)
+    ]
+    copies = [edited(words, n, len(words) // 5 + (n % 4 == 0)) for n, words in enumerate(lines)]
+    shifted = [words[len(words) // 5 :] + ["other"] * (len(words) // 9) for words in lines[:20]]
+    ended = [words[: -(len(words) // 5)] + ["other"] * (len(words) // 5) for words in lines[20:50]]
+    rows = list(enumerate(map(" ".join, [*lines, *copies, *shifted, *ended])))
+    result = drop_repeated_lines(documents(spark, rows))
+    assert tuples(result, "doc_id", "text") == list(brute_force(rows, LineMatching()))
+
+
 def test_fingerprints_cover_all_words_of_lines_of_any_length(spark):
     long = [" ".join(prose(1, words, vocabulary=10**9)) for words in (3500, 30_000)]
     lines = ["Déjà vu, ÉTÉ.µ ß", "Page 12: «Ωmega»", *long]

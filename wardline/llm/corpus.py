@@ -7,6 +7,8 @@ from wardline.session import materialize_and_measure, session_settings
 from wardline.sources.tables import table_path
 
 _LAST_ID = 2**63 - 1
+# A screen has at most this many rows of 64 bits, whatever the size of the corpus.
+_SCREEN_ROWS = 2**18
 
 _STEP_SETTINGS = {
     # Split the partitions of a hot join key even where that costs one more shuffle.
@@ -63,5 +65,18 @@ def store_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["count"]
 
 
+def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All `rows` whose `key` is in `wanted`, and some others, found without a shuffle of `rows`.
+
+    The wanted keys are broadcast as a bitmap of bounded size. It goes before a join that needs few
+    of many large rows; the more keys are wanted, the more other rows get through to that join.
+    """
+    place = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_SCREEN_ROWS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    screen = wanted.groupBy(place.alias("_place")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (place == F.col("_place")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(screen), is_set, "left_semi")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

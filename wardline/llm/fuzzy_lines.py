@@ -6,25 +6,44 @@ occurrence.
 
 No link is missed. An edit spoils only the few runs of words that cover it, so with all runs in one
 order, similar lines share one of their first runs (the prefix filter of Chaudhuri, Ganti and
-Kaushik, 2006). Lines that do are compared, unless their lengths or the bitmaps of their words prove
-them too far apart. Only built-in functions are used.
+Kaushik, 2006). Runs are counted and the rarest come first, so a line whose first runs occur nowhere
+else is settled at once, and a stock phrase brings together only lines that hold little else. Lines
+that meet are compared, unless their lengths or the bitmaps of their words prove them too far apart.
+Only built-in functions are used.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.corpus import document_key, packed, store, store_and_count, unpacked
-from wardline.llm.words import WORD_CHARACTER, plain_words, word_string
+from wardline.llm.corpus import (
+    document_key,
+    packed,
+    screened,
+    shuffle_partitions,
+    store,
+    store_and_count,
+    unpacked,
+)
+from wardline.llm.words import WORD_CHARACTER, code_string, plain_words, word_codes
 from wardline.operators.graphs import connected_components
 from wardline.operators.skew import Lookup
 
-# Longer runs meet less often by chance, but a line needs more of them as keys.
-_RUN_WORDS = 3
-# A word weighs its bytes, up to this many. Short words are common, so heavy runs make better keys.
-_MAX_WORD_WEIGHT = 8
+# Longer runs meet less often by chance, but fewer of them outlast the edits.
+_RUN_WORDS = 4
+# Runs are counted in this many passes, so that only a share of them is on disk at a time.
+_PASSES = 2
+_RUNS_PER_TASK = 1_500_000
+# A run is frequent if so many lines of a sample have it. Such runs are not gathered in one task to
+# be counted. That only affects their order, and every order gives the same links.
+_SAMPLE_WORDS = 1_000_000
+_FREQUENT_LINES = 20
 _BITMAP = tuple(f"bits_{part}" for part in range(8))
+# A word that is more than one in so many of its line's words also sets its bit in a second bitmap.
+_HEAVY_ONE_IN = 16
+_HEAVY_BITMAP = tuple(f"heavy_{part}" for part in _BITMAP)
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PIECE_WORDS = 256
 _PAIR = ("line", "n_words", "other_line", "other_n_words")
@@ -40,25 +59,23 @@ class LineMatching:
         if not 0 < self.min_percent <= 100:
             raise ValueError("min_percent must be above 0 and at most 100")
 
-    def keys(self) -> Column:
-        """The bucket keys of `words`. Any two similar lines have one in common.
+    def runs(self, lines: DataFrame) -> DataFrame:
+        """Each `line` with the hash `key` of every run of its `codes`.
 
         Runs may reach over the ends of a line, and are short enough for one to outlast the allowed
-        edits. A key is a run's hash under its weight, and a line takes one more than it can lose.
+        edits.
         """
-        slack = 100 - self.min_percent
-        length = min(_RUN_WORDS, 100 // max(slack, 1))
-        weight = f"bigint(least(octet_length(word), {_MAX_WORD_WEIGHT}))"
-        code = f"shiftleft({weight}, 58) | shiftrightunsigned(xxhash64(word), 8)"
-        edge = f"array_repeat(0L, {length - 1})"
-        codes = f"concat({edge}, transform(words, word -> {code}), {edge})"
-        run = [f"codes[at + {step}]" for step in range(length)]
-        hashed = f"shiftrightunsigned(xxhash64({', '.join(run)}), 6)"
-        key = f"(({' + '.join(run)}) & {-(2**58)}) | {hashed}"
-        runs = f"transform(sequence(0, size(codes) - {length}), at -> {key})"
-        ranked = f"reverse(sort_array(transform(array({codes}), codes -> {runs})[0]))"
-        can_lose = f"int(bigint(n_words) * {length * slack} DIV 100)"
-        return F.expr(f"array_distinct(slice({ranked}, 1, {can_lose} + 1))")
+        length, overhang = self._run_shape()
+        starts = f"sequence({-overhang}, n_words - {length - overhang})"
+        run = ", ".join(f"coalesce(get(codes, at + {step}), -1)" for step in range(length))
+        places = lines.selectExpr("line", "codes", f"explode({starts}) AS at")
+        return places.selectExpr("line", f"xxhash64({run}) AS key")
+
+    def common_runs(self) -> Column:
+        """How many runs a line of `n_words` has at least in common with any similar line."""
+        length, overhang = self._run_shape()
+        can_lose = f"bigint(n_words) * {length * (100 - self.min_percent)} DIV 100"
+        return F.expr(f"n_words + {2 * overhang - length + 1} - {can_lose}")
 
     def lengths_fit(self, one: str = "", other: str = "other_") -> Column:
         """Whether the lengths allow a link; the columns have the given prefixes."""
@@ -67,12 +84,19 @@ class LineMatching:
     def are_candidates(self, one: str = "", other: str = "other_") -> Column:
         """Whether lengths and bitmaps allow a link; the columns have the given prefixes.
 
-        A bit that only one line sets stands for a word of it that can't be matched.
+        A bit that only one line sets stands for a word of it that can't be matched, and for many
+        if that word is heavy.
         """
+
+        def lone_bits(this: str, parts: tuple[str, ...], that: str) -> str:
+            pairs = zip(parts, _BITMAP)
+            return " + ".join(f"bit_count({this}{own} & ~{that}{part})" for own, part in pairs)
+
         needed = F.greatest(f"{one}n_words", f"{other}n_words") - self._edits(one, other)
         possible = self.lengths_fit(one, other)
         for this, that in ((one, other), (other, one)):
-            unmatched = " + ".join(f"bit_count({this}{part} & ~{that}{part})" for part in _BITMAP)
+            words, heavy = (lone_bits(this, parts, that) for parts in (_BITMAP, _HEAVY_BITMAP))
+            unmatched = f"{words} + ({heavy}) * ({this}n_words DIV {_HEAVY_ONE_IN})"
             possible &= F.expr(f"{this}n_words - ({unmatched})") >= needed
         return possible
 
@@ -92,6 +116,12 @@ class LineMatching:
         """Whether a line is long enough for one edit to be allowed."""
         return (F.col("n_words") + 1).cast("long") * (100 - self.min_percent) >= 100
 
+    def _run_shape(self) -> tuple[int, int]:
+        """The words of a run, and how many of them may lie beyond an end of the line."""
+        length = min(_RUN_WORDS, 100 // max(100 - self.min_percent, 1))
+        # Very many lines share a first or last word. Only short runs can't do without those.
+        return length, length - (2 if length > 2 else 1)
+
     def _edits(self, one: str = "", other: str = "other_") -> Column:
         longer = F.greatest(f"{one}n_words", f"{other}n_words").cast("long")
         return F.floor(longer * (100 - self.min_percent) / 100).cast("int")
@@ -107,21 +137,27 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     Other columns pass through unless a result has their name, and an empty table gives no rows.
     """
     lines = store(_distinct_lines(docs))
-    groups = _similar_groups(lines, _bucket_members(lines, matching), matching)
-    kept = lines.join(_superseded(lines, groups), "line", "left_anti")
-    places = kept.groupBy("first.doc").agg(F.collect_list("first.line_no").alias("kept"))
-    return _rewritten(docs, store(places))
+    shared = _shared_runs(lines.where(matching.may_have_links()), matching)
+    suspects = _suspects(lines, shared, matching)
+    superseded = _superseded(suspects, _similar_groups(suspects, shared, matching))
+    kept = lines.join(superseded, "line", "left_anti")
+    places = store(kept.groupBy("first.doc").agg(F.collect_list("first.line_no").alias("kept")))
+    return _rewritten(docs, places)
 
 
 def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """For each line with a word: `doc`, `line_no`, `n_words`, its `plain` text and `line_hash`."""
+    """For each line with a word: `doc`, `line_no`, `n_words`, its `plain` text and `line_hash`.
+
+    `codes` holds a short hash of each word.
+    """
     texts = docs.select(document_key(), "text")
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return (
         lines.where(F.col("line").rlike(WORD_CHARACTER))
         .select("doc", "line_no", _normalised(F.col("line")).alias("words"))
-        .selectExpr("doc", "line_no", "size(words) AS n_words", "concat_ws(' ', words) AS plain")
-        .withColumn("line_hash", F.xxhash64("plain"))
+        .selectExpr("*", "size(words) AS n_words", "concat_ws(' ', words) AS plain")
+        .withColumns({"line_hash": F.xxhash64("plain"), "codes": word_codes("words")})
+        .drop("words")
     )
 
 
@@ -139,63 +175,99 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each normalised line once, under a number `line`, with its `first` occurrence."""
     return (
         line_fingerprints(docs)
-        .groupBy("line_hash", "n_words", "plain")
+        .groupBy("line_hash", "n_words", "codes")
         .agg(F.min(F.struct("doc", "line_no")).alias("first"))
-        .select(F.monotonically_increasing_id().alias("line"), "n_words", "plain", "first")
+        .select(F.monotonically_increasing_id().alias("line"), "n_words", "codes", "first")
     )
 
 
-def _with_words(lines: DataFrame) -> DataFrame:
-    return lines.select("line", "n_words", F.split("plain", " ").alias("words"))
+def _frequent_runs(lines: DataFrame, n_words: int, matching: LineMatching) -> Lookup:
+    """For the `key` of each frequent run a `rank`: above any count, and rising with frequency."""
+    sample = lines.where(F.pmod(F.xxhash64("line"), F.lit(n_words // _SAMPLE_WORDS + 1)) == 0)
+    counts = matching.runs(sample).distinct().groupBy("key").count()
+    rank = f"shiftleft(least(count, {2**18}), 44) | shiftrightunsigned(key, 20) AS rank"
+    frequent = counts.where(F.col("count") >= _FREQUENT_LINES).selectExpr("key", rank)
+    return Lookup.build(frequent, as_table=True)
+
+
+def _shared_runs(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each `line` with the `key` and `count` of those of its runs that another line has too.
+
+    A run that occurs just twice also has the lesser of its two lines as `other_line`.
+    """
+    n_words = lines.agg(F.sum("n_words")).first()[0] or 0
+    frequent = _frequent_runs(lines, n_words, matching)
+    tasks = max(shuffle_partitions(lines.sparkSession), n_words // (_PASSES * _RUNS_PER_TASK))
+    together = Window.partitionBy("slot")
+    measures = {"n": F.count("*"), "least": F.min("line"), "greatest": F.max("line")}
+
+    def counted(share: int) -> DataFrame:
+        runs = matching.runs(lines).where(F.pmod("key", F.lit(_PASSES)) == share)
+        return store(
+            frequent.attach(runs, ["key"], "left")
+            .selectExpr("IF(rank IS NULL, key, xxhash64(key, line)) AS slot", "line", "rank")
+            .repartition(tasks, "slot")
+            .withColumns({name: measure.over(together) for name, measure in measures.items()})
+            .where("least != greatest OR rank IS NOT NULL")
+            .selectExpr(
+                *("line", "coalesce(rank, slot) AS key", "coalesce(rank, n) AS count"),
+                "IF(n = 2 AND rank IS NULL, least, NULL) AS other_line",
+            )
+        )
+
+    return reduce(DataFrame.union, map(counted, range(_PASSES)))
+
+
+def _suspects(lines: DataFrame, shared: DataFrame, matching: LineMatching) -> DataFrame:
+    """The lines that have enough `shared` runs for a link."""
+    counted = lines.select("line", "n_words").join(shared.groupBy("line").count(), "line")
+    wanted = store(counted.where(F.col("count") >= matching.common_runs()).select("line"))
+    return store(screened(lines, wanted, "line").join(wanted, "line"))
+
+
+def _bucket_members(suspects: DataFrame, shared: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each `line` under the `key` of every run that may be the rarest it shares with a partner."""
+    commonest_first = Window.partitionBy("line").orderBy(F.desc("count"), "key")
+    return store(
+        shared.join(suspects.select("line", "n_words"), "line")
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") >= matching.common_runs())
+        .select("line", "key")
+        .distinct()
+    )
 
 
 def _bitmaps(lines: DataFrame) -> DataFrame:
-    """For each `line`, a bitmap in which each of its `words` sets one bit."""
-    bits = lines.selectExpr("line", "explode(words) AS word").selectExpr(
-        "line", f"int(pmod(xxhash64(word), {64 * len(_BITMAP)})) AS bit"
+    """For each `line` its `n_words`, and bitmaps in which each word or heavy word sets a bit."""
+    bits = (
+        lines.selectExpr("line", "n_words", "sort_array(codes) AS codes")
+        .selectExpr("*", "posexplode_outer(codes) AS (at, code)")
+        .selectExpr(
+            *("line", "n_words", f"code % {64 * len(_BITMAP)} AS bit"),
+            f"code <=> get(codes, at + int(n_words DIV {_HEAVY_ONE_IN})) AS is_heavy",
+        )
     )
     parts = (
-        f"bit_or(shiftleft(bigint(shiftright(bit, 6) = {number}), bit & 63)) AS {part}"
-        for number, part in enumerate(_BITMAP)
+        f"bit_or(shiftleft(bigint({counts} AND shiftright(bit, 6) = {number}), bit & 63)) AS {part}"
+        for counts, bitmap in (("true", _BITMAP), ("is_heavy", _HEAVY_BITMAP))
+        for number, part in enumerate(bitmap)
     )
-    return bits.groupBy("line").agg(*map(F.expr, parts))
+    return bits.groupBy("line", "n_words").agg(*map(F.expr, parts))
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[name if name == "key" else f"other_{name}" for name in rows.columns])
 
 
-def _with_a_partner(members: DataFrame, fits: Column) -> DataFrame:
-    """The members that another of their bucket fits. The semi-join stops at the first such one."""
-    close = F.expr("a.key = b.key AND a.line != b.line") & fits
-    # Spark's size estimate ignores that a line has many keys, and would broadcast them all.
-    return store(members.alias("a").join(members.alias("b").hint("merge"), close, "left_semi"))
-
-
-def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each `line` under every `key` where it has a candidate, with its `previous` such key.
-
-    Most keys belong to one line alone, and are dropped before the bitmaps are added.
-    """
-    lines = _with_words(lines.where(matching.may_have_links()))
-    # With the key last no projection follows, and both sides of a self-join share one shuffle.
-    members = lines.select("line", "n_words", F.explode(matching.keys()).alias("key"))
-    members = _with_a_partner(members, matching.lengths_fit("a.", "b."))
-    members = members.join(store(_bitmaps(lines)), "line")
-    members = _with_a_partner(members, matching.are_candidates("a.", "b."))
-    previous = F.lag("key").over(Window.partitionBy("line").orderBy(F.desc("key")))
-    return store(members.withColumn("previous", previous))
-
-
-def _similar_groups(lines: DataFrame, members: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each linked `line` with its connected `group`, without trying all pairs of a bucket.
+def _similar_groups(suspects: DataFrame, shared: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each suspect `line` with its connected `group`, without trying all pairs of a bucket.
 
     First every line is tried against one pivot per bucket, which connects nearly all of a crowd of
     near copies. A pair inside one group could add nothing, so trying the pairs that still lie in
     different groups then makes the result exact.
     """
-    lines = _with_words(lines.join(store(members.select("line").distinct()), "line"))
-    spellings = store(lines.select("line", word_string("words").alias("spelling")))
+    spellings = store(suspects.select("line", code_string("codes").alias("spelling")))
+    bitmaps = store(_bitmaps(suspects))
 
     def links(candidates: DataFrame, node: str) -> tuple[DataFrame, int]:
         ends = dict.fromkeys([node, f"other_{node}", *_PAIR])
@@ -207,32 +279,53 @@ def _similar_groups(lines: DataFrame, members: DataFrame, matching: LineMatching
             )
         )
 
-    edges, _ = links(_pairs_with_pivots(members), "line")
-    lines = _regrouped(spellings.selectExpr("line", "line AS group"), edges)
-    edges, count = links(_pairs_across_groups(members.join(lines, "line")), "group")
+    # Runs that occur twice are the rarest shared ones, and already name their only pair.
+    shared = screened(shared, suspects, "line")
+    others = _with_pivots(_bucket_members(suspects, shared.where("count > 2"), matching))
+    pairs = shared.where("line != other_line").drop("count").unionByName(others)
+    pairs = store(pairs.select("line", "other_line").distinct())
+    edges, _ = links(pairs.join(bitmaps, "line").join(_as_other(bitmaps), "other_line"), "line")
+    lines = _regrouped(suspects.selectExpr("line", "line AS group"), edges)
+    unsettled = others.select("key", "line").join(lines, "line")
+    edges, count = links(_pairs_across_groups(store(unsettled), bitmaps), "group")
     return (_regrouped(lines, edges) if count else lines).select("line", "group")
 
 
-def _pairs_with_pivots(members: DataFrame) -> DataFrame:
-    of_least = [F.min_by(name, "line").alias(name) for name in ("line", "n_words", *_BITMAP)]
-    pivots = members.groupBy("key").agg(*of_least, F.count("*").alias("size")).where("size > 1")
-    return members.join(store(_as_other(pivots.drop("size"))), "key").where("line != other_line")
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """All members but the least of each bucket, which they get as `other_line`."""
+    pivots = members.groupBy("key").agg(F.min("line").alias("other_line"), F.count("*").alias("n"))
+    pivots = store(pivots.where("n > 1").drop("n"))
+    return store(members.join(pivots, "key").where("line != other_line"))
+
+
+def _commonest(members: DataFrame, column: str) -> DataFrame:
+    """Each bucket's `main_` value of `column`, how many are `in_` it, and if there are `others`."""
+    counts = members.where(F.isnotnull(column)).groupBy("key", column).count()
+    return counts.groupBy("key").agg(
+        F.max_by(column, "count").alias(f"main_{column}"),
+        F.max("count").alias(f"in_{column}"),
+        (F.count("*") > 1).alias("others"),
+    )
 
 
-def _pairs_across_groups(members: DataFrame) -> DataFrame:
-    """Pairs of different groups in a bucket, sought from outside the bucket's largest group."""
-    mixed = (
-        members.groupBy("key", "group")
-        .count()
-        .groupBy("key")
-        .agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups"))
-        .where("groups > 1")
+def _pairs_across_groups(members: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Pairs of different groups in a bucket, unless they have met under their `previous` key.
+
+    No such pair lies `inside` one group or among the lines with one previous key, so they are
+    sought from outside the bucket's largest set of either kind.
+    """
+    mixed = store(_commonest(members, "group").where("others").drop("others"))
+    previous = F.lag("key").over(Window.partitionBy("line").orderBy(F.desc("key")))
+    members = store(members.join(mixed, "key").withColumn("previous", previous))
+    inside = "IF(in_previous > in_group, previous <=> main_previous, group = main_group) AS inside"
+    members = store(
+        members.join(store(_commonest(members, "previous")), "key", "left")
+        .selectExpr("key", "line", "group", "previous", inside)
+        .join(bitmaps, "line")
     )
-    members = store(members.join(store(mixed.drop("groups")), "key"))
-    pairs = members.where("group != main").join(_as_other(members), "key")
-    # Lines with the same previous key have already met under that one.
-    pairs = pairs.where("(previous = other_previous) IS NOT TRUE")
-    return pairs.where("other_group = main OR other_group < group")
+    pairs = members.where("NOT inside").join(_as_other(members), "key")
+    pairs = pairs.where("group != other_group AND (previous = other_previous) IS NOT TRUE")
+    return pairs.where("other_inside OR other_line < line")
 
 
 def _regrouped(lines: DataFrame, edges: DataFrame) -> DataFrame:

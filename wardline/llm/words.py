@@ -17,8 +17,15 @@ def word_string(words: Column | str) -> Column:
 
     The character is a 20-bit hash: about one substitution in a million goes uncounted.
     """
+    return code_string(word_codes(words))
 
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(2**20)) + 0x10000), 8, "0")
 
-    return F.decode(F.unhex(F.array_join(F.transform(words, code_point), "")), "UTF-32")
+def word_codes(words: Column | str) -> Column:
+    """The 20-bit hash of each word."""
+    return F.transform(words, lambda word: F.xxhash64(word).bitwiseAND(2**20 - 1).cast("int"))
+
+
+def code_string(codes: Column | str) -> Column:
+    """The `word_string` of the words that have these `word_codes`."""
+    code_points = F.transform(codes, lambda code: F.lpad(F.hex(code + 0x10000), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
