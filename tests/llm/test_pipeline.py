@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, edited, in_order, prose, tuples
+from wardline import session
 from wardline.llm.corpus import read_corpus_table, store
 from wardline.llm.pieces import tokenizer_path
 from wardline.llm.queries import WORD_TOKENIZER
@@ -67,6 +68,20 @@ def test_a_copy_with_a_word_replaced_in_several_lines_does_not_reach_the_output(
     assert tuples(result, "doc_id") == [(0,)]
 
 
+def test_line_dedup_leaves_no_copy_of_the_corpus_to_later_stages(spark, tmp_path, monkeypatch):
+    rows = [(seed, " ".join(prose(seed, 2000, vocabulary=10**9))) for seed in range(50)]
+    data_dir, shared = write_tables(tmp_path, rows), tmp_path / "shared"
+    earlier = shared / "wardline" / "scratch-of-another-run"
+    earlier.mkdir(parents=True)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(shared))
+    result = corpus_pipeline.deduplicate_lines(spark, docs, data_dir)
+    assert tuples(result, "doc_id", "text") == rows
+    left = sum(path.stat().st_size for path in shared.rglob("*.parquet"))
+    assert 0 < left < (tmp_path / "documents.parquet").stat().st_size / 10
+    assert earlier.exists()
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_itself(spark, tmp_path, name, stage):
     sound = [(None, text(1)), (20, " ".join(prose(2, 60_000))), (20, text(3)), (20, text(3))]

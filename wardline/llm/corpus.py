@@ -1,9 +1,12 @@
 """The corpus tables, how documents are told apart, and how intermediate results are kept."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.session import materialize_and_measure, session_settings
+from wardline.session import materialize_and_measure, scratch_workspace, session_settings
 from wardline.sources.tables import table_path
 
 _LAST_ID = 2**63 - 1
@@ -65,6 +68,19 @@ def store_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["count"]
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `store`, for the length of a block; then the files are removed.
+
+    It is for tables about as large as the corpus, which would take the room of later steps.
+    """
+    spark = rows.sparkSession
+    with scratch_workspace(spark) as path:
+        with session_settings(spark, _STEP_SETTINGS):
+            rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+
+
 def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All `rows` whose `key` is in `wanted`, and some others, found without a shuffle of `rows`.
 

@@ -25,6 +25,7 @@ from wardline.llm.corpus import (
     shuffle_partitions,
     store,
     store_and_count,
+    stored_briefly,
     unpacked,
 )
 from wardline.llm.words import WORD_CHARACTER, code_string, plain_words, word_codes
@@ -136,12 +137,12 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     rows are one document and get the same result; see `document_key` for null and equal ids.
     Other columns pass through unless a result has their name, and an empty table gives no rows.
     """
-    lines = store(_distinct_lines(docs))
-    shared = _shared_runs(lines.where(matching.may_have_links()), matching)
-    suspects = _suspects(lines, shared, matching)
-    superseded = _superseded(suspects, _similar_groups(suspects, shared, matching))
-    kept = lines.join(superseded, "line", "left_anti")
-    places = store(kept.groupBy("first.doc").agg(F.collect_list("first.line_no").alias("kept")))
+    with stored_briefly(_distinct_lines(docs)) as lines:
+        shared = _shared_runs(lines.where(matching.may_have_links()), matching)
+        suspects = _suspects(lines, shared, matching)
+        superseded = _superseded(suspects, _similar_groups(suspects, shared, matching))
+        kept = lines.join(superseded, "line", "left_anti")
+        places = store(kept.groupBy("first.doc").agg(F.collect_list("first.line_no").alias("kept")))
     return _rewritten(docs, places)
 
 

@@ -63,6 +63,17 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wardline/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_workspace(spark: SparkSession) -> Iterator[str]:
+    """A new workspace for the length of a block, after which it is removed."""
+    made = new_workspace(spark, "scratch")
+    try:
+        yield made
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(made)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor.
 
