@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.rough_data import DAY, rough_logs
 from tests.support import assert_same_rows, log, logs_frame, rows_of, values
+from wardline.learning import classifiers
 from wardline.learning.anomalies import anomaly_scores
 from wardline.learning.classifiers import HOLD_OUT, learn_threats, learn_triage
 from wardline.learning.clustering import FEATURES, assign_clusters, cluster_sources, source_features
@@ -78,6 +79,23 @@ def test_every_held_out_row_is_scored_without_a_look_at_its_label(spark, tmp_pat
     assert dict(values(again, "log_id", "probability")) == pytest.approx(probabilities, abs=1e-6)
 
 
+@pytest.mark.parametrize("learn", [learn_threats, learn_triage])
+def test_a_long_history_is_learnt_whole_in_small_tasks(week, tmp_path, monkeypatch, learn):
+    train, sizes = classifiers.train, []
+
+    def measured(examples):
+        sizes.append(values(examples.groupBy(F.spark_partition_id()).count(), "count"))
+        return train(examples)
+
+    monkeypatch.setattr(classifiers, "train", measured)
+    at_once = learn(week.coalesce(1), f"{tmp_path}/at-once").scored
+    monkeypatch.setattr(classifiers, "_ROWS_PER_TASK", 1000, raising=False)
+    spread = learn(week.coalesce(1), f"{tmp_path}/spread").scored
+    (whole,), parts = sizes
+    assert sum(parts) == whole and max(parts) <= min(1000, whole / 4)
+    assert values(spread, "probability") == pytest.approx(values(at_once, "probability"), abs=1e-6)
+
+
 def test_history_of_one_class_still_gives_a_model(spark, tmp_path):
     rows = [log(second, user_agent="nikto") for second in (0, 1, 3 * DAY)]
     evaluation = learn_triage(logs_frame(spark, rows), str(tmp_path))

@@ -5,6 +5,8 @@ pass is one map over the examples with a sum at the end.
 """
 
 import logging
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -27,6 +29,8 @@ HOLD_OUT = timedelta(hours=48)
 
 _FEATURES = 2**16
 _PROBABILITY_BINS = 10_000
+# Features take many times the bytes of the stored rows, and every training pass reads them all.
+_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -39,12 +43,12 @@ class Evaluation:
 
 def learn_threats(logs: DataFrame, folder: str, hold_out: timedelta = HOLD_OUT) -> Evaluation:
     """Learn from the older labelled rows, save the model in `folder`, and score the newest rows."""
-    return _learn(logs, threat_examples(logs), ["log_id"], folder, hold_out)
+    return _learn(logs, threat_examples, ["log_id"], folder, hold_out)
 
 
 def learn_triage(logs: DataFrame, folder: str, hold_out: timedelta = HOLD_OUT) -> Evaluation:
     """Like `learn_threats` for pattern alerts; an alert is real if its row is labelled a threat."""
-    return _learn(logs, triage_examples(logs), ["log_id", "alert_type"], folder, hold_out)
+    return _learn(logs, triage_examples, ["log_id", "alert_type"], folder, hold_out)
 
 
 def threat_examples(logs: DataFrame) -> DataFrame:
@@ -108,13 +112,20 @@ def area_under_roc(scored: DataFrame) -> float | None:
 
 
 def _learn(
-    logs: DataFrame, examples: DataFrame, keys: list[str], folder: str, hold_out: timedelta
+    logs: DataFrame,
+    examples_of: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    folder: str,
+    hold_out: timedelta,
 ) -> Evaluation:
+    def examples(rows: DataFrame) -> DataFrame:
+        return examples_of(rows).withColumn("label", is_threat())
+
     held_out = F.col("received_at") > latest_time(logs, "received_at") - hold_out
-    examples = examples.withColumn("label", is_threat())
-    train(examples.where(~held_out & F.isnotnull("label"))).save(f"{folder}/model")
+    history = _spread(logs.where(~held_out & is_threat().isNotNull()))
+    train(examples(history)).save(f"{folder}/model")
 
-    scored = score(examples.where(held_out), folder).select(*keys, "label", "probability")
+    scored = score(examples(logs.where(held_out)), folder).select(*keys, "label", "probability")
     scored = materialize(scored)
     area = area_under_roc(scored)
     Location(logs.sparkSession, f"{folder}/evaluation.json").create_json({"area_under_roc": area})
@@ -122,6 +133,14 @@ def _learn(
     return Evaluation(scored, area)
 
 
+def _spread(logs: DataFrame) -> DataFrame:
+    """All of `logs`, in partitions whose size depends neither on the files nor on the total."""
+    tasks = math.ceil(logs.count() / _ROWS_PER_TASK)
+    if tasks < 2:
+        return logs
+    return logs.repartition(max(tasks, logs.sparkSession.sparkContext.defaultParallelism))
+
+
 def _hashed(examples: DataFrame, features: int) -> DataFrame:
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
     return hasher.transform(examples)
