@@ -1,8 +1,12 @@
 """License scans. All texts around the notices are made up."""
 
+from contextlib import suppress
+from pathlib import Path
+
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, edit_distance, edited, prose, tuples
+from wardline.llm import corpus
 from wardline.llm.license_templates import TEMPLATES, Template
 from wardline.llm.licenses import license_spans, scan_licenses
 
@@ -87,6 +91,26 @@ def test_odd_rows_are_each_scanned_alone(spark):
     ]
 
 
+def test_texts_without_a_match_are_not_shuffled(spark_without_broadcasts, tmp_path, monkeypatch):
+    spark, folder = spark_without_broadcasts, str(tmp_path / "documents")
+    texts = ["cc by", *(" ".join(prose(seed, 2000, vocabulary=10**9)) for seed in range(100))]
+    documents(spark, texts).write.parquet(folder)
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for disk in disks for path in Path(disk).rglob("shuffle_*.data")}
+
+    monkeypatch.setattr(corpus, "_STEP_SETTINGS", {})
+    earlier = shuffle_files()
+    scanned = scan_licenses(spark.read.parquet(folder))
+    shuffled = 0
+    for path in shuffle_files() - earlier:
+        with suppress(FileNotFoundError):
+            shuffled += path.stat().st_size
+    assert shuffled < sum(map(len, texts)) / 20
+    assert tuples(scanned.where("labels != ''"), "doc_id", "labels") == [(0, "cc-by")]
+
+
 def test_an_empty_table_and_a_template_without_words(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="templates with words"):

@@ -7,7 +7,7 @@ neighbouring diagonals are merged into bands. A band with enough votes is extend
 its template, and that span is compared with the template word by word.
 
 The scan passes on only the places of hits. Words are read again for the documents that have such a
-band, so texts are shuffled only if the bands are too many to broadcast.
+band, and the other texts are screened out before any shuffle.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.corpus import document_key, store
+from wardline.llm.corpus import document_key, screened, store
 from wardline.llm.license_templates import TEMPLATES, WORD_PATTERN, Template
 from wardline.llm.words import word_string
 
@@ -137,7 +137,7 @@ def _surroundings(docs: DataFrame, bands: DataFrame, table: DataFrame) -> DataFr
     """Each band with all words `around` it that a match could cover; they begin at `origin`."""
     reach = "int(high + size(words) + edits - origin)"
     return store(
-        docs.select(document_key(), "doc_id", "text")
+        screened(docs.select(document_key(), "doc_id", "text"), bands, "doc")
         .join(bands, "doc")
         .select("doc", "doc_id", _text_words().alias("all_words"), "bands")
         .select("doc", "doc_id", "all_words", F.inline("bands"))
