@@ -1,6 +1,7 @@
 """BPE by dynamic programming, held to the `tokenizers` library. All texts are made up."""
 
 import json
+import tracemalloc
 from functools import cache
 from itertools import pairwise
 
@@ -14,7 +15,7 @@ from tests.llm.support import ODD_TEXTS, assert_passes_extra_columns, documents,
 from wardline.llm import bpe
 from wardline.llm.bpe import BpeTokenizer, PrefixEncoder, decode_ids, encode_texts
 from wardline.llm.library_encoder import library_encoder
-from wardline.llm.pieces import read_tokenizer, tokenizer_path
+from wardline.llm.pieces import PieceEncoder, read_tokenizer, tokenizer_path
 from wardline.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 
 FRAGMENTS = [*" \n\t.,'#s1é́ 　\x85\x1c", "the", "'ll", "<|endoftext|>", "</w>", "Σ"]
@@ -36,6 +37,16 @@ def cached_ids(definition, texts):
     return [ids[start:stop].tolist() for start, stop in pairwise(bounds)]
 
 
+def traced_bytes(action):
+    """The memory of Python and NumPy that `action` leaves in use, and the most that it takes."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+
 def merge_step_by_step(word, merges):
     parts = list(word)
     while ready := [pair for pair in merges if pair in pairwise(parts)]:
@@ -82,6 +93,35 @@ def test_a_full_cache_makes_room_and_changes_nothing(monkeypatch):
         assert own.encode([text.encode()]).to_pylist() == library_ids(library, [text])
 
 
+def test_cached_pieces_take_little_memory_and_are_not_encoded_again():
+    asked = []
+
+    def encode_pieces(pieces):
+        asked.append(len(pieces))
+        return [int(piece).to_bytes(4, "little") for piece in pieces]
+
+    encoder, numbers = PieceEncoder(encode_pieces, cut=True, capacity=10**6), list(range(30_000))
+    texts = ["".join(f" {n}" for n in numbers[at : at + 100]).encode() for at in numbers[::100]]
+    encoder.encode(texts[:1])
+    in_arrow = pa.total_allocated_bytes()
+    left, _ = traced_bytes(lambda: [encoder.encode([text]) for text in texts])
+    assert left + pa.total_allocated_bytes() - in_arrow < 50 * len(numbers)
+    assert encoder.encode(texts)[0].tolist() == numbers
+    assert sum(asked) == len(numbers)
+
+
+def test_working_memory_does_not_grow_with_the_batch():
+    definition, _, library = tokenizers(WORD_TOKENIZER)
+    texts = [None, *(" ".join(prose(seed, 2000, vocabulary=50)) for seed in range(9))]
+    bpe._encode_batch(definition, True, pa.array(texts))
+    small, large = pa.array(texts * 10), pa.array(texts * 50)
+    _, for_small = traced_bytes(lambda: bpe._encode_batch(definition, True, small))
+    _, for_large = traced_bytes(lambda: bpe._encode_batch(definition, True, large))
+    assert for_large < 1.5 * for_small
+    encoded = bpe._encode_batch(definition, True, large)
+    assert encoded.field("token_ids").to_pylist() == library_ids(library, texts) * 50
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_odd_rows_and_very_long_texts(spark, name):
     long = ["".join(prose(1, 20_000)), "a" * 30_001, " ".join(prose(2, 100_000))]

@@ -25,12 +25,14 @@ from tokenizers import Tokenizer
 
 from wardline.llm.corpus import unpacked
 from wardline.llm.pieces import PieceEncoder, read_tokenizer, stops_at_word_ends
-from wardline.llm.tasks import batch_function, utf8_texts
+from wardline.llm.tasks import batch_function, text_slices, utf8_texts
 
 # Added to the code point of a word's last character, which takes it out of the byte alphabet.
 _WORD_END_SHIFT = 0x400
 _CACHED_PAIRS = 2**17
 _CACHED_PIECES = 340_000
+# Encoding and decoding take some forty times the bytes of their text, so a batch goes in slices.
+_SLICE_BYTES = 512 * 1024
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) -> DataFrame:
@@ -240,7 +242,14 @@ def _tokenizer(definition: str) -> BpeTokenizer:
 
 
 def _encode_batch(definition: str, with_decoded: bool, texts: pa.Array) -> pa.Array:
-    tokenizer = _tokenizer(definition)
+    encode = partial(_encode_slice, _tokenizer(definition), with_decoded)
+    encoded = pa.concat_arrays(list(map(encode, text_slices(texts, _SLICE_BYTES))))
+    # Else Arrow keeps the freed pages, beside whatever the worker's next tasks need.
+    pa.default_memory_pool().release_unused()
+    return encoded
+
+
+def _encode_slice(tokenizer: BpeTokenizer, with_decoded: bool, texts: pa.Array) -> pa.Array:
     results = {"token_ids": tokenizer.encode(utf8_texts(texts))}
     if with_decoded:
         results["decoded"] = tokenizer.decode(results["token_ids"])

@@ -12,10 +12,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ID_TYPE = np.dtype("<u4")
 
 _CACHED_PIECE_BYTES = 48
+_CACHE_SCHEMA = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
+_CACHE_CHUNKS = 256
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 _PUNCTUATION = "!\"#$%&'()*,.:;?"
@@ -62,7 +65,8 @@ class PieceEncoder:
     """Encodes batches of texts through `encode_pieces`, with a cache of about `capacity` pieces.
 
     `encode_pieces` gives the ids of each piece as bytes of `ID_TYPE`. Without `cut`, every text
-    is one piece. A cached piece takes some 200 bytes, for as long as its worker lives.
+    is one piece. The cache lasts as long as its worker, through the later steps of a job too, so
+    it is an Arrow table: some 45 bytes a piece, and no Python objects.
     """
 
     def __init__(
@@ -71,14 +75,13 @@ class PieceEncoder:
         self._encode_pieces = encode_pieces
         self._cut = cut
         self._capacity = capacity
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _CACHE_SCHEMA.empty_table()
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where those of each text start and the last end."""
         pieces, first_pieces = self._pieces(texts)
         coded = pieces.dictionary_encode()
-        encoded = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, offsets, ids = pa.array(encoded, pa.large_binary()).take(coded.indices).buffers()
+        _, offsets, ids = self._look_up(coded.dictionary).take(coded.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[first_pieces] // ID_TYPE.itemsize
         return np.frombuffer(ids, ID_TYPE, count=bounds[-1]), bounds
 
@@ -94,19 +97,27 @@ class PieceEncoder:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
         return pieces, np.searchsorted(edges, text_edges)
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._cache.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._cache) + len(missing) > self._capacity:
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of these distinct pieces."""
+        places = pc.index_in(self._cache["piece"], pieces)
+        known = self._cache["ids"].filter(places.is_valid())
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(pieces)), found)
+        new = pieces.take(missing)
+        texts = [piece.decode(errors="replace") for piece in new.to_numpy(zero_copy_only=False)]
+        fresh = pa.array(list(self._encode_pieces(texts)), pa.large_binary())
+        self._remember(pa.table([new, fresh], schema=_CACHE_SCHEMA))
+        return pa.concat_arrays([*known.chunks, fresh]).take(np.append(found, missing).argsort())
+
+    def _remember(self, entries: pa.Table) -> None:
+        is_short = pc.less_equal(pc.binary_length(entries["piece"]), _CACHED_PIECE_BYTES)
+        entries = entries.filter(is_short)
+        if len(self._cache) + len(entries) > self._capacity:
             # Frequent words tend to come first, so it is the latest entries that make room.
-            for _ in range(len(self._cache) // 4):
-                self._cache.popitem()
-        fresh = self._encode_pieces([pieces[place].decode(errors="replace") for place in missing])
-        for place, ids in zip(missing, fresh, strict=True):
-            encoded[place] = ids
-            if len(pieces[place]) <= _CACHED_PIECE_BYTES:
-                self._cache[pieces[place]] = ids
-        return encoded
+            self._cache = self._cache.slice(0, len(self._cache) * 3 // 4)
+        self._cache = pa.concat_tables([self._cache, entries])
+        if self._cache["piece"].num_chunks > _CACHE_CHUNKS:
+            self._cache = self._cache.combine_chunks()
 
 
 def _word_ends(content: np.ndarray) -> np.ndarray:

@@ -6,8 +6,11 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +62,13 @@ def utf8_texts(column: pa.Array) -> list[bytes]:
     return column.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def text_slices(column: pa.Array, size_bytes: int) -> list[pa.Array]:
+    """A string column in slices of whole values, under `size_bytes` each but for the last value."""
+    sizes = pc.binary_length(column).fill_null(0).to_numpy()
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size_bytes)) + 1
+    return [column[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(column)])]
+
+
 def _prepare(spark: SparkSession) -> None:
     """Send this library to the executors, and bound batches unless the session already does."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
