@@ -19,6 +19,7 @@ from tests.llm.support import (
     tuples,
 )
 from wardline import session
+from wardline.llm import fuzzy_lines
 from wardline.llm.fuzzy_lines import LineMatching, drop_repeated_lines, line_fingerprints
 
 
@@ -104,6 +105,22 @@ def test_lines_that_share_only_a_stock_phrase_are_not_compared(spark, monkeypatc
     assert len(compared) == 2
 
 
+def test_a_crowd_unlike_its_pivot_is_connected_without_all_its_pairs(spark, monkeypatch):
+    connect, n_edges = fuzzy_lines.connected_components, []
+
+    def counting_edges(edges):
+        n_edges.append(edges.count())
+        return connect(edges)
+
+    monkeypatch.setattr(fuzzy_lines, "connected_components", counting_edges)
+    # Two crowds have one passage at different places, and so the same buckets and pivots.
+    own = [prose(seed, 10, vocabulary=10**9) for seed in range(800)]
+    lines = [[*words[:at], *prose(1, 40), *words[at:]] for words, at in zip(own, [1, 9] * 400)]
+    result = drop_repeated_lines(documents(spark, map(" ".join, lines)))
+    assert tuples(result.where("n_removed = 0"), "doc_id") == [(0,), (1,)]
+    assert sum(n_edges) < 20 * len(lines)
+
+
 def test_lines_of_a_few_much_repeated_words_match_a_comparison_of_all_pairs(spark):
     lines = [
         [word for word in prose(seed, 2 + seed % 5, vocabulary=9) for _ in range(3 + seed % 7)]

@@ -12,6 +12,7 @@ that meet are compared, unless their lengths or the bitmaps of their words prove
 Only built-in functions are used.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -47,6 +48,10 @@ _HEAVY_ONE_IN = 16
 _HEAVY_BITMAP = tuple(f"heavy_{part}" for part in _BITMAP)
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PIECE_WORDS = 256
+# The first sweep starts from about so many lines of the largest bucket, and each later one from so
+# many times more. One that would start from over a quarter of the lines takes them all.
+_SWEEP_GROWTH = 32
+_SPARSE_ONE_IN = 4
 _PAIR = ("line", "n_words", "other_line", "other_n_words")
 
 
@@ -140,8 +145,9 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     with stored_briefly(_distinct_lines(docs)) as lines:
         shared = _shared_runs(lines.where(matching.may_have_links()), matching)
         suspects = _suspects(lines, shared, matching)
-        superseded = _superseded(suspects, _similar_groups(suspects, shared, matching))
-        kept = lines.join(superseded, "line", "left_anti")
+        earliest = _similar_groups(suspects, shared, matching).groupBy("group").agg(F.min("first"))
+        alone = lines.join(suspects, "line", "left_anti")
+        kept = alone.select("first").union(earliest.drop("group"))
         places = store(kept.groupBy("first.doc").agg(F.collect_list("first.line_no").alias("kept")))
     return _rewritten(docs, places)
 
@@ -261,14 +267,15 @@ def _as_other(rows: DataFrame) -> DataFrame:
 
 
 def _similar_groups(suspects: DataFrame, shared: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each suspect `line` with its connected `group`, without trying all pairs of a bucket.
+    """Each suspect `line` with `first` and its connected `group`, without trying all pairs.
 
-    First every line is tried against one pivot per bucket, which connects nearly all of a crowd of
-    near copies. A pair inside one group could add nothing, so trying the pairs that still lie in
-    different groups then makes the result exact.
+    First every line is tried against one pivot per bucket, which connects most crowds of near
+    copies. A crowd that is unlike its pivot is connected by a sweep from a few of its lines, before
+    all its pairs are listed. A pair inside one group could add nothing, so the last sweep, from all
+    lines to those in other groups, makes the result exact.
     """
     spellings = store(suspects.select("line", code_string("codes").alias("spelling")))
-    bitmaps = store(_bitmaps(suspects))
+    bitmaps, n_lines = store_and_count(_bitmaps(suspects))
 
     def links(candidates: DataFrame, node: str) -> tuple[DataFrame, int]:
         ends = dict.fromkeys([node, f"other_{node}", *_PAIR])
@@ -286,10 +293,18 @@ def _similar_groups(suspects: DataFrame, shared: DataFrame, matching: LineMatchi
     pairs = shared.where("line != other_line").drop("count").unionByName(others)
     pairs = store(pairs.select("line", "other_line").distinct())
     edges, _ = links(pairs.join(bitmaps, "line").join(_as_other(bitmaps), "other_line"), "line")
-    lines = _regrouped(suspects.selectExpr("line", "line AS group"), edges)
-    unsettled = others.select("key", "line").join(lines, "line")
-    edges, count = links(_pairs_across_groups(store(unsettled), bitmaps), "group")
-    return (_regrouped(lines, edges) if count else lines).select("line", "group")
+    lines = _regrouped(suspects.selectExpr("line", "first", "line AS group"), edges)
+    members = _mixed_buckets(others, lines, bitmaps)
+    largest = members.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+    for one_in in _sweeps(largest):
+        edges, count = links(_pairs_across_groups(members, one_in), "group")
+        if one_in == 1 and count:
+            lines = _regrouped(lines, edges)
+        # While all links would be fewer than the lines, they can wait for the last sweep.
+        elif count * one_in > n_lines:
+            lines = _regrouped(lines, edges)
+            members = _mixed_buckets(members, lines, bitmaps)
+    return lines
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
@@ -309,24 +324,44 @@ def _commonest(members: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _pairs_across_groups(members: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Pairs of different groups in a bucket, unless they have met under their `previous` key.
+def _mixed_buckets(members: DataFrame, lines: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The members of buckets with several groups, with `group`, bitmaps and their `previous` key.
 
-    No such pair lies `inside` one group or among the lines with one previous key, so they are
-    sought from outside the bucket's largest set of either kind.
+    No pair is wanted from one group or from the lines with one previous key. Those of the bucket's
+    largest set of either kind are `inside`.
     """
+    members = store(members.select("key", "line").join(lines.select("line", "group"), "line"))
     mixed = store(_commonest(members, "group").where("others").drop("others"))
     previous = F.lag("key").over(Window.partitionBy("line").orderBy(F.desc("key")))
     members = store(members.join(mixed, "key").withColumn("previous", previous))
     inside = "IF(in_previous > in_group, previous <=> main_previous, group = main_group) AS inside"
-    members = store(
+    return store(
         members.join(store(_commonest(members, "previous")), "key", "left")
         .selectExpr("key", "line", "group", "previous", inside)
         .join(bitmaps, "line")
     )
-    pairs = members.where("NOT inside").join(_as_other(members), "key")
+
+
+def _sweeps(bucket_lines: int) -> Iterator[int]:
+    """For each sweep, from one in how many lines it starts. The last starts from all."""
+    one_in = bucket_lines
+    while (one_in := one_in // _SWEEP_GROWTH) >= _SPARSE_ONE_IN:
+        yield one_in
+    if bucket_lines:
+        yield 1
+
+
+def _pairs_across_groups(members: DataFrame, one_in: int) -> DataFrame:
+    """Pairs of different groups in a bucket, unless they have met under their `previous` key.
+
+    They are sought from `one_in` so many of the lines that are not `inside`.
+    """
+    starts = members.where(f"NOT inside AND pmod(xxhash64(line), {one_in}) = 0")
+    pairs = starts.join(_as_other(members), "key")
     pairs = pairs.where("group != other_group AND (previous = other_previous) IS NOT TRUE")
-    return pairs.where("other_inside OR other_line < line")
+    return pairs.where(
+        f"other_inside OR other_line < line OR pmod(xxhash64(other_line), {one_in}) != 0"
+    )
 
 
 def _regrouped(lines: DataFrame, edges: DataFrame) -> DataFrame:
@@ -336,13 +371,6 @@ def _regrouped(lines: DataFrame, edges: DataFrame) -> DataFrame:
     return store(joined.withColumn("group", F.coalesce("merged", "group")).drop("merged"))
 
 
-def _superseded(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    """The lines whose group has one that occurs earlier."""
-    members = store(lines.join(groups, "line").select("line", "group", "first"))
-    earliest = members.groupBy("group").agg(F.min_by("line", "first").alias("line"))
-    return store(members.join(earliest, "line", "left_anti").select("line"))
-
-
 def _rewritten(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Cut each text down to the lines at its `kept` places and those without a word."""
     wordless = F.transform("lines", lambda line, place: F.when(~line.rlike(WORD_CHARACTER), place))

@@ -38,6 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 F.greatest(one_end, other_end).alias("new_high"),
                 F.least(one_end, other_end).alias("new_low"),
             ).agg(F.expr("bool_or(low != parent OR low_parent IS NOT NULL) AS moved")),
+            as_table=True,
             moved=F.bool_or("moved"),
         )
         edges = edges.where("new_high != new_low").selectExpr("new_high AS high", "new_low AS low")
