@@ -121,6 +121,72 @@ def test_a_crowd_unlike_its_pivot_is_connected_without_all_its_pairs(spark, monk
     assert sum(n_edges) < 20 * len(lines)
 
 
+@pytest.fixture
+def most_rows_stored(monkeypatch):
+    """Gives the rows of the largest intermediate table so far that has the named columns."""
+    materialize, tables = session.materialize, []
+
+    def noting(*arguments):
+        tables.append(materialize(*arguments))
+        return tables[-1]
+
+    monkeypatch.setattr(session, "materialize", noting)
+    return lambda *names: max(rows.count() for rows in tables if set(names) <= set(rows.columns))
+
+
+def test_crowds_with_a_passage_at_opposite_ends_are_not_paired(spark, most_rows_stored):
+    own, passage = [prose(seed, 10, vocabulary=10**9) for seed in range(200)], prose(1, 40)
+    lines = [words + passage if n % 2 else passage + words for n, words in enumerate(own)]
+    result = drop_repeated_lines(documents(spark, map(" ".join, lines)))
+    assert tuples(result.where("n_removed = 0"), "doc_id") == [(0,), (1,)]
+    assert most_rows_stored("group", "other_group") < 20 * len(lines)
+
+
+def test_a_passage_amid_its_own_words_does_not_pair_unlike_lines(spark, most_rows_stored):
+    chance, passage = random.Random(1), prose(1, 60)
+    lines = [
+        [*chance.sample(passage, 15), *passage, *prose(seed, 15, vocabulary=10**9)]
+        for seed in range(200)
+    ]
+    result = drop_repeated_lines(documents(spark, map(" ".join, lines)))
+    assert result.where("n_removed > 0").isEmpty()
+    assert most_rows_stored("group", "other_group") < len(lines)
+
+
+def test_a_passage_of_a_few_lines_makes_one_bucket(spark, most_rows_stored):
+    lines = [[*prose(1, 300), last] for last in ("one", "two", "three")]
+    result = drop_repeated_lines(documents(spark, map(" ".join, lines)))
+    assert tuples(result, "doc_id", "n_removed") == [(0, 0), (1, 1), (2, 1)]
+    assert most_rows_stored("key", "other_line") == 2
+
+
+@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(65)])
+def test_shifted_and_repeated_passages_match_a_comparison_of_all_pairs(spark, matching):
+    chance, lines = random.Random(1), []
+    for seed in range(240):
+        # The first passages are in many lines, and the others in few.
+        passage = prose(seed % 3 if seed % 2 else seed % 22, 9) * (1 + seed % 3)
+        words = prose(seed, chance.randrange(7), 6) + passage + prose(-seed, chance.randrange(7), 6)
+        for _ in range(chance.randrange(3)):
+            at = chance.randrange(len(words))
+            words[at : at + chance.randrange(3)] = prose(chance.random(), chance.randrange(3), 6)
+        lines.append(" ".join(words))
+    rows = list(enumerate(lines))
+    result = drop_repeated_lines(documents(spark, rows), matching)
+    assert tuples(result, "doc_id", "text") == list(brute_force(rows, matching))
+
+
+def test_long_lines_link_at_the_largest_shift_and_by_their_late_runs_alone(spark):
+    texts = []
+    for seed, cut in enumerate((300, 301)):
+        words = prose(seed, 1500, vocabulary=10**9)
+        texts += [words, words[cut:]]
+    words = prose(2, 1500, vocabulary=10**9)
+    texts += [words, [word for at, word in enumerate(words) if at % 4 or at >= 1200]]
+    result = drop_repeated_lines(documents(spark, map(" ".join, texts)))
+    assert tuples(result.where("n_removed > 0"), "doc_id") == [(1,), (5,)]
+
+
 def test_lines_of_a_few_much_repeated_words_match_a_comparison_of_all_pairs(spark):
     lines = [
         [word for word in prose(seed, 2 + seed % 5, vocabulary=9) for _ in range(3 + seed % 7)]

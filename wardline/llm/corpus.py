@@ -19,6 +19,12 @@ _STEP_SETTINGS = {
     # Once a step is stored nothing needs its shuffle files, so they need not wait for a collector.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+# Plain values in small row groups are quick to write and to scan, and their size bounds a task's.
+_PLAIN_PARQUET = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(4 * 1024 * 1024),
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,7 +83,7 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     with scratch_workspace(spark) as path:
         with session_settings(spark, _STEP_SETTINGS):
-            rows.write.parquet(path)
+            rows.write.options(**_PLAIN_PARQUET).parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
 
 

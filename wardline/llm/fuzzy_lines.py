@@ -8,15 +8,15 @@ No link is missed. An edit spoils only the few runs of words that cover it, so w
 order, similar lines share one of their first runs (the prefix filter of Chaudhuri, Ganti and
 Kaushik, 2006). Runs are counted and the rarest come first, so a line whose first runs occur nowhere
 else is settled at once, and a stock phrase brings together only lines that hold little else. Lines
-that meet are compared, unless their lengths or the bitmaps of their words prove them too far apart.
-Only built-in functions are used.
+that meet are compared, unless their lengths, the places of the run in them and the bitmaps of their
+words prove them too far apart. Only built-in functions are used.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.corpus import (
@@ -32,20 +32,44 @@ from wardline.llm.corpus import (
 from wardline.llm.words import WORD_CHARACTER, code_string, plain_words, word_codes
 from wardline.operators.graphs import connected_components
 from wardline.operators.skew import Lookup
+from wardline.session import session_settings
 
 # Longer runs meet less often by chance, but fewer of them outlast the edits.
 _RUN_WORDS = 4
+# The code of a place beyond the ends of a line.
+_NO_WORD = 2**20
 # Runs are counted in this many passes, so that only a share of them is on disk at a time.
 _PASSES = 2
 _RUNS_PER_TASK = 1_500_000
-# A run is frequent if so many lines of a sample have it. Such runs are not gathered in one task to
-# be counted. That only affects their order, and every order gives the same links.
+# Runs are shuffled and sorted as arrays of numbers, which costs far less than a row for each.
+_RUNS_PER_ARRAY = 2**17
+# Tasks hold their arrays in memory, so each reads a bounded part of the lines or of the shuffle.
+_TASK_BYTES = 8 * 1024 * 1024
+_TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_ARRAY_SETTINGS = {
+    # Beyond so many arrays in a task, Spark would sort the runs one by one after all.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2**18),
+    # Else an exploded array is copied into the row of each of its elements.
+    "spark.sql.codegen.wholeStage": "true",
+}
+# A run's place in its line is kept in so many bits. Later places count as unknown.
+_PLACE_BITS = 10
+_LAST_PLACE = 2**_PLACE_BITS - 1
+# A run is frequent if a sample has it so many times. Such runs are not gathered in one task to be
+# counted. That only affects their order, and every order gives the same links.
 _SAMPLE_WORDS = 1_000_000
-_FREQUENT_LINES = 20
+_FREQUENT_RUNS = 20
 _BITMAP = tuple(f"bits_{part}" for part in range(8))
-# A word that is more than one in so many of its line's words also sets its bit in a second bitmap.
+# A word that is more than one in so many of its line's words also sets its bit in a second bitmap,
+# which is folded to half the length.
 _HEAVY_ONE_IN = 16
-_HEAVY_BITMAP = tuple(f"heavy_{part}" for part in _BITMAP)
+_HEAVY_BITMAP = tuple(f"heavy_{part}" for part in _BITMAP[:4])
+# A third bitmap has a bit for each repeat of a word, up to so many.
+_REPEATS = 6
+_REPEAT_BITMAP = tuple(f"repeat_{part}" for part in _BITMAP[:4])
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PIECE_WORDS = 256
 # The first sweep starts from about so many lines of the largest bucket, and each later one from so
@@ -65,17 +89,23 @@ class LineMatching:
         if not 0 < self.min_percent <= 100:
             raise ValueError("min_percent must be above 0 and at most 100")
 
-    def runs(self, lines: DataFrame) -> DataFrame:
-        """Each `line` with the hash `key` of every run of its `codes`.
+    def runs(self, lines: DataFrame, share: int | None = None) -> DataFrame:
+        """Each `line` with the hash `key` and the place `at` of every run of its `codes`.
 
         Runs may reach over the ends of a line, and are short enough for one to outlast the allowed
-        edits.
+        edits. A `share` selects those of one pass; equal runs are in the same one.
         """
         length, overhang = self._run_shape()
         starts = f"sequence({-overhang}, n_words - {length - overhang})"
-        run = ", ".join(f"coalesce(get(codes, at + {step}), -1)" for step in range(length))
+        words = [f"coalesce(get(codes, at + {step}), {_NO_WORD})" for step in range(length)]
         places = lines.selectExpr("line", "codes", f"explode({starts}) AS at")
-        return places.selectExpr("line", f"xxhash64({run}) AS key")
+        if share is not None:
+            ends = f"{words[0]} ^ shiftright({words[-1]}, 1)"
+            places = places.where(f"({ends}) % {_PASSES} = {share}")
+        # Three words fit in one number, which takes one step of the hash.
+        three = (f"shiftleft(bigint({word}), {21 * n})" for n, word in enumerate(words[:3]))
+        run = ", ".join([" | ".join(three), *words[3:]])
+        return places.selectExpr("line", f"xxhash64({run}) AS key", f"at + {overhang} AS at")
 
     def common_runs(self) -> Column:
         """How many runs a line of `n_words` has at least in common with any similar line."""
@@ -83,40 +113,59 @@ class LineMatching:
         can_lose = f"bigint(n_words) * {length * (100 - self.min_percent)} DIV 100"
         return F.expr(f"n_words + {2 * overhang - length + 1} - {can_lose}")
 
-    def lengths_fit(self, one: str = "", other: str = "other_") -> Column:
-        """Whether the lengths allow a link; the columns have the given prefixes."""
-        return F.expr(f"abs({one}n_words - {other}n_words)") <= self._edits(one, other)
+    def places_fit(self, shift: Column) -> Column:
+        """Whether the lengths allow a link to the line of the `other_` columns.
+
+        A matched run is to lie `shift` words later than in the other line; null allows any shift.
+        """
+        return F.least("n_words", "other_n_words") >= self._matches_needed(shift)
 
-    def are_candidates(self, one: str = "", other: str = "other_") -> Column:
-        """Whether lengths and bitmaps allow a link; the columns have the given prefixes.
+    def are_candidates(self, shift: Column) -> Column:
+        """Whether `places_fit` and the bitmaps allow a link.
 
         A bit that only one line sets stands for a word of it that can't be matched, and for many
-        if that word is heavy.
+        if that word is heavy. Each count of bits appears once, since the JVM doesn't compile the
+        code of a much longer test.
         """
 
-        def lone_bits(this: str, parts: tuple[str, ...], that: str) -> str:
-            pairs = zip(parts, _BITMAP)
-            return " + ".join(f"bit_count({this}{own} & ~{that}{part})" for own, part in pairs)
+        def common_bits(parts: tuple[str, ...]) -> str:
+            return " + ".join(f"bit_count({part} & other_{part})" for part in parts)
 
-        needed = F.greatest(f"{one}n_words", f"{other}n_words") - self._edits(one, other)
-        possible = self.lengths_fit(one, other)
-        for this, that in ((one, other), (other, one)):
-            words, heavy = (lone_bits(this, parts, that) for parts in (_BITMAP, _HEAVY_BITMAP))
-            unmatched = f"{words} + ({heavy}) * ({this}n_words DIV {_HEAVY_ONE_IN})"
-            possible &= F.expr(f"{this}n_words - ({unmatched})") >= needed
-        return possible
+        def without_heavy(this: str, that: str) -> str:
+            lone = " + ".join(
+                f"bit_count({this}{heavy} & ~({that}{low} | {that}{high}))"
+                for heavy, low, high in zip(_HEAVY_BITMAP, _BITMAP, _BITMAP[len(_HEAVY_BITMAP) :])
+            )
+            return f"{this}beyond_words - ({lone}) * ({this}n_words DIV {_HEAVY_ONE_IN})"
+
+        further = (
+            f"{common_bits(_REPEAT_BITMAP)} + least(beyond_repeats, other_beyond_repeats)",
+            without_heavy("", "other_"),
+            without_heavy("other_", ""),
+        )
+        most_matches = F.expr(f"{common_bits(_BITMAP)} + least({', '.join(further)})")
+        return self.places_fit(shift) & (most_matches >= self._matches_needed(shift))
 
     def are_similar(self) -> Column:
-        """Whether few enough edits turn `spelling` into `other_spelling`.
+        """Whether few enough edits turn `codes` into `other_codes`.
 
-        The exact distance takes quadratic time. Adding up that of pieces gives an upper bound in
-        linear time, which settles most pairs of very long lines.
+        The exact distance takes quadratic time. Two upper bounds take linear time and settle most
+        pairs: the places at which the lines differ, and for very long ones the distances of pieces.
         """
-        pieces = ", ".join(f"substr({side}spelling, at, {_PIECE_WORDS})" for side in ("", "other_"))
-        starts = f"sequence(1, greatest(n_words, other_n_words), {_PIECE_WORDS})"
-        bound = F.expr(f"aggregate({starts}, 0, (edits, at) -> edits + levenshtein({pieces}))")
-        exact = F.call_function("levenshtein", "spelling", "other_spelling", self._edits())
-        return ((F.col("n_words") > 8 * _PIECE_WORDS) & (bound <= self._edits())) | (exact >= 0)
+
+        def with_piece(edits: Column, at: Column) -> Column:
+            pieces = (F.slice(codes, at, _PIECE_WORDS) for codes in sides)
+            return edits + F.levenshtein(*map(code_string, pieces))
+
+        sides, longer = ("codes", "other_codes"), F.greatest("n_words", "other_n_words")
+        in_place = F.expr("size(filter(codes, (code, at) -> code = get(other_codes, at)))")
+        bound = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_PIECE_WORDS)), F.lit(0), with_piece)
+        exact = F.call_function("levenshtein", *map(code_string, sides), self._edits())
+        return (
+            (longer - in_place <= self._edits())
+            | ((longer > 8 * _PIECE_WORDS) & (bound <= self._edits()))
+            | (exact >= 0)
+        )
 
     def may_have_links(self) -> Column:
         """Whether a line is long enough for one edit to be allowed."""
@@ -128,9 +177,15 @@ class LineMatching:
         # Very many lines share a first or last word. Only short runs can't do without those.
         return length, length - (2 if length > 2 else 1)
 
-    def _edits(self, one: str = "", other: str = "other_") -> Column:
-        longer = F.greatest(f"{one}n_words", f"{other}n_words").cast("long")
-        return F.floor(longer * (100 - self.min_percent) / 100).cast("int")
+    def _matches_needed(self, shift: Column) -> Column:
+        """Laid side by side at that shift, the lines take an edit at each place without a match."""
+        shift = F.coalesce(shift, F.lit(0))
+        span = F.greatest("n_words", F.col("other_n_words") + shift) - F.least(shift, F.lit(0))
+        return span - self._edits()
+
+    def _edits(self) -> Column:
+        longer = "bigint(greatest(n_words, other_n_words))"
+        return F.expr(f"int({longer} * {100 - self.min_percent} DIV 100)")
 
 
 def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -142,13 +197,15 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     rows are one document and get the same result; see `document_key` for null and equal ids.
     Other columns pass through unless a result has their name, and an empty table gives no rows.
     """
-    with stored_briefly(_distinct_lines(docs)) as lines:
-        shared = _shared_runs(lines.where(matching.may_have_links()), matching)
-        suspects = _suspects(lines, shared, matching)
-        earliest = _similar_groups(suspects, shared, matching).groupBy("group").agg(F.min("first"))
-        alone = lines.join(suspects, "line", "left_anti")
-        kept = alone.select("first").union(earliest.drop("group"))
-        places = store(kept.groupBy("first.doc").agg(F.collect_list("first.line_no").alias("kept")))
+    with stored_briefly(_distinct_lines(docs)) as distinct:
+        lines, n_words, line_bits = _renumbered(distinct)
+        shared = _shared_runs(lines.where(matching.may_have_links()), n_words, line_bits, matching)
+        others = _with_pivots(_bucket_members(lines, shared, matching))
+        pairs = others.where(matching.places_fit(_shift())).select("line", "other_line")
+        pairs = store(pairs.distinct())
+        others = others.where("n_members > 2")
+        suspects = _suspects(lines, pairs, others)
+        places = _kept_places(lines, _similar_groups(suspects, pairs, others, matching))
     return _rewritten(docs, places)
 
 
@@ -161,21 +218,20 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return (
         lines.where(F.col("line").rlike(WORD_CHARACTER))
-        .select("doc", "line_no", _normalised(F.col("line")).alias("words"))
-        .selectExpr("*", "size(words) AS n_words", "concat_ws(' ', words) AS plain")
-        .withColumns({"line_hash": F.xxhash64("plain"), "codes": word_codes("words")})
-        .drop("words")
+        .select("doc", "line_no", _normalised(F.col("line")).alias("plain"))
+        .withColumns({"line_hash": F.xxhash64("plain"), "codes": word_codes(F.split("plain", " "))})
+        .withColumn("n_words", F.size("codes"))
     )
 
 
 def _normalised(line: Column) -> Column:
-    # Most lines are Latin letters, spaces, commas and stops. They are cut without a search.
-    spaced = F.lower(line)
+    # Most lines are Latin words, each before a space, comma or stop. Those need no search.
+    bare = F.lower(line)
     for mark in ",.":
-        spaced = F.replace(spaced, F.lit(mark), F.lit(" "))
-    is_simple = line.rlike(rf"^[ ,.{_LATIN_LETTERS}]*+\z")
-    in_general = plain_words(F.regexp_replace(line, "[1-9]", "0"))
-    return F.when(is_simple, F.array_remove(F.split(spaced, " "), "")).otherwise(in_general)
+        bare = F.replace(bare, F.lit(mark))
+    word = f"[{_LATIN_LETTERS}]++[,.]*+"
+    in_general = F.concat_ws(" ", plain_words(F.regexp_replace(line, "[1-9]", "0")))
+    return F.when(line.rlike(rf"^{word}(?: {word})*+\z"), bare).otherwise(in_general)
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -188,85 +244,185 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _renumbered(lines: DataFrame) -> tuple[DataFrame, int, int]:
+    """The lines under numbers of few bits, how many words they have, and how many bits it takes."""
+    part, row = "shiftright(line, 33)", f"(line & {2**33 - 1})"
+    measured = lines.selectExpr("sum(n_words)", f"max({part}) + 1", f"max({row}) + 1").first()
+    n_words, n_parts, n_rows = (value or 0 for value in measured)
+    numbered = lines.withColumn("line", F.expr(f"{part} * {n_rows} + {row}"))
+    return numbered, n_words, (n_parts * n_rows).bit_length()
+
+
 def _frequent_runs(lines: DataFrame, n_words: int, matching: LineMatching) -> Lookup:
-    """For the `key` of each frequent run a `rank`: above any count, and rising with frequency."""
-    sample = lines.where(F.pmod(F.xxhash64("line"), F.lit(n_words // _SAMPLE_WORDS + 1)) == 0)
-    counts = matching.runs(sample).distinct().groupBy("key").count()
+    """For the `key` of each frequent run a `rank`: above any count, and rising with frequency.
+
+    The sample is dense enough to show a run that would fill an array. It favours very long lines,
+    a few of which could do that alone.
+    """
+    one_in = min(n_words // _SAMPLE_WORDS + 1, _RUNS_PER_ARRAY // _FREQUENT_RUNS)
+    sample = lines.where(f"pmod(xxhash64(line), {one_in}) / {one_in} < n_words / {_RUNS_PER_ARRAY}")
+    counts = matching.runs(sample).groupBy("key").count()
     rank = f"shiftleft(least(count, {2**18}), 44) | shiftrightunsigned(key, 20) AS rank"
-    frequent = counts.where(F.col("count") >= _FREQUENT_LINES).selectExpr("key", rank)
+    frequent = counts.where(F.col("count") >= _FREQUENT_RUNS).selectExpr("key", rank)
     return Lookup.build(frequent, as_table=True)
 
 
-def _shared_runs(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each `line` with the `key` and `count` of those of its runs that another line has too.
+def _shared_runs(
+    lines: DataFrame, n_words: int, line_bits: int, matching: LineMatching
+) -> DataFrame:
+    """Each `line` with `key`, `count` and place `at` of those of its runs that another line has.
 
-    A run that occurs just twice also has the lesser of its two lines as `other_line`.
+    Runs of the very same lines get one key, so that a shared passage makes one bucket. Their places
+    count from the run's earliest in any line, which keeps the shift between any two of the lines.
     """
-    n_words = lines.agg(F.sum("n_words")).first()[0] or 0
     frequent = _frequent_runs(lines, n_words, matching)
     tasks = max(shuffle_partitions(lines.sparkSession), n_words // (_PASSES * _RUNS_PER_TASK))
-    together = Window.partitionBy("slot")
-    measures = {"n": F.count("*"), "least": F.min("line"), "greatest": F.max("line")}
+    together = Window.partitionBy("key", "array", "rank")
+    measures = {
+        "n": F.count("*"),
+        "least": F.min("line"),
+        "greatest": F.max("line"),
+        "lines_hash": F.sum(F.hash("line")),
+        "earliest": F.min("at"),
+    }
 
     def counted(share: int) -> DataFrame:
         runs = matching.runs(lines).where(F.pmod("key", F.lit(_PASSES)) == share)
         return store(
-            frequent.attach(runs, ["key"], "left")
-            .selectExpr("IF(rank IS NULL, key, xxhash64(key, line)) AS slot", "line", "rank")
-            .repartition(tasks, "slot")
+            _repeated_runs(frequent.attach(runs, ["key"], "left"), n_words // _PASSES, line_bits)
             .withColumns({name: measure.over(together) for name, measure in measures.items()})
             .where("least != greatest OR rank IS NOT NULL")
             .selectExpr(
-                *("line", "coalesce(rank, slot) AS key", "coalesce(rank, n) AS count"),
-                "IF(n = 2 AND rank IS NULL, least, NULL) AS other_line",
+                *("line", "coalesce(rank, xxhash64(n, least, lines_hash)) AS key"),
+                *("coalesce(rank, n) AS count", "at - IF(rank IS NULL, earliest, 0) AS at"),
             )
         )
 
-    return reduce(DataFrame.union, map(counted, range(_PASSES)))
+    with session_settings(lines.sparkSession, _array_settings(lines.sparkSession, tasks)):
+        return reduce(DataFrame.union, map(counted, range(_PASSES)))
 
 
-def _suspects(lines: DataFrame, shared: DataFrame, matching: LineMatching) -> DataFrame:
-    """The lines that have enough `shared` runs for a link."""
-    counted = lines.select("line", "n_words").join(shared.groupBy("line").count(), "line")
-    wanted = store(counted.where(F.col("count") >= matching.common_runs()).select("line"))
-    return store(screened(lines, wanted, "line").join(wanted, "line"))
+def _array_settings(spark: SparkSession, tasks: int) -> dict[str, str]:
+    """The settings for shuffling arrays to so many `tasks`. A session's smaller task sizes stay."""
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    sizes = {
+        name: str(min(as_bytes(spark.conf.get(name)), _TASK_BYTES)) for name in _TASK_SIZE_SETTINGS
+    }
+    return {**_ARRAY_SETTINGS, **sizes, "spark.sql.shuffle.partitions": str(tasks)}
+
 
+def _repeated_runs(runs: DataFrame, n_runs: int, line_bits: int) -> DataFrame:
+    """The `runs` that have a `rank`, or whose shortened `key` occurs again in their `array`.
+
+    A run travels as one number: the upper bits of its key, its line and its place. Different runs
+    that agree in those bits only bring more lines together.
+    """
+    low_bits = line_bits + _PLACE_BITS
+    # The fewer bits are left of a key, the shorter the arrays in which they must tell runs apart.
+    n_arrays = n_runs // min(_RUNS_PER_ARRAY, 2 ** (56 - low_bits)) + 1
+    array = f"(key & {2**low_bits - 1}) % {n_arrays}"
+    key = f"shiftleft(shiftright(key, {low_bits}), {low_bits})"
+    arrays = (
+        runs.selectExpr(
+            "rank",
+            f"IF(rank IS NULL, {array}, spark_partition_id()) AS array",
+            f"{key} | shiftleft(line, {_PLACE_BITS}) | least(at, {_LAST_PLACE}) AS run",
+        )
+        .groupBy("array", "rank")
+        .agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    )
+    repeats = (f"shiftright(run ^ get(runs, place + {step}), {low_bits}) = 0" for step in (-1, 1))
+    return (
+        arrays.selectExpr("*", "posexplode_outer(runs) AS (place, run)")
+        .where(" OR ".join(["rank IS NOT NULL", *repeats]))
+        .selectExpr(
+            *("array", "rank", f"shiftright(run, {low_bits}) AS key"),
+            f"shiftright(run, {_PLACE_BITS}) & {2**line_bits - 1} AS line",
+            f"nullif(int(run & {_LAST_PLACE}), {_LAST_PLACE}) AS at",
+        )
+    )
 
-def _bucket_members(suspects: DataFrame, shared: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each `line` under the `key` of every run that may be the rarest it shares with a partner."""
-    commonest_first = Window.partitionBy("line").orderBy(F.desc("count"), "key")
+
+def _bucket_members(lines: DataFrame, shared: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each `line` under the `key` of every run that may be the rarest it shares with a partner.
+
+    `at` is null unless all the line's runs of that key have one known place.
+    """
+    commonest_first = (
+        Window.partitionBy("line")
+        .orderBy(F.desc("count"), "key")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    one_place = "IF(count(at) = count(*) AND min(at) = max(at), min(at), NULL) AS at"
     return store(
-        shared.join(suspects.select("line", "n_words"), "line")
-        .withColumn("place", F.row_number().over(commonest_first))
+        shared.repartition("line")
+        .groupBy("line", "key")
+        .agg(F.count("*").alias("n_runs"), F.max("count").alias("count"), F.expr(one_place))
+        .withColumn("place", F.sum("n_runs").over(commonest_first))
+        .join(lines.select("line", "n_words"), "line")
         .where(F.col("place") >= matching.common_runs())
-        .select("line", "key")
-        .distinct()
+        .select("line", "key", "at", "n_words")
     )
 
 
+def _suspects(lines: DataFrame, pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The lines that are in one of the `pairs` or among the `members`."""
+    paired = pairs.selectExpr("explode(array(line, other_line)) AS line")
+    wanted = store(paired.union(members.select("line")).distinct())
+    return store(screened(lines, wanted, "line").join(wanted, "line"))
+
+
 def _bitmaps(lines: DataFrame) -> DataFrame:
-    """For each `line` its `n_words`, and bitmaps in which each word or heavy word sets a bit."""
+    """For each `line` its `n_words`, and bitmaps of its words, heavy words and repeats.
+
+    It has `beyond_words` more words than word bits, and `beyond_repeats` more than those and the
+    repeat bits together.
+    """
+    repeat = " + ".join(f"int(code <=> get(codes, at - {back + 1}))" for back in range(_REPEATS))
     bits = (
         lines.selectExpr("line", "n_words", "sort_array(codes) AS codes")
         .selectExpr("*", "posexplode_outer(codes) AS (at, code)")
         .selectExpr(
-            *("line", "n_words", f"code % {64 * len(_BITMAP)} AS bit"),
+            *("line", "n_words", "code", f"code % {64 * len(_BITMAP)} AS bit"),
             f"code <=> get(codes, at + int(n_words DIV {_HEAVY_ONE_IN})) AS is_heavy",
+            f"{repeat} AS repeat",
         )
+        .selectExpr("*", f"pmod(hash(code, repeat), {64 * len(_REPEAT_BITMAP)}) AS repeat_bit")
     )
     parts = (
-        f"bit_or(shiftleft(bigint({counts} AND shiftright(bit, 6) = {number}), bit & 63)) AS {part}"
-        for counts, bitmap in (("true", _BITMAP), ("is_heavy", _HEAVY_BITMAP))
-        for number, part in enumerate(bitmap)
+        f"bit_or(IF({counts} AND shiftright({bit}, 6) = {n}, shiftleft(1L, {bit}), 0L)) AS {part}"
+        for counts, bit, bitmap in (
+            ("true", "bit", _BITMAP),
+            ("is_heavy", "bit", _HEAVY_BITMAP),
+            ("repeat > 0", "repeat_bit", _REPEAT_BITMAP),
+        )
+        for n, part in enumerate(bitmap)
+    )
+    return (
+        bits.groupBy("line", "n_words")
+        .agg(*map(F.expr, parts))
+        .withColumn("beyond_words", F.col("n_words") - sum(map(F.bit_count, _BITMAP)))
+        .withColumn("beyond_repeats", F.col("beyond_words") - sum(map(F.bit_count, _REPEAT_BITMAP)))
     )
-    return bits.groupBy("line", "n_words").agg(*map(F.expr, parts))
+
+
+def _without_null_checks(stored: DataFrame) -> DataFrame:
+    """Tell Spark that bitmaps hold no nulls, which shortens the generated code of their test."""
+    parts = (*_BITMAP, *_HEAVY_BITMAP, *_REPEAT_BITMAP, "n_words")
+    return stored.withColumns({part: F.coalesce(part, F.lit(0)) for part in parts})
+
+
+def _shift() -> Column:
+    return F.col("at") - F.col("other_at")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[name if name == "key" else f"other_{name}" for name in rows.columns])
 
 
-def _similar_groups(suspects: DataFrame, shared: DataFrame, matching: LineMatching) -> DataFrame:
+def _similar_groups(
+    suspects: DataFrame, pivot_pairs: DataFrame, others: DataFrame, matching: LineMatching
+) -> DataFrame:
     """Each suspect `line` with `first` and its connected `group`, without trying all pairs.
 
     First every line is tried against one pivot per bucket, which connects most crowds of near
@@ -274,30 +430,28 @@ def _similar_groups(suspects: DataFrame, shared: DataFrame, matching: LineMatchi
     all its pairs are listed. A pair inside one group could add nothing, so the last sweep, from all
     lines to those in other groups, makes the result exact.
     """
-    spellings = store(suspects.select("line", code_string("codes").alias("spelling")))
+    codes = suspects.select("line", "codes")
     bitmaps, n_lines = store_and_count(_bitmaps(suspects))
+    bitmaps = _without_null_checks(bitmaps)
 
-    def links(candidates: DataFrame, node: str) -> tuple[DataFrame, int]:
+    def links(candidates: DataFrame, node: str, shift: Column) -> tuple[DataFrame, int]:
         ends = dict.fromkeys([node, f"other_{node}", *_PAIR])
-        pairs = store(candidates.where(matching.are_candidates()).select(*ends).distinct())
-        spelled = pairs.join(spellings, "line").join(_as_other(spellings), "other_line")
+        pairs = store(candidates.where(matching.are_candidates(shift)).select(*ends).distinct())
+        spelled = pairs.join(codes, "line").join(_as_other(codes), "other_line")
         return store_and_count(
             spelled.where(matching.are_similar()).selectExpr(
                 f"greatest({node}, other_{node}) AS high", f"least({node}, other_{node}) AS low"
             )
         )
 
-    # Runs that occur twice are the rarest shared ones, and already name their only pair.
-    shared = screened(shared, suspects, "line")
-    others = _with_pivots(_bucket_members(suspects, shared.where("count > 2"), matching))
-    pairs = shared.where("line != other_line").drop("count").unionByName(others)
-    pairs = store(pairs.select("line", "other_line").distinct())
-    edges, _ = links(pairs.join(bitmaps, "line").join(_as_other(bitmaps), "other_line"), "line")
+    with_bitmaps = pivot_pairs.join(bitmaps, "line").join(_as_other(bitmaps), "other_line")
+    edges, _ = links(with_bitmaps, "line", F.lit(None))
     lines = _regrouped(suspects.selectExpr("line", "first", "line AS group"), edges)
     members = _mixed_buckets(others, lines, bitmaps)
-    largest = members.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+    largest = members.agg(F.max("bucket_lines")).first()[0] or 0
     for one_in in _sweeps(largest):
-        edges, count = links(_pairs_across_groups(members, one_in), "group")
+        across = _pairs_across_groups(members, one_in)
+        edges, count = links(across, "group", _shift())
         if one_in == 1 and count:
             lines = _regrouped(lines, edges)
         # While all links would be fewer than the lines, they can wait for the last sweep.
@@ -309,18 +463,21 @@ def _similar_groups(suspects: DataFrame, shared: DataFrame, matching: LineMatchi
 
 def _with_pivots(members: DataFrame) -> DataFrame:
     """All members but the least of each bucket, which they get as `other_line`."""
-    pivots = members.groupBy("key").agg(F.min("line").alias("other_line"), F.count("*").alias("n"))
-    pivots = store(pivots.where("n > 1").drop("n"))
+    pivots = members.groupBy("key").agg(
+        *(F.min_by(name, "line").alias(f"other_{name}") for name in ("line", "at", "n_words")),
+        F.count("*").alias("n_members"),
+    )
+    pivots = store(pivots.where("n_members > 1"))
     return store(members.join(pivots, "key").where("line != other_line"))
 
 
 def _commonest(members: DataFrame, column: str) -> DataFrame:
-    """Each bucket's `main_` value of `column`, how many are `in_` it, and if there are `others`."""
+    """Each bucket's `main_` value of `column`, how many are `in_` it, and how many `with_` any."""
     counts = members.where(F.isnotnull(column)).groupBy("key", column).count()
     return counts.groupBy("key").agg(
         F.max_by(column, "count").alias(f"main_{column}"),
         F.max("count").alias(f"in_{column}"),
-        (F.count("*") > 1).alias("others"),
+        F.sum("count").alias(f"with_{column}"),
     )
 
 
@@ -328,18 +485,23 @@ def _mixed_buckets(members: DataFrame, lines: DataFrame, bitmaps: DataFrame) ->
     """The members of buckets with several groups, with `group`, bitmaps and their `previous` key.
 
     No pair is wanted from one group or from the lines with one previous key. Those of the bucket's
-    largest set of either kind are `inside`.
+    largest set of either kind are `inside`. `previous` also covers how far that key's run lies from
+    this one, since lines that have met at one shift must meet again at another.
     """
-    members = store(members.select("key", "line").join(lines.select("line", "group"), "line"))
-    mixed = store(_commonest(members, "group").where("others").drop("others"))
-    previous = F.lag("key").over(Window.partitionBy("line").orderBy(F.desc("key")))
+    members = store(members.select("key", "line", "at").join(lines.select("line", "group"), "line"))
+    mixed = store(_commonest(members, "group").where("in_group < with_group"))
+    by_key = Window.partitionBy("line").orderBy(F.desc("key"))
+    key, at = (F.lag(name).over(by_key) for name in ("key", "at"))
+    has_met = key.isNotNull() & (at.isNull() | F.isnotnull("at"))
+    previous = F.when(has_met, F.xxhash64(key, F.col("at") - at))
     members = store(members.join(mixed, "key").withColumn("previous", previous))
     inside = "IF(in_previous > in_group, previous <=> main_previous, group = main_group) AS inside"
-    return store(
+    unsettled = (
         members.join(store(_commonest(members, "previous")), "key", "left")
-        .selectExpr("key", "line", "group", "previous", inside)
-        .join(bitmaps, "line")
+        .where("NOT in_previous <=> with_group")
+        .selectExpr("key", "line", "at", "group", "previous", inside, "with_group AS bucket_lines")
     )
+    return _without_null_checks(store(unsettled.join(bitmaps, "line")))
 
 
 def _sweeps(bucket_lines: int) -> Iterator[int]:
@@ -354,8 +516,10 @@ def _sweeps(bucket_lines: int) -> Iterator[int]:
 def _pairs_across_groups(members: DataFrame, one_in: int) -> DataFrame:
     """Pairs of different groups in a bucket, unless they have met under their `previous` key.
 
-    They are sought from `one_in` so many of the lines that are not `inside`.
+    They are sought from `one_in` so many of the lines that are not `inside`, in the buckets that
+    have that many.
     """
+    members = members.where(F.col("bucket_lines") >= one_in)
     starts = members.where(f"NOT inside AND pmod(xxhash64(line), {one_in}) = 0")
     pairs = starts.join(_as_other(members), "key")
     pairs = pairs.where("group != other_group AND (previous = other_previous) IS NOT TRUE")
@@ -371,6 +535,19 @@ def _regrouped(lines: DataFrame, edges: DataFrame) -> DataFrame:
     return store(joined.withColumn("group", F.coalesce("merged", "group")).drop("merged"))
 
 
+def _kept_places(lines: DataFrame, grouped: DataFrame) -> DataFrame:
+    """For each `doc` the places of first occurrences, but for those after their group's first."""
+    earliest = store(grouped.groupBy("group").agg(F.min("first").alias("earliest")))
+    later = grouped.join(earliest, "group").where("first != earliest")
+    firsts = lines.selectExpr("first.doc", "first.line_no", "int(NULL) AS dropped")
+    return store(
+        firsts.union(later.selectExpr("first.doc", "NULL", "first.line_no"))
+        .repartition("doc")
+        .groupBy("doc")
+        .agg(F.array_except(F.collect_list("line_no"), F.collect_list("dropped")).alias("kept"))
+    )
+
+
 def _rewritten(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Cut each text down to the lines at its `kept` places and those without a word."""
     wordless = F.transform("lines", lambda line, place: F.when(~line.rlike(WORD_CHARACTER), place))
