@@ -160,6 +160,50 @@ def test_a_passage_of_a_few_lines_makes_one_bucket(spark, most_rows_stored):
     assert most_rows_stored("key", "other_line") == 2
 
 
+@pytest.mark.parametrize("copies", [18, 200])
+def test_edited_copies_of_a_line_make_few_buckets(spark, most_rows_stored, copies):
+    lines = [edited(prose(1, 200), seed, 3) for seed in range(copies)]
+    result = drop_repeated_lines(documents(spark, map(" ".join, lines)))
+    assert tuples(result.where("n_removed = 0"), "doc_id") == [(0,)]
+    assert most_rows_stored("key", "other_line") < 5 * copies
+
+
+def test_a_line_joins_a_crowd_without_all_its_links_to_it(spark, most_rows_stored):
+    def line(seed, changes, own_words):
+        ending = prose(seed, own_words, vocabulary=10**9)
+        ending[1:7:2] = prose(f"kind {seed % 5}", 3)
+        return edited(prose(1, 40), seed, changes) + ending
+
+    # A stray is just within the limit of the fifth of the crowd that is of its kind.
+    crowd = [line(seed, 0, 10) for seed in range(700)]
+    strays = [line(seed, 2, 11) for seed in range(700, 900)]
+    beyond = [line(seed, 2, 14) for seed in range(900, 920)]
+    lines = [*crowd, *strays, *beyond]
+    result = drop_repeated_lines(documents(spark, map(" ".join, lines)))
+    assert tuples(result.where("n_removed = 0"), "doc_id") == [(n,) for n in (0, *range(900, 920))]
+    assert most_rows_stored("group", "other_group") < 10 * len(lines)
+
+
+@pytest.mark.parametrize("long_words", [24, 25, 100])
+def test_small_crowds_and_tiles_match_a_comparison_of_all_pairs(spark, monkeypatch, long_words):
+    monkeypatch.setattr(fuzzy_lines, "_CROWD_LINES", 3)
+    monkeypatch.setattr(fuzzy_lines, "_LONG_WORDS", long_words)
+    centres = [edited(prose(1, 26), seed, 3) for seed in range(12)]
+    lines = [edited(centres[seed % 12], -seed, seed % 5)[seed % 7 // 3 :] for seed in range(200)]
+    rows = list(enumerate(map(" ".join, lines)))
+    result = drop_repeated_lines(documents(spark, rows))
+    assert tuples(result, "doc_id", "text") == list(brute_force(rows, LineMatching()))
+
+
+def test_marks_and_spaces_in_any_order_only_part_words(spark):
+    chance = random.Random(1)
+    alphabets = ["aÉ ,.", "aB7 ,.|\t", "aΩ\u0301漢𝒜😀²[]^ ."]
+    lines = ["".join(chance.choices(letters, k=7)) for letters in alphabets * 400]
+    found = tuples(line_fingerprints(documents(spark, ["\n".join(lines)])), "line_no", "plain")
+    plain = enumerate(" ".join(normalised(line)) for line in lines)
+    assert found == [(line_no, text) for line_no, text in plain if text]
+
+
 @pytest.mark.parametrize("matching", [LineMatching(), LineMatching(65)])
 def test_shifted_and_repeated_passages_match_a_comparison_of_all_pairs(spark, matching):
     chance, lines = random.Random(1), []

@@ -10,6 +10,9 @@ Kaushik, 2006). Runs are counted and the rarest come first, so a line whose firs
 else is settled at once, and a stock phrase brings together only lines that hold little else. Lines
 that meet are compared, unless their lengths, the places of the run in them and the bitmaps of their
 words prove them too far apart. Only built-in functions are used.
+
+Lines that share a long passage and stay in different groups must all be tested against each other.
+That takes quadratic time, but it is spread over tasks, and pairs that fail are never written.
 """
 
 from collections.abc import Iterator
@@ -55,9 +58,17 @@ _ARRAY_SETTINGS = {
     # Else an exploded array is copied into the row of each of its elements.
     "spark.sql.codegen.wholeStage": "true",
 }
+# The stored steps hold mostly hashes, for which a dictionary is built in vain.
+_HASH_TABLE_SETTINGS = {"parquet.enable.dictionary": "false"}
 # A run's place in its line is kept in so many bits. Later places count as unknown.
 _PLACE_BITS = 10
 _LAST_PLACE = 2**_PLACE_BITS - 1
+_OCCURRENCE = f"shiftleft(line, {_PLACE_BITS}) | least(at, {_LAST_PLACE})"
+# A run's tier is the first of these counts that it doesn't exceed. It is kept from this bit upward.
+_TIER_COUNTS = tuple(2 * 4**tier for tier in range(9))
+_TIER_BIT = 57
+# The distance between two places takes one bit more than a place; 0 stands for an unknown one.
+_OFFSET_BITS = _PLACE_BITS + 1
 # A run is frequent if a sample has it so many times. Such runs are not gathered in one task to be
 # counted. That only affects their order, and every order gives the same links.
 _SAMPLE_WORDS = 1_000_000
@@ -72,11 +83,17 @@ _REPEATS = 6
 _REPEAT_BITMAP = tuple(f"repeat_{part}" for part in _BITMAP[:4])
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PIECE_WORDS = 256
-# The first sweep starts from about so many lines of the largest bucket, and each later one from so
-# many times more. One that would start from over a quarter of the lines takes them all.
+# Longer lines are not copied into each of their buckets, but looked up for pairs that need them.
+_LONG_WORDS = 8 * _PIECE_WORDS
+# A group with so many lines in a bucket is a crowd there. The bucket's other lines are loose.
+_CROWD_LINES = 128
+# A crowd gives a link from each start to each of its lines, so the first sweep has very few starts.
+_FIRST_STARTS = 4
+# The next starts from about so many lines of the largest bucket, and each later one from so many
+# times more. One that would start from over a quarter of the lines takes them all.
 _SWEEP_GROWTH = 32
 _SPARSE_ONE_IN = 4
-_PAIR = ("line", "n_words", "other_line", "other_n_words")
+_ENDS = ("group", "other_group")
 
 
 @dataclass(frozen=True)
@@ -146,25 +163,27 @@ class LineMatching:
         most_matches = F.expr(f"{common_bits(_BITMAP)} + least({', '.join(further)})")
         return self.places_fit(shift) & (most_matches >= self._matches_needed(shift))
 
+    def within_edits(self) -> Column:
+        """Whether few enough edits turn `spelling` into `other_spelling`; null if one is null."""
+        return F.call_function("levenshtein", "spelling", "other_spelling", self._edits()) >= 0
+
     def are_similar(self) -> Column:
-        """Whether few enough edits turn `codes` into `other_codes`.
+        """The same as `within_edits`, but sooner for long lines.
 
-        The exact distance takes quadratic time. Two upper bounds take linear time and settle most
+        The exact distance takes quadratic time. Two upper bounds take far less and settle most
         pairs: the places at which the lines differ, and for very long ones the distances of pieces.
         """
 
         def with_piece(edits: Column, at: Column) -> Column:
-            pieces = (F.slice(codes, at, _PIECE_WORDS) for codes in sides)
-            return edits + F.levenshtein(*map(code_string, pieces))
+            return edits + F.levenshtein(*(F.substring(side, at, _PIECE_WORDS) for side in sides))
 
-        sides, longer = ("codes", "other_codes"), F.greatest("n_words", "other_n_words")
-        in_place = F.expr("size(filter(codes, (code, at) -> code = get(other_codes, at)))")
+        sides, longer = ("spelling", "other_spelling"), F.greatest("n_words", "other_n_words")
+        agree = F.zip_with(*(F.split(side, "") for side in sides), lambda a, b: a.eqNullSafe(b))
         bound = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_PIECE_WORDS)), F.lit(0), with_piece)
-        exact = F.call_function("levenshtein", *map(code_string, sides), self._edits())
         return (
-            (longer - in_place <= self._edits())
-            | ((longer > 8 * _PIECE_WORDS) & (bound <= self._edits()))
-            | (exact >= 0)
+            ((longer > _PIECE_WORDS // 4) & (F.size(F.array_remove(agree, True)) <= self._edits()))
+            | ((longer > _LONG_WORDS) & (bound <= self._edits()))
+            | self.within_edits()
         )
 
     def may_have_links(self) -> Column:
@@ -197,10 +216,17 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     rows are one document and get the same result; see `document_key` for null and equal ids.
     Other columns pass through unless a result has their name, and an empty table gives no rows.
     """
-    with stored_briefly(_distinct_lines(docs)) as distinct:
+    spark = docs.sparkSession
+    with (
+        session_settings(spark, _HASH_TABLE_SETTINGS),
+        stored_briefly(_distinct_lines(docs)) as distinct,
+    ):
         lines, n_words, line_bits = _renumbered(distinct)
-        shared = _shared_runs(lines.where(matching.may_have_links()), n_words, line_bits, matching)
-        others = _with_pivots(_bucket_members(lines, shared, matching))
+        with session_settings(spark, _array_settings(spark, n_words)):
+            searched = lines.where(matching.may_have_links())
+            shared = _shared_runs(searched, n_words, line_bits, matching)
+            members = _bucket_members(searched, shared, matching)
+        others = _with_pivots(members)
         pairs = others.where(matching.places_fit(_shift())).select("line", "other_line")
         pairs = store(pairs.distinct())
         others = others.where("n_members > 2")
@@ -254,56 +280,59 @@ def _renumbered(lines: DataFrame) -> tuple[DataFrame, int, int]:
 
 
 def _frequent_runs(lines: DataFrame, n_words: int, matching: LineMatching) -> Lookup:
-    """For the `key` of each frequent run a `rank`: above any count, and rising with frequency.
+    """For the `key` of each frequent run a `rank`: its tier and its first sampled occurrence.
 
-    The sample is dense enough to show a run that would fill an array. It favours very long lines,
-    a few of which could do that alone.
+    These tiers lie above those of counted runs. The sample is dense enough to show a run that would
+    fill an array. It favours very long lines, a few of which could do that alone.
     """
     one_in = min(n_words // _SAMPLE_WORDS + 1, _RUNS_PER_ARRAY // _FREQUENT_RUNS)
     sample = lines.where(f"pmod(xxhash64(line), {one_in}) / {one_in} < n_words / {_RUNS_PER_ARRAY}")
-    counts = matching.runs(sample).groupBy("key").count()
-    rank = f"shiftleft(least(count, {2**18}), 44) | shiftrightunsigned(key, 20) AS rank"
-    frequent = counts.where(F.col("count") >= _FREQUENT_RUNS).selectExpr("key", rank)
+    counts = matching.runs(sample).groupBy("key")
+    counts = counts.agg(F.count("*").alias("n"), F.min(F.expr(_OCCURRENCE)).alias("first"))
+    tier = f"{len(_TIER_COUNTS)} + bigint(log(4, n))"
+    # A very long line could be the first of any number of unrelated runs, which are kept apart.
+    alone = f"shiftrightunsigned(key, {64 - _TIER_BIT}) | {_LAST_PLACE}"
+    first = f"IF({_place('first')} = {_LAST_PLACE}, {alone}, first)"
+    rank = f"shiftleft({tier}, {_TIER_BIT}) | {first} AS rank"
+    frequent = counts.where(F.col("n") >= _FREQUENT_RUNS).selectExpr("key", rank)
     return Lookup.build(frequent, as_table=True)
 
 
+def _place(occurrence: str) -> str:
+    return f"({occurrence} & {_LAST_PLACE})"
+
+
 def _shared_runs(
     lines: DataFrame, n_words: int, line_bits: int, matching: LineMatching
 ) -> DataFrame:
-    """Each `line` with `key`, `count` and place `at` of those of its runs that another line has.
+    """Each `line` with a `mark` for every run of it that occurs again: a key and then an offset.
 
-    Runs of the very same lines get one key, so that a shared passage makes one bucket. Their places
-    count from the run's earliest in any line, which keeps the shift between any two of the lines.
+    Runs of one tier that occur first in the same line get one key, so that a passage makes few
+    buckets even if its copies are edited. Keys rise with the tier. Offsets count from the run's
+    first occurrence, which keeps the shift between any two lines.
     """
     frequent = _frequent_runs(lines, n_words, matching)
-    tasks = max(shuffle_partitions(lines.sparkSession), n_words // (_PASSES * _RUNS_PER_TASK))
-    together = Window.partitionBy("key", "array", "rank")
-    measures = {
-        "n": F.count("*"),
-        "least": F.min("line"),
-        "greatest": F.max("line"),
-        "lines_hash": F.sum(F.hash("line")),
-        "earliest": F.min("at"),
-    }
+    line, first_line, second_line = (
+        f"shiftright({occurrence}, {_PLACE_BITS}) & {2**line_bits - 1}"
+        for occurrence in ("run", "first", "second")
+    )
+    # The late runs of a very long line are told apart further, lest it gather all that it quotes.
+    apart = f"IF({_place('first')} = {_LAST_PLACE}, coalesce(rank, {second_line}), -1)"
+    bucket = f"xxhash64({first_line}, {apart}) & {2**_TIER_BIT - 2**_OFFSET_BITS}"
+    offset = f"nullif({_place('run')}, {_LAST_PLACE}) - {_place('first')} + {2**_PLACE_BITS}"
+    mark = f"shiftleft(tier, {_TIER_BIT}) | ({bucket}) | coalesce({offset}, 0)"
 
     def counted(share: int) -> DataFrame:
         runs = matching.runs(lines).where(F.pmod("key", F.lit(_PASSES)) == share)
-        return store(
-            _repeated_runs(frequent.attach(runs, ["key"], "left"), n_words // _PASSES, line_bits)
-            .withColumns({name: measure.over(together) for name, measure in measures.items()})
-            .where("least != greatest OR rank IS NOT NULL")
-            .selectExpr(
-                *("line", "coalesce(rank, xxhash64(n, least, lines_hash)) AS key"),
-                *("coalesce(rank, n) AS count", "at - IF(rank IS NULL, earliest, 0) AS at"),
-            )
-        )
+        runs = _repeated_runs(frequent.attach(runs, ["key"], "left"), n_words // _PASSES, line_bits)
+        return store(runs.selectExpr(f"{line} AS line", f"{mark} AS mark"))
 
-    with session_settings(lines.sparkSession, _array_settings(lines.sparkSession, tasks)):
-        return reduce(DataFrame.union, map(counted, range(_PASSES)))
+    return reduce(DataFrame.union, map(counted, range(_PASSES)))
 
 
-def _array_settings(spark: SparkSession, tasks: int) -> dict[str, str]:
-    """The settings for shuffling arrays to so many `tasks`. A session's smaller task sizes stay."""
+def _array_settings(spark: SparkSession, n_words: int) -> dict[str, str]:
+    """The settings for shuffling the runs of `n_words`. A session's smaller task sizes stay."""
+    tasks = max(shuffle_partitions(spark), n_words // (_PASSES * _RUNS_PER_TASK))
     as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
     sizes = {
         name: str(min(as_bytes(spark.conf.get(name)), _TASK_BYTES)) for name in _TASK_SIZE_SETTINGS
@@ -312,54 +341,67 @@ def _array_settings(spark: SparkSession, tasks: int) -> dict[str, str]:
 
 
 def _repeated_runs(runs: DataFrame, n_runs: int, line_bits: int) -> DataFrame:
-    """The `runs` that have a `rank`, or whose shortened `key` occurs again in their `array`.
+    """Each `run` that has a `rank` or occurs again, with `tier`, `first` and `second` occurrence.
 
     A run travels as one number: the upper bits of its key, its line and its place. Different runs
-    that agree in those bits only bring more lines together.
+    that agree in those bits only bring more lines together. Once sorted, equal runs lie side by
+    side, so a few looks ahead from the first of them give the tier.
     """
+
+    def equals_first(run: str) -> str:
+        return f"shiftright(first ^ {run}, {low_bits}) <=> 0"
+
+    def repeats(step: int) -> str:
+        return equals_first(f"get(runs, place + {step})")
+
     low_bits = line_bits + _PLACE_BITS
     # The fewer bits are left of a key, the shorter the arrays in which they must tell runs apart.
+    # The keys of a pass agree in their lowest bits, which would leave arrays empty.
     n_arrays = n_runs // min(_RUNS_PER_ARRAY, 2 ** (56 - low_bits)) + 1
-    array = f"(key & {2**low_bits - 1}) % {n_arrays}"
+    array = f"((key & {2**low_bits - 1}) DIV {_PASSES}) % {n_arrays}"
     key = f"shiftleft(shiftright(key, {low_bits}), {low_bits})"
     arrays = (
         runs.selectExpr(
             "rank",
             f"IF(rank IS NULL, {array}, spark_partition_id()) AS array",
-            f"{key} | shiftleft(line, {_PLACE_BITS}) | least(at, {_LAST_PLACE}) AS run",
+            f"{key} | {_OCCURRENCE} AS run",
         )
         .groupBy("array", "rank")
         .agg(F.sort_array(F.collect_list("run")).alias("runs"))
     )
-    repeats = (f"shiftright(run ^ get(runs, place + {step}), {low_bits}) = 0" for step in (-1, 1))
+    tiers = " ".join(f"WHEN NOT {repeats(n)} THEN {tier}" for tier, n in enumerate(_TIER_COUNTS))
+    tier = f"coalesce(shiftright(rank, {_TIER_BIT}), CASE {tiers} ELSE {len(_TIER_COUNTS)} END)"
+    at_most = f"coalesce(get(array{_TIER_COUNTS}, int(tier)), size(runs))"
     return (
-        arrays.selectExpr("*", "posexplode_outer(runs) AS (place, run)")
-        .where(" OR ".join(["rank IS NOT NULL", *repeats]))
-        .selectExpr(
-            *("array", "rank", f"shiftright(run, {low_bits}) AS key"),
-            f"shiftright(run, {_PLACE_BITS}) & {2**line_bits - 1} AS line",
-            f"nullif(int(run & {_LAST_PLACE}), {_LAST_PLACE}) AS at",
-        )
+        arrays.selectExpr("*", "posexplode_outer(runs) AS (place, first)")
+        .where(f"IF(rank IS NULL, {repeats(1)} AND NOT {repeats(-1)}, place = 0)")
+        .selectExpr("*", f"{tier} AS tier", "get(runs, place + 1) AS second")
+        .selectExpr("*", f"explode(slice(runs, place + 1, {at_most})) AS run")
+        .where(f"rank IS NOT NULL OR {equals_first('run')}")
+        .selectExpr("run", "rank", "tier", "coalesce(rank, first) AS first", "second")
     )
 
 
 def _bucket_members(lines: DataFrame, shared: DataFrame, matching: LineMatching) -> DataFrame:
     """Each `line` under the `key` of every run that may be the rarest it shares with a partner.
 
-    `at` is null unless all the line's runs of that key have one known place.
+    `at` is null unless all the line's runs of that key have one known offset.
     """
     commonest_first = (
         Window.partitionBy("line")
-        .orderBy(F.desc("count"), "key")
+        .orderBy(F.desc("key"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    one_place = "IF(count(at) = count(*) AND min(at) = max(at), min(at), NULL) AS at"
+    marks = shared.repartition("line").groupBy("line").agg(F.collect_list("mark").alias("marks"))
+    offset = f"int(mark & {2**_OFFSET_BITS - 1})"
+    one_offset = f"IF(min({offset}) = max({offset}), nullif(min({offset}), 0), NULL) AS at"
     return store(
-        shared.repartition("line")
-        .groupBy("line", "key")
-        .agg(F.count("*").alias("n_runs"), F.max("count").alias("count"), F.expr(one_place))
+        marks.join(lines.select("line", "n_words").hint("shuffle_hash"), "line")
+        .where(F.size("marks") >= matching.common_runs())
+        .selectExpr("line", "n_words", "explode(marks) AS mark")
+        .groupBy("line", "n_words", F.shiftright("mark", _OFFSET_BITS).alias("key"))
+        .agg(F.count("*").alias("n_runs"), F.expr(one_offset))
         .withColumn("place", F.sum("n_runs").over(commonest_first))
-        .join(lines.select("line", "n_words"), "line")
         .where(F.col("place") >= matching.common_runs())
         .select("line", "key", "at", "n_words")
     )
@@ -430,35 +472,23 @@ def _similar_groups(
     all its pairs are listed. A pair inside one group could add nothing, so the last sweep, from all
     lines to those in other groups, makes the result exact.
     """
-    codes = suspects.select("line", "codes")
-    bitmaps, n_lines = store_and_count(_bitmaps(suspects))
-    bitmaps = _without_null_checks(bitmaps)
-
-    def links(candidates: DataFrame, node: str, shift: Column) -> tuple[DataFrame, int]:
-        ends = dict.fromkeys([node, f"other_{node}", *_PAIR])
-        pairs = store(candidates.where(matching.are_candidates(shift)).select(*ends).distinct())
-        spelled = pairs.join(codes, "line").join(_as_other(codes), "other_line")
-        return store_and_count(
-            spelled.where(matching.are_similar()).selectExpr(
-                f"greatest({node}, other_{node}) AS high", f"least({node}, other_{node}) AS low"
-            )
-        )
-
-    with_bitmaps = pivot_pairs.join(bitmaps, "line").join(_as_other(bitmaps), "other_line")
-    edges, _ = links(with_bitmaps, "line", F.lit(None))
+    spellings = suspects.select("line", code_string("codes").alias("spelling"))
+    described, n_lines = store_and_count(_bitmaps(suspects).join(spellings, "line"))
+    pairs = pivot_pairs.join(described, "line").join(_as_other(described), "other_line")
+    pairs = pairs.where(matching.are_candidates(F.lit(None)) & matching.are_similar())
+    edges = store(pairs.selectExpr("line AS group", "other_line AS other_group"))
     lines = _regrouped(suspects.selectExpr("line", "first", "line AS group"), edges)
-    members = _mixed_buckets(others, lines, bitmaps)
-    largest = members.agg(F.max("bucket_lines")).first()[0] or 0
-    for one_in in _sweeps(largest):
-        across = _pairs_across_groups(members, one_in)
-        edges, count = links(across, "group", _shift())
-        if one_in == 1 and count:
-            lines = _regrouped(lines, edges)
+    buckets = _mixed_buckets(others, lines, described)
+    for one_in in _early_sweeps(buckets.most_loose):
+        edges, count = _sweep(buckets, described, one_in, matching)
         # While all links would be fewer than the lines, they can wait for the last sweep.
-        elif count * one_in > n_lines:
+        if count * one_in > n_lines:
             lines = _regrouped(lines, edges)
-            members = _mixed_buckets(members, lines, bitmaps)
-    return lines
+            buckets = _mixed_buckets(buckets.members, lines, described)
+    if not buckets.most_words:
+        return lines
+    edges, count = _sweep(buckets, described, 1, matching)
+    return _regrouped(lines, edges) if count else lines
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
@@ -471,65 +501,125 @@ def _with_pivots(members: DataFrame) -> DataFrame:
     return store(members.join(pivots, "key").where("line != other_line"))
 
 
-def _commonest(members: DataFrame, column: str) -> DataFrame:
-    """Each bucket's `main_` value of `column`, how many are `in_` it, and how many `with_` any."""
-    counts = members.where(F.isnotnull(column)).groupBy("key", column).count()
-    return counts.groupBy("key").agg(
-        F.max_by(column, "count").alias(f"main_{column}"),
-        F.max("count").alias(f"in_{column}"),
-        F.sum("count").alias(f"with_{column}"),
-    )
+@dataclass(frozen=True)
+class _Buckets:
+    """Members, the most loose lines of a bucket, the largest crowd and the longest line."""
+
+    members: DataFrame
+    most_loose: int
+    most_crowded: int
+    most_words: int
 
 
-def _mixed_buckets(members: DataFrame, lines: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The members of buckets with several groups, with `group`, bitmaps and their `previous` key.
+def _tiles(n_lines: str) -> str:
+    """Into how many tiles so many lines are dealt. Both their size and their number grow slowly."""
+    return f"int(ceil(sqrt({n_lines} / {_CROWD_LINES})))"
 
-    No pair is wanted from one group or from the lines with one previous key. Those of the bucket's
-    largest set of either kind are `inside`. `previous` also covers how far that key's run lies from
-    this one, since lines that have met at one shift must meet again at another.
+
+def _mixed_buckets(members: DataFrame, lines: DataFrame, described: DataFrame) -> _Buckets:
+    """The members of buckets with several groups, `described`, with `group` and `previous` key.
+
+    Each crowd of a bucket is dealt into tiles, and so are its `loose_lines`, whose `crowd_lines` is
+    0. `previous` also covers how far that key's run lies from this one, since lines that have met
+    at one shift must meet again at another. Very long lines have no `spelling` here.
     """
     members = store(members.select("key", "line", "at").join(lines.select("line", "group"), "line"))
-    mixed = store(_commonest(members, "group").where("in_group < with_group"))
+    groups = store(members.groupBy("key", "group").agg(F.count("*").alias("crowd_lines")))
+    is_crowd = F.col("crowd_lines") >= _CROWD_LINES
+    loose = F.sum(F.when(is_crowd, 0).otherwise(F.col("crowd_lines"))).alias("loose_lines")
+    mixed = groups.groupBy("key").agg(F.count("*").alias("n_groups"), loose).where("n_groups > 1")
     by_key = Window.partitionBy("line").orderBy(F.desc("key"))
     key, at = (F.lag(name).over(by_key) for name in ("key", "at"))
     has_met = key.isNotNull() & (at.isNull() | F.isnotnull("at"))
-    previous = F.when(has_met, F.xxhash64(key, F.col("at") - at))
-    members = store(members.join(mixed, "key").withColumn("previous", previous))
-    inside = "IF(in_previous > in_group, previous <=> main_previous, group = main_group) AS inside"
-    unsettled = (
-        members.join(store(_commonest(members, "previous")), "key", "left")
-        .where("NOT in_previous <=> with_group")
-        .selectExpr("key", "line", "at", "group", "previous", inside, "with_group AS bucket_lines")
+    added = {
+        "previous": F.when(has_met, F.xxhash64(key, F.col("at") - at)),
+        "tile": F.expr(f"pmod(hash(line), {_tiles('coalesce(crowd_lines, loose_lines)')})"),
+        "crowd_lines": F.coalesce("crowd_lines", F.lit(0)),
+    }
+    members = store(
+        members.join(store(mixed.drop("n_groups")), "key")
+        .join(groups.where(is_crowd), ["key", "group"], "left")
+        .withColumns(added)
+        .join(described, "line")
+        .withColumn("spelling", F.when(F.col("n_words") <= _LONG_WORDS, F.col("spelling")))
     )
-    return _without_null_checks(store(unsettled.join(bitmaps, "line")))
+    most = members.agg(*map(F.max, ("loose_lines", "crowd_lines", "n_words"))).first()
+    return _Buckets(_without_null_checks(members), *(value or 0 for value in most))
 
 
-def _sweeps(bucket_lines: int) -> Iterator[int]:
-    """For each sweep, from one in how many lines it starts. The last starts from all."""
-    one_in = bucket_lines
+def _early_sweeps(loose_lines: int) -> Iterator[int]:
+    """For each sweep before the last, from one in how many lines it starts."""
+    if loose_lines >= _FIRST_STARTS * _SWEEP_GROWTH:
+        yield loose_lines // _FIRST_STARTS
+    one_in = loose_lines
     while (one_in := one_in // _SWEEP_GROWTH) >= _SPARSE_ONE_IN:
         yield one_in
-    if bucket_lines:
-        yield 1
 
 
-def _pairs_across_groups(members: DataFrame, one_in: int) -> DataFrame:
-    """Pairs of different groups in a bucket, unless they have met under their `previous` key.
+def _sweep(
+    buckets: _Buckets, described: DataFrame, one_in: int, matching: LineMatching
+) -> tuple[DataFrame, int]:
+    """The links between groups that are found from `one_in` so many lines, and their number.
 
-    They are sought from `one_in` so many of the lines that are not `inside`, in the buckets that
-    have that many.
+    Lines are compared where they meet, unless they have met under their `previous` key. Only the
+    last sweep visits crowds, and a visit ends at the first link, since more could add nothing.
     """
-    members = members.where(F.col("bucket_lines") >= one_in)
-    starts = members.where(f"NOT inside AND pmod(xxhash64(line), {one_in}) = 0")
-    pairs = starts.join(_as_other(members), "key")
-    pairs = pairs.where("group != other_group AND (previous = other_previous) IS NOT TRUE")
-    return pairs.where(
-        f"other_inside OR other_line < line OR pmod(xxhash64(other_line), {one_in}) != 0"
-    )
-
-
-def _regrouped(lines: DataFrame, edges: DataFrame) -> DataFrame:
-    """Merge the groups that `edges` connect."""
+    are_new = F.expr("group != other_group AND (previous = other_previous) IS NOT TRUE")
+    may_link = are_new & matching.are_candidates(_shift())
+    are_linked = may_link & matching.within_edits()
+    with_crowds = one_in == 1 and buckets.most_crowded > 0
+    links = [_loose_pairs(buckets.members, one_in, are_linked).select(*_ENDS)]
+    if with_crowds:
+        links.append(_crowd_pairs(buckets.members, are_linked, "semi").select("group", "to_group"))
+    if buckets.most_words > _LONG_WORDS:
+        long_enough = F.col("n_words") > _LONG_WORDS * matching.min_percent // 100
+        members = buckets.members.where(long_enough)
+        untested = F.expr(f"greatest(n_words, other_n_words) > {_LONG_WORDS}") & may_link
+        found = [_loose_pairs(members, one_in, untested)]
+        if with_crowds:
+            found.append(_crowd_pairs(members, untested, "inner"))
+        columns = ("line", "other_line", *_ENDS)
+        pairs = reduce(DataFrame.union, (rows.select(*columns) for rows in found))
+        texts = described.where(long_enough).select("line", "n_words", "spelling")
+        pairs = store(pairs.distinct()).join(texts, "line").join(_as_other(texts), "other_line")
+        links.append(pairs.where(matching.are_similar()).select(*_ENDS))
+    return store_and_count(reduce(DataFrame.union, links))
+
+
+def _loose_pairs(members: DataFrame, one_in: int, test: Column) -> DataFrame:
+    """The pairs of a bucket's loose lines that pass the `test`, sought from `one_in` so many."""
+    loose = members.where(f"crowd_lines = 0 AND loose_lines > {one_in}")
+    if one_in == 1:
+        # When all lines start, a pair need be sought from one of its ends only.
+        last_tile, test = "tile", F.expr("tile != to_tile OR other_line < line") & test
+    else:
+        last_tile = f"{_tiles('loose_lines')} - 1"
+    starts = loose.where(f"pmod(xxhash64(line), {one_in}) = 0")
+    visits = starts.selectExpr("*", f"explode(sequence(0, {last_tile})) AS to_tile")
+    return _in_tiles(visits, loose, test, "inner")
+
+
+def _crowd_pairs(members: DataFrame, test: Column, how: str) -> DataFrame:
+    """Join each line by the `test` to the lines of each larger crowd `to_group` in its bucket."""
+    crowded = members.where("crowd_lines > 0")
+    names = ("crowd_lines", "group", "tile")
+    tiles = store(crowded.selectExpr("key", *(f"{name} AS to_{name}" for name in names)).distinct())
+    visits = screened(members, tiles, "key").join(tiles, "key")
+    visits = visits.where("array(crowd_lines, group) < array(to_crowd_lines, to_group)")
+    return _in_tiles(visits, crowded, F.expr("to_group = other_group") & test, how)
+
+
+def _in_tiles(visits: DataFrame, members: DataFrame, test: Column, how: str) -> DataFrame:
+    """Join each visit by the `test` to the `members` in the tile `to_tile` of its bucket."""
+    meet = F.expr("to_key = key AND to_tile = other_tile")
+    # A broadcast would leave all tests to the few tasks that read the visits.
+    hosts = _as_other(members).hint("merge")
+    return visits.withColumnRenamed("key", "to_key").join(hosts, meet & test, how)
+
+
+def _regrouped(lines: DataFrame, links: DataFrame) -> DataFrame:
+    """Merge each `group` of `links` with its `other_group`."""
+    edges = links.select(F.greatest(*_ENDS).alias("high"), F.least(*_ENDS).alias("low"))
     merged = Lookup.build(connected_components(edges).toDF("group", "merged"), as_table=True)
     joined = merged.attach(lines, ["group"], "left")
     return store(joined.withColumn("group", F.coalesce("merged", "group")).drop("merged"))
