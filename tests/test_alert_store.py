@@ -1,5 +1,8 @@
 """The alert store and the batch jobs that maintain it. All traffic is made up."""
 
+from dataclasses import replace
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from wardline.jobs.snapshots import write_alerts
 from wardline.operators.detectors import all_alerts
 from wardline.operators.feed_reports import store_problems
 from wardline.operators.scoring import scoreboard
+from wardline.rules import BRUTE_FORCE, BUILT_IN
 from wardline.sinks.alert_store import COUNTERS, AlertStore
 from wardline.sinks.table_store import Delivery, TableStore
 
@@ -137,6 +141,45 @@ def test_any_series_of_backfills_equals_one_run_over_all_rows(spark, tmp_path, r
     assert_same_rows(backfill.stored_alerts(store).drop("outcome"), expected)
 
 
+def test_a_backfill_finds_its_dates_once_and_merges_no_quiet_window(spark, tmp_path, monkeypatch):
+    early = [transfer(0, 6 * MIB), *(transfer(10 * n, 1) for n in range(1, 50))]
+    late = [transfer(0, 5 * MIB), *(transfer(10 * n, 1) for n in range(50, 100))]
+    store = TableStore(spark, tmp_path)
+    backfill.add_logs(logs_frame(spark, early), store, Delivery("early"))
+    for name in ("may_match", "_merge_volumes"):
+        monkeypatch.setattr(backfill, name, Mock(wraps=getattr(backfill, name)))
+    backfill.add_logs(logs_frame(spark, late), store, Delivery("late"))
+    assert values(backfill.stored_alerts(store), "volume_transferred") == [11 * MIB]
+    assert values(*backfill._merge_volumes.call_args.args, "total_bytes") == [5 * MIB, 6 * MIB]
+    assert backfill.may_match.call_count == 1
+
+
+def test_a_backfill_counts_null_addresses_and_copies_and_takes_an_empty_run(spark, tmp_path):
+    nameless = blocked(0, source_ip=None, dest_ip=None, bytes_transferred=None)
+    early = [*[nameless] * 3, transfer(0, 10 * MIB)]
+    late = [*[nameless] * 2, transfer(0, "unreadable"), *[transfer(0, 5 * MIB, source_ip=None)] * 2]
+    store = TableStore(spark, tmp_path)
+    backfill.add_logs(logs_frame(spark, early), store, Delivery("early"))
+    backfill.add_logs(logs_frame(spark, late), store, Delivery("late"))
+    columns = ("source_ip", "attempts", "volume_transferred", "outcome")
+    assert values(backfill.stored_alerts(store), *columns) == [
+        (None, None, 10 * MIB, "inserted"),
+        (None, 5, None, "inserted"),
+        ("10.0.0.1", None, 10 * MIB, "unchanged"),
+    ]
+    assert backfill.add_logs(logs_frame(spark, []), store, Delivery("nothing"))
+    assert values(backfill.stored_alerts(store), "outcome") == ["unchanged"] * 3
+
+
+def test_a_backfill_applies_a_new_threshold_only_to_the_windows_of_its_rows(spark, tmp_path):
+    early = [blocked(0, source_ip=source) for source in ("touched", "untouched") * 5]
+    stricter = replace(BUILT_IN, brute_force=replace(BRUTE_FORCE, threshold=9))
+    store = TableStore(spark, tmp_path)
+    backfill.add_logs(logs_frame(spark, early), store, Delivery("early"))
+    backfill.add_logs(logs_frame(spark, early[:1]), store, Delivery("late"), stricter)
+    assert values(backfill.stored_alerts(store), "source_ip") == ["untouched"]
+
+
 def test_instalments_count_once_in_any_order_and_under_any_name(spark, tmp_path):
     first, second = (all_alerts(logs_frame(spark, [log(n, user_agent="nikto")])) for n in (0, None))
     store = AlertStore(spark, tmp_path)

@@ -9,7 +9,7 @@ run reads only the dates of its own rows.
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.alerts import alert_id
@@ -17,10 +17,10 @@ from wardline.operators import detectors
 from wardline.operators.pruning import date_folder, may_match
 from wardline.rules import BUILT_IN, RuleSet
 from wardline.schema import ALERT_SCHEMA, LOG_SCHEMA
-from wardline.session import cached
+from wardline.session import cached, materialize
 from wardline.sinks.table_store import Delivery, Table, TableStore
 
-_WINDOW = ("log_date", "window_start", "window_end", "source_ip")
+_WINDOW = ("window_start", "window_end", "log_date", "source_ip")
 _WINDOW_SCHEMA = "log_date date, window_start timestamp, window_end timestamp, source_ip string"
 
 
@@ -93,14 +93,7 @@ def add_logs(
     volumes = _flat(detectors.volume_totals(detectors.in_windows(logs, rules.volume)))
     with cached(attempts), cached(volumes):
         if store.has_table(MAINTAINED_ALERTS):
-            old_attempts = _stored_totals(store, ATTEMPT_TOTALS, attempts, [*_WINDOW, "dest_ip"])
-            old_volumes = _stored_totals(store, VOLUME_TOTALS, volumes, _WINDOW)
-            now = _judged(
-                _merge_attempts(attempts.unionByName(old_attempts)),
-                _merge_volumes(volumes.unionByName(old_volumes)),
-                rules,
-            )
-            windows = _changes(now, _stored_windows(store, attempts, volumes, rules))
+            windows = _window_changes(store, attempts, volumes, rules)
         else:
             windows = _judged(attempts, volumes, rules).withColumn("change", F.lit("inserted"))
         patterns = detectors.unified_pattern_alerts(logs, rules.families)
@@ -125,28 +118,57 @@ def stored_alerts(store: TableStore) -> DataFrame:
     )
 
 
-def _stored_totals(
-    store: TableStore, table: Table, totals: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """The stored totals of just the windows in `totals`."""
-    touched = totals.select(F.struct(*key).alias("key"))
-    stored = store.read(table).where(may_match(totals, "log_date"))
-    return stored.join(touched, F.struct(*key) == F.col("key"), "left_semi")
-
-
-def _stored_windows(
+def _window_changes(
     store: TableStore, attempts: DataFrame, volumes: DataFrame, rules: RuleSet
 ) -> DataFrame:
-    """The standing alerts of just the windows in `attempts` and `volumes`."""
-    touched = attempts.withColumn("alert_type", F.lit(rules.brute_force.alert_type)).unionByName(
-        volumes.withColumn("alert_type", F.lit(rules.volume.alert_type)), allowMissingColumns=True
+    """What a run's totals change in the stored window alerts.
+
+    The windows that can change anything are picked once, and all later steps read only those.
+    """
+    brute_force, volume = rules.brute_force, rules.volume
+    dates = may_match(attempts.select("log_date").union(volumes.select("log_date")), "log_date")
+    attempts = _at_stake(
+        attempts.withColumn("reached", F.col("attempts") >= brute_force.threshold),
+        _stored_totals(store, ATTEMPT_TOTALS, dates),
+        [*_WINDOW, "dest_ip"],
+    ).withColumn("alert_type", F.lit(brute_force.alert_type))
+    volumes = _at_stake(
+        volumes.withColumn("reached", F.col("total_bytes") >= volume.threshold),
+        _stored_totals(store, VOLUME_TOTALS, dates),
+        _WINDOW,
+    ).withColumn("alert_type", F.lit(volume.alert_type))
+    totals = materialize(attempts.unionByName(volumes, allowMissingColumns=True))
+    now = _judged(
+        _merge_attempts(totals.where(F.col("alert_type") == brute_force.alert_type)),
+        _merge_volumes(totals.where(F.col("alert_type") == volume.alert_type)),
+        rules,
     )
-    ids = touched.withColumnRenamed("window_start", "event_time").select(
-        "log_date", alert_id().alias("alert_id")
+    # Only a window that has stored totals can have a standing alert.
+    return _changes(now, _stored_windows(store, totals.where("stored"), dates))
+
+
+def _at_stake(new: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The totals of the windows on both sides, and new totals that have `reached` the threshold.
+
+    Each side has one row per `key`. Any other new window had no alert and gets none.
+    """
+    sides = F.count("*").over(Window.partitionBy(*key))
+    both = new.unionByName(stored, allowMissingColumns=True).withColumn("sides", sides)
+    return both.where("sides > 1 OR reached").select(*stored.columns)
+
+
+def _stored_totals(store: TableStore, table: Table, dates: Column) -> DataFrame:
+    return store.read(table).where(dates).withColumn("stored", F.lit(True))
+
+
+def _stored_windows(store: TableStore, totals: DataFrame, dates: Column) -> DataFrame:
+    """The standing alerts of just the windows in `totals`, which all lie on `dates`."""
+    ids = totals.withColumn("event_time", F.col("window_start")).select(
+        "window_start", alert_id().alias("alert_id")
     )
-    stored = store.read(MAINTAINED_ALERTS).where(may_match(touched, "log_date"))
+    stored = store.read(MAINTAINED_ALERTS).where(dates)
     standing = stored.where("window_start IS NOT NULL AND change != 'removed'")
-    return standing.join(ids, ["log_date", "alert_id"], "left_semi")
+    return standing.join(ids, ["window_start", "alert_id"], "left_semi")
 
 
 def _judged(attempts: DataFrame, volumes: DataFrame, rules: RuleSet) -> DataFrame:
