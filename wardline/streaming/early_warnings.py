@@ -1,8 +1,9 @@
 """Warn at the very row that takes a window over its threshold."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import clamp_to_bigint, floor_divide
@@ -21,6 +22,8 @@ WARNINGS = Table(
 )
 
 _IDS_PER_BLOCK = 2**14
+# Floods are listed by a bucket of their window's hash, which keeps the list short for any batch.
+_BUCKETS = 2**12
 
 
 class EarlyWarningJob(StreamJob):
@@ -62,26 +65,17 @@ class EarlyWarningJob(StreamJob):
             if not candidates.size_bytes:
                 return
             rows = keyed.where("total IS NULL").select("window", "amount", "received_at", "log_id")
-            crossings = self._first_crossings(candidates.attach(rows, ["window"]))
-            if self.store.has_table(WARNINGS):
-                crossings = crossings.join(self._warned(totals), "window", "left_anti")
-            warnings = crossings.selectExpr("window.*", "window.event_time AS window_start", "*")
-            self.store.commit(delivery, add={WARNINGS: warnings})
+            with cached(candidates.attach(rows, ["window"])) as candidate_rows:
+                crossings = self._first_crossings(candidate_rows)
+                if self.store.has_table(WARNINGS):
+                    crossings = crossings.join(self._warned(totals), "window", "left_anti")
+                columns = ("window.*", "window.event_time AS window_start", "*")
+                self.store.commit(delivery, add={WARNINGS: crossings.selectExpr(*columns)})
 
     def _first_crossings(self, rows: DataFrame) -> DataFrame:
         """Running totals are worked out backwards, from each window's total after the batch."""
         amount = F.col("amount").cast("decimal(38,0)")
-        # A flood that is received at a single instant is still split, by its ids.
-        ids = floor_divide(F.col("log_id"), _IDS_PER_BLOCK)
-        stretch = F.struct(-F.unix_micros("received_at"), -ids)
-        counted = with_running_total(
-            rows,
-            "from_here",
-            amount,
-            keys=["window"],
-            blocks=[-F.unix_seconds("received_at"), stretch],
-            order=[F.desc("received_at"), F.desc("log_id")],
-        ).withColumn("alert_type", F.col("window.alert_type"))
+        counted = _summed_backwards(rows, amount).select("*", "window.alert_type")
         before = F.col("total") - F.col("from_here")
         after = before + amount
         crosses = reaches_threshold(after, self.rules) & ~reaches_threshold(before, self.rules)
@@ -98,3 +92,21 @@ class EarlyWarningJob(StreamJob):
         recent = self.warnings().where(F.col("window_start") >= since)
         keys = recent.withColumnRenamed("window_start", "event_time")
         return keys.select(F.struct(*WINDOW_KEY).alias("window"))
+
+
+def _summed_backwards(rows: DataFrame, amount: Column) -> DataFrame:
+    """Add `from_here`, the sum of `amount` over each row and the later ones of its window.
+
+    Blocks cost several more shuffles, so they are kept for floods: windows larger than a block.
+    """
+    # Blocks put nulls first, and the order must be the same without blocks.
+    order = [F.desc_nulls_first("received_at"), F.desc_nulls_first("log_id")]
+    summed = partial(with_running_total, keys=["window"], order=order)
+    bucket = F.pmod(F.xxhash64("window"), F.lit(_BUCKETS))
+    floods = rows.groupBy("window").count().where(F.col("count") > _IDS_PER_BLOCK)
+    flooded = bucket.isin(floods.agg(F.collect_set(bucket)).first()[0])
+    # A flood that is received at a single instant is still split, by its ids.
+    ids = floor_divide(F.col("log_id"), _IDS_PER_BLOCK)
+    blocks = [-F.unix_seconds("received_at"), F.struct(-F.unix_micros("received_at"), -ids)]
+    whole = summed(rows.where(~flooded), "from_here", amount, blocks=[])
+    return whole.union(summed(rows.where(flooded), "from_here", amount, blocks=blocks))
