@@ -7,6 +7,7 @@ from tests.support import HEADER, csv_file, frame, physical_plan, values
 from wardline.jobs.csv_load import LOADED_LOGS, load_logs
 from wardline.jobs.replay import REJECTED_LINES, replay
 from wardline.operators.csv_lines import header_lines
+from wardline.schema import RECORD_ID
 from wardline.session import session_settings
 from wardline.sinks.table_store import TableStore
 from wardline.sources.csv_files import read_lines
@@ -72,6 +73,51 @@ def test_a_replay_sets_short_lines_aside_and_reports_true_counts(spark, tmp_path
     ]
 
 
+def test_a_replay_reads_each_line_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    lines = frame(spark, "csv_lines", csv_file("f", HEADER, line(), "short"))
+    topic, store = FolderTopic(f"{tmp_path}/topic"), TableStore(spark, f"{tmp_path}/store")
+    report = replay(lines.mapInArrow(counted, lines.schema), topic, store)
+    assert (report.sent, report.rejected, reads.value) == (1, 1, 3)
+
+
+def test_a_replay_writes_in_offset_order_without_sorting_its_records(spark, tmp_path):
+    plans = []
+
+    class WatchedTopic(FolderTopic):
+        def send(self, records):
+            plans.extend(map(physical_plan, (records, records.sortWithinPartitions(*RECORD_ID))))
+            super().send(records)
+
+    backwards = frame(spark, "csv_lines", csv_file("f", HEADER, *[line()] * 3)[::-1]).coalesce(1)
+    topic = WatchedTopic(f"{tmp_path}/topic")
+    replay(backwards, topic, TableStore(spark, f"{tmp_path}/store"))
+    assert [row.msg_offset for row in topic.read(spark).collect()] == [2, 3, 4]
+    as_sent, in_order = (plan.count(") Sort") for plan in plans)
+    assert in_order == as_sent
+
+
+def test_a_replay_takes_null_and_repeated_lines_and_files_without_data(spark, tmp_path):
+    header, *data = csv_file("f", HEADER, line("a"), "short", first_line=7)
+    lines = [
+        *[header, *data, *data],
+        *csv_file("null text", HEADER, None),
+        *csv_file("only a header", HEADER),
+        *csv_file(None, HEADER, line("of no file")),
+        {"file_name": "f", "line_no": None, "line": line("unnumbered")},
+    ]
+    report, records, rejects = run_replay(spark, tmp_path, lines)
+    assert values(records, "msg_offset", "msg_key") == [(2, None), (8, b"a"), (8, b"a")]
+    assert values(rejects, "line_no", "reason") == [(9, "short_line")] * 2
+    assert values(report.files, "file_name", "sent") == [("f", 2), ("null text", 1)]
+
+
 def test_rejected_lines_do_not_use_up_the_cap(spark, tmp_path):
     far_apart = [
         {"file_name": "long", "line_no": number * 700_000, "line": text}

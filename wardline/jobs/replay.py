csv_to_alert_store: read the CSV lines once in a replay

Symptom: A replay scanned the CSV lines three times, for header numbers, header texts and data, and cached every line with its own copy of the header's names.
Evidence: On 507,929 lines the three scans read 1,460,295 rows, and the cache held 216 MB.
Fix: Cache the plain lines with their widths, in offset order, before headers are attached. The header search reads that cache, and a folder topic no longer has to sort the much wider JSON records.
Effect: at 1 GB of input CPU 653 -> 553 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 3.90 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 185 -> 117 MB; at 6 GB of input CPU 1832 -> 1544 s, shuffle 1.17 -> 1.17 GB, spill 1.76 -> 0.00 GB, read 33.10 -> 23.50 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 626 -> 605 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 3.90 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 185 -> 117 MB.

@@ -4,10 +4,10 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wardline.operators.csv_lines import as_records, first_lines, replay_lines
+from wardline.operators.csv_lines import as_records, first_lines, replay_lines, with_widths
 from wardline.session import cached
 from wardline.sinks.table_store import Table, TableStore
 from wardline.sources.topic import Topic
@@ -41,29 +41,33 @@ def replay(
     topic each replayed file is a partition of its own, with line numbers as offsets, so that
     its order is kept and every record can be traced to its line.
     """
-    with cached(replay_lines(lines)) as checked:
-        return _send(checked, topic, store, cap)
+    replay_id = F.lit(uuid.uuid4().hex)
+    placed = with_widths(lines).withColumn("partition_id", F.xxhash64(replay_id, "file_name"))
+    # Kept before their headers are attached, the lines serve the search for those headers too.
+    # Kept in offset order, they spare a folder topic its sort of the much wider records.
+    with cached(placed.sortWithinPartitions("partition_id", "line_no")) as lines:
+        return _send(replay_lines(lines), replay_id, topic, store, cap)
 
 
-def _send(checked: DataFrame, topic: Topic, store: TableStore, cap: int | None) -> ReplayReport:
-    replay_id = F.lit(uuid.uuid4().hex)
-    partition_id = F.xxhash64(replay_id, "file_name").alias("partition_id")
+def _send(
+    checked: DataFrame, replay_id: Column, topic: Topic, store: TableStore, cap: int | None
+) -> ReplayReport:
     sendable = checked.where("reason IS NULL")
     sent = F.count_if(F.isnull("reason"))
     if cap is not None:
         sendable, sent = first_lines(sendable, cap), F.least(sent, F.lit(cap))
 
     topic.send(
-        as_records(sendable).select(
-            partition_id, F.col("line_no").alias("msg_offset"), "msg_key", "msg_value"
+        as_records(sendable, "partition_id").select(
+            "partition_id", F.col("line_no").alias("msg_offset"), "msg_key", "msg_value"
         )
     )
 
     totals = Observation()
     files = (
-        checked.groupBy("file_name")
+        checked.groupBy("file_name", "partition_id")
         .agg(sent.alias("sent"), F.count("reason").alias("rejected"))
-        .select("*", replay_id.alias("replay_id"), partition_id)
+        .select("*", replay_id.alias("replay_id"))
         .observe(totals, F.sum("sent").alias("sent"), F.sum("rejected").alias("rejected"))
     )
     store.commit(add={REJECTED_LINES: checked.where("reason IS NOT NULL"), REPLAYED_FILES: files})

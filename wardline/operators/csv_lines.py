@@ -39,6 +39,13 @@ def header_lines(lines: DataFrame) -> DataFrame:
     return headers.selectExpr("file_name", "line_no AS header_no", "line AS header")
 
 
+def with_widths(lines: DataFrame) -> DataFrame:
+    """Add each line's `line_width`, its number of pieces between commas, unless that is known."""
+    if "line_width" in lines.columns:
+        return lines
+    return lines.withColumn("line_width", _piece_count("line"))
+
+
 def replay_lines(lines: DataFrame) -> DataFrame:
     """The data lines with their header's field names, and a `reason` if they can't be sent.
 
@@ -58,9 +65,11 @@ def replay_lines(lines: DataFrame) -> DataFrame:
             F.when(F.size("pieces") < _WIDTH, "short_header").alias("reason"),
         )
     )
-    short = _piece_count("line") < _WIDTH
-    return _data_lines(lines, headers).withColumn(
-        "reason", F.coalesce("reason", F.when(short, "short_line"))
+    short = F.col("line_width") < _WIDTH
+    return (
+        _data_lines(with_widths(lines), headers)
+        .withColumn("reason", F.coalesce("reason", F.when(short, "short_line")))
+        .drop("line_width")
     )
 
 
@@ -73,13 +82,14 @@ def first_lines(lines: DataFrame, cap: int) -> DataFrame:
     return lines
 
 
-def as_records(lines: DataFrame) -> DataFrame:
-    """Sendable `replay_lines` as JSON objects, keyed by their second value."""
+def as_records(lines: DataFrame, *keep: str) -> DataFrame:
+    """Sendable `replay_lines` as JSON objects, keyed by their second value, with `keep` columns."""
     pieces = F.col("pieces")
     values = F.transform("places", lambda place: F.element_at(pieces, place))
     return lines.withColumn("pieces", split_at_commas(F.col("line"))).select(
         "file_name",
         "line_no",
+        *keep,
         pieces[1].cast("binary").alias("msg_key"),
         F.to_json(F.map_from_arrays("names", values)).cast("binary").alias("msg_value"),
     )
